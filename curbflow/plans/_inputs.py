@@ -1,0 +1,62 @@
+"""The inputs that most named queries share, for Spark and as SQL definitions."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbflow.operators.enrich import attach_zones
+from curbflow.schemas import TRIP_MEASURES
+from curbflow.sources.tables import read_table
+
+
+def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips."""
+    return read_table(spark, data_dir, "trips")
+
+
+def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
+    return read_table(spark, data_dir, "zones")
+
+
+def zoned_trips(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
+    """The raw trips with the zones of the given ends, by default both."""
+    return attach_zones(trips(spark, data_dir), zones(spark, data_dir), *roles)
+
+
+SPACES_SQL = r"[ \t\n\v\f\r]*"
+DECIMAL_SQL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def number_sql(text: str) -> str:
+    """SQL for a text expression read as a number."""
+    value = f"try_cast({text} AS DOUBLE)"
+    is_decimal = f"regexp_full_match({text}, '{SPACES_SQL}[+-]?{DECIMAL_SQL}{SPACES_SQL}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
+
+
+def typed_sql(source: str) -> str:
+    """SQL for a relation of raw trips with typed measures, ``start`` and the day as ``date``."""
+    numbers = ", ".join(f"{number_sql(name)} AS {name}" for name in (*TRIP_MEASURES, "date"))
+    return f"""
+        SELECT * REPLACE (DATE '1970-01-01' + floor(start / 86400)::INT AS date)
+        FROM (
+            SELECT *, CASE WHEN floor(date) BETWEEN -62135596800 AND 253402300799
+                THEN floor(date)::BIGINT END AS start
+            FROM (SELECT * REPLACE ({numbers}) FROM {source}))"""
+
+
+def over_trips(select: str) -> str:
+    """A whole statement from one that reads ``typed``, ``enriched`` or ``links``."""
+    return f"""
+    WITH typed AS ({typed_sql("trips")}),
+    enriched AS (
+        SELECT t.*,
+            p.Borough AS Pickup_Borough, p.Zone AS Pickup_Zone,
+            d.Borough AS Dropoff_Borough, d.Zone AS Dropoff_Zone,
+            p.LocationID AS src, d.LocationID AS dst
+        FROM typed t
+        LEFT JOIN zones p ON p.LocationID = t.pickup_location
+        LEFT JOIN zones d ON d.LocationID = t.dropoff_location),
+    links AS (
+        SELECT src, dst, count(*) AS n, n / sum(n) OVER (PARTITION BY src) AS share
+        FROM enriched WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY src, dst)
+    SELECT * FROM ({select})"""
