@@ -14,12 +14,13 @@ from curbflow.functions.parsing import UNSIGNED_DECIMAL
 
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 _FLOAT_LITERAL = rf"\s*+[+-]?+(?:{UNSIGNED_DECIMAL}|(?i:nan|infinity|inf))\s*+"
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on, or null if the line is badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """A line's fields with inner quotes still doubled, or null if the line is badly quoted."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_QUOTED), quoted_fields
     )
@@ -31,11 +32,7 @@ def field_text(fields: str, position: str) -> Column:
     Both arguments are SQL expressions, usually column names.
     """
     field = f"get({fields}, {position})"
-    return F.expr(f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"')
-            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field} END""")
+    return F.expr(f"""if({field} = '', NULL, replace({field}, '""', '"'))""")
 
 
 def has_shape(line: Column, field_count: int, numeric_fields: Collection[int]) -> Column:

@@ -9,7 +9,7 @@ from curbflow.graph.patterns import links_within_areas
 from curbflow.graph.zone_graph import both_ways, name_groups, with_outgoing_trips
 from curbflow.operators.lineage import Checkpoint, checkpoint
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 3
 
 
 def _with_least(pairs: DataFrame) -> DataFrame:
@@ -90,4 +90,8 @@ def strong_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def main_flow_circuits(vertices: DataFrame, links: DataFrame, percent: float = 5) -> DataFrame:
     """Strong components along the links that carry at least ``percent`` of their zone's trips."""
     is_main = F.col("trips") * 100 >= F.col("outgoing") * percent
-    return strong_components(vertices, with_outgoing_trips(links).where(is_main))
+    main = checkpoint(with_outgoing_trips(links).where(is_main).select("src", "dst"))
+    # Shortcuts over two links change no component and halve the steps. A zone has at most
+    # 100 / percent main links, so each link gains at most that many.
+    shortcuts = main.rows.toDF("src", "via").join(main.sized().toDF("via", "dst"), "via")
+    return strong_components(vertices, main.rows.union(shortcuts.select("src", "dst")).distinct())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.lineage import broadcast_if_small, checkpoint
+from curbflow.operators.lineage import checkpoint
 from curbflow.operators.ranking import top_k_per_group
 from curbflow.schemas import TRIP_COLUMNS
 from curbflow.sources.store import Store, Table
@@ -21,7 +21,6 @@ _DECIDING_MESSAGES = Table("deciding_messages", partition_by=("bucket",))
 # few buckets. These numbers are part of the stored layout.
 IDS_PER_RUN = 2**22
 BUCKETS = 1024
-_BYTES_PER_ID = 16
 
 
 @dataclass(frozen=True)
@@ -49,17 +48,17 @@ def stage_merge(store: Store, delivery: DataFrame) -> Merge:
     """
     table = _DECIDING_MESSAGES
     bucket = F.expr(f"int(pmod(trip_id DIV {IDS_PER_RUN}, {BUCKETS}))")
-    latest = deciding_messages(delivery).withColumn("bucket", bucket)
+    delivery = delivery.withColumn("bucket", bucket)
     if not store.has(table):
-        written = store.replace(table, latest.hint("rebalance", "bucket"))
+        written = store.replace(table, deciding_messages(delivery).hint("rebalance", "bucket"))
         return Merge(written.limit(0), _standing(written))
 
-    arrived = checkpoint(latest, buckets=table.touched_partitions())
-    buckets = arrived.metrics["buckets"]
-    ids = broadcast_if_small(arrived.rows.select("trip_id"), arrived.row_count * _BYTES_PER_ID)
+    trips = delivery.select("trip_id", "bucket").distinct()
+    arrived = checkpoint(trips, buckets=table.touched_partitions())
+    ids, buckets = arrived.sized(), arrived.metrics["buckets"]
     stored = store.read(table, buckets)
     before = stored.join(ids, "trip_id", "left_semi")
-    decided = deciding_messages(arrived.rows.unionByName(before)).hint("rebalance", "bucket")
+    decided = deciding_messages(delivery.unionByName(before)).hint("rebalance", "bucket")
     merged = decided.unionByName(stored.join(ids, "trip_id", "left_anti"))
     after = store.replace(table, merged, buckets).join(ids, "trip_id", "left_semi")
     return Merge(_standing(before), _standing(after))

@@ -1,14 +1,16 @@
-"""Linear models over numbers and labels: fitted by Spark ML, applied as one column expression."""
+"""Linear models over numbers and labels: fitted by Spark ML, applied by joins and arithmetic."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.operators.lineage import broadcast_if_small
+
 # The size of a model. If junk labels exceed it, the rarest values get no effect of their own.
 MOST_EFFECTS = 4000
 
@@ -47,13 +49,17 @@ class AdditiveModel:
         effects = dict(zip(vocabulary.vocabulary, weights[len(numbers) :]))
         return cls(fitted.intercept, dict(zip(numbers, weights)), tuple(labels), effects)
 
-    def score(self) -> Column:
-        """The linear predictor of each row."""
-        total = F.lit(self.intercept)
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """The rows with their linear predictor as ``score``."""
+        pairs = pa.table({"token": list(self.effects), "effect": list(self.effects.values())})
+        effects = rows.sparkSession.createDataFrame(pairs, "token string, effect double")
+        effects = broadcast_if_small(effects, pairs.nbytes)
+        score = F.lit(self.intercept)
         for number, slope in self.slopes.items():
-            total += F.expr(number) * slope
+            score += F.expr(number) * slope
+        joined = rows
         for at, label in enumerate(self.labels):
-            own = {token: w for token, w in self.effects.items() if token.split("=")[0] == str(at)}
-            effects = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
-            total += F.coalesce(F.try_element_at(effects, F.expr(_token_sql(at, label))), F.lit(0))
-        return total
+            matches = F.expr(f"_token_{at} = {_token_sql(at, label)}")
+            joined = joined.join(effects.toDF(f"_token_{at}", f"_effect_{at}"), matches, "left")
+            score += F.expr(f"coalesce(_effect_{at}, 0)")
+        return joined.select(*rows.columns, score.alias("score"))

@@ -92,18 +92,21 @@ def trip_anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ordinary trip, rarely above 3, and 0, with no reason, for one without readable measures.
     """
     described = _with_aspects(trips)
-    routes = checkpoint(
+    sums = (
         described.dropna(subset=ROUTE_KEY)
         .groupBy(*ROUTE_KEY)
-        .agg(*(F.expr(sql) for aspect in ASPECTS for sql in _route_sums(aspect))),
+        .agg(*(F.expr(sql) for aspect in ASPECTS for sql in _route_sums(aspect)))
+    )
+    routes = checkpoint(
+        attach_zones(sums, zones).select(*sums.columns, route_label("Zone")),
         **{aspect: F.expr(_city_sums(aspect)) for aspect in ASPECTS},
     )
-    record = ("business", *ROUTE_KEY, "time_of_day", "date", *MEASURES)
+    record = ("business", *ROUTE_KEY, "Route", "time_of_day", "date", *MEASURES)
     deviations = [f"{_Spread.of(routes.metrics[a]).deviation_sql(a)} AS {a}" for a in ASPECTS]
     squares = " + ".join(f"coalesce({aspect} * {aspect}, 0)" for aspect in ASPECTS)
     readable = " + ".join(f"int({aspect} IS NOT NULL)" for aspect in ASPECTS)
     reasons = " ".join(f"WHEN {aspect} THEN '{aspect}'" for aspect in ASPECTS)
-    scored = (
+    return (
         with_typed(described, "date")
         .join(routes.sized(), list(ROUTE_KEY), "left")
         .selectExpr(*record, *deviations)
@@ -114,6 +117,3 @@ def trip_anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
             f"CASE largest {reasons} END AS main_reason",
         )
     )
-    return attach_zones(scored, zones).select(
-        *record, route_label("Zone"), "anomaly_score", "main_reason"
-    )

@@ -1,4 +1,8 @@
-"""Judging predictions on trips that the models have not seen."""
+"""Judging predictions on trips that the models have not seen.
+
+Each ``score_*`` function returns one row: the ``model``, its ``metric``, the number of ``cases``, the
+model's ``value`` and that of a naive ``baseline`` which it has to beat to be worth running.
+"""
 
 import datetime
 
@@ -6,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.conform import with_typed
+from curbflow.operators.ranking import exact_percentile, running_totals, value_distribution
+from curbflow.reports.demand import daily_pickups
+from curbflow.schemas import ZONE_KEY
 
 HOLDOUT_START = datetime.date(2023, 5, 1)
 
@@ -14,3 +21,54 @@ def split_by_day(trips: DataFrame, first_held_out: datetime.date) -> tuple[DataF
     """The dated trips before a day, to learn from, and those from that day on, to predict."""
     dated = with_typed(trips, "date")
     return dated.where(F.col("date") < first_held_out), dated.where(F.col("date") >= first_held_out)
+
+
+def score_ride_time(predicted: DataFrame, training_rides: DataFrame) -> DataFrame:
+    """Mean absolute error in seconds, against always predicting the training median."""
+    times = value_distribution(training_rides, [], "total_ride_time")
+    median = times.agg(exact_percentile("total_ride_time", 50)).scalar()
+    return predicted.withColumn("median", median).selectExpr(
+        "'ride_time' AS model",
+        "'mean_absolute_error' AS metric",
+        "count(*) AS cases",
+        "avg(abs(predicted_ride_time - total_ride_time)) AS value",
+        "avg(abs(median - total_ride_time)) AS baseline",
+    )
+
+
+def score_long_wait(predicted: DataFrame) -> DataFrame:
+    """The exact area under the ROC curve, with ties counting half, against guessing."""
+    levels = predicted.groupBy("probability").agg(
+        F.expr("count_if(long_wait) AS long"), F.expr("count_if(NOT long_wait) AS short")
+    )
+    well_ordered = "sum(long * (running_total - short / 2))"
+    return running_totals(levels, [], ["probability"], "short").selectExpr(
+        "'long_wait' AS model",
+        "'roc_area' AS metric",
+        "coalesce(sum(long + short), 0) AS cases",
+        f"try_divide({well_ordered}, double(sum(long)) * sum(short)) AS value",
+        "0.5D AS baseline",
+    )
+
+
+def score_demand_forecast(
+    forecast: DataFrame, trips: DataFrame, first_day: datetime.date, weeks: int = 16
+) -> DataFrame:
+    """Mean squared error, against each zone's mean on that weekday in the preceding weeks."""
+    usual = (
+        daily_pickups(trips)
+        .where(F.datediff(F.lit(first_day), "date").between(1, 7 * weeks))
+        .groupBy(ZONE_KEY, F.weekday("date").alias("weekday"))
+        .agg((F.sum("trip_count") / weeks).alias("usual"))
+    )
+    return (
+        forecast.withColumn("weekday", F.weekday("date"))
+        .join(usual, [ZONE_KEY, "weekday"], "left")
+        .selectExpr(
+            "'zone_demand' AS model",
+            "'mean_squared_error' AS metric",
+            "count(*) AS cases",
+            "avg(pow(forecast - trip_count, 2)) AS value",
+            "avg(pow(coalesce(usual, 0) - trip_count, 2)) AS baseline",
+        )
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from curbflow.models.additive import AdditiveModel
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
+from curbflow.operators.places import ensure_zones, sum_by_place
 from curbflow.schemas import LONG_WAIT_SECONDS
 
 _LABELS = (
@@ -36,16 +37,15 @@ def _with_weekday(trips: DataFrame) -> DataFrame:
     return with_typed(trips, "date").withColumn("weekday", F.weekday("date"))
 
 
-def fit_long_wait(labelled: DataFrame) -> AdditiveModel:
-    """Learn the log odds of ``long_wait`` from trips with their pickup zone.
+def fit_long_wait(labelled: DataFrame, zones: DataFrame | None = None) -> AdditiveModel:
+    """Learn the log odds of ``long_wait`` from all given trips.
 
     Equal trips are counted in one pass, so the solver iterates over weighted cells only. Unless
     both outcomes occur, the model is their smoothed odds alone.
     """
+    examples = _with_weekday(labelled).withColumn("label", F.col("long_wait").cast("double"))
     cells = checkpoint(
-        _with_weekday(labelled)
-        .groupBy(*_LABELS, F.col("long_wait").cast("double").alias("label"))
-        .agg(F.count("*").alias("trips")),
+        sum_by_place(examples, zones, [*_LABELS, "label"], F.count("*").alias("trips")),
         long=F.expr("coalesce(sum(trips * label), 0)"),
         short=F.expr("coalesce(sum(trips * (1 - label)), 0)"),
     )
@@ -58,7 +58,9 @@ def fit_long_wait(labelled: DataFrame) -> AdditiveModel:
     return AdditiveModel.fit(regression, cells.rows, (), _LABELS)
 
 
-def predict_long_wait(model: AdditiveModel, enriched: DataFrame) -> DataFrame:
+def predict_long_wait(
+    model: AdditiveModel, trips: DataFrame, zones: DataFrame | None = None
+) -> DataFrame:
     """The trips with the ``probability`` of a long wait."""
-    chance = 1 / (1 + F.exp(-model.score()))
-    return _with_weekday(enriched).select(*enriched.columns, chance.alias("probability"))
+    scored = model.with_score(_with_weekday(ensure_zones(trips, zones, "pickup")))
+    return scored.select(*trips.columns, F.expr("1 / (1 + exp(-score)) AS probability"))

@@ -14,6 +14,7 @@ from curbflow.functions.dates import DAY_SECONDS
 from curbflow.models.additive import AdditiveModel
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
+from curbflow.operators.places import ensure_zones
 
 _LABELS = ("time_of_day", "weekend", "Pickup_Borough", "Dropoff_Borough", "Pickup_service_zone")
 _INTERACTIONS = ("time_of_day || weekend",)
@@ -28,8 +29,8 @@ def _clamp(value: Column, bounds: tuple[float, float]) -> Column:
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
-def _with_inputs(enriched: DataFrame) -> DataFrame:
-    return with_typed(enriched, "date", "trip_length").withColumns(
+def _with_inputs(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
+    return with_typed(ensure_zones(trips, zones), "date", "trip_length").withColumns(
         {
             "log_miles": F.ln(_clamp(F.col("trip_length"), _MILES_RANGE)),
             "weekend": F.expr("weekday(date) >= 5"),
@@ -43,13 +44,13 @@ def timed_rides(trips: DataFrame) -> DataFrame:
     return typed.where("trip_length > 0 AND total_ride_time > 0")
 
 
-def fit_ride_time(enriched: DataFrame) -> AdditiveModel:
+def fit_ride_time(trips: DataFrame, zones: DataFrame | None = None) -> AdditiveModel:
     """Learn from all given rides, reduced in one pass to weighted cells of similar ones.
 
     Without any ride to learn from, the model assumes five minutes a mile.
     """
     cells = checkpoint(
-        _with_inputs(timed_rides(enriched))
+        _with_inputs(timed_rides(trips), zones)
         .groupBy(*_LABELS, F.expr("floor(log_miles * 4) AS length_band"))
         .agg(
             F.count("*").alias("rides"),
@@ -63,7 +64,9 @@ def fit_ride_time(enriched: DataFrame) -> AdditiveModel:
     return AdditiveModel.fit(regression, cells.rows, _LENGTH_TERMS, (*_LABELS, *_INTERACTIONS))
 
 
-def predict_ride_time(model: AdditiveModel, enriched: DataFrame) -> DataFrame:
+def predict_ride_time(
+    model: AdditiveModel, trips: DataFrame, zones: DataFrame | None = None
+) -> DataFrame:
     """Trips of known length with ``predicted_ride_time``, between one second and one day."""
-    seconds = _clamp(F.exp(model.score()), _SECONDS_RANGE)
-    return _with_inputs(enriched).select(*enriched.columns, seconds.alias("predicted_ride_time"))
+    seconds = _clamp(F.exp("score"), _SECONDS_RANGE).alias("predicted_ride_time")
+    return model.with_score(_with_inputs(trips, zones)).select(*trips.columns, seconds)

@@ -18,20 +18,24 @@ _EARLIEST = -(2**31)
 _LATEST = 2**31 - 1
 
 
-def _role_names(role: str) -> dict[str, str]:
+def zone_columns(role: str) -> list[str]:
+    """The names of one end's zone attributes, such as ``Pickup_Borough``."""
     if role not in ROLES:
         raise ValueError(f"role must be one of {ROLES}, not {role!r}")
-    attributes = {name: f"{role.capitalize()}_{name}" for name in ZONE_ATTRIBUTES}
-    return {ZONE_KEY: "_zone_key", **attributes}
+    return [f"{role.capitalize()}_{name}" for name in ZONE_ATTRIBUTES]
+
+
+def _role_names(role: str) -> dict[str, str]:
+    return {ZONE_KEY: "_zone_key", **dict(zip(ZONE_ATTRIBUTES, zone_columns(role)))}
 
 
 def attach_zones(trips: DataFrame, zones: DataFrame, *roles: str) -> DataFrame:
-    """Append ``Pickup_Borough`` and the like for the given ends, by default both."""
+    """Add or renew ``Pickup_Borough`` and the like for the given ends, by default both."""
     lookup = broadcast_if_small(zones.select(ZONE_KEY, *ZONE_ATTRIBUTES))
     for role in roles or ROLES:
         matches = F.col(f"{role}_location") == F.col("_zone_key")
         renamed = lookup.withColumnsRenamed(_role_names(role))
-        trips = trips.join(renamed, matches, "left").drop("_zone_key")
+        trips = trips.drop(*zone_columns(role)).join(renamed, matches, "left").drop("_zone_key")
     return trips
 
 
@@ -60,7 +64,9 @@ def zone_history(zones: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def enrich_trips_as_of(trips: DataFrame, zones: DataFrame, revisions: DataFrame) -> DataFrame:
+def enrich_trips_as_of(
+    trips: DataFrame, zones: DataFrame, revisions: DataFrame, *roles: str
+) -> DataFrame:
     """Like ``enrich_trips``, with the zone records that were in force on each trip's day.
 
     Periods of one zone never overlap, so each end matches at most one. Undated trips take the
@@ -70,8 +76,9 @@ def enrich_trips_as_of(trips: DataFrame, zones: DataFrame, revisions: DataFrame)
     day = F.coalesce(F.unix_date("date"), F.lit(_EARLIEST))
     in_force = (F.col("from_day") <= day) & (day < F.col("until_day"))
     trips = with_typed(trips, "date")
-    for role in ROLES:
+    for role in roles or ROLES:
         matches = (F.col(f"{role}_location") == F.col("_zone_key")) & in_force
         renamed = history.withColumnsRenamed(_role_names(role))
-        trips = trips.join(renamed, matches, "left").drop("_zone_key", "from_day", "until_day")
+        joined = trips.drop(*zone_columns(role)).join(renamed, matches, "left")
+        trips = joined.drop("_zone_key", "from_day", "until_day")
     return trips

@@ -12,11 +12,12 @@ from curbflow.sources.workspace import new_folder, shared_folder
 BROADCAST_BYTES = 64 * 2**20
 # How much larger than its compressed files a table is assumed to be in memory.
 _EXPANSION = 8
-_RUNAWAY_ESTIMATE_DIGITS = 100
+_RUNAWAY_ESTIMATE = 1e100
 
 
-def _size_estimate(rows: DataFrame) -> str:
-    return str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def estimated_bytes(rows: DataFrame) -> float:
+    """Catalyst's estimate of a frame's size, which starts from file sizes and runs no job."""
+    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(rows: DataFrame, byte_count: float | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def broadcast_if_small(rows: DataFrame, byte_count: float | None = None) -> Data
     A larger side is joined by shuffle, where adaptive execution splits hot keys.
     """
     if byte_count is None:
-        byte_count = float(_size_estimate(rows)) * _EXPANSION
+        byte_count = estimated_bytes(rows) * _EXPANSION
     return F.broadcast(rows) if byte_count <= BROADCAST_BYTES else rows
 
 
@@ -68,7 +69,7 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
     measured = dict(observation.get)
     # A checkpoint inherits its plan's size estimate, whose digits multiply with each self-join
     # until planning stalls. A written table starts again from its real size.
-    if len(_size_estimate(saved)) > _RUNAWAY_ESTIMATE_DIGITS:
+    if estimated_bytes(saved) >= _RUNAWAY_ESTIMATE:
         saved = write_intermediate(saved, "loop")
     return Checkpoint(saved, measured.pop("row_count"), measured.pop("byte_count"), measured)
 

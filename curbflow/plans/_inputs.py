@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.operators.enrich import attach_zones
 from curbflow.schemas import TRIP_MEASURES
 from curbflow.sources.tables import read_table
 
@@ -17,11 +16,6 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
 
-def zoned_trips(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
-    """The raw trips with the zones of the given ends, by default both."""
-    return attach_zones(trips(spark, data_dir), zones(spark, data_dir), *roles)
-
-
 SPACES_SQL = r"[ \t\n\v\f\r]*"
 DECIMAL_SQL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zoned_trips, zones
+from curbflow.plans._inputs import over_trips, trips, zones
 from curbflow.reports import demand, fleet
 
 
@@ -22,7 +22,7 @@ DAILY_ZONE_DEMAND_SQL = over_trips("""
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, wait and road speed for each pickup borough by weekday and hour."""
-    return demand.weekday_hour_profile(zoned_trips(spark, data_dir, "pickup"))
+    return demand.weekday_hour_profile(trips(spark, data_dir), zones(spark, data_dir))
 
 
 WEEKDAY_HOUR_PROFILE_SQL = over_trips("""

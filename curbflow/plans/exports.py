@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.jobs import published
 from curbflow.operators.lineage import checkpoint
-from curbflow.plans._inputs import over_trips, trips, zoned_trips
+from curbflow.plans._inputs import over_trips, trips, zones
 from curbflow.reports import routes
 from curbflow.sources.csv_files import read_written_csv
 from curbflow.sources.exports import export_report
@@ -69,7 +69,7 @@ def csv_export_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Trips and pay per zone route and day, as read back from ``daily_routes_<time>``."""
-    report = routes.daily_routes(zoned_trips(spark, data_dir))
+    report = routes.daily_routes(trips(spark, data_dir), zones(spark, data_dir))
     path = export_report(report, output_dir or new_folder(spark, "exports"), "daily_routes")
     return read_written_csv(spark, path, report.schema)
 

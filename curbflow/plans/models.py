@@ -5,11 +5,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.models import anomalies, demand_forecast, driver_pay, zone_clusters
+from curbflow.models import anomalies, demand_forecast, driver_pay, holdout, zone_clusters
 from curbflow.models.holdout import HOLDOUT_START, split_by_day
 from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_long_wait
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time, timed_rides
-from curbflow.plans._inputs import trips, zoned_trips, zones
+from curbflow.plans._inputs import trips, zones
 from curbflow.schemas import ROUTE_KEY
 
 
@@ -22,8 +22,9 @@ def ride_time_model(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later rides with the duration that a model of earlier rides predicts."""
-    earlier, later = split_by_day(zoned_trips(spark, data_dir), first_day)
-    predicted = predict_ride_time(fit_ride_time(earlier), timed_rides(later))
+    lookup = zones(spark, data_dir)
+    earlier, later = split_by_day(trips(spark, data_dir), first_day)
+    predicted = predict_ride_time(fit_ride_time(earlier, lookup), timed_rides(later), lookup)
     return predicted.select(
         *ROUTE_KEY, "time_of_day", "date", "trip_length", "total_ride_time", "predicted_ride_time"
     )
@@ -33,8 +34,9 @@ def long_wait_classifier(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later trips with the chance of a wait over 300 seconds, learned from earlier trips."""
-    earlier, later = split_by_day(zoned_trips(spark, data_dir, "pickup"), first_day)
-    predicted = predict_long_wait(fit_long_wait(with_long_wait(earlier)), with_long_wait(later))
+    lookup = zones(spark, data_dir)
+    earlier, later = map(with_long_wait, split_by_day(trips(spark, data_dir), first_day))
+    predicted = predict_long_wait(fit_long_wait(earlier, lookup), later, lookup)
     return predicted.select(
         "business", "pickup_location", "time_of_day", "date", "long_wait", "probability"
     )
@@ -50,6 +52,21 @@ def zone_demand_forecast(
     )
 
 
+def model_scorecard(
+    spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
+) -> DataFrame:
+    """How well each of the three predictive models does on later trips, beside a naive baseline."""
+    all_trips = trips(spark, data_dir)
+    earlier, _ = split_by_day(all_trips, first_day)
+    ride_times = ride_time_model(spark, data_dir, first_day)
+    forecast = zone_demand_forecast(spark, data_dir, first_day)
+    return (
+        holdout.score_ride_time(ride_times, timed_rides(earlier))
+        .union(holdout.score_long_wait(long_wait_classifier(spark, data_dir, first_day)))
+        .union(holdout.score_demand_forecast(forecast, all_trips, first_day))
+    )
+
+
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones in four kinds, by when in the day their pickups happen."""
     profiles = zone_clusters.zone_profiles(trips(spark, data_dir), zones(spark, data_dir))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zoned_trips
+from curbflow.plans._inputs import over_trips, trips, zones
 from curbflow.reports import monthly, overview
 
 
 def trip_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips after both zones are attached, which must equal the number before."""
-    return overview.trip_row_count(zoned_trips(spark, data_dir))
+    return overview.trip_row_count(trips(spark, data_dir), zones(spark, data_dir))
 
 
 TRIP_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM trips"
@@ -35,7 +35,7 @@ MONTHLY_BUSINESS_SUMMARY_SQL = over_trips("""
 
 def trip_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, pay and wait by business, month, pickup borough and period, with all subtotals."""
-    return overview.trip_cube(zoned_trips(spark, data_dir, "pickup"))
+    return overview.trip_cube(trips(spark, data_dir), zones(spark, data_dir))
 
 
 TRIP_CUBE_SQL = over_trips("""

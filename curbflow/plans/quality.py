@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import number_sql, over_trips, trips, zones
+from curbflow.plans._inputs import number_sql, over_trips, trips, typed_sql, zones
 from curbflow.reports import quality
 from curbflow.schemas import TRIP_COLUMNS, TRIP_LABELS
+from curbflow.sources.tables import read_table
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,40 @@ TRIP_AMOUNT_RECONCILIATION_SQL = over_trips("""
         UNION ALL SELECT business, 'dollars_per_mile',
             dollars_per_mile - driver_total_pay / nullif(trip_length, 0) FROM typed)
     GROUP BY 1, 2""")
+
+
+def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickups and pay that move to another borough once zone revisions are applied."""
+    revisions = read_table(spark, data_dir, "zone_revisions")
+    return quality.zone_revision_impact(trips(spark, data_dir), zones(spark, data_dir), revisions)
+
+
+ZONE_REVISION_IMPACT_SQL = over_trips("""
+    SELECT Pickup_Borough AS lookup_borough, revised[1] AS revised_borough,
+        count(DISTINCT pickup_location) AS zone_count, count(*) AS trip_count,
+        round(sum(driver_total_pay), 2) AS total_earnings
+    FROM (
+        SELECT *, (
+            SELECT [Borough] FROM zone_revisions
+            WHERE LocationID = pickup_location AND valid_from <= date
+            ORDER BY valid_from DESC, revision_id DESC LIMIT 1) AS revised
+        FROM enriched)
+    WHERE revised IS NOT NULL AND revised[1] IS DISTINCT FROM Pickup_Borough GROUP BY 1, 2""")
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's feed messages, redeliveries, corrections, voids and lateness."""
+    return quality.feed_health(read_table(spark, data_dir, "trip_feed"))
+
+
+FEED_HEALTH_SQL = f"""
+    SELECT sent_day, count(DISTINCT message_id) AS message_count,
+        count(*) - message_count AS redelivery_count,
+        count(DISTINCT message_id) FILTER (change_type = 'correct') AS correction_count,
+        count(DISTINCT message_id) FILTER (change_type = 'void') AS void_count,
+        count(DISTINCT message_id) FILTER (sent_day > date + 1) AS late_count,
+        max(sent_day - date) AS longest_delay_days
+    FROM (
+        SELECT *, make_timestamp(epoch_us(sent_at))::DATE AS sent_day
+        FROM ({typed_sql("trip_feed")}))
+    GROUP BY sent_day"""

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zoned_trips, zones
+from curbflow.plans._inputs import over_trips, trips, zones
 from curbflow.reports import routes
 
 
 def top_earning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty borough-to-borough routes that paid drivers most."""
-    return routes.top_earning_routes(zoned_trips(spark, data_dir))
+    return routes.top_earning_routes(trips(spark, data_dir), zones(spark, data_dir))
 
 
 TOP_EARNING_ROUTES_SQL = over_trips("""
@@ -20,7 +20,7 @@ TOP_EARNING_ROUTES_SQL = over_trips("""
 
 def top_routes_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zone-to-zone routes, with a count for each of the two main businesses."""
-    return routes.top_routes_by_business(zoned_trips(spark, data_dir))
+    return routes.top_routes_by_business(trips(spark, data_dir), zones(spark, data_dir))
 
 
 TOP_ROUTES_BY_BUSINESS_SQL = over_trips("""
@@ -45,7 +45,7 @@ TOP_DESTINATIONS_PER_ZONE_SQL = over_trips("""
 
 def loss_making_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone routes on which a business loses money overall."""
-    return routes.loss_making_routes(zoned_trips(spark, data_dir))
+    return routes.loss_making_routes(trips(spark, data_dir), zones(spark, data_dir))
 
 
 LOSS_MAKING_ROUTES_SQL = over_trips("""

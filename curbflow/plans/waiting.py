@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zoned_trips
+from curbflow.plans._inputs import over_trips, trips, zones
 from curbflow.reports import waiting
 
 
@@ -36,7 +36,7 @@ LONG_WAIT_STREAKS_SQL = over_trips("""
 
 def wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail waits for each pickup borough and time of day."""
-    return waiting.wait_percentiles(zoned_trips(spark, data_dir, "pickup"))
+    return waiting.wait_percentiles(trips(spark, data_dir), zones(spark, data_dir))
 
 
 WAIT_PERCENTILES_SQL = over_trips("""

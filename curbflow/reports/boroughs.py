@@ -1,4 +1,4 @@
-"""Reports by borough. ``enriched`` is trips with the zones of the ends in question attached."""
+"""Reports by borough. ``zones`` may be left out for trips that are already enriched."""
 
 from collections.abc import Callable
 
@@ -8,65 +8,72 @@ from pyspark.sql import functions as F
 from curbflow.functions.measures import label_counts
 from curbflow.operators.conform import with_typed
 from curbflow.operators.grids import repeat_along
+from curbflow.operators.places import ensure_zones, sum_by_place
 from curbflow.operators.ranking import top_k_per_group
 from curbflow.schemas import DAY_PERIODS
 
 
 def _top_boroughs(
-    enriched: DataFrame, borough: str, k: int, ranking: Callable[[], Column]
+    trips: DataFrame, zones: DataFrame | None, borough: str, k: int, ranking: Callable[[], Column]
 ) -> DataFrame:
-    counts = (
-        with_typed(enriched, "date")
-        .groupBy(borough, F.month("date").alias("Month"))
-        .agg(F.count("*").alias("trip_count"))
-    )
+    by_month = with_typed(trips, "date").withColumn("Month", F.month("date"))
+    counts = sum_by_place(by_month, zones, [borough, "Month"], F.count("*").alias("trip_count"))
     leaders = top_k_per_group(counts, ["Month"], [F.desc("trip_count")], k, ranking)
     return leaders.drop("rank").orderBy("Month", F.desc("trip_count"), borough)
 
 
-def top_pickup_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:
+def top_pickup_boroughs(trips: DataFrame, zones: DataFrame | None = None, k: int = 5) -> DataFrame:
     """Each month's pickup boroughs that fewer than ``k`` others exceed; ties at the cut stay."""
-    return _top_boroughs(enriched, "Pickup_Borough", k, F.rank)
+    return _top_boroughs(trips, zones, "Pickup_Borough", k, F.rank)
 
 
-def top_dropoff_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:
+def top_dropoff_boroughs(trips: DataFrame, zones: DataFrame | None = None, k: int = 5) -> DataFrame:
     """Each month's dropoff boroughs whose count is among the ``k`` greatest distinct counts."""
-    return _top_boroughs(enriched, "Dropoff_Borough", k, F.dense_rank)
+    return _top_boroughs(trips, zones, "Dropoff_Borough", k, F.dense_rank)
 
 
-def _slot_counts(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("Pickup_Borough", "time_of_day").agg(F.count("*").alias("trip_count"))
+def _slot_counts(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
+    slot = ["Pickup_Borough", "time_of_day"]
+    return sum_by_place(trips, zones, slot, F.count("*").alias("trip_count"))
 
 
-def low_volume_slots(enriched: DataFrame, above: int = 0, below: int = 1000) -> DataFrame:
+def low_volume_slots(
+    trips: DataFrame, zones: DataFrame | None = None, above: int = 0, below: int = 1000
+) -> DataFrame:
     """Pairs of pickup borough and time of day whose trip count lies strictly within the bounds."""
-    trips = F.col("trip_count")
-    return _slot_counts(enriched).where((trips > above) & (trips < below))
+    count = F.col("trip_count")
+    return _slot_counts(trips, zones).where((count > above) & (count < below))
 
 
-def period_trips_by_borough(enriched: DataFrame, period: str = "evening") -> DataFrame:
+def period_trips_by_borough(
+    trips: DataFrame, zones: DataFrame | None = None, period: str = "evening"
+) -> DataFrame:
     """Trips per pickup borough in one time of day."""
-    return _slot_counts(enriched.where(F.col("time_of_day") == period))
+    return _slot_counts(trips.where(F.col("time_of_day") == period), zones)
 
 
 def trips_between_boroughs(
-    enriched: DataFrame, origin: str = "Brooklyn", destination: str = "Staten Island"
+    trips: DataFrame,
+    zones: DataFrame | None = None,
+    origin: str = "Brooklyn",
+    destination: str = "Staten Island",
 ) -> DataFrame:
     """Every trip from one borough to another, with its pickup zone."""
-    return enriched.where(
-        (F.col("Pickup_Borough") == origin) & (F.col("Dropoff_Borough") == destination)
-    ).select("Pickup_Borough", "Dropoff_Borough", "Pickup_Zone")
+    return (
+        ensure_zones(trips, zones)
+        .where((F.col("Pickup_Borough") == origin) & (F.col("Dropoff_Borough") == destination))
+        .select("Pickup_Borough", "Dropoff_Borough", "Pickup_Zone")
+    )
 
 
-def borough_flow_matrix(enriched: DataFrame, zones: DataFrame) -> DataFrame:
+def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips between every two of the lookup's boroughs, by time of day, with zeros filled in.
 
     ``origin_share`` is a cell's part of the trips from its pickup borough to any known borough.
     """
     cell = ["Pickup_Borough", "Dropoff_Borough"]
-    flows = enriched.groupBy(*cell).agg(
-        F.count("*").alias("trip_count"), *label_counts("time_of_day", DAY_PERIODS)
-    )
+    by_period = label_counts("time_of_day", DAY_PERIODS)
+    flows = sum_by_place(trips, zones, cell, F.count("*").alias("trip_count"), *by_period)
     cells = repeat_along(
         zones.select(F.col("Borough").alias("Pickup_Borough")).dropna().distinct(),
         zones.select(F.col("Borough").alias("Dropoff_Borough")),

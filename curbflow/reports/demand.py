@@ -7,6 +7,7 @@ from curbflow.functions.dates import HOUR_SECONDS, day_of, hour_of, iso_weekday
 from curbflow.operators.conform import with_typed
 from curbflow.operators.grids import repeat_along
 from curbflow.operators.lineage import broadcast_if_small, checkpoint
+from curbflow.operators.places import ensure_zones
 from curbflow.schemas import ROUTE_KEY, ZONE_KEY
 
 
@@ -39,12 +40,13 @@ def daily_zone_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def weekday_hour_profile(enriched: DataFrame) -> DataFrame:
+def weekday_hour_profile(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Trips, mean wait and road speed per pickup borough, UTC weekday (1 is Monday) and hour."""
     moving = F.expr("trip_length > 0 AND total_ride_time > 0")
     miles = F.sum(F.when(moving, F.col("trip_length")))
     seconds = F.sum(F.when(moving, F.col("total_ride_time")))
     start = F.col("start")
+    enriched = ensure_zones(trips, zones, "pickup")
     return (
         with_typed(enriched, "start", "request_to_pickup", "trip_length", "total_ride_time")
         .where("start IS NOT NULL")

@@ -42,13 +42,13 @@ def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
         .withColumn("date", day_of(F.col("second")))
     )
     since_midnight = (
-        Window.partitionBy("business", "date")
+        Window.partitionBy("date", "business")
         .orderBy("second")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     days = (
         changes.withColumn("level", F.sum("change").over(since_midnight))
-        .groupBy("business", "date")
+        .groupBy("date", "business")
         .agg(
             F.sum("change").alias("change"),
             F.expr("min(struct(-level AS depth, second)) FILTER (WHERE has_start) AS peak"),
@@ -107,8 +107,10 @@ def next_pickup_gap(trips: DataFrame, zones: DataFrame, horizon: int = HOUR_SECO
     today = f"floor(second / {DAY_SECONDS})"
     shared = f"has_pickup AND pmod(second, {DAY_SECONDS}) < {horizon}"
     days = f"explode(if({shared}, array({today}, {today} - 1), array({today})))"
+    # Spark sorts fastest when the first key alone tells most rows apart, hence the hash in front.
+    curb_day = ("day", ZONE_KEY, "business")
     from_now_on = (
-        Window.partitionBy("business", ZONE_KEY, "day")
+        Window.partitionBy(F.hash(*curb_day), *curb_day)
         .orderBy(F.desc("second"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -7,33 +7,36 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.measures import money_total
 from curbflow.operators.conform import with_typed
+from curbflow.operators.enrich import attach_zones
+from curbflow.operators.places import sum_by_place
+from curbflow.schemas import ROUTE_KEY
 
 # Miles, seconds and dollars per histogram bin.
 BIN_WIDTHS = {"trip_length": 1, "request_to_pickup": 60, "driver_total_pay": 5}
 
 
-def trip_row_count(trips: DataFrame) -> DataFrame:
-    """The number of rows, as a control total to compare before and after enrichment."""
-    return trips.agg(F.count("*").alias("row_count"))
+def trip_row_count(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of rows once both zones are attached; a repeated zone key would inflate it."""
+    routes = attach_zones(trips.groupBy(*ROUTE_KEY).count(), zones)
+    return routes.agg(F.zeroifnull(F.sum("count")).alias("row_count"))
 
 
-def trip_cube(enriched: DataFrame) -> DataFrame:
+def trip_cube(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Trips, pay and mean wait for every subset of business, month, pickup borough and period.
 
     ``level`` adds 8, 4, 2 and 1 for each omitted dimension, which tells subtotals from real nulls.
     The sixteen subsets are expanded from the finest groups, not from trips.
     """
     dimensions = ("business", "month", "Pickup_Borough", "time_of_day")
-    finest = (
-        with_typed(enriched, "date", "driver_total_pay", "request_to_pickup")
-        .withColumn("month", F.month("date"))
-        .groupBy(*dimensions)
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("driver_total_pay").alias("pay"),
-            F.sum("request_to_pickup").alias("wait_sum"),
-            F.count("request_to_pickup").alias("wait_count"),
-        )
+    typed = with_typed(trips, "date", "driver_total_pay", "request_to_pickup")
+    finest = sum_by_place(
+        typed.withColumn("month", F.month("date")),
+        zones,
+        dimensions,
+        F.count("*").alias("trips"),
+        F.sum("driver_total_pay").alias("pay"),
+        F.sum("request_to_pickup").alias("wait_sum"),
+        F.count("request_to_pickup").alias("wait_count"),
     )
     cube = finest.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("level"),

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.dates import day_of
 from curbflow.functions.measures import money_total
 from curbflow.functions.parsing import number
 from curbflow.operators.conform import with_typed
-from curbflow.operators.enrich import ROLES
+from curbflow.operators.enrich import ROLES, attach_zones, enrich_trips_as_of
 from curbflow.operators.lineage import broadcast_if_small
 from curbflow.schemas import TRIP_COLUMNS, TRIP_LABELS, TRIP_MEASURES, ZONE_KEY
 
@@ -25,18 +26,19 @@ def trip_column_profile(raw_trips: DataFrame) -> DataFrame:
     One scan counts every distinct value of every column, and only those are then parsed.
     """
     frequencies = (
-        raw_trips.unpivot([], list(TRIP_COLUMNS), "column_name", "text")
-        .groupBy("column_name", "text")
+        raw_trips.select(F.posexplode(F.array(*TRIP_COLUMNS)).alias("position", "text"))
+        .groupBy("position", "text")
         .agg(F.count("*").alias("frequency"))
     )
-    every_column = raw_trips.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(TRIP_COLUMNS))).alias("column_name"), F.lit(0).alias("frequency")
+    every_column = raw_trips.sparkSession.range(len(TRIP_COLUMNS), numPartitions=1).selectExpr(
+        "int(id) AS position", "0L AS frequency"
     )
     numeric = ~F.col("column_name").isin(*TRIP_LABELS)
     unreadable = F.expr("sum(if(text IS NOT NULL AND value IS NULL, frequency, 0))")
     return (
         frequencies.unionByName(every_column, allowMissingColumns=True)
         .withColumn("value", number("text"))
+        .withColumn("column_name", F.lit(list(TRIP_COLUMNS))[F.col("position")])
         .groupBy("column_name")
         .agg(
             F.sum("frequency").alias("row_count"),
@@ -94,3 +96,51 @@ def trip_amount_reconciliation(trips: DataFrame, tolerance: float = 0.015) -> Da
         .agg(F.array(*verdicts).alias("verdicts"))
         .select("business", F.inline("verdicts"))
     )
+
+
+def zone_revision_impact(trips: DataFrame, zones: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The pickups and pay that change borough when each day's revised lookup is used.
+
+    One row per borough in the lookup and different borough in force, either of which may be null.
+    """
+    days = (
+        with_typed(trips, "date", "driver_total_pay")
+        .groupBy("pickup_location", "date")
+        .agg(F.count("*").alias("trips"), F.sum("driver_total_pay").alias("pay"))
+    )
+    listed = attach_zones(days, zones, "pickup").selectExpr(
+        *days.columns, "Pickup_Borough AS lookup_borough"
+    )
+    return (
+        enrich_trips_as_of(listed, zones, revisions, "pickup")
+        .where("Pickup_Borough IS DISTINCT FROM lookup_borough")
+        .groupBy("lookup_borough", F.col("Pickup_Borough").alias("revised_borough"))
+        .agg(
+            F.count_distinct("pickup_location").alias("zone_count"),
+            F.sum("trips").alias("trip_count"),
+            money_total("pay").alias("total_earnings"),
+        )
+    )
+
+
+def feed_health(feed: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per UTC day of sending: messages, redeliveries, corrections, voids and lateness.
+
+    ``late_count`` counts the messages sent more than ``grace_days`` after their trip's day, and
+    ``longest_delay_days`` shows what grace would have been needed.
+    """
+    sent_day = day_of(F.unix_seconds("sent_at")).alias("sent_day")
+    messages = feed.groupBy("message_id", sent_day, "change_type", "date").count()
+    delay = F.datediff("sent_day", "date")
+    return (
+        with_typed(messages, "date")
+        .groupBy("sent_day")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.expr("sum(count - 1) AS redelivery_count"),
+            F.expr("count_if(change_type = 'correct') AS correction_count"),
+            F.expr("count_if(change_type = 'void') AS void_count"),
+            F.count_if(delay > grace_days).alias("late_count"),
+            F.max(delay).alias("longest_delay_days"),
+        )
+    )

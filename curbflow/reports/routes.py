@@ -2,6 +2,7 @@
 
 A ``Route`` column is a label such as ``A to B``: places of equal name merge, and all trips with an
 unnamed end form the null route. The other reports key a route by its two locations.
+An optional ``zones`` may be left out for trips that are already enriched.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,7 @@ from curbflow.functions.measures import (
 )
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import broadcast_if_small, checkpoint
+from curbflow.operators.places import ensure_zones, sum_by_route
 from curbflow.operators.ranking import (
     exact_percentile,
     running_totals,
@@ -34,35 +36,32 @@ def route_counts(trips: DataFrame) -> DataFrame:
     return trips.dropna(subset=ROUTE_KEY).groupBy(*ROUTE_KEY).agg(F.count("*").alias("trip_count"))
 
 
-def top_earning_routes(enriched: DataFrame, k: int = 30) -> DataFrame:
+def top_earning_routes(trips: DataFrame, zones: DataFrame | None = None, k: int = 30) -> DataFrame:
     """The borough routes that paid drivers most.
 
     Despite its published name, ``total_profit`` is drivers' pay. Totals equal to the cent tie.
     """
-    totals = (
-        with_typed(enriched, "driver_total_pay")
-        .groupBy(route_label("Borough"))
-        .agg(F.sum("driver_total_pay").alias("total_profit"))
-    )
+    pay = F.sum("driver_total_pay").alias("total_profit")
+    totals = sum_by_route(with_typed(trips, "driver_total_pay"), zones, "Borough", [], pay)
     return top_k(totals, cents("total_profit"), "Route", k)
 
 
 def top_routes_by_business(
-    enriched: DataFrame, businesses: Sequence[str] = MAIN_BUSINESSES, k: int = 10
+    trips: DataFrame,
+    zones: DataFrame | None = None,
+    businesses: Sequence[str] = MAIN_BUSINESSES,
+    k: int = 10,
 ) -> DataFrame:
     """The busiest zone routes with a count per business. ``total_count`` covers only these."""
-    counts = (
-        enriched.groupBy(route_label("Zone"))
-        .agg(*label_counts("business", businesses))
-        .withColumn("total_count", sum_of_label_counts(businesses))
-    )
-    return top_k(counts, "total_count", "Route", k)
+    counts = sum_by_route(trips, zones, "Zone", [], *label_counts("business", businesses))
+    totals = counts.withColumn("total_count", sum_of_label_counts(businesses))
+    return top_k(totals, "total_count", "Route", k)
 
 
-def daily_routes(enriched: DataFrame) -> DataFrame:
+def daily_routes(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """Trips and drivers' pay per zone route and day."""
     return (
-        with_typed(enriched, "date", "driver_total_pay")
+        with_typed(ensure_zones(trips, zones), "date", "driver_total_pay")
         .groupBy(route_label("Zone"), "date")
         .agg(
             F.count("*").alias("trip_count"),
@@ -71,16 +70,16 @@ def daily_routes(enriched: DataFrame) -> DataFrame:
     )
 
 
-def loss_making_routes(enriched: DataFrame) -> DataFrame:
+def loss_making_routes(trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """The zone routes on which a business loses at least a cent overall."""
+    sums = (
+        F.count("*").alias("trip_count"),
+        F.count_if(F.col("rideshare_profit") < 0).alias("loss_trip_count"),
+        F.sum("rideshare_profit").alias("total_profit"),
+    )
     return (
-        with_typed(enriched, "rideshare_profit")
-        .groupBy("business", route_label("Zone"))
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.count_if(F.col("rideshare_profit") < 0).alias("loss_trip_count"),
-            money_total("rideshare_profit").alias("total_profit"),
-        )
+        sum_by_route(with_typed(trips, "rideshare_profit"), zones, "Zone", ["business"], *sums)
+        .withColumn("total_profit", cents("total_profit"))
         .where("total_profit < 0")
     )
 

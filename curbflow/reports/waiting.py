@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.conform import with_typed
+from curbflow.operators.places import ensure_zones
 from curbflow.operators.ranking import exact_percentile, value_distribution
 from curbflow.schemas import LONG_WAIT_SECONDS
 
@@ -58,13 +59,16 @@ def long_wait_streaks(
 
 
 def wait_percentiles(
-    enriched: DataFrame, percents: Sequence[int] = (50, 90, 99), seconds: float = LONG_WAIT_SECONDS
+    trips: DataFrame,
+    zones: DataFrame | None = None,
+    percents: Sequence[int] = (50, 90, 99),
+    seconds: float = LONG_WAIT_SECONDS,
 ) -> DataFrame:
     """Exact wait percentiles and the share of long waits, per pickup borough and time of day."""
     slot = ("Pickup_Borough", "time_of_day")
     long_waits = F.sum(F.when(F.col(WAIT) > seconds, F.col("frequency")).otherwise(0))
     return (
-        value_distribution(with_typed(enriched, WAIT), slot, WAIT)
+        value_distribution(with_typed(ensure_zones(trips, zones, "pickup"), WAIT), slot, WAIT)
         .groupBy(*slot)
         .agg(
             F.sum("frequency").alias("wait_count"),

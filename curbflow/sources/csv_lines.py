@@ -48,8 +48,7 @@ def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Bounding the header lines by number first lets the scan skip the text of nearly all others.
     last_header = lines.groupBy("file_id").agg(F.min("line_no").alias("first")).agg(F.max("first"))
     header = F.regexp_replace(F.min_by("line_text", "line_no"), "^\N{BYTE ORDER MARK}", "")
-    fields = F.coalesce(split_fields(F.col("header")), F.array())
-    names = F.transform(fields, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    names = F.coalesce(split_fields(F.col("header")), F.array())
     positions = [
         F.expr(f"CAST(array_position(names, '{column}') - 1 AS INT) AS at_{index}")
         for index, column in enumerate(columns)

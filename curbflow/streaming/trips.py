@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.dates import day_of, year_month
-from curbflow.functions.measures import label_counts, route_label, sum_of_label_counts
+from curbflow.functions.measures import label_counts, sum_of_label_counts
 from curbflow.operators.conform import with_typed
 from curbflow.operators.enrich import attach_zones, enrich_trips
+from curbflow.operators.places import sum_by_route
 from curbflow.operators.ranking import top_k_per_group
 from curbflow.reports.monthly import monthly_totals
-from curbflow.schemas import MAIN_BUSINESSES
+from curbflow.schemas import MAIN_BUSINESSES, ROUTE_KEY
 from curbflow.sources.store import Store, Table
 from curbflow.streaming.sinks import accumulate, resumable_writer, start_into_store
 
@@ -114,14 +115,14 @@ def start_top_routes(
 
     All routes' counts are stored, since any of them may climb; only touched months are reranked.
     """
-    chosen = enrich_trips(trips.where(F.col("business").isin(*businesses)), zones)
+    chosen = with_typed(trips.where(F.col("business").isin(*businesses)), "date")
     routes = chosen.where("date IS NOT NULL").select(
-        F.year("date").alias("year"), F.month("date").alias("month"), route_label("Zone"), "business"
+        F.year("date").alias("year"), F.month("date").alias("month"), *ROUTE_KEY, "business"
     )
     month = ["year", "month"]
 
     def add_batch(store: Store, batch: DataFrame) -> None:
-        increments = batch.groupBy(*month, "Route").agg(*label_counts("business", businesses))
+        increments = sum_by_route(batch, zones, "Zone", month, *label_counts("business", businesses))
         total = sum_of_label_counts(businesses)
         counts = accumulate(store, _ROUTE_COUNTS, increments, [*month, "Route"], total_count=total)
         busiest = [F.desc("total_count"), F.asc_nulls_last("Route")]

@@ -2,14 +2,19 @@
 
 import datetime
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from curbflow.sources.store import Store
 from curbflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -36,7 +41,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), table / "_draft")
+        (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -46,7 +52,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLE_SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -83,3 +90,34 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, duck(data_dir).sql(sql).to_arrow_table())
+
+
+def zone_rows(ids) -> list[dict]:
+    """Zones that all lie in one borough and service zone."""
+    return [
+        {"LocationID": str(id_), "Borough": "B", "Zone": f"Zone {id_}", "service_zone": "Core"}
+        for id_ in ids
+    ]
+
+
+def ride(pickup, dropoff, **columns) -> dict:
+    return {"pickup_location": str(pickup), "dropoff_location": str(dropoff), **columns}
+
+
+class Stop(Exception):
+    """Stands in for a process that is killed."""
+
+
+@contextmanager
+def stop_at_publish(after: bool = False):
+    """Stop whatever runs inside just before, or just after, it publishes a version."""
+    publish = Store.publish
+
+    def stopped(store, *arguments):
+        if after:
+            publish(store, *arguments)
+        raise Stop("stopped on purpose")
+
+    with mock.patch.object(Store, "publish", stopped):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield
