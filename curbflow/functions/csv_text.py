@@ -1,8 +1,8 @@
 """Expressions over single lines of CSV text.
 
 Spark's CSV parser repairs stray quotes silently and cannot tell a short line from one with empty
-fields, so lines that must be judged one by one are split here. Every quantifier is possessive, which
-keeps matching linear in time and flat in stack use on lines of any length.
+fields, so lines that must be judged one by one are split here. Every quantifier is possessive,
+which keeps matching linear in time and flat in stack use on lines of any length.
 """
 
 from collections.abc import Collection

@@ -24,6 +24,11 @@ def iso_weekday(date: Column | str) -> Column:
     return F.weekday(date) + 1
 
 
+def is_weekend(date: Column | str) -> Column:
+    """Whether the date is a Saturday or a Sunday."""
+    return iso_weekday(date) >= 6
+
+
 def year_month(date: Column | str) -> Column:
     """The calendar month as one integer, such as 202301."""
     return F.year(date) * 100 + F.month(date)

@@ -1,87 +1,113 @@
 """Travel areas: groups of zones that mostly exchange trips with each other.
 
 This is a parallel form of the Louvain method (Blondel et al., "Fast unfolding of communities in
-large networks", 2008). All units move at once to the neighbouring community that raises modularity
-most; the communities then become the units of the next level. Weights are integers and every tie is
-broken by a hash of ids, so the result does not depend on partitioning.
+large networks", 2008). In a sweep, many units move at once, each to the neighbouring community that
+raises modularity most. The units are first whole communities, which thereby merge, and then single
+zones that an early merge misplaced. Weights are integers and ties are broken by a hash of ids, so
+the result does not depend on partitioning.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.graph.zone_graph import both_ways, name_groups
 from curbflow.operators.lineage import Checkpoint, checkpoint
 
-# Two units that choose each other would only trade places. While all are alone, just the lighter one
-# may move; after that a different fifth of the units holds still in each sweep.
-_TOWARDS_HEAVIER = """best.target_volume > volume
-    OR (best.target_volume = volume AND best.priority > xxhash64(id))"""
-_MOST_UNITS = "pmod(xxhash64(id, {turn}), 5) > 0"
 
+@dataclass(frozen=True)
+class _Phase:
+    """SQL for what moves as one unit, for that unit's weight, and for when it may move.
+
+    Two units that choose each other would only trade places, so some must hold still.
+    """
 
-def _contract(ties: DataFrame) -> Checkpoint:
-    """One tie per ordered pair of units. A unit's tie to itself is the weight inside it."""
-    merged = ties.groupBy("src", "dst").agg(F.sum("trips").alias("trips"))
-    return checkpoint(merged)
+    unit: str
+    weight: str
+    may_move: str
 
 
-def _sweep(ties: Checkpoint, units: DataFrame, total: int, may_move: str) -> Checkpoint:
-    """Move units (``id``, ``strength``, ``label``); also measure the modularity before the move."""
-    volume = F.sum("strength").over(Window.partitionBy("label"))
-    placed = ties.sized(units.select("id", "strength", "label", volume))
-    inside = "coalesce(sum({}) FILTER (WHERE target = label), 0)"
-    gain = f"pull - strength / {total} * target_volume"
-    choices = (
-        ties.rows.join(placed.toDF("src", "strength", "label", "volume"), "src")
-        .join(placed.toDF("dst", "target_strength", "target", "target_volume"), "dst")
-        .repartition("src")
-        .groupBy("src", "strength", "label", "volume", "target", "target_volume")
-        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(if(src = dst, 0, trips)) AS pull"))
-        .groupBy(F.expr("src AS id"), "strength", "label", "volume")
+_MERGE_INTO_HEAVIER = _Phase(
+    unit="label",
+    weight="volume",
+    may_move="best.volume > volume OR (best.volume = volume AND best.priority > xxhash64(unit))",
+)
+_MOVE_FOUR_ZONES_IN_FIVE = _Phase(
+    unit="id", weight="strength", may_move="pmod(xxhash64(unit, {turn}), 5) > 0"
+)
+
+
+def _choices(ties: Checkpoint, placed: DataFrame) -> DataFrame:
+    """Per unit: its ``best`` other community, the ``worth`` of its own, and its modularity term.
+
+    A community's worth to a unit is the weight between them, less what chance would put there.
+    """
+    share = f"weight / {ties.metrics['total']}"
+    offer = f"""struct(pull - {share} * target_volume AS worth,
+        xxhash64(target) AS priority, target AS label, target_volume AS volume)"""
+    sources = placed.selectExpr("id AS src", "unit", "weight", "label", "volume")
+    targets = sources.toDF("dst", "target_unit", "target_weight", "target", "target_volume")
+    return (
+        ties.rows.join(sources, "src")
+        .join(targets, "dst")
+        .groupBy("unit", "weight", "label", "volume", "target", "target_volume")
+        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(if(unit = target_unit, 0, trips)) AS pull"))
+        .groupBy("unit", "weight", "label", "volume")
         .agg(
-            F.expr(f"{inside.format('trips')} - strength / {total} * volume AS surplus"),
-            F.expr(f"{inside.format('pull')} - strength / {total} * (volume - strength) AS stay"),
-            F.expr(f"""max(struct({gain} AS gain, xxhash64(target) AS priority, target,
-                target_volume)) FILTER (WHERE target != label) AS best"""),
+            F.expr(f"max({offer}) FILTER (WHERE target != label) AS best"),
+            F.expr(f"sum(if(target = label, pull, 0)) - {share} * (volume - weight) AS worth"),
+            F.expr(f"sum(if(target = label, trips, 0)) - {share} * volume AS surplus"),
         )
+        .select("unit", "best", "worth", "surplus")
     )
-    moved = choices.selectExpr(
+
+
+def _sweep(ties: Checkpoint, zones: DataFrame, phase: _Phase, turn: int) -> Checkpoint:
+    """Relabel zones, and measure the modularity that they had before."""
+    volume = F.sum("strength").over(Window.partitionBy("label"))
+    placed = ties.sized(
+        zones.select("id", "strength", "label", volume.alias("volume")).selectExpr(
+            "*", f"{phase.unit} AS unit", f"{phase.weight} AS weight"
+        )
+    )
+    moved = placed.join(_choices(ties, placed), "unit").selectExpr(
         "id",
         "strength",
-        f"if(best.gain > stay AND ({may_move}), best.target, label) AS label",
-        "best.gain > stay AS restless",
-        "CAST(surplus AS DECIMAL(28, 9)) AS surplus",
+        "best.worth > worth AS restless",
+        f"if(restless AND ({phase.may_move.format(turn=turn)}), best.label, label) AS label",
+        "CAST(surplus * strength / weight AS DECIMAL(28, 9)) AS surplus",
     )
-    return checkpoint(moved, restless=F.count_if("restless"), surplus=F.sum("surplus"))
+    modularity = F.sum("surplus").cast("double") / ties.metrics["total"]
+    return checkpoint(moved, restless=F.count_if("restless"), modularity_before=modularity)
 
 
-def _relabel(rows: DataFrame, units: Checkpoint, column: str) -> DataFrame:
-    communities = units.sized().selectExpr(f"id AS {column}", "label AS community")
-    return rows.join(communities, column).drop(column).withColumnRenamed("community", column)
+def _climb(ties: Checkpoint, zones: DataFrame, phase: _Phase, min_gain: float) -> DataFrame:
+    best, best_modularity, turn = zones, -1.0, 0
+    while True:
+        sweep = _sweep(ties, zones, phase, turn)
+        gain = sweep.metrics["modularity_before"] - best_modularity
+        if gain > 0:
+            best, best_modularity = zones, sweep.metrics["modularity_before"]
+        if gain <= min_gain * abs(best_modularity) or not sweep.metrics["restless"]:
+            return best
+        zones, turn = sweep.rows, turn + 1
 
 
-def zone_communities(
-    vertices: DataFrame, links: DataFrame, sweeps_per_level: int = 2, min_gain: float = 1e-4
-) -> DataFrame:
+def zone_communities(vertices: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Every zone's ``community`` and ``community_size``, found from undirected trip counts alone.
 
-    Levels go on while they raise modularity by ``min_gain``; one that lowers it is discarded.
+    Each phase ends once a sweep raises modularity by no more than the share ``min_gain``. A sweep
+    that lowers it is discarded.
     """
-    ties = _contract(both_ways(links, "trips"))
-    total = ties.rows.agg(F.sum("trips")).first()[0]
-    best = labels = ties.rows.selectExpr("src AS id", "src AS label").distinct()
-    best_modularity, turn = -1.0, 0
-    while total:
-        alone = ties.rows.groupBy(F.expr("src AS id")).agg(F.expr("sum(trips) AS strength"))
-        units = _sweep(ties, alone.selectExpr("*", "id AS label"), total, _TOWARDS_HEAVIER)
-        gain = float(units.metrics["surplus"]) / total - best_modularity
-        if gain > 0:
-            best, best_modularity = labels, best_modularity + gain
-        if gain < min_gain or not units.metrics["restless"]:
-            break
-        for _ in range(sweeps_per_level - 1):
-            turn += 1
-            units = _sweep(ties, units.rows, total, _MOST_UNITS.format(turn=turn))
-        labels = _relabel(labels, units, "label")
-        ties = _contract(_relabel(_relabel(ties.rows, units, "src"), units, "dst"))
-    return name_groups(vertices, best, "community")
+    undirected = both_ways(links, "trips").groupBy("src", "dst").agg(F.sum("trips").alias("trips"))
+    ties = checkpoint(undirected, total=F.sum("trips"))
+    zones = (
+        ties.rows.groupBy(F.col("src").alias("id"))
+        .agg(F.sum("trips").alias("strength"))
+        .withColumn("label", F.col("id"))
+    )
+    if ties.row_count:
+        for phase in (_MERGE_INTO_HEAVIER, _MOVE_FOUR_ZONES_IN_FIVE):
+            zones = _climb(ties, zones, phase, min_gain)
+    return name_groups(vertices, ties.sized(zones.select("id", "label")), "community")

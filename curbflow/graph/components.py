@@ -1,4 +1,4 @@
-"""Connected and strongly connected components. Their state never exceeds the size of the links."""
+"""Connected and strongly connected components. Their state grows only linearly with the links."""
 
 from functools import reduce
 
@@ -30,8 +30,9 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
         if not state.metrics["loose"]:
             labels = state.rows.where("least < src").selectExpr("src AS id", "least AS label")
             return name_groups(vertices, state.sized(labels), "component")
-        large_stars = state.rows.where("dst > src").selectExpr("dst AS src", "least AS dst")
-        links = _with_least(large_stars).selectExpr("if(dst = least, src, dst) AS src", "least AS dst")
+        large_stars = state.rows.where("dst > src").select("dst", "least").toDF("src", "dst")
+        small_stars = _with_least(large_stars).selectExpr("if(dst = least, src, dst)", "least")
+        links = small_stars.toDF("src", "dst")
 
 
 def same_area_components(vertices: DataFrame, links: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ _IMPROVES = "min(known) IS NULL OR min(cost) < min(known) * (1 - 1e-12)"
 def cheapest_paths(vertices: DataFrame, legs: DataFrame) -> DataFrame:
     """The least ``cost`` between all connected pairs, and the ``direct`` cost where a leg exists.
 
-    ``legs`` has one row of ``src``, ``dst`` and a positive ``cost`` per pair. Each round extends the
-    paths that just improved by every known path. That doubles the number of legs covered, so the
-    rounds grow only with the logarithm of the longest path.
+    ``legs`` has one row of ``src``, ``dst`` and a positive ``cost`` per pair. Each pass extends
+    the paths that just improved by every known path. That doubles the number of legs covered, so
+    the passes grow only with the logarithm of the longest path.
     """
     numbers = VertexNumbers.of(vertices)
     direct = legs.where("src != dst").selectExpr(

@@ -29,7 +29,8 @@ def links_within_areas(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The links whose ends share a non-null borough and service zone, with those two values."""
     area = ["Borough", "service_zone"]
     areas = broadcast_if_small(vertices.select("id", *area))
-    return links.join(areas.toDF("src", *area), "src").join(areas.toDF("dst", *area), ["dst", *area])
+    from_area = links.join(areas.toDF("src", *area), "src")
+    return from_area.join(areas.toDF("dst", *area), ["dst", *area])
 
 
 def same_area_links(vertices: DataFrame, links: DataFrame) -> DataFrame:

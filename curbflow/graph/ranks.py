@@ -1,7 +1,7 @@
 """PageRank of zones, in which parallel trips act as weights.
 
-Each round is one join and one aggregation, and refers to the previous round only once. Several
-rounds therefore fit in one plan between checkpoints.
+Each step is one join and one aggregation, and refers to the previous step only once. Several steps
+therefore fit in one plan between checkpoints.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,14 +14,14 @@ from curbflow.operators.ranking import top_k
 
 RESET_PROBABILITY = 0.17
 TOLERANCE = 0.01
-_ROUNDS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 5
 
 
 def _rank_graphs(nodes: DataFrame, links: DataFrame, reset: float, tolerance: float) -> DataFrame:
     """Rank several graphs at once. Both inputs name theirs in the column ``graph``."""
     if not 0 < reset <= 1 or tolerance <= 0:
         raise ValueError("reset must lie in (0, 1] and tolerance must be positive")
-    # Every node has a move to itself that carries its rank, and no delta, into the next round.
+    # Every node has a move to itself that carries its rank, and no delta, into the next step.
     moves = checkpoint(
         with_outgoing_trips(links, "graph")
         .selectExpr("graph", "src AS id", "dst", "trips / outgoing AS share", "false AS stays")
@@ -35,9 +35,9 @@ def _rank_graphs(nodes: DataFrame, links: DataFrame, reset: float, tolerance: fl
     ranks = moves.rows.where("stays").select(
         "graph", "id", F.lit(float(reset)).alias("delta"), F.lit(float(reset)).alias("rank")
     )
-    # The deltas' sum shrinks by the reset share each round, and rounds after the last add nothing.
+    # The deltas' sum shrinks by the reset share at each step, and steps after the last add nothing.
     while True:
-        for _ in range(_ROUNDS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = ranks.join(sized_moves, ["graph", "id"]).groupBy("graph", receiver).agg(*update)
         saved = checkpoint(ranks, senders=F.count_if(F.col("delta") > tolerance))
         ranks = saved.rows
@@ -130,7 +130,7 @@ def personalized_pagerank(
     walkers = starts.selectExpr("home", "string(NULL) AS id", "1D AS mass").distinct()
     for step in range(1, steps + 1):
         walkers = walkers.join(moves, is_at).groupBy("home", arrival).agg(mass)
-        if step % _ROUNDS_PER_CHECKPOINT == 0 or step == steps:
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             walkers = checkpoint(walkers).rows
     restarted = walkers.where("id IS NULL").drop("id").join(starts, "home")
     zeros = repeat_along(vertices.select("id"), starts.select("home"))

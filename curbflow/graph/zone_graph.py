@@ -1,8 +1,8 @@
 """The directed multigraph of zones and trips.
 
 Algorithms never iterate over trips. They take ``links``: the edges reduced, in one pass with
-map-side aggregation, to one weighted row per pair of zones. From there on a busy zone weighs no more
-than a quiet one, and cost depends on the size of the lookup alone.
+map-side aggregation, to one weighted row per pair of zones. From there on a busy zone weighs no
+more than a quiet one, and cost depends on the size of the lookup alone.
 """
 
 from dataclasses import dataclass
@@ -27,7 +27,7 @@ def graph_edges(trips: DataFrame, *attributes: Column | str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ZoneGraph:
-    """Vertices with a unique ``id``, and edges whose ``src`` and ``dst`` may or may not name one."""
+    """Vertices with a unique ``id``, and edges whose ``src`` and ``dst`` need not name one."""
 
     vertices: DataFrame
     edges: DataFrame
@@ -113,10 +113,11 @@ class VertexNumbers:
 def name_groups(vertices: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """Every vertex with the smallest id and the size of its group.
 
-    ``labels`` has the columns ``id`` and ``label``, where a label is the id of some labelled vertex.
+    ``labels`` has the columns ``id`` and ``label``; a label is the id of some labelled vertex.
     A vertex without a label is a group of its own.
     """
-    group = Window.partitionBy(F.coalesce("label", "id"))
-    return vertices.join(labels, "id", "left").select(
-        "id", F.min("id").over(group).alias(name), F.count("*").over(group).alias(f"{name}_size")
+    members = vertices.join(labels, "id", "left").selectExpr("id", "coalesce(label, id) AS label")
+    groups = members.groupBy("label").agg(
+        F.min("id").alias(name), F.count("*").alias(f"{name}_size")
     )
+    return members.join(groups, "label").drop("label")

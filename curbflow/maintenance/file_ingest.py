@@ -18,7 +18,7 @@ _CONTROL_TOTALS = Table("control_totals")
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line, typed, with the first ``status`` that applies to it.
 
-    The order is ``blank``, ``bad_quotes``, ``field_count``, ``bad_date``, ``bad_amount``, ``loaded``.
+    In order: ``blank``, ``bad_quotes``, ``field_count``, ``bad_date``, ``bad_amount``, ``loaded``.
     """
     status = """coalesce(fault, CASE
         WHEN date IS NULL THEN 'bad_date'

@@ -2,7 +2,8 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.lineage import broadcast_if_small, checkpoint
@@ -11,23 +12,36 @@ from curbflow.schemas import ZONE_KEY
 
 # A zone's own weekday pattern weighs as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 20
-# The part of the city's past growth that is assumed to go on, and the most it may change a forecast.
+# The part of the city's past growth that is assumed to go on, and the most it may add or take away.
 _TREND_DAMPING = 0.8
 _TREND_LIMIT = 0.5
 
 
-def _weekly_growth(weekly_trips: list[int]) -> float:
-    """The slope of weekly totals as a share of their mean, shrunk where it could be mere noise."""
-    weeks = len(weekly_trips)
-    mean = sum(weekly_trips) / weeks
-    offsets = [week - (weeks - 1) / 2 for week in range(weeks)]
-    leverage = sum(offset**2 for offset in offsets)
-    slope = sum(offset * trips for offset, trips in zip(offsets, weekly_trips)) / leverage
-    if slope == 0:
-        return 0.0
-    misfit = sum((trips - mean - slope * offset) ** 2 for offset, trips in zip(offsets, weekly_trips))
-    slope_variance = misfit / (weeks - 2) / leverage
-    return slope / mean * max(0.0, 1 - slope_variance / slope**2)
+def _past_trips_by(slot: str, slots: int) -> Column:
+    """An aggregate: the trips before day 0 as an array, by an SQL expression from 0 upwards."""
+    totals = (f"sum(if(day < 0 AND {slot} = {at}, trip_count, 0))" for at in range(slots))
+    return F.array(*(F.expr(f"coalesce({total}, 0)") for total in totals))
+
+
+def _typical_day(city_weekdays: list[int], weeks: int) -> Column:
+    """A zone's mean on the day's weekday, pulled towards the city's pattern if it has few trips."""
+    weekday = F.pmod("day", 7)
+    city_trips = max(1, sum(city_weekdays))
+    city_share = F.lit([trips / city_trips for trips in city_weekdays])[weekday]
+    expected, observed = F.col("past_trips") * city_share, F.col("weekdays")[weekday]
+    return expected * (observed + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS) / weeks
+
+
+def _trend(city_weeks: list[int]) -> Column:
+    """The city's level on the day over its past mean, by a line that is flattened if uncertain."""
+    weeks = len(city_weeks)
+    (slope, _), covariance = np.polyfit(range(weeks), city_weeks, 1, cov=True)
+    if slope**2 <= covariance[0, 0]:
+        return F.lit(1.0)
+    certainty = 1 - covariance[0, 0] / slope**2
+    weekly_growth = float(_TREND_DAMPING * certainty * slope / np.mean(city_weeks))
+    change = (F.col("day") / 7 + weeks / 2) * weekly_growth
+    return 1 + F.greatest(F.least(change, F.lit(_TREND_LIMIT)), F.lit(-_TREND_LIMIT))
 
 
 def forecast_zone_demand(
@@ -35,49 +49,36 @@ def forecast_zone_demand(
 ) -> DataFrame:
     """Every zone's ``forecast`` for ``days`` days, beside the ``trip_count`` that came about.
 
-    Only the ``weeks`` weeks before ``first_day`` are learned from. A forecast is the zone's mean on
-    that weekday, pulled towards the city's weekday pattern in quiet zones, times the city's trend.
+    A forecast is the zone's typical count on that weekday times the city's trend. Both are learned
+    only from the ``weeks`` weeks before ``first_day``.
     """
     if days < 1 or weeks < 3:
         raise ValueError("a forecast needs at least one day and three weeks of history")
-    history_days = 7 * weeks
-    origin = F.lit(first_day - datetime.timedelta(days=history_days))
-    ids = broadcast_if_small(zones.select(ZONE_KEY))
-
-    def history_totals(key: str, count: int) -> str:
-        totals = (f"sum(if(day < {history_days} AND {key} = {at}, trip_count, 0))" for at in range(count))
-        return f"transform(array({', '.join(totals)}), total -> coalesce(total, 0))"
-
-    by_weekday = F.expr(history_totals("day % 7", 7))
+    ids = zones.select(ZONE_KEY)
+    by_weekday = _past_trips_by("pmod(day, 7)", 7)
     pickups = checkpoint(
         daily_pickups(trips)
-        .select(ZONE_KEY, F.datediff("date", origin).alias("day"), "trip_count")
-        .where(F.col("day").between(0, history_days + days - 1))
-        .join(ids, ZONE_KEY),
+        .select(ZONE_KEY, F.datediff("date", F.lit(first_day)).alias("day"), "trip_count")
+        .where(F.col("day").between(-7 * weeks, days - 1))
+        .join(broadcast_if_small(ids), ZONE_KEY),
         weekdays=by_weekday,
-        weeks=F.expr(history_totals("day DIV 7", weeks)),
+        weeks=_past_trips_by(f"floor(day / 7) + {weeks}", weeks),
     )
-    city_trips = max(1, sum(pickups.metrics["weekdays"]))
-    city_shares = F.lit([total / city_trips for total in pickups.metrics["weekdays"]])
-    daily_growth = _TREND_DAMPING * _weekly_growth(pickups.metrics["weeks"]) / 7
-
-    weekday = F.col("day") % 7
-    observed = F.col("weekdays")[weekday]
-    expected = F.expr("aggregate(weekdays, 0L, (a, b) -> a + b)") * city_shares[weekday]
-    typical = expected * (observed + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS) / weeks
-    change = (F.col("day") - (history_days - 1) / 2) * daily_growth
-    trend = 1 + F.greatest(F.least(change, F.lit(_TREND_LIMIT)), F.lit(-_TREND_LIMIT))
-    horizon = F.sequence(F.lit(history_days), F.lit(history_days + days - 1))
+    history = (
+        pickups.rows.where("day < 0")
+        .groupBy(ZONE_KEY)
+        .agg(F.sum("trip_count").alias("past_trips"), by_weekday.alias("weekdays"))
+    )
+    forecast = _typical_day(pickups.metrics["weekdays"], weeks) * _trend(pickups.metrics["weeks"])
     return (
-        zones.select(ZONE_KEY)
-        .join(pickups.rows.groupBy(ZONE_KEY).agg(by_weekday.alias("weekdays")), ZONE_KEY, "left")
-        .withColumn("day", F.explode(horizon))
+        ids.join(history, ZONE_KEY, "left")
+        .withColumn("day", F.expr(f"explode(sequence(0, {days - 1}))"))
         .join(pickups.sized(), [ZONE_KEY, "day"], "left")
         .select(
             ZONE_KEY,
-            F.date_add(origin, "day").alias("date"),
+            F.date_add(F.lit(first_day), "day").alias("date"),
             "trip_count",
-            (typical * trend).alias("forecast"),
+            forecast.alias("forecast"),
         )
         .fillna(0)
     )

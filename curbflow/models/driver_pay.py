@@ -39,7 +39,8 @@ def fit_driver_pay(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     return moments.selectExpr(
         "*",
         "var_miles * var_minutes - miles_minutes * miles_minutes AS spread",
-        f"if(both_vary AND spread > {_NOISE} * var_miles * var_minutes, spread, NULL) AS determinant",
+        f"both_vary AND spread > {_NOISE} * var_miles * var_minutes AS is_unique",
+        "if(is_unique, spread, NULL) AS determinant",
         "(var_minutes * miles_pay - miles_minutes * minutes_pay) / determinant AS pay_per_mile",
         "(var_miles * minutes_pay - miles_minutes * miles_pay) / determinant AS pay_per_minute",
         "var_pay - pay_per_mile * miles_pay - pay_per_minute * minutes_pay AS unexplained",

@@ -1,7 +1,7 @@
 """Judging predictions on trips that the models have not seen.
 
-Each ``score_*`` function returns one row: the ``model``, its ``metric``, the number of ``cases``, the
-model's ``value`` and that of a naive ``baseline`` which it has to beat to be worth running.
+Each ``score_*`` function returns one row: the ``model``, its ``metric``, the number of ``cases``,
+the model's ``value`` and that of a naive ``baseline`` which it has to beat to be worth running.
 """
 
 import datetime

@@ -1,6 +1,6 @@
 """Predicting the chance that a passenger waits long.
 
-The model is a logistic regression on business, pickup zone and area, time of day and weekday.
+The model is a logistic regression on business, pickup zone and area, time of day and weekend.
 """
 
 import math
@@ -9,6 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.dates import is_weekend
 from curbflow.models.additive import AdditiveModel
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
@@ -21,7 +22,7 @@ _LABELS = (
     "Pickup_Borough",
     "Pickup_service_zone",
     "time_of_day",
-    "weekday",
+    "weekend",
 )
 # The inverse variance, in log odds, of the normal prior that pulls rare labels' effects to zero.
 _PRIOR_PRECISION = 4.0
@@ -33,17 +34,19 @@ def with_long_wait(trips: DataFrame, seconds: float = LONG_WAIT_SECONDS) -> Data
     return known.withColumn("long_wait", F.col("request_to_pickup") > seconds)
 
 
-def _with_weekday(trips: DataFrame) -> DataFrame:
-    return with_typed(trips, "date").withColumn("weekday", F.weekday("date"))
+def _with_weekend(trips: DataFrame) -> DataFrame:
+    return with_typed(trips, "date").withColumn("weekend", is_weekend("date"))
 
 
-def fit_long_wait(labelled: DataFrame, zones: DataFrame | None = None) -> AdditiveModel:
+def fit_long_wait(
+    labelled: DataFrame, zones: DataFrame | None = None, iterations: int = 25
+) -> AdditiveModel:
     """Learn the log odds of ``long_wait`` from all given trips.
 
     Equal trips are counted in one pass, so the solver iterates over weighted cells only. Unless
     both outcomes occur, the model is their smoothed odds alone.
     """
-    examples = _with_weekday(labelled).withColumn("label", F.col("long_wait").cast("double"))
+    examples = _with_weekend(labelled).withColumn("label", F.col("long_wait").cast("int"))
     cells = checkpoint(
         sum_by_place(examples, zones, [*_LABELS, "label"], F.count("*").alias("trips")),
         long=F.expr("coalesce(sum(trips * label), 0)"),
@@ -53,7 +56,10 @@ def fit_long_wait(labelled: DataFrame, zones: DataFrame | None = None) -> Additi
     if not (long and short):
         return AdditiveModel(math.log((long + 1) / (short + 1)))
     regression = LogisticRegression(
-        weightCol="trips", regParam=_PRIOR_PRECISION / (long + short), standardization=False, tol=1e-4
+        weightCol="trips",
+        regParam=_PRIOR_PRECISION / (long + short),
+        standardization=False,
+        maxIter=iterations,
     )
     return AdditiveModel.fit(regression, cells.rows, (), _LABELS)
 
@@ -62,5 +68,5 @@ def predict_long_wait(
     model: AdditiveModel, trips: DataFrame, zones: DataFrame | None = None
 ) -> DataFrame:
     """The trips with the ``probability`` of a long wait."""
-    scored = model.with_score(_with_weekday(ensure_zones(trips, zones, "pickup")))
+    scored = model.with_score(_with_weekend(ensure_zones(trips, zones, "pickup")))
     return scored.select(*trips.columns, F.expr("1 / (1 + exp(-score)) AS probability"))

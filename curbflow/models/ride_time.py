@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.dates import DAY_SECONDS
+from curbflow.functions.dates import DAY_SECONDS, is_weekend
 from curbflow.models.additive import AdditiveModel
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
@@ -33,7 +33,7 @@ def _with_inputs(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
     return with_typed(ensure_zones(trips, zones), "date", "trip_length").withColumns(
         {
             "log_miles": F.ln(_clamp(F.col("trip_length"), _MILES_RANGE)),
-            "weekend": F.expr("weekday(date) >= 5"),
+            "weekend": is_weekend("date"),
         }
     )
 

@@ -1,6 +1,6 @@
 """Kinds of zones, by when in the day their pickups happen."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,13 @@ def zone_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 2, seed: int = 1) -> DataFrame:
+def _badness(model: KMeansModel) -> tuple[int, float]:
+    return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+
+def cluster_profiles(
+    profiles: DataFrame, k: int = 4, restarts: int = 2, seed: int = 1
+) -> DataFrame:
     """The profiles with a ``cluster`` from 0 to ``k - 1``, by k-means run to convergence.
 
     The tightest of ``restarts`` runs wins. More are tried while a cluster stays unused although
@@ -41,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 2, seed: i
     models = []
     for attempt in range(max(restarts, _MOST_ATTEMPTS)):
         models.append(k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points))
-        best = min(models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost))
+        best = min(models, key=_badness)
         if attempt + 1 >= restarts and all(best.summary.clusterSizes):
             break
     return best.transform(points).drop("features")

@@ -12,7 +12,7 @@ from curbflow.sources.workspace import new_folder, shared_folder
 BROADCAST_BYTES = 64 * 2**20
 # How much larger than its compressed files a table is assumed to be in memory.
 _EXPANSION = 8
-_RUNAWAY_ESTIMATE = 1e100
+_RUNAWAY_ESTIMATE = 1e300
 
 
 def estimated_bytes(rows: DataFrame) -> float:

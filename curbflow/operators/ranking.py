@@ -48,6 +48,9 @@ def running_totals(
     even size, each slice is summed on its own, and only one row per slice meets the rest of its
     group. ``order`` must tell all rows of a group apart.
     """
+    if not groups:
+        one_group = rows.withColumn("_all", F.lit(True))
+        return running_totals(one_group, ["_all"], order, weight).drop("_all")
     sliced = checkpoint(
         rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id())
     )
@@ -55,7 +58,7 @@ def running_totals(
     slices = Window.partitionBy(*groups).orderBy("_slice")
     before = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    offsets = checkpoint(
         sliced.rows.groupBy(*slice_key)
         .agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
         .select(
@@ -71,7 +74,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_null_safe(sliced.rows, sliced.sized(offsets), slice_key)
+        join_null_safe(sliced.rows, offsets.sized(), slice_key)
         .withColumns(
             {
                 "position": F.col("position") + F.row_number().over(within),

@@ -18,7 +18,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def approx_wait_quantiles(
     trips: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.002
 ) -> DataFrame:
-    """Wait percentiles per pickup location and month, each off by at most ``rank_error`` in rank."""
+    """Wait percentiles per pickup location and month, each within ``rank_error`` in rank."""
     estimates = F.percentile_approx(
         "request_to_pickup", [percent / 100 for percent in percents], math.ceil(1 / rank_error)
     )

@@ -78,10 +78,7 @@ def trip_amount_reconciliation(trips: DataFrame, tolerance: float = 0.015) -> Da
     A trip is unchecked if one of the three values is no number or a divisor is 0.
     """
     measures = [name for name in TRIP_MEASURES if name != "request_to_pickup"]
-    errors = with_typed(trips, *measures).selectExpr(
-        "business",
-        *(f"abs({name} - ({expected})) AS {name}_error" for name, expected in DERIVED_AMOUNTS.items()),
-    )
+    errors = [f"abs({name} - ({rule})) AS {name}_error" for name, rule in DERIVED_AMOUNTS.items()]
     verdicts = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -92,7 +89,9 @@ def trip_amount_reconciliation(trips: DataFrame, tolerance: float = 0.015) -> Da
         for name in DERIVED_AMOUNTS
     ]
     return (
-        errors.groupBy("business")
+        with_typed(trips, *measures)
+        .selectExpr("business", *errors)
+        .groupBy("business")
         .agg(F.array(*verdicts).alias("verdicts"))
         .select("business", F.inline("verdicts"))
     )

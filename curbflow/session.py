@@ -11,14 +11,17 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch aggregates have some thousand groups per task and need not fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task writes to a few month or status folders at once instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording each expression's Python call site costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "curbflow", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active or a new session, with ``settings`` on top of defaults that only affect speed.
 
     The library works in any session: no result depends on its time zone or ANSI mode.
     """
-    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return builder.getOrCreate()

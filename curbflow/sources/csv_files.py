@@ -50,7 +50,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read what ``write_csv`` wrote, recovering types from the text.
 
     With a schema, which is checked against the header, every value returns exactly, and empty text

@@ -86,7 +86,7 @@ def bind_trip_lines(lines: DataFrame) -> DataFrame:
 def scan_trip_lines(lines: DataFrame) -> DataFrame:
     """The trip columns, as text, of every line that is neither a header nor blank.
 
-    Empty and missing fields are null, surplus ones are ignored, and a badly quoted line is all null.
+    Empty and missing fields are null and surplus ones are ignored. A badly quoted line is all null.
     """
     bound = bind_trip_lines(lines).where(F.trim("line_text") != "")
     return bound.select("file_id", "line_no", *TRIP_COLUMNS)

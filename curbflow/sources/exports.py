@@ -22,7 +22,7 @@ def export_name(report: str, run_time: datetime) -> str:
 def free_run_time(
     spark: SparkSession, folder: str, reports: Iterable[str], now: datetime | None = None
 ) -> datetime:
-    """The first second from ``now`` (UTC by default) under which none of the reports is exported."""
+    """The first second from ``now`` (UTC by default) that names no export of the reports."""
     taken = set(Folder(spark, folder).names())
     reports = list(reports)
     run_time = now or datetime.now(timezone.utc)

@@ -1,7 +1,7 @@
 """Streams over the at-least-once trip feed: an exactly-once log and a daily close.
 
-A redelivery is an exact copy and so has the ``sent_at`` of its original. However late it comes, only
-that week's logged ids need to be searched, and no executor has to hold the ids of all time.
+A redelivery is an exact copy and so has the ``sent_at`` of its original. However late it comes,
+only that week's logged ids need to be searched, and no executor has to hold the ids of all time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +54,7 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
 def start_daily_close(
     feed: DataFrame, path: str, interval: str | None = None, grace_days: int = 1
 ) -> StreamingQuery:
-    """Keep each day's figures from the ``add`` messages sent within its grace, and set others aside.
+    """Keep each day's figures from the ``add`` messages sent within its grace; set others aside.
 
     Lateness is judged by ``sent_at`` and not by arrival, so a replay gives the same figures.
     """

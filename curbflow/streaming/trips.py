@@ -1,7 +1,7 @@
 """Live tables of enriched trips, monthly totals, demand and busiest routes.
 
-Each ``start_*`` function takes a stream of raw trips and the path of its own store, and the matching
-``read_*`` function returns the current result.
+Each ``start_*`` function takes a stream of raw trips and the path of its own store, and the
+matching ``read_*`` function returns the current result.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,9 @@ def read_enriched_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{_ENRICHED_TRIPS}")
 
 
-def start_monthly_totals(trips: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_monthly_totals(
+    trips: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the monthly report current. Years merge, so Spark's own state for it stays small."""
 
     def replace_report(store: Store, report: DataFrame) -> None:
@@ -55,6 +57,26 @@ def read_monthly_totals(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read(_MONTHLY_TOTALS)
 
 
+def _window_sums(pickups: DataFrame, slide_seconds: int, slides_per_window: int) -> DataFrame:
+    """Trips are counted once per slide; only those counts are copied to the overlapping windows."""
+    sums = ("trip_count", "wait_sum", "wait_count")
+    slide = F.col("slide")
+    return (
+        pickups.groupBy("Pickup_Borough", F.floor(F.col("start") / slide_seconds))
+        .agg(F.count("*"), F.sum("request_to_pickup"), F.count("request_to_pickup"))
+        .toDF("Pickup_Borough", "slide", *sums)
+        .withColumn("slide", F.explode(F.sequence(slide - slides_per_window + 1, slide)))
+        .groupBy("Pickup_Borough", "slide")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select(
+            "Pickup_Borough",
+            F.timestamp_seconds(slide * slide_seconds).alias("window_start"),
+            year_month(day_of(slide * slide_seconds)).alias("year_month"),
+            *sums,
+        )
+    )
+
+
 def start_demand_windows(
     trips: DataFrame,
     zones: DataFrame,
@@ -63,33 +85,15 @@ def start_demand_windows(
     slide_seconds: int = 900,
     slides_per_window: int = 4,
 ) -> StreamingQuery:
-    """Keep pickups and mean wait per borough over sliding windows, by default hourly ones.
-
-    Trips are counted once per slide, and only those counts are copied to the overlapping windows.
-    """
+    """Keep pickups and mean wait per borough over sliding windows, by default hourly ones."""
     pickups = (
         attach_zones(with_typed(trips, "start", "request_to_pickup"), zones, "pickup")
         .where("start IS NOT NULL")
-        .selectExpr("Pickup_Borough", f"floor(start / {slide_seconds}) AS slide", "request_to_pickup")
+        .select("Pickup_Borough", "start", "request_to_pickup")
     )
-    sums = ("trip_count", "wait_sum", "wait_count")
 
     def add_batch(store: Store, batch: DataFrame) -> None:
-        start = F.col("slide") * slide_seconds
-        windows = (
-            batch.groupBy("Pickup_Borough", "slide")
-            .agg(F.count("*"), F.sum("request_to_pickup"), F.count("request_to_pickup"))
-            .toDF("Pickup_Borough", "slide", *sums)
-            .withColumn("slide", F.expr(f"explode(sequence(slide - {slides_per_window - 1}, slide))"))
-            .groupBy("Pickup_Borough", "slide")
-            .agg(*(F.sum(name).alias(name) for name in sums))
-            .select(
-                "Pickup_Borough",
-                F.timestamp_seconds(start).alias("window_start"),
-                year_month(day_of(start)).alias("year_month"),
-                *sums,
-            )
-        )
+        windows = _window_sums(batch, slide_seconds, slides_per_window)
         mean_wait = F.try_divide("wait_sum", "wait_count")
         keys = ["Pickup_Borough", "window_start"]
         accumulate(store, _DEMAND_WINDOWS, windows, keys, average_waiting_time=mean_wait)
@@ -122,7 +126,8 @@ def start_top_routes(
     month = ["year", "month"]
 
     def add_batch(store: Store, batch: DataFrame) -> None:
-        increments = sum_by_route(batch, zones, "Zone", month, *label_counts("business", businesses))
+        per_business = label_counts("business", businesses)
+        increments = sum_by_route(batch, zones, "Zone", month, *per_business)
         total = sum_of_label_counts(businesses)
         counts = accumulate(store, _ROUTE_COUNTS, increments, [*month, "Route"], total_count=total)
         busiest = [F.desc("total_count"), F.asc_nulls_last("Route")]

@@ -100,8 +100,9 @@ def _line(chance: random.Random, values: list[str | None], quote_all: bool) -> s
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     line = ",".join(map(field, values))
-    damaged = ["", "  ", "\t", line[:25], line + line, line + ",", '"' + line, line + '"', f" {line}"]
-    return chance.choice([*damaged, line.replace(",", ";")]) if chance.random() < 0.3 else line
+    damaged = ["", "  ", "\t", line[:25], line + line, line + ",", '"' + line, line + '"']
+    damaged += [f" {line}", line.replace(",", ";")]
+    return chance.choice(damaged) if chance.random() < 0.3 else line
 
 
 def _file_lines(chance: random.Random) -> list[dict]:
@@ -132,7 +133,8 @@ def _file_lines(chance: random.Random) -> list[dict]:
 
 def _raw_lines() -> list[dict]:
     lines = [f"a,b,c,d,e,f,{amount},2," for amount in [*ODD_NUMBERS, "+nAn", "infinit", "ınf"]]
-    lines += ["", "a", '"a,b",b,c,d,e,f,1,2,z', ",,,,,,1,2,", ",,,,,,1,2", ",,,,,,1,x," + "z" * 40_000]
+    lines += ["", "a", '"a,b",b,c,d,e,f,1,2,z', ",,,,,,1,2,", ",,,,,,1,2"]
+    lines += [",,,,,,1,x," + "z" * 40_000]
     return [{"line_id": number, "line_text": text} for number, text in enumerate(lines * 2)]
 
 

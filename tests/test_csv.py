@@ -37,7 +37,8 @@ def test_multi_line_input_keeps_its_text_and_reads_empty_as_null(spark, tmp_path
 
 
 def test_types_can_be_inferred_from_an_export(spark, tmp_path):
-    rows = spark.createDataFrame([("a", date(2023, 1, 2), 3, 1.5)], "s string, d date, n int, x double")
+    schema = "s string, d date, n int, x double"
+    rows = spark.createDataFrame([("a", date(2023, 1, 2), 3, 1.5)], schema)
     write_csv(rows, f"{tmp_path}/out")
     inferred = read_written_csv(spark, f"{tmp_path}/out")
     assert (inferred.dtypes, tuples(inferred)) == (rows.dtypes, tuples(rows))
@@ -65,7 +66,8 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
     (tmp_path / "a.csv").write_text("date,business\n" + "".join(f"{n},a\n" for n in range(2, 900)))
-    (tmp_path / "b.csv").write_text("business,date\r\n" + "".join(f"b,{n}\r\n" for n in range(2, 90)))
+    windows_lines = ["business,date", *(f"b,{n}" for n in range(2, 90))]
+    (tmp_path / "b.csv").write_text("\r\n".join(windows_lines))
     with settings({"spark.sql.files.maxPartitionBytes": "500"}):
         trips = scan_trip_lines(read_lines(spark, str(tmp_path))).collect()
     assert all(str(trip.line_no) == trip.date for trip in trips)
@@ -107,7 +109,8 @@ def test_a_rerun_in_the_same_second_leaves_the_earlier_export(spark, tmp_path):
 
 
 def test_the_latest_run_is_the_latest_in_time_that_finished(spark, tmp_path):
-    for run_time, reports in [(datetime(2023, 5, 31), "ab"), (NOON, "ab"), (datetime(2024, 1, 1), "a")]:
+    runs = {datetime(2023, 5, 31): "ab", NOON: "ab", datetime(2024, 1, 1): "a"}
+    for run_time, reports in runs.items():
         for report in reports:
             export_report(spark.range(1), str(tmp_path), report, run_time)
     (tmp_path / "b_01-01-2024_00-00-00").mkdir()

@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbflow.operators.sampling import stratified_sample
 from curbflow.plans import estimates

@@ -116,7 +116,7 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert groups_of(found) == set(map(frozenset, [*cliques, [30], [31]]))
 
 
-def test_communities_rival_the_boroughs_however_the_data_is_partitioned(spark, settings, sample_dir):
+def test_communities_beat_the_boroughs_under_any_partitioning(spark, settings, sample_dir):
     database = duck(sample_dir)
     links = database.sql(over_trips("SELECT src, dst, n FROM links WHERE src != dst")).fetchall()
 
@@ -130,6 +130,6 @@ def test_communities_rival_the_boroughs_however_the_data_is_partitioned(spark, s
 
     found = queries.zone_communities(spark, sample_dir)
     by_borough = dict(database.sql("SELECT LocationID, Borough FROM zones").fetchall())
-    assert modularity(dict(tuples(found.select("id", "community")))) >= 0.95 * modularity(by_borough)
+    assert modularity(dict(tuples(found.select("id", "community")))) >= modularity(by_borough)
     with settings(MANY_PARTITIONS):
         assert groups_of(queries.zone_communities(spark, sample_dir)) == groups_of(found)

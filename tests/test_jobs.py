@@ -23,7 +23,7 @@ STAMP = "02-06-2023_12-00-00"
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    """Awkward trips and zones as CSV files with reversed columns, and as the equal Parquet tables."""
+    """Awkward trips and zones as CSV files with reversed columns, and as Parquet tables."""
     folder = tmp_path_factory.mktemp("jobs")
     for name in ("trips", "zones"):
         rows = [{k: value or None for k, value in row.items()} for row in awkward_tables()[name]]

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from curbflow.maintenance import feed, file_ingest, month_store, monthly_totals
-from curbflow.plans import boroughs as borough_queries
+from curbflow.plans import boroughs as borough_plans
 from curbflow.plans import demand, maintenance
 from curbflow.reports import boroughs, fleet
 from curbflow.schemas import TRIP_SCHEMA
@@ -65,9 +65,9 @@ def test_reports_run_on_stored_trips(spark, awkward_dir, tmp_path):
     stored = month_store.stored_trips(Store(spark, tmp_path))
     zones = read_table(spark, awkward_dir, "zones")
     for report, sql in [
-        (boroughs.top_pickup_boroughs(stored), borough_queries.TOP_PICKUP_BOROUGHS_SQL),
-        (boroughs.borough_flow_matrix(stored, zones), borough_queries.BOROUGH_FLOW_MATRIX_SQL),
-        (boroughs.trips_between_boroughs(stored, zones), borough_queries.TRIPS_BETWEEN_BOROUGHS_SQL),
+        (boroughs.top_pickup_boroughs(stored), borough_plans.TOP_PICKUP_BOROUGHS_SQL),
+        (boroughs.borough_flow_matrix(stored, zones), borough_plans.BOROUGH_FLOW_MATRIX_SQL),
+        (boroughs.trips_between_boroughs(stored, zones), borough_plans.TRIPS_BETWEEN_BOROUGHS_SQL),
         (fleet.peak_concurrent_rides(stored), demand.PEAK_CONCURRENT_RIDES_SQL),
     ]:
         assert_matches_sql(report, sql, awkward_dir)
@@ -85,7 +85,9 @@ def test_reports_run_on_stored_trips(spark, awkward_dir, tmp_path):
     ],
     ids=["current trips", "monthly totals"],
 )
-def test_deliveries_may_be_shuffled_repeated_and_stopped(spark, awkward_dir, tmp_path, apply, read, sql):
+def test_deliveries_may_be_shuffled_repeated_and_stopped(
+    spark, awkward_dir, tmp_path, apply, read, sql
+):
     messages = awkward_tables()["trip_feed"]
     first, second, third = (frame(spark, "trip_feed", messages[part::3]) for part in range(3))
     apply(Store(spark, tmp_path), first)

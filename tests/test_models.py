@@ -10,13 +10,24 @@ import pytest
 from curbflow.models.additive import AdditiveModel
 from curbflow.models.anomalies import trip_anomaly_scores
 from curbflow.models.driver_pay import fit_driver_pay
+from curbflow.models.holdout import HOLDOUT_START, score_long_wait, split_by_day
 from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_long_wait
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time
 from curbflow.models.zone_clusters import SHARES, cluster_profiles
 from curbflow.plans import models
 from curbflow.plans._inputs import over_trips
+from curbflow.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, duck, epoch, frame, ride, tuples, write_tables, zone_rows
+from tests.support import (
+    assert_matches_sql,
+    duck,
+    epoch,
+    frame,
+    ride,
+    tuples,
+    write_tables,
+    zone_rows,
+)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -41,19 +52,22 @@ def test_pay_formulas_equal_least_squares(spark, data_dir):
 
 
 def test_a_pay_formula_is_null_where_it_is_not_unique(spark):
-    rows = [("exact", n / 10, 60.0 * (n % 7 + 1), 2 + 0.15 * n + 0.5 * (n % 7 + 1)) for n in range(1, 31)]
+    rides = [(n / 10, n % 7 + 1.0) for n in range(1, 31)]
+    rows = [("exact", miles, 60 * mins, 2 + 1.5 * miles + 0.5 * mins) for miles, mins in rides]
     rows += [("collinear", n / 10, 7.0 * n + 5, 3.0 + n % 4) for n in range(1, 31)]
     rows += [("constant", 0.1, 7.0 * n, 3.0 + n) for n in range(1, 31)]
     rows += [("too few", n / 10, 60.0 * (n % 7 + 1), 3.0) for n in range(1, 30)]
     columns = ["business", "trip_length", "total_ride_time", "driver_total_pay"]
-    found = {row[0]: row[2:] for row in tuples(fit_driver_pay(spark.createDataFrame(rows, columns)))}
+    formulas = fit_driver_pay(spark.createDataFrame(rows, columns))
+    found = {row[0]: row[2:] for row in tuples(formulas)}
     assert found.pop("exact") == pytest.approx((2, 1.5, 0.5, 0))
     assert found == {"collinear": (None,) * 4, "constant": (None,) * 4}
 
 
 def test_every_later_ride_gets_a_positive_finite_time(spark, data_dir):
     predicted = models.ride_time_model(spark, data_dir)
-    sql = """SELECT pickup_location, dropoff_location, time_of_day, date, trip_length, total_ride_time
+    sql = """SELECT pickup_location, dropoff_location, time_of_day, date,
+            trip_length, total_ride_time
         FROM typed WHERE date >= '2023-05-01' AND trip_length > 0 AND total_ride_time > 0"""
     usable = predicted.where("predicted_ride_time BETWEEN 1 AND 86400")
     assert_matches_sql(usable.drop("predicted_ride_time"), over_trips(sql), data_dir)
@@ -61,7 +75,8 @@ def test_every_later_ride_gets_a_positive_finite_time(spark, data_dir):
 
 def test_every_later_wait_gets_a_probability(spark, data_dir):
     predicted = models.long_wait_classifier(spark, data_dir)
-    sql = """SELECT business, pickup_location, time_of_day, date, request_to_pickup > 300 AS long_wait
+    sql = """SELECT business, pickup_location, time_of_day, date,
+            request_to_pickup > 300 AS long_wait
         FROM typed WHERE date >= '2023-05-01' AND request_to_pickup IS NOT NULL"""
     usable = predicted.where("probability BETWEEN 0 AND 1")
     assert_matches_sql(usable.drop("probability"), over_trips(sql), data_dir)
@@ -71,7 +86,8 @@ def test_every_zone_gets_a_forecast_for_every_day_of_may(spark, data_dir):
     forecast = models.zone_demand_forecast(spark, data_dir)
     sql = """SELECT LocationID, date, count(src) AS trip_count
         FROM (SELECT LocationID, DATE '2023-05-01' + unnest(range(31))::INT AS date FROM zones)
-        LEFT JOIN (SELECT src AS LocationID, * FROM enriched) USING (LocationID, date) GROUP BY 1, 2"""
+        LEFT JOIN (SELECT src AS LocationID, * FROM enriched) USING (LocationID, date)
+        GROUP BY 1, 2"""
     usable = forecast.where("forecast BETWEEN 0 AND 1e9")
     assert_matches_sql(usable.drop("forecast"), over_trips(sql), data_dir)
 
@@ -95,11 +111,19 @@ def test_ride_times_clearly_beat_the_median(spark, sample_dir, scorecard):
 def test_long_wait_chances_discriminate_and_are_calibrated(spark, sample_dir, scorecard):
     trips = models.long_wait_classifier(spark, sample_dir).toArrow().to_pandas()
     long, short = trips.long_wait.sum(), (~trips.long_wait).sum()
-    area = (trips.probability.rank()[trips.long_wait].sum() - long * (long + 1) / 2) / (long * short)
+    rank_sum = trips.probability.rank()[trips.long_wait].sum()
+    area = (rank_sum - long * (long + 1) / 2) / (long * short)
     assert area >= 0.8 and abs(trips.probability.mean() - trips.long_wait.mean()) <= 0.03
     assert scorecard["long_wait"] == pytest.approx((len(trips), area, 0.5), rel=1e-3)
 
 
+def test_the_wait_model_stays_sound_when_rare_labels_are_repeated_often(spark, sample_dir):
+    trips, zones = (read_table(spark, sample_dir, name) for name in ("trips", "zones"))
+    earlier, later = map(with_long_wait, split_by_day(trips, HOLDOUT_START))
+    model = fit_long_wait(earlier.selectExpr("*", "explode(sequence(1, 50))"), zones)
+    assert score_long_wait(predict_long_wait(model, later, zones)).first().value >= 0.8
+
+
 def test_the_forecast_beats_weekday_means(spark, sample_dir, scorecard):
     sql = """SELECT src, isodow(date), count(*) / 16 FROM enriched
         WHERE date BETWEEN '2023-01-09' AND '2023-04-30' GROUP BY 1, 2"""
@@ -140,7 +164,8 @@ def test_a_model_survives_json_and_ignores_unseen_labels(spark):
     model = AdditiveModel(1.0, {"x": 2.0}, ["label"], {"0=a": 10.0, "0": 100.0, "0=": 1000.0})
     restored = AdditiveModel(**json.loads(json.dumps(dataclasses.asdict(model))))
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (4, "new")], ["x", "label"])
-    assert [row.score for row in restored.with_score(rows).orderBy("x").collect()] == [13, 105, 1007, 9]
+    scored = restored.with_score(rows).orderBy("x")
+    assert [row.score for row in scored.collect()] == [13, 105, 1007, 9]
 
 
 def test_clusters_are_converged_and_tight(spark, sample_dir):
@@ -164,9 +189,9 @@ def test_every_different_profile_gets_a_cluster_while_there_are_enough(spark, ki
 
 def test_planted_errors_get_the_highest_anomaly_scores(spark):
     chance = random.Random(5)
+    usual = {"trip_length": 1, "total_ride_time": 240, "passenger_fare": 5, "driver_total_pay": 4}
 
     def trip(dropoff, miles, business="ordinary", **factors):
-        usual = {"trip_length": 1, "total_ride_time": 240, "passenger_fare": 5, "driver_total_pay": 4}
         measures = {
             name: str(miles * rate * chance.uniform(0.9, 1.1) * factors.get(name, 1))
             for name, rate in usual.items()

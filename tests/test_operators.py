@@ -55,9 +55,9 @@ def test_a_checkpoint_measures_its_rows(spark):
 
 def test_size_estimates_do_not_run_away_in_loops_that_join_with_themselves(spark):
     rows = spark.range(5)
-    for _ in range(6):
+    for _ in range(8):
         rows = checkpoint(rows.join(rows.toDF("id"), "id").join(rows.toDF("id"), "id")).rows
-        assert lineage.estimated_bytes(rows) < 1e100
+        assert math.isfinite(lineage.estimated_bytes(rows))
     assert rows.count() == 5
 
 

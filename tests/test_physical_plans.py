@@ -71,7 +71,8 @@ def test_trips_are_scanned_once_for_only_the_columns_used(spark, sample_dir, nam
 def test_label_filters_reach_the_scan(spark, sample_dir):
     plan = explained(QUERIES["period_trips_by_borough"](spark, sample_dir))
     assert "EqualTo(time_of_day,evening)" in plan
-    assert "In(business, [Lyft,Uber])" in explained(QUERIES["business_route_comparison"](spark, sample_dir))
+    plan = explained(QUERIES["business_route_comparison"](spark, sample_dir))
+    assert "In(business, [Lyft,Uber])" in plan
 
 
 def test_filters_do_not_parse_text_again(spark, sample_dir):

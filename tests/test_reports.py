@@ -25,7 +25,8 @@ def trips_of(spark, *rows):
 def test_borough_rankings_treat_ties_differently(spark, counts, pickups, dropoffs):
     zones = frame(spark, "zones", [{"LocationID": str(n), "Borough": f"B{n}"} for n in range(7)])
     trips = trips_of(spark, *(ride(n, n) for n, count in enumerate(counts) for _ in range(count)))
-    for report, kept in [(boroughs.top_pickup_boroughs, pickups), (boroughs.top_dropoff_boroughs, dropoffs)]:
+    reports = {boroughs.top_pickup_boroughs: pickups, boroughs.top_dropoff_boroughs: dropoffs}
+    for report, kept in reports.items():
         assert [row.trip_count for row in report(trips, zones).collect()] == counts[:kept]
 
 
@@ -90,7 +91,8 @@ def test_published_totals_have_32_bit_precision_unless_asked_otherwise(spark):
 
 
 def test_earning_per_mile_is_a_ratio_of_means(spark):
-    rows = [("a", "10", "1"), ("a", "20", "4"), ("a", "30", None), ("b", "5", "0"), (None, "1", "1")]
+    rows = [("a", "10", "1"), ("a", "20", "4"), ("a", "30", None)]
+    rows += [("b", "5", "0"), (None, "1", "1")]
     trips = spark.createDataFrame(rows, ["time_of_day", "driver_total_pay", "trip_length"])
     assert dict(tuples(earnings.earning_per_mile(trips))) == {"a": 8.0, "b": None}
 

@@ -91,7 +91,8 @@ def test_late_and_undated_messages_are_set_aside_once(spark, tmp_path):
         ids = {"message_id": number, "trip_id": 1}
         return {**ids, "change_type": "add", "sent_at": instant(sent), "date": date}
 
-    messages = [added(1, "2023-01-02T23:59:59"), added(2, "2023-01-03"), added(3, "2023-01-01", "?")]
+    messages = [added(1, "2023-01-02T23:59:59"), added(2, "2023-01-03")]
+    messages += [added(3, "2023-01-01", date="?")]
     for _ in range(2):
         data = write_tables(tmp_path, trip_feed=messages * 2)
         days = streams.stream_daily_close(spark, data, f"{tmp_path}/output")
