@@ -50,7 +50,7 @@ def stage_merge(store: Store, delivery: DataFrame) -> Merge:
     bucket = F.expr(f"int(pmod(trip_id DIV {IDS_PER_RUN}, {BUCKETS}))")
     delivery = delivery.withColumn("bucket", bucket)
     if not store.has(table):
-        written = store.replace(table, deciding_messages(delivery).hint("rebalance", "bucket"))
+        written = store.replace(table, table.clustered(deciding_messages(delivery), "trip_id"))
         return Merge(written.limit(0), _standing(written))
 
     trips = delivery.select("trip_id", "bucket").distinct()
@@ -58,7 +58,7 @@ def stage_merge(store: Store, delivery: DataFrame) -> Merge:
     ids, buckets = arrived.sized(), arrived.metrics["buckets"]
     stored = store.read(table, buckets)
     before = stored.join(ids, "trip_id", "left_semi")
-    decided = deciding_messages(delivery.unionByName(before)).hint("rebalance", "bucket")
+    decided = table.clustered(deciding_messages(delivery.unionByName(before)), "trip_id")
     merged = decided.unionByName(stored.join(ids, "trip_id", "left_anti"))
     after = store.replace(table, merged, buckets).join(ids, "trip_id", "left_semi")
     return Merge(_standing(before), _standing(after))

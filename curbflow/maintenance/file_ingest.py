@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.measures import money_total
-from curbflow.operators.conform import conform_trips
+from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import broadcast_if_small
-from curbflow.schemas import TRIP_COLUMNS
+from curbflow.schemas import TRIP_COLUMNS, TRIP_MEASURES
 from curbflow.sources.csv_lines import bind_trip_lines
 from curbflow.sources.store import Store, Table
 
@@ -24,7 +24,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         WHEN date IS NULL THEN 'bad_date'
         WHEN passenger_fare IS NULL OR driver_total_pay IS NULL THEN 'bad_amount'
         ELSE 'loaded' END)"""
-    typed = conform_trips(bind_trip_lines(lines), "file_id", "line_no", "line_text", "fault")
+    typed = with_typed(bind_trip_lines(lines), "date", *TRIP_MEASURES)
     return typed.withColumn("status", F.expr(status)).drop("fault")
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.conform import with_typed
 
-# A difference of moments that is this small, relative to its terms, is rounding noise.
+# Miles and minutes count as collinear if their squared correlation is this close to 1.
+_COLLINEAR = 1e-10
+# An unexplained share of the pay's variance that is this small is rounding noise.
 _NOISE = 1e-13
 
 
@@ -39,7 +41,7 @@ def fit_driver_pay(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     return moments.selectExpr(
         "*",
         "var_miles * var_minutes - miles_minutes * miles_minutes AS spread",
-        f"both_vary AND spread > {_NOISE} * var_miles * var_minutes AS is_unique",
+        f"both_vary AND spread > {_COLLINEAR} * var_miles * var_minutes AS is_unique",
         "if(is_unique, spread, NULL) AS determinant",
         "(var_minutes * miles_pay - miles_minutes * minutes_pay) / determinant AS pay_per_mile",
         "(var_miles * minutes_pay - miles_minutes * miles_pay) / determinant AS pay_per_minute",

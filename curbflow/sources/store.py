@@ -20,6 +20,7 @@ Partition = tuple[int | None, ...]
 
 _VERSIONS = "_versions"
 _WRITE_ID = "write_id"
+_WRITERS_PER_PARTITION = 32
 # The folder name under which Spark writes a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,6 +36,15 @@ class Table:
         """An aggregate that lists the partitions which some rows fall into."""
         return F.collect_set(F.struct(*self.partition_by))
 
+    def clustered(self, rows: DataFrame, key: str) -> DataFrame:
+        """Gather shuffled rows by partition, so that not every task writes to every folder.
+
+        A unique ``key`` spreads each partition over some writers, and adaptive execution then
+        splits or combines those by size.
+        """
+        spread = rows.withColumn("_writer", F.pmod(F.hash(key), _WRITERS_PER_PARTITION))
+        return spread.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
+
 
 def _partition_of(folder: str) -> Partition:
     """The values in a folder name such as ``trips/write_id=w1f/year=2023/month=1``."""

@@ -16,6 +16,8 @@ TABLE_SCHEMAS = {
 }
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default a stream skips files that were last modified a week before its newest one.
+_ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,5 +35,6 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(f"{literal_dir}/{{{name}}}.parquet")
     )

@@ -1,5 +1,6 @@
 """Streams over several micro-batches, with late rows, stops and replays."""
 
+import os
 import time
 from collections import Counter
 
@@ -101,6 +102,14 @@ def test_late_and_undated_messages_are_set_aside_once(spark, tmp_path):
     assert sorted(tuples(aside)) == [(2, "late"), (3, "undated")]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, tmp_path):
+    output = f"{tmp_path}/output"
+    streams.stream_monthly_totals(spark, write_tables(tmp_path, trips=[{}]), output)
+    data = write_tables(tmp_path, trips=[{}])
+    os.utime(tmp_path / "trips.parquet" / "1.parquet", (1e9, 1e9))
+    assert streams.stream_monthly_totals(spark, data, output).first().trip_count == 2
+
+
 def test_with_an_interval_a_query_keeps_running(spark, tmp_path):
     output = f"{tmp_path}/output"
     arrivals = read_table_stream(spark, write_tables(tmp_path, trips=[]), "trips")
