@@ -11,13 +11,12 @@ from curbflow import plans
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the public ``plans`` modules, by name."""
+    """Every public function that a ``plans`` module defines over a ``data_dir``, by name."""
     queries = {}
     for found in pkgutil.iter_modules(plans.__path__):
-        if found.name.startswith("_"):
-            continue
         module = importlib.import_module(f"{plans.__name__}.{found.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
                 queries[name] = function
     return queries

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,13 @@ from curbflow.sources.store import Partition, Store
 from curbflow.sources.tables import read_table
 
 JOBS = {"report": trip_report, "graph": zone_graph, "charts": chart_data}
+# The options that some named queries take beyond their data folder.
+QUERY_OPTIONS = {
+    "output_dir": (str, "where a query that writes keeps its exports or tables"),
+    "first_day": (date.fromisoformat, "the first day that a model predicts and does not learn"),
+    "deliveries": (int, "in how many parts the feed is merged"),
+    "seed": (int, "the seed of a sample"),
+}
 
 
 def _summary(documented: object) -> str:
@@ -30,14 +37,18 @@ def _month(text: str) -> Partition:
     return month.year, month.month
 
 
+def _query_options(options: argparse.Namespace) -> dict[str, object]:
+    given = {name: getattr(options, name) for name in QUERY_OPTIONS}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.command].run(spark, JobSettings())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one named query over a data folder."""
-    outputs = {"output_dir": options.output_dir} if options.output_dir else {}
-    result = named_queries()[options.name](spark, options.data_dir, **outputs)
+    result = named_queries()[options.name](spark, options.data_dir, **_query_options(options))
     if not options.save:
         return result
     result.write.parquet(options.save)
@@ -59,6 +70,12 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return month_store.month_totals(store).orderBy("year", "month")
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that a store no longer uses, for a retention job to expire."""
+    for path in Store(spark, options.store).superseded_folders():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbflow", description="Trip analytics on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
@@ -70,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help=_summary(_query))
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds trips.parquet and the other tables")
-    query.add_argument("--output-dir", help="where a query that writes keeps its exports or tables")
+    for name, (convert, purpose) in QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=convert, help=purpose)
     query.add_argument("--save", help="a new path for the result as Parquet")
     query.set_defaults(action=_query)
 
@@ -84,6 +102,10 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("store")
     reload.add_argument("months", nargs="+", type=_month, help="such as 2023-02, or undated")
     reload.set_defaults(action=_reload)
+
+    superseded = commands.add_parser("superseded", help=_summary(_superseded))
+    superseded.add_argument("store")
+    superseded.set_defaults(action=_superseded)
     return parser
 
 
@@ -95,8 +117,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in sorted(named_queries().items()):
             print(f"{name:<31}{_summary(query)}")
         return
-    if options.command == "query" and options.output_dir:
-        if "output_dir" not in inspect.signature(named_queries()[options.name]).parameters:
-            parser.error(f"{options.name} writes nothing itself; use --save to keep its result")
+    if options.command == "query":
+        accepted = inspect.signature(named_queries()[options.name]).parameters
+        if unknown := sorted(_query_options(options).keys() - accepted.keys()):
+            parser.error(f"{options.name} takes no {', '.join(unknown)}")
     spark = build_session(f"curbflow {options.command}", JobSettings().spark_settings())
-    options.action(spark, options).show(options.rows, truncate=60)
+    result = options.action(spark, options)
+    if result is not None:
+        result.show(options.rows, truncate=60)

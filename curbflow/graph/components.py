@@ -21,7 +21,7 @@ def connected_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Every vertex's ``component`` and ``component_size``, ignoring direction.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so even long chains collapse in few rounds.
+    MapReduce and Beyond" (2014), so even long chains collapse in few passes.
     """
     not_yet_a_star = F.expr("count_if(least NOT IN (src, dst))")
     while True:

@@ -45,6 +45,7 @@ def stage_merge(store: Store, delivery: DataFrame) -> Merge:
     """Merge a delivery into the store's deciding messages without publishing them.
 
     Only touched buckets are rewritten, and of their rows only the delivery's trips are compared.
+    While the delivery's ids are few enough to broadcast, the other rows are not shuffled.
     """
     table = _DECIDING_MESSAGES
     bucket = F.expr(f"int(pmod(trip_id DIV {IDS_PER_RUN}, {BUCKETS}))")
@@ -59,15 +60,17 @@ def stage_merge(store: Store, delivery: DataFrame) -> Merge:
     stored = store.read(table, buckets)
     before = stored.join(ids, "trip_id", "left_semi")
     decided = table.clustered(deciding_messages(delivery.unionByName(before)), "trip_id")
-    merged = decided.unionByName(stored.join(ids, "trip_id", "left_anti"))
-    after = store.replace(table, merged, buckets).join(ids, "trip_id", "left_semi")
-    return Merge(_standing(before), _standing(after))
+    others = stored.join(ids, "trip_id", "left_anti")
+    if not arrived.is_small:
+        others = table.clustered(others, "trip_id")
+    written = store.replace(table, decided.unionByName(others), buckets)
+    return Merge(_standing(before), _standing(written.join(ids, "trip_id", "left_semi")))
 
 
 def upsert_trips(store: Store, delivery: DataFrame) -> None:
     """Apply one delivery. Applying it again changes nothing, and a stop leaves the old table."""
-    stage_merge(store, delivery)
-    store.publish()
+    with store.transaction():
+        stage_merge(store, delivery)
 
 
 def current_trips(store: Store) -> DataFrame:

@@ -28,6 +28,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("status", F.expr(status)).drop("fault")
 
 
+def _count_lines(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("file_id", "status").agg(
+        F.count("*").alias("line_count"),
+        money_total(F.expr("if(status = 'loaded', driver_total_pay, NULL)")).alias("total_pay"),
+    )
+
+
 def ingest_files(store: Store, lines: DataFrame) -> None:
     """Load the whole files in a table of lines, skipping those that the store already has.
 
@@ -43,16 +50,9 @@ def ingest_files(store: Store, lines: DataFrame) -> None:
             "quarantined": F.expr("int(status != 'loaded')"),
         }
     )
-    totals = (
-        store.append(_LINES, routed)
-        .groupBy("file_id", "status")
-        .agg(
-            F.count("*").alias("line_count"),
-            money_total(F.expr("if(status = 'loaded', driver_total_pay, NULL)")).alias("total_pay"),
-        )
-    )
-    store.append(_CONTROL_TOTALS, totals)
-    store.publish()
+    with store.transaction():
+        written = store.append(_LINES, routed)
+        store.append(_CONTROL_TOTALS, _count_lines(written))
 
 
 def loaded_trips(store: Store) -> DataFrame:

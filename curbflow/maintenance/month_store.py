@@ -31,8 +31,8 @@ def load_months(
     rows = attach_zones(conform_trips(trips, "start"), zones).withColumns(
         {"year": F.year("date"), "month": F.month("date")}
     )
-    store.replace(ENRICHED_TRIPS, rows, months)
-    store.publish()
+    with store.transaction():
+        store.replace(ENRICHED_TRIPS, rows, months)
 
 
 def stored_trips(store: Store, months: Sequence[Partition] | None = None) -> DataFrame:

@@ -39,6 +39,11 @@ class Checkpoint:
     byte_count: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.byte_count <= BROADCAST_BYTES
+
     def sized(self, rows: DataFrame | None = None) -> DataFrame:
         """The saved rows, or a frame no larger, marked for broadcast if they measured small."""
         return broadcast_if_small(self.rows if rows is None else rows, self.byte_count)

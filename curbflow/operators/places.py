@@ -30,7 +30,7 @@ def _sum_by(
     keys: Sequence[Column | str],
     sums: Sequence[Column],
 ) -> DataFrame:
-    if zones is None:
+    if zones is None or not roles:
         return trips.groupBy(*keys).agg(*sums)
     locations = [f"{role}_location" for role in roles]
     by_location = trips.groupBy(*dict.fromkeys([*locations, *trip_keys])).agg(*sums)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import boroughs
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest pickup boroughs of each month."""
-    return boroughs.top_pickup_boroughs(trips(spark, data_dir), zones(spark, data_dir))
+    return boroughs.top_pickup_boroughs(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TOP_PICKUP_BOROUGHS_SQL = over_trips("""
@@ -18,7 +19,7 @@ TOP_PICKUP_BOROUGHS_SQL = over_trips("""
 
 def top_dropoff_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dropoff boroughs with the five highest trip counts of each month."""
-    return boroughs.top_dropoff_boroughs(trips(spark, data_dir), zones(spark, data_dir))
+    return boroughs.top_dropoff_boroughs(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TOP_DROPOFF_BOROUGHS_SQL = over_trips("""
@@ -28,7 +29,7 @@ TOP_DROPOFF_BOROUGHS_SQL = over_trips("""
 
 def low_volume_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup boroughs and times of day with fewer than a thousand trips."""
-    return boroughs.low_volume_slots(trips(spark, data_dir), zones(spark, data_dir))
+    return boroughs.low_volume_slots(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 LOW_VOLUME_SLOTS_SQL = over_trips("""
@@ -38,7 +39,8 @@ LOW_VOLUME_SLOTS_SQL = over_trips("""
 
 def period_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evening trips per pickup borough."""
-    return boroughs.period_trips_by_borough(trips(spark, data_dir), zones(spark, data_dir))
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return boroughs.period_trips_by_borough(trips, zones)
 
 
 PERIOD_TRIPS_BY_BOROUGH_SQL = over_trips("""
@@ -48,7 +50,7 @@ PERIOD_TRIPS_BY_BOROUGH_SQL = over_trips("""
 
 def trips_between_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip from Brooklyn to Staten Island, with its pickup zone."""
-    return boroughs.trips_between_boroughs(trips(spark, data_dir), zones(spark, data_dir))
+    return boroughs.trips_between_boroughs(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TRIPS_BETWEEN_BOROUGHS_SQL = over_trips("""
@@ -63,7 +65,7 @@ def trips_between_boroughs_sample(spark: SparkSession, data_dir: str) -> DataFra
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full borough-to-borough trip matrix by time of day, with each origin's shares."""
-    return boroughs.borough_flow_matrix(trips(spark, data_dir), zones(spark, data_dir))
+    return boroughs.borough_flow_matrix(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 BOROUGH_FLOW_MATRIX_SQL = over_trips("""

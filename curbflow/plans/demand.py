@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import demand, fleet
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def daily_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's daily pickups, with a seven-day mean and the change from a week before."""
-    return demand.daily_zone_demand(trips(spark, data_dir), zones(spark, data_dir))
+    return demand.daily_zone_demand(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 DAILY_ZONE_DEMAND_SQL = over_trips("""
@@ -22,7 +23,7 @@ DAILY_ZONE_DEMAND_SQL = over_trips("""
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, wait and road speed for each pickup borough by weekday and hour."""
-    return demand.weekday_hour_profile(trips(spark, data_dir), zones(spark, data_dir))
+    return demand.weekday_hour_profile(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 WEEKDAY_HOUR_PROFILE_SQL = over_trips("""
@@ -35,7 +36,7 @@ WEEKDAY_HOUR_PROFILE_SQL = over_trips("""
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropoffs against pickups for each zone and time of day."""
-    return demand.zone_net_flow(trips(spark, data_dir), zones(spark, data_dir))
+    return demand.zone_net_flow(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 ZONE_NET_FLOW_SQL = """
@@ -49,7 +50,7 @@ ZONE_NET_FLOW_SQL = """
 
 def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's daily peak of rides under way at once."""
-    return fleet.peak_concurrent_rides(trips(spark, data_dir))
+    return fleet.peak_concurrent_rides(read_trips(spark, data_dir))
 
 
 PEAK_CONCURRENT_RIDES_SQL = over_trips("""
@@ -64,7 +65,7 @@ PEAK_CONCURRENT_RIDES_SQL = over_trips("""
 
 def next_pickup_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after a dropoff the same business has its next pickup, for each zone."""
-    return fleet.next_pickup_gap(trips(spark, data_dir), zones(spark, data_dir))
+    return fleet.next_pickup_gap(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 NEXT_PICKUP_GAP_SQL = over_trips("""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import earnings
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def avg_pay_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean driver pay for each time of day."""
-    return earnings.avg_pay_by_time_of_day(trips(spark, data_dir))
+    return earnings.avg_pay_by_time_of_day(read_trips(spark, data_dir))
 
 
 AVG_PAY_BY_TIME_OF_DAY_SQL = over_trips("""
@@ -17,7 +18,7 @@ AVG_PAY_BY_TIME_OF_DAY_SQL = over_trips("""
 
 def avg_length_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip length for each time of day."""
-    return earnings.avg_length_by_time_of_day(trips(spark, data_dir))
+    return earnings.avg_length_by_time_of_day(read_trips(spark, data_dir))
 
 
 AVG_LENGTH_BY_TIME_OF_DAY_SQL = over_trips("""
@@ -26,7 +27,7 @@ AVG_LENGTH_BY_TIME_OF_DAY_SQL = over_trips("""
 
 def earning_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers' earning per mile for each time of day."""
-    return earnings.earning_per_mile(trips(spark, data_dir))
+    return earnings.earning_per_mile(read_trips(spark, data_dir))
 
 
 EARNING_PER_MILE_SQL = over_trips("""
@@ -37,7 +38,7 @@ EARNING_PER_MILE_SQL = over_trips("""
 
 def zone_earning_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when trips pay best, per mile and per hour."""
-    return earnings.zone_earning_rates(trips(spark, data_dir), zones(spark, data_dir))
+    return earnings.zone_earning_rates(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 ZONE_EARNING_RATES_SQL = over_trips("""

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.operators import sampling
-from curbflow.plans._inputs import trips
 from curbflow.reports import estimates
+from curbflow.sources.tables import read_trips
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail waits for every pickup location and month."""
-    return estimates.approx_wait_quantiles(trips(spark, data_dir))
+    return estimates.approx_wait_quantiles(read_trips(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different routes of each business per day, month and overall."""
-    return estimates.approx_distinct_routes(trips(spark, data_dir))
+    return estimates.approx_distinct_routes(read_trips(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry more than a thousandth of all trips, with estimated counts."""
-    return estimates.approx_frequent_routes(trips(spark, data_dir))
+    return estimates.approx_frequent_routes(read_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """A weighted random sample of up to a hundred trips of every business and month."""
-    return sampling.sample_trips(trips(spark, data_dir), sampling.file_row_draw(seed))
+    return sampling.sample_trips(read_trips(spark, data_dir), sampling.file_row_draw(seed))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.jobs import published
 from curbflow.operators.lineage import checkpoint
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import routes
 from curbflow.sources.csv_files import read_written_csv
 from curbflow.sources.exports import export_report
+from curbflow.sources.tables import read_trips, read_zones
 from curbflow.sources.workspace import new_folder
 
 
@@ -15,7 +16,7 @@ def _publish(
     report: published.PublishedReport, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     """Export a report and return it, reading the trips once for both."""
-    rows = checkpoint(report.build(trips(spark, data_dir))).rows
+    rows = checkpoint(report.build(read_trips(spark, data_dir))).rows
     export_report(rows, output_dir or new_folder(spark, "exports"), report.name)
     return rows
 
@@ -69,7 +70,7 @@ def csv_export_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Trips and pay per zone route and day, as read back from ``daily_routes_<time>``."""
-    report = routes.daily_routes(trips(spark, data_dir), zones(spark, data_dir))
+    report = routes.daily_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
     path = export_report(report, output_dir or new_folder(spark, "exports"), "daily_routes")
     return read_written_csv(spark, path, report.schema)
 

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from curbflow.graph import communities, components, paths, patterns, ranks, zone_graph
 from curbflow.graph.zone_graph import ZoneGraph
 from curbflow.operators.conform import with_typed
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def _vertices_and_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    graph = ZoneGraph.of(trips(spark, data_dir), zones(spark, data_dir))
+    graph = ZoneGraph.of(read_trips(spark, data_dir), read_zones(spark, data_dir))
     return graph.vertices, graph.links()
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex table: one row per zone."""
-    return zone_graph.graph_vertices(zones(spark, data_dir))
+    return zone_graph.graph_vertices(read_zones(spark, data_dir))
 
 
 GRAPH_VERTICES_SQL = "SELECT LocationID AS id, Borough, Zone, service_zone FROM zones"
@@ -24,7 +25,7 @@ GRAPH_VERTICES_SQL = "SELECT LocationID AS id, Borough, Zone, service_zone FROM
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edge table: one directed edge per trip."""
-    return zone_graph.graph_edges(trips(spark, data_dir))
+    return zone_graph.graph_edges(read_trips(spark, data_dir))
 
 
 GRAPH_EDGES_SQL = "SELECT pickup_location AS src, dropoff_location AS dst FROM trips"
@@ -32,7 +33,7 @@ GRAPH_EDGES_SQL = "SELECT pickup_location AS src, dropoff_location AS dst FROM t
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge between known zones, with the full records of both."""
-    return ZoneGraph.of(trips(spark, data_dir), zones(spark, data_dir)).flat_triplets()
+    return ZoneGraph.of(read_trips(spark, data_dir), read_zones(spark, data_dir)).flat_triplets()
 
 
 GRAPH_TRIPLETS_SQL = """
@@ -122,8 +123,8 @@ GRAPH_PAGERANK_SQL = over_trips("""
 
 def pagerank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone's PageRank in each month, to follow how its importance shifts."""
-    dated = with_typed(trips(spark, data_dir), "date")
-    graph = ZoneGraph.of(dated, zones(spark, data_dir), F.month("date").alias("month"))
+    dated = with_typed(read_trips(spark, data_dir), "date")
+    graph = ZoneGraph.of(dated, read_zones(spark, data_dir), F.month("date").alias("month"))
     return ranks.pagerank_by(graph.vertices, graph.links("month"), "month")
 
 
@@ -201,7 +202,7 @@ GRAPH_STRONG_COMPONENTS_SQL = over_trips(
 
 def graph_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone-to-zone travel time matrix, including pairs that nobody rode directly."""
-    return paths.fastest_paths(trips(spark, data_dir), zones(spark, data_dir))
+    return paths.fastest_paths(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

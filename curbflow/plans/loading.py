@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.operators import conform, enrich
-from curbflow.plans._inputs import DECIMAL_SQL, SPACES_SQL, over_trips, trips, typed_sql, zones
+from curbflow.plans.sql_parts import DECIMAL_SQL, SPACES_SQL, over_trips, typed_sql
 from curbflow.schemas import TRIP_COLUMNS, TRIP_MEASURES, ZONE_ATTRIBUTES
 from curbflow.sources import csv_lines
-from curbflow.sources.tables import read_table
+from curbflow.sources.tables import read_table, read_trips, read_zones
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip in the declared types; a bad value nulls only its own column."""
-    return conform.conform_trips(trips(spark, data_dir))
+    return conform.conform_trips(read_trips(spark, data_dir))
 
 
 CONFORM_SCHEMA_SQL = over_trips("SELECT * EXCLUDE (start) FROM typed")
@@ -19,7 +19,7 @@ CONFORM_SCHEMA_SQL = over_trips("SELECT * EXCLUDE (start) FROM typed")
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its day and the borough, zone and service zone of both ends."""
-    return enrich.enrich_trips(trips(spark, data_dir), zones(spark, data_dir))
+    return enrich.enrich_trips(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 _BOTH_ZONES = ", ".join(
@@ -38,8 +38,8 @@ ENRICH_TRIPS_SQL = f"""
 def enrich_trips_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the zone records that were in force on its day."""
     revisions = read_table(spark, data_dir, "zone_revisions")
-    located = trips(spark, data_dir).drop("time_of_day", *TRIP_MEASURES)
-    return enrich.enrich_trips_as_of(located, zones(spark, data_dir), revisions)
+    located = read_trips(spark, data_dir).drop("time_of_day", *TRIP_MEASURES)
+    return enrich.enrich_trips_as_of(located, read_zones(spark, data_dir), revisions)
 
 
 _RECORD_IN_FORCE = """coalesce(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.maintenance import feed, file_ingest, month_store, monthly_totals
-from curbflow.plans._inputs import over_trips, trips, typed_sql, zones
 from curbflow.plans.loading import BOUND_LINES
+from curbflow.plans.sql_parts import over_trips, typed_sql
 from curbflow.schemas import TRIP_COLUMNS
 from curbflow.sources.store import Store
-from curbflow.sources.tables import read_table
+from curbflow.sources.tables import read_table, read_trips, read_zones
 from curbflow.sources.workspace import new_folder
 
 
@@ -40,7 +40,7 @@ def enriched_trip_store(
 ) -> DataFrame:
     """Store typed, enriched trips by calendar month; return control totals per month."""
     store = Store(spark, output_dir or new_folder(spark, "month-store"))
-    month_store.load_months(store, trips(spark, data_dir), zones(spark, data_dir))
+    month_store.load_months(store, read_trips(spark, data_dir), read_zones(spark, data_dir))
     return month_store.month_totals(store)
 
 

@@ -9,21 +9,21 @@ from curbflow.models import anomalies, demand_forecast, driver_pay, holdout, zon
 from curbflow.models.holdout import HOLDOUT_START, split_by_day
 from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_long_wait
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time, timed_rides
-from curbflow.plans._inputs import trips, zones
 from curbflow.schemas import ROUTE_KEY
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's pay formula: a base amount, a rate per mile and a rate per minute."""
-    return driver_pay.fit_driver_pay(trips(spark, data_dir))
+    return driver_pay.fit_driver_pay(read_trips(spark, data_dir))
 
 
 def ride_time_model(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later rides with the duration that a model of earlier rides predicts."""
-    lookup = zones(spark, data_dir)
-    earlier, later = split_by_day(trips(spark, data_dir), first_day)
+    lookup = read_zones(spark, data_dir)
+    earlier, later = split_by_day(read_trips(spark, data_dir), first_day)
     predicted = predict_ride_time(fit_ride_time(earlier, lookup), timed_rides(later), lookup)
     return predicted.select(
         *ROUTE_KEY, "time_of_day", "date", "trip_length", "total_ride_time", "predicted_ride_time"
@@ -34,8 +34,8 @@ def long_wait_classifier(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later trips with the chance of a wait over 300 seconds, learned from earlier trips."""
-    lookup = zones(spark, data_dir)
-    earlier, later = map(with_long_wait, split_by_day(trips(spark, data_dir), first_day))
+    lookup = read_zones(spark, data_dir)
+    earlier, later = map(with_long_wait, split_by_day(read_trips(spark, data_dir), first_day))
     predicted = predict_long_wait(fit_long_wait(earlier, lookup), later, lookup)
     return predicted.select(
         "business", "pickup_location", "time_of_day", "date", "long_wait", "probability"
@@ -48,7 +48,7 @@ def zone_demand_forecast(
     """Every zone's daily pickups forecast a month ahead, beside what happened."""
     _, days = calendar.monthrange(first_day.year, first_day.month)
     return demand_forecast.forecast_zone_demand(
-        trips(spark, data_dir), zones(spark, data_dir), first_day, days
+        read_trips(spark, data_dir), read_zones(spark, data_dir), first_day, days
     )
 
 
@@ -56,7 +56,7 @@ def model_scorecard(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """How well each of the three predictive models does on later trips, beside a naive baseline."""
-    all_trips = trips(spark, data_dir)
+    all_trips = read_trips(spark, data_dir)
     earlier, _ = split_by_day(all_trips, first_day)
     ride_times = ride_time_model(spark, data_dir, first_day)
     forecast = zone_demand_forecast(spark, data_dir, first_day)
@@ -69,10 +69,10 @@ def model_scorecard(
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones in four kinds, by when in the day their pickups happen."""
-    profiles = zone_clusters.zone_profiles(trips(spark, data_dir), zones(spark, data_dir))
+    profiles = zone_clusters.zone_profiles(read_trips(spark, data_dir), read_zones(spark, data_dir))
     return zone_clusters.cluster_profiles(profiles)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored by how unusual its length, time, fare and pay are for its route."""
-    return anomalies.trip_anomaly_scores(trips(spark, data_dir), zones(spark, data_dir))
+    return anomalies.trip_anomaly_scores(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import monthly, overview
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def trip_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips after both zones are attached, which must equal the number before."""
-    return overview.trip_row_count(trips(spark, data_dir), zones(spark, data_dir))
+    return overview.trip_row_count(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TRIP_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM trips"
@@ -16,7 +17,7 @@ TRIP_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM trips"
 
 def monthly_business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's monthly trips, fares, pay, profit, margin, market share and growth."""
-    return monthly.monthly_business_summary(trips(spark, data_dir))
+    return monthly.monthly_business_summary(read_trips(spark, data_dir))
 
 
 MONTHLY_BUSINESS_SUMMARY_SQL = over_trips("""
@@ -35,7 +36,7 @@ MONTHLY_BUSINESS_SUMMARY_SQL = over_trips("""
 
 def trip_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, pay and wait by business, month, pickup borough and period, with all subtotals."""
-    return overview.trip_cube(trips(spark, data_dir), zones(spark, data_dir))
+    return overview.trip_cube(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TRIP_CUBE_SQL = over_trips("""
@@ -49,7 +50,7 @@ TRIP_CUBE_SQL = over_trips("""
 
 def trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's trip lengths, waits and pay in bins, ready for charting."""
-    return overview.trip_histograms(trips(spark, data_dir))
+    return overview.trip_histograms(read_trips(spark, data_dir))
 
 
 TRIP_HISTOGRAMS_SQL = over_trips("""

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import number_sql, over_trips, trips, typed_sql, zones
+from curbflow.plans.sql_parts import number_sql, over_trips, typed_sql
 from curbflow.reports import quality
 from curbflow.schemas import TRIP_COLUMNS, TRIP_LABELS
-from curbflow.sources.tables import read_table
+from curbflow.sources.tables import read_table, read_trips, read_zones
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and distinct values and the numeric range of every raw column."""
-    return quality.trip_column_profile(trips(spark, data_dir))
+    return quality.trip_column_profile(read_trips(spark, data_dir))
 
 
 TRIP_COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -28,7 +28,7 @@ TRIP_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def unmatched_zone_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip locations that the zone lookup lacks, with their trips and pay."""
-    return quality.unmatched_zone_keys(trips(spark, data_dir), zones(spark, data_dir))
+    return quality.unmatched_zone_keys(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 UNMATCHED_ZONE_KEYS_SQL = over_trips("""
@@ -41,7 +41,7 @@ UNMATCHED_ZONE_KEYS_SQL = over_trips("""
 
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip records that occur more than once and so inflate every report."""
-    return quality.repeated_trips(trips(spark, data_dir))
+    return quality.repeated_trips(read_trips(spark, data_dir))
 
 
 REPEATED_TRIPS_SQL = "SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVING count(*) > 1"
@@ -49,7 +49,7 @@ REPEATED_TRIPS_SQL = "SELECT *, count(*) AS copies FROM trips GROUP BY ALL HAVIN
 
 def trip_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's derived amounts, checked against the columns they should follow from."""
-    return quality.trip_amount_reconciliation(trips(spark, data_dir))
+    return quality.trip_amount_reconciliation(read_trips(spark, data_dir))
 
 
 TRIP_AMOUNT_RECONCILIATION_SQL = over_trips("""
@@ -71,7 +71,8 @@ TRIP_AMOUNT_RECONCILIATION_SQL = over_trips("""
 def zone_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups and pay that move to another borough once zone revisions are applied."""
     revisions = read_table(spark, data_dir, "zone_revisions")
-    return quality.zone_revision_impact(trips(spark, data_dir), zones(spark, data_dir), revisions)
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return quality.zone_revision_impact(trips, zones, revisions)
 
 
 ZONE_REVISION_IMPACT_SQL = over_trips("""

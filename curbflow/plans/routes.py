@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import routes
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def top_earning_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty borough-to-borough routes that paid drivers most."""
-    return routes.top_earning_routes(trips(spark, data_dir), zones(spark, data_dir))
+    return routes.top_earning_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TOP_EARNING_ROUTES_SQL = over_trips("""
@@ -20,7 +21,7 @@ TOP_EARNING_ROUTES_SQL = over_trips("""
 
 def top_routes_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zone-to-zone routes, with a count for each of the two main businesses."""
-    return routes.top_routes_by_business(trips(spark, data_dir), zones(spark, data_dir))
+    return routes.top_routes_by_business(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 TOP_ROUTES_BY_BUSINESS_SQL = over_trips("""
@@ -32,7 +33,8 @@ TOP_ROUTES_BY_BUSINESS_SQL = over_trips("""
 
 def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent destinations of every pickup zone."""
-    return routes.top_destinations_per_zone(trips(spark, data_dir), zones(spark, data_dir))
+    trips, zones = read_trips(spark, data_dir), read_zones(spark, data_dir)
+    return routes.top_destinations_per_zone(trips, zones)
 
 
 TOP_DESTINATIONS_PER_ZONE_SQL = over_trips("""
@@ -45,7 +47,7 @@ TOP_DESTINATIONS_PER_ZONE_SQL = over_trips("""
 
 def loss_making_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone routes on which a business loses money overall."""
-    return routes.loss_making_routes(trips(spark, data_dir), zones(spark, data_dir))
+    return routes.loss_making_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 LOSS_MAKING_ROUTES_SQL = over_trips("""
@@ -57,7 +59,7 @@ LOSS_MAKING_ROUTES_SQL = over_trips("""
 
 def business_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two main businesses' fares and pay on the same route at the same time of day."""
-    return routes.business_route_comparison(trips(spark, data_dir))
+    return routes.business_route_comparison(read_trips(spark, data_dir))
 
 
 BUSINESS_ROUTE_COMPARISON_SQL = over_trips("""
@@ -74,7 +76,7 @@ BUSINESS_ROUTE_COMPARISON_SQL = over_trips("""
 
 def route_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes by traffic with a running share, showing how few carry most trips."""
-    return routes.route_concentration(trips(spark, data_dir))
+    return routes.route_concentration(read_trips(spark, data_dir))
 
 
 ROUTE_CONCENTRATION_SQL = """
@@ -87,7 +89,7 @@ ROUTE_CONCENTRATION_SQL = """
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose fare is over twice or under half their route's median."""
-    return routes.route_fare_outliers(trips(spark, data_dir))
+    return routes.route_fare_outliers(read_trips(spark, data_dir))
 
 
 ROUTE_FARE_OUTLIERS_SQL = over_trips("""

@@ -1,20 +1,6 @@
-"""The inputs that most named queries share, for Spark and as SQL definitions."""
-
-from pyspark.sql import DataFrame, SparkSession
+"""The pieces that the queries' SQL definitions share."""
 
 from curbflow.schemas import TRIP_MEASURES
-from curbflow.sources.tables import read_table
-
-
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trips."""
-    return read_table(spark, data_dir, "trips")
-
-
-def zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone lookup."""
-    return read_table(spark, data_dir, "zones")
-
 
 SPACES_SQL = r"[ \t\n\v\f\r]*"
 DECIMAL_SQL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

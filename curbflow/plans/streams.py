@@ -5,9 +5,9 @@ Run again with the same ``output_dir``, each resumes and reads only the files th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, typed_sql, zones
 from curbflow.plans.loading import ENRICH_TRIPS_SQL
-from curbflow.sources.tables import read_table_stream
+from curbflow.plans.sql_parts import over_trips, typed_sql
+from curbflow.sources.tables import read_table_stream, read_zones
 from curbflow.sources.workspace import new_folder
 from curbflow.streaming import feed, trips, waits
 
@@ -18,7 +18,7 @@ def stream_enrich_trips(
     """Arriving trips, enriched and appended to a table exactly once."""
     path = output_dir or new_folder(spark, "live-trips")
     arrivals = read_table_stream(spark, data_dir, "trips")
-    trips.start_enriched_trips(arrivals, zones(spark, data_dir), path).awaitTermination()
+    trips.start_enriched_trips(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_enriched_trips(spark, path)
 
 
@@ -47,7 +47,7 @@ def stream_demand_windows(
     """Pickups and mean wait per borough over an hour, refreshed every quarter of an hour."""
     path = output_dir or new_folder(spark, "live-demand")
     arrivals = read_table_stream(spark, data_dir, "trips")
-    trips.start_demand_windows(arrivals, zones(spark, data_dir), path).awaitTermination()
+    trips.start_demand_windows(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_demand_windows(spark, path)
 
 
@@ -64,7 +64,7 @@ def stream_top_routes(
     """Each month's ten busiest zone routes, kept current from arriving trips."""
     path = output_dir or new_folder(spark, "live-routes")
     arrivals = read_table_stream(spark, data_dir, "trips")
-    trips.start_top_routes(arrivals, zones(spark, data_dir), path).awaitTermination()
+    trips.start_top_routes(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_top_routes(spark, path)
 
 
@@ -87,7 +87,7 @@ def stream_long_wait_alerts(
     """The live list of boroughs and days whose mean wait is above 300 seconds."""
     path = output_dir or new_folder(spark, "live-alerts")
     arrivals = read_table_stream(spark, data_dir, "trips")
-    waits.start_long_wait_alerts(arrivals, zones(spark, data_dir), path).awaitTermination()
+    waits.start_long_wait_alerts(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return waits.read_long_wait_alerts(spark, path)
 
 

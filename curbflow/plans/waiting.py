@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans._inputs import over_trips, trips, zones
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import waiting
+from curbflow.sources.tables import read_trips, read_zones
 
 
 def long_wait_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January days on which passengers waited more than 300 seconds on average."""
-    return waiting.long_wait_days(trips(spark, data_dir))
+    return waiting.long_wait_days(read_trips(spark, data_dir))
 
 
 LONG_WAIT_DAYS_SQL = over_trips("""
@@ -18,7 +19,7 @@ LONG_WAIT_DAYS_SQL = over_trips("""
 
 def long_wait_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days on which a location's mean wait stayed above 300 seconds."""
-    return waiting.long_wait_streaks(trips(spark, data_dir))
+    return waiting.long_wait_streaks(read_trips(spark, data_dir))
 
 
 LONG_WAIT_STREAKS_SQL = over_trips("""
@@ -36,7 +37,7 @@ LONG_WAIT_STREAKS_SQL = over_trips("""
 
 def wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail waits for each pickup borough and time of day."""
-    return waiting.wait_percentiles(trips(spark, data_dir), zones(spark, data_dir))
+    return waiting.wait_percentiles(read_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 WAIT_PERCENTILES_SQL = over_trips("""

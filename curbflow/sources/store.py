@@ -7,7 +7,8 @@ Until that file appears, readers see the previous version of all the store's tab
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,11 +117,24 @@ class Store:
         self.folder.create_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
         self._state = state
 
-    def superseded_folders(self, table: Table) -> list[str]:
+    @contextmanager
+    def transaction(self, batch_id: int | None = None) -> Iterator[None]:
+        """Publish the changes made inside the block, or forget them all if it fails."""
+        unchanged = {**self._state, "tables": dict(self._state["tables"])}
+        try:
+            yield
+            self.publish(batch_id)
+        except BaseException:
+            self._state = unchanged
+            raise
+
+    def superseded_folders(self) -> list[str]:
         """Paths that this version does not use, which may be expired while no writer runs."""
-        on_disk = self._subfolders(table.name, (_WRITE_ID, *table.partition_by))
-        unused = set(on_disk) - set(self._folders(table))
-        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
+        unused = set()
+        for name, table in self._state["tables"].items():
+            on_disk = self._subfolders(name, (_WRITE_ID, *table["partition_by"]))
+            unused |= set(on_disk) - set(table["folders"])
+        return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
 
     def _folders(self, table: Table) -> list[str]:
         return self._state["tables"][table.name]["folders"] if self.has(table) else []
@@ -142,6 +156,7 @@ class Store:
         written = self._subfolders(target, table.partition_by)
         self._state["tables"][table.name] = {
             "schema": rows.schema.jsonValue(),
+            "partition_by": table.partition_by,
             "folders": keep + written,
         }
         return self._scan(table, written)

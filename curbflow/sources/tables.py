@@ -25,6 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips."""
+    return read_table(spark, data_dir, "trips")
+
+
+def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup."""
+    return read_table(spark, data_dir, "zones")
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The files of one table as a stream, in micro-batches sized to the cluster.
 

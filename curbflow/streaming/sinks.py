@@ -49,8 +49,8 @@ def start_into_store(
             # A stateful query must still run the batch for Spark to commit its state.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(store, batch)
-        store.publish(batch_id)
+        with store.transaction(batch_id):
+            apply_batch(store, batch)
 
     writer = resumable_writer(stream, path, interval)
     return writer.outputMode(output_mode).foreachBatch(publish_batch).start()

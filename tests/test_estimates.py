@@ -7,7 +7,7 @@ import pytest
 
 from curbflow.operators.sampling import stratified_sample
 from curbflow.plans import estimates
-from curbflow.plans._inputs import over_trips
+from curbflow.plans.sql_parts import over_trips
 from curbflow.reports.estimates import approx_frequent_routes
 from tests.support import assert_same_rows, duck, tuples, write_tables
 

@@ -7,7 +7,7 @@ import pytest
 from curbflow.graph import communities, components, paths, patterns, ranks
 from curbflow.graph.zone_graph import ZoneGraph
 from curbflow.plans import graph as queries
-from curbflow.plans._inputs import over_trips
+from curbflow.plans.sql_parts import over_trips
 from tests.support import assert_matches_sql, duck, frame, ride, tuples, zone_rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -147,3 +147,8 @@ def test_the_command_line_ingests_files_and_reloads_months(spark, awkward_dir, t
     assert "7.25" in printed and "field_count" in printed
     cli.main(["reload", awkward_dir, f"{tmp_path}/months", "2023-05", "undated"])
     assert len(list(tmp_path.glob("months/enriched_trips/*/year=*/month=*"))) == 2
+    cli.main(["reload", awkward_dir, f"{tmp_path}/months", "2023-05"])
+    capsys.readouterr()
+    cli.main(["superseded", f"{tmp_path}/months"])
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert superseded.endswith("year=2023/month=5") and Path(superseded).is_dir()

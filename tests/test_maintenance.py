@@ -22,11 +22,12 @@ def message(number, change_type, day, trip_id=1, **record):
 
 def test_files_are_loaded_once_despite_repeats_and_a_stop(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "trip_lines")
-    file_ingest.ingest_files(Store(spark, tmp_path), lines.where("file_id < 2"))
+    writer = Store(spark, tmp_path)
+    file_ingest.ingest_files(writer, lines.where("file_id < 2"))
     with stop_at_publish():
-        file_ingest.ingest_files(Store(spark, tmp_path), lines)
-    for _ in range(2):
-        file_ingest.ingest_files(Store(spark, tmp_path), lines)
+        file_ingest.ingest_files(writer, lines)
+    file_ingest.ingest_files(writer, lines)
+    file_ingest.ingest_files(Store(spark, tmp_path), lines)
 
     store = Store(spark, tmp_path)
     totals = file_ingest.control_totals(store)

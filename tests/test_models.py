@@ -15,7 +15,7 @@ from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_lon
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time
 from curbflow.models.zone_clusters import SHARES, cluster_profiles
 from curbflow.plans import models
-from curbflow.plans._inputs import over_trips
+from curbflow.plans.sql_parts import over_trips
 from curbflow.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import (

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from curbflow.catalog import named_queries
+from tests.awkward import ZONES
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -23,6 +24,6 @@ def test_query_equals_its_sql_definition(spark, request, name, tables):
 
 @pytest.mark.parametrize("name", [name for name, sql in DEFINITIONS.items() if not sql])
 def test_open_ended_query_copes_with_no_trips(spark, empty_dir, name):
-    rows_per_zone = {"zone_communities": 1, "zone_demand_forecast": 31}.get(name, 0)
-    zone_count = QUERIES["graph_vertices"](spark, empty_dir).count()
-    assert len(QUERIES[name](spark, empty_dir).collect()) == rows_per_zone * zone_count
+    zones = len(ZONES)
+    sizes = {"zone_communities": zones, "zone_demand_forecast": 31 * zones, "model_scorecard": 3}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == sizes.get(name, 0)

@@ -1,7 +1,7 @@
 import pytest
 
 from curbflow.sources.store import Store, Table
-from tests.support import tuples
+from tests.support import Stop, tuples
 
 NUMBERS = Table("numbers", partition_by=("part",))
 
@@ -37,11 +37,21 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_rest(spark, tmp_path,
     assert stored(spark, tmp_path) == {(1, "new"), (-2, "b")}
     assert store.read(NUMBERS, [(-2,)]).inputFiles() == untouched
     assert store.partitions(NUMBERS) == {(1,), (-2,)}
-    superseded = store.superseded_folders(NUMBERS)
+    superseded = store.superseded_folders()
     assert len(superseded) == 2
     assert not any(old in file for old in superseded for file in store.read(NUMBERS).inputFiles())
 
 
+def test_a_failed_transaction_leaves_nothing_for_the_next_to_publish(spark, tmp_path, store):
+    before = stored(spark, tmp_path)
+    with pytest.raises(Stop), store.transaction():
+        store.append(NUMBERS, numbers(spark, (1, "abandoned")))
+        raise Stop
+    with store.transaction():
+        store.append(NUMBERS, numbers(spark, (1, "kept")))
+    assert stored(spark, tmp_path) == {*before, (1, "kept")}
+
+
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, store):
     earlier = store.read(NUMBERS)
     store.replace(NUMBERS, numbers(spark))
