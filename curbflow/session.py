@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task writes to a few month or status folders at once instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A graph loop generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording each expression's Python call site costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from curbflow.schemas import TRIP_COLUMNS, ZONE_SCHEMA
 
-# Inner quotes are doubled and white space is part of a value.
+# Inner quotes are doubled, nothing else escapes, and white space is part of a value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

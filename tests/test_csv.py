@@ -18,7 +18,7 @@ NOON = datetime(2023, 6, 2, 12, 0, 0)
 
 
 def tricky_texts(spark):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\N{BYTE ORDER MARK}", "é"]
+    pieces = ["", *'aé ,"\\#\n\r\t\0', "\N{BYTE ORDER MARK}", "\N{LINE SEPARATOR}"]
     texts = [None, *sorted(set(map("".join, itertools.product(pieces, repeat=3))))]
     return spark.createDataFrame(pa.table({"a": texts, "n": range(len(texts)), "z": texts}))
 

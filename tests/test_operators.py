@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from curbflow.operators import lineage
 from curbflow.operators.lineage import checkpoint
 from curbflow.operators.ranking import exact_percentile, running_totals, value_distribution
+from curbflow.sources.tables import read_zones
 from curbflow.sources.workspace import new_folder, shared_folder
-from tests.support import tuples
+from tests.support import tuples, write_tables, zone_rows
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -53,6 +54,15 @@ def test_a_checkpoint_measures_its_rows(spark):
     assert 10_000 < saved.byte_count < 11_000
 
 
+def test_a_checkpoint_needs_neither_its_source_nor_an_executors_storage(spark, tmp_path):
+    source = read_zones(spark, write_tables(tmp_path, zones=zone_rows(range(5))))
+    saved = checkpoint(source.groupBy("Borough").count())
+    (tmp_path / "zones.parquet" / "1.parquet").write_bytes(b"")
+    lineage_text = saved.rows.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage_text and "Shuffled" not in lineage_text
+    assert tuples(saved.rows) == [("B", 5)]
+
+
 def test_size_estimates_do_not_run_away_in_loops_that_join_with_themselves(spark):
     rows = spark.range(5)
     for _ in range(8):

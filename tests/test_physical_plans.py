@@ -9,7 +9,7 @@ import pytest
 from curbflow.catalog import named_queries
 from curbflow.maintenance import feed, month_store
 from curbflow.operators import lineage
-from curbflow.plans import loading, routes
+from curbflow.plans import loading, maintenance, routes
 from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table
 from tests.support import assert_matches_sql
@@ -39,8 +39,9 @@ def test_small_lookups_are_broadcast_on_their_own_size_check(spark, settings, sa
         (loading.enrich_trips_as_of, loading.ENRICH_TRIPS_AS_OF_SQL),
         (loading.csv_scan_trips, loading.CSV_SCAN_TRIPS_SQL),
         (routes.route_fare_outliers, routes.ROUTE_FARE_OUTLIERS_SQL),
+        (maintenance.trip_feed_upsert, maintenance.TRIP_FEED_UPSERT_SQL),
     ],
-    ids=["zone history", "file headers", "route medians"],
+    ids=["zone history", "file headers", "route medians", "delivered trips"],
 )
 def test_sides_beyond_the_limit_are_shuffled(spark, settings, monkeypatch, awkward_dir, query, sql):
     monkeypatch.setattr(lineage, "BROADCAST_BYTES", 0)
