@@ -12,7 +12,6 @@ from curbflow.jobs import chart_data, trip_report, zone_graph
 from curbflow.jobs.settings import JobSettings
 from curbflow.maintenance import file_ingest, month_store
 from curbflow.session import build_session
-from curbflow.sources.csv_lines import read_lines
 from curbflow.sources.store import Partition, Store
 from curbflow.sources.tables import read_table
 
@@ -58,7 +57,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the trip CSV files that a store does not have yet, quarantining bad lines."""
     store = Store(spark, options.store)
-    file_ingest.ingest_files(store, read_lines(spark, options.files))
+    file_ingest.ingest_files(store, options.files)
     return file_ingest.control_totals(store)
 
 

@@ -19,20 +19,12 @@ _FLOAT_LITERAL = rf"\s*+[+-]?+(?:{UNSIGNED_DECIMAL}|(?i:nan|infinity|inf))\s*+"
 
 
 def split_fields(line: Column) -> Column:
-    """A line's fields with inner quotes still doubled, or null if the line is badly quoted."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
-    )
-
-
-def field_text(fields: str, position: str) -> Column:
-    """The unquoted text at a 0-based position of split fields; null if it is empty or absent.
-
-    Both arguments are SQL expressions, usually column names.
-    """
-    field = f"get({fields}, {position})"
-    return F.expr(f"""if({field} = '', NULL, replace({field}, '""', '"'))""")
+    """A line's unquoted fields, with null for an empty one; null if the line is badly quoted."""
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    unquoted = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    is_plain = ~line.contains('"')
+    fields = F.when(is_plain, F.split(line, ",")).when(line.rlike(_WELL_QUOTED), unquoted)
+    return F.transform(fields, lambda text: F.when(text != "", text))
 
 
 def has_shape(line: Column, field_count: int, numeric_fields: Collection[int]) -> Column:

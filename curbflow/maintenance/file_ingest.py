@@ -7,7 +7,7 @@ from curbflow.functions.measures import money_total
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import broadcast_if_small
 from curbflow.schemas import TRIP_COLUMNS, TRIP_MEASURES
-from curbflow.sources.csv_lines import bind_trip_lines
+from curbflow.sources.csv_lines import bind_trip_lines, read_lines
 from curbflow.sources.store import Store, Table
 
 # The trip table and the quarantine are the two partitions of one write, so lines are parsed once.
@@ -35,14 +35,19 @@ def _count_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def ingest_files(store: Store, lines: DataFrame) -> None:
+def _loaded_files(store: Store) -> DataFrame | None:
+    if not store.has(_CONTROL_TOTALS):
+        return None
+    return broadcast_if_small(control_totals(store).select("file_id"))
+
+
+def ingest_lines(store: Store, lines: DataFrame) -> None:
     """Load the whole files in a table of lines, skipping those that the store already has.
 
     Trips, quarantine and control totals are published together, so after a stop a file is either
     fully loaded or not at all.
     """
-    if store.has(_CONTROL_TOTALS):
-        loaded = broadcast_if_small(control_totals(store).select("file_id"))
+    if (loaded := _loaded_files(store)) is not None:
         lines = lines.join(loaded, "file_id", "left_anti")
     routed = classify_lines(lines).withColumns(
         {
@@ -55,6 +60,11 @@ def ingest_files(store: Store, lines: DataFrame) -> None:
         store.append(_CONTROL_TOTALS, _count_lines(written))
 
 
+def ingest_files(store: Store, path: str) -> None:
+    """``ingest_lines`` for CSV files on disk. A file is known by its path, and must not change."""
+    ingest_lines(store, read_lines(store.spark, path, skip=_loaded_files(store)))
+
+
 def loaded_trips(store: Store) -> DataFrame:
     """The typed trips, each with the file and line that it came from."""
     return store.read(_LINES, [(0,)]).select("file_id", "line_no", *TRIP_COLUMNS)

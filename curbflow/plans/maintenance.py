@@ -16,7 +16,7 @@ def trip_file_ingest(
 ) -> DataFrame:
     """Load raw trip files into a typed table and a quarantine; return control totals per file."""
     store = Store(spark, output_dir or new_folder(spark, "ingest"))
-    file_ingest.ingest_files(store, read_table(spark, data_dir, "trip_lines"))
+    file_ingest.ingest_lines(store, read_table(spark, data_dir, "trip_lines"))
     return file_ingest.control_totals(store)
 
 

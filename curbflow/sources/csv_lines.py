@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.csv_text import field_text, has_shape, split_fields
-from curbflow.operators.lineage import checkpoint
+from curbflow.functions.csv_text import has_shape, split_fields
+from curbflow.operators.lineage import checkpoint, write_intermediate
 from curbflow.schemas import TRIP_COLUMNS
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
     """Text files as a table of lines, numbered from 1 in each file.
 
-    ``file_id`` is the ``xxhash64`` of the file's path. Large files are still read in parallel: a
-    first pass counts the lines of every split, which tells the second where each split starts.
+    ``file_id`` is the ``xxhash64`` of the file's path, and ids in ``skip`` are left out. Large
+    files are read in parallel splits, whose line counts then tell where each starts. The lines are
+    written down in between, because a cluster that loses executors would split them differently.
     """
     split = ["file_id", "split_start"]
     lines = spark.read.text(path).select(
@@ -27,6 +28,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
+    if skip is not None:
+        lines = lines.join(skip, "file_id", "left_anti")
+    lines = write_intermediate(lines, "lines")
     earlier = (
         Window.partitionBy("file_id")
         .orderBy("split_start")
@@ -74,7 +78,7 @@ def bind_trip_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "bad_quotes")
         .when(F.size("fields") != F.col("header_width"), "field_count")
     )
-    values = [field_text("fields", f"at_{i}").alias(name) for i, name in enumerate(TRIP_COLUMNS)]
+    values = [F.expr(f"get(fields, at_{i}) AS {name}") for i, name in enumerate(TRIP_COLUMNS)]
     return (
         lines.join(headers.sized(), "file_id")
         .where("line_no > header_no")

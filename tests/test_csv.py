@@ -64,12 +64,13 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path):
         read_trips_csv(spark, str(tmp_path))
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
+def test_line_numbers_span_splits_and_survive_a_change_of_split_size(spark, settings, tmp_path):
     (tmp_path / "a.csv").write_text("date,business\n" + "".join(f"{n},a\n" for n in range(2, 900)))
     windows_lines = ["business,date", *(f"b,{n}" for n in range(2, 90))]
     (tmp_path / "b.csv").write_text("\r\n".join(windows_lines))
     with settings({"spark.sql.files.maxPartitionBytes": "500"}):
-        trips = scan_trip_lines(read_lines(spark, str(tmp_path))).collect()
+        lines = read_lines(spark, str(tmp_path))
+    trips = scan_trip_lines(lines).collect()
     assert all(str(trip.line_no) == trip.date for trip in trips)
     assert sorted(trip.business for trip in trips) == ["a"] * 898 + ["b"] * 88
 

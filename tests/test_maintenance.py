@@ -23,11 +23,11 @@ def message(number, change_type, day, trip_id=1, **record):
 def test_files_are_loaded_once_despite_repeats_and_a_stop(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "trip_lines")
     writer = Store(spark, tmp_path)
-    file_ingest.ingest_files(writer, lines.where("file_id < 2"))
+    file_ingest.ingest_lines(writer, lines.where("file_id < 2"))
     with stop_at_publish():
-        file_ingest.ingest_files(writer, lines)
-    file_ingest.ingest_files(writer, lines)
-    file_ingest.ingest_files(Store(spark, tmp_path), lines)
+        file_ingest.ingest_lines(writer, lines)
+    file_ingest.ingest_lines(writer, lines)
+    file_ingest.ingest_lines(Store(spark, tmp_path), lines)
 
     store = Store(spark, tmp_path)
     totals = file_ingest.control_totals(store)
@@ -40,6 +40,15 @@ def test_files_are_loaded_once_despite_repeats_and_a_stop(spark, awkward_dir, tm
     assert written == {(row.file_id, row.status): row.line_count for row in totals.collect()}
 
 
+def test_only_the_new_files_of_a_folder_are_ingested(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    for name, pay in [("a", 1), ("b", 2)]:
+        (tmp_path / f"{name}.csv").write_text(f"date,passenger_fare,driver_total_pay\n0,9,{pay}\n")
+        file_ingest.ingest_files(store, f"{tmp_path}/*.csv")
+    loaded = file_ingest.loaded_trips(store).select("line_no", "driver_total_pay")
+    assert sorted(tuples(loaded)) == [(2, 1.0), (2, 2.0)]
+
+
 def test_reloading_replaces_only_the_named_months(spark, tmp_path):
     def trips(*days):
         return frame(spark, "trips", [{"date": day and epoch(day)} for day in days])
