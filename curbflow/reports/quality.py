@@ -68,7 +68,10 @@ def unmatched_zone_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def repeated_trips(raw_trips: DataFrame) -> DataFrame:
-    """Records whose fifteen columns occur more than once, with their number of ``copies``."""
+    """Records whose fifteen columns occur more than once, with their number of ``copies``.
+
+    Copies are counted within each task first, so even a record repeated without end causes no skew.
+    """
     return raw_trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
 
 

@@ -34,14 +34,18 @@ def _first_deliveries(store: Store, log: Table, batch: DataFrame) -> DataFrame:
         logged = store.read(log, arrived.metrics["weeks"]).select("message_id")
         repeats = broadcast_if_small(logged.join(ids, "message_id", "left_semi"), id_bytes)
         messages = arrived.rows.join(repeats, "message_id", "left_anti")
-    return messages.hint("rebalance", "sent_week")
+    return messages
+
+
+def _append_by_week(store: Store, log: Table, messages: DataFrame) -> None:
+    store.append(log, messages.hint("rebalance", "sent_week"))
 
 
 def start_message_log(feed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append each message to a log once. Corrections and voids are kept, not applied."""
 
     def log_batch(store: Store, batch: DataFrame) -> None:
-        store.append(_MESSAGE_LOG, _first_deliveries(store, _MESSAGE_LOG, batch))
+        _append_by_week(store, _MESSAGE_LOG, _first_deliveries(store, _MESSAGE_LOG, batch))
 
     return start_into_store(feed, path, log_batch, interval)
 
@@ -64,7 +68,7 @@ def start_daily_close(
 
     def close_batch(store: Store, batch: DataFrame) -> None:
         fresh = checkpoint(_first_deliveries(store, _SEEN_MESSAGES, batch)).rows
-        store.append(_SEEN_MESSAGES, fresh.select("message_id", "sent_week"))
+        _append_by_week(store, _SEEN_MESSAGES, fresh.select("message_id", "sent_week"))
         store.append(_SET_ASIDE, fresh.where("verdict != 'on_time'").drop("sent_week"))
         days = (
             with_typed(fresh.where("verdict != 'undated'"), "date", "request_to_pickup")

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.dates import DAY_SECONDS, day_of, year_month
 from curbflow.operators.conform import with_typed
-from curbflow.operators.enrich import attach_zones
 from curbflow.operators.lineage import checkpoint
+from curbflow.operators.places import sum_by_place
 from curbflow.schemas import LONG_WAIT_SECONDS
 from curbflow.sources.store import Store, Table
 from curbflow.streaming.sinks import accumulate, start_into_store
@@ -28,17 +28,15 @@ def start_long_wait_alerts(
     """Raise, update and withdraw an alert for each borough and day with a mean wait too long."""
     keys = ["Pickup_Borough", "date"]
     waits = (
-        attach_zones(with_typed(trips, "date", "request_to_pickup"), zones, "pickup")
+        with_typed(trips, "date", "request_to_pickup")
         .dropna(subset=["date", "request_to_pickup"])
-        .select(*keys, "request_to_pickup")
+        .select("pickup_location", "date", "request_to_pickup")
     )
 
     def add_batch(store: Store, batch: DataFrame) -> None:
-        increments = batch.groupBy(*keys).agg(
-            year_month("date").alias("year_month"),
-            F.count("*").alias("wait_count"),
-            F.sum("request_to_pickup").alias("wait_sum"),
-        )
+        sums = (F.count("*").alias("wait_count"), F.sum("request_to_pickup").alias("wait_sum"))
+        by_day = sum_by_place(batch, zones, keys, *sums)
+        increments = by_day.withColumn("year_month", year_month("date"))
         mean_wait = F.expr("wait_sum / wait_count")
         days = accumulate(store, _DAILY_WAITS, increments, keys, average_waiting_time=mean_wait)
         alerts = days.rows.where(F.col("average_waiting_time") > seconds).drop("wait_sum")

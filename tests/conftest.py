@@ -27,7 +27,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture

@@ -2,19 +2,14 @@
 
 import datetime
 import math
-from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from curbflow.sources.store import Store
 from curbflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -102,22 +97,3 @@ def zone_rows(ids) -> list[dict]:
 
 def ride(pickup, dropoff, **columns) -> dict:
     return {"pickup_location": str(pickup), "dropoff_location": str(dropoff), **columns}
-
-
-class Stop(Exception):
-    """Stands in for a process that is killed."""
-
-
-@contextmanager
-def stop_at_publish(after: bool = False):
-    """Stop whatever runs inside just before, or just after, it publishes a version."""
-    publish = Store.publish
-
-    def stopped(store, *arguments):
-        if after:
-            publish(store, *arguments)
-        raise Stop("stopped on purpose")
-
-    with mock.patch.object(Store, "publish", stopped):
-        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
-            yield

@@ -12,7 +12,8 @@ from curbflow.schemas import TRIP_SCHEMA
 from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, epoch, frame, instant, stop_at_publish, tuples
+from tests.stops import stop_at_publish
+from tests.support import assert_matches_sql, epoch, frame, instant, tuples
 
 
 def message(number, change_type, day, trip_id=1, **record):

@@ -1,7 +1,8 @@
 import pytest
 
 from curbflow.sources.store import Store, Table
-from tests.support import Stop, tuples
+from tests.stops import Stop
+from tests.support import tuples
 
 NUMBERS = Table("numbers", partition_by=("part",))
 

@@ -11,16 +11,8 @@ from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table_stream
 from curbflow.streaming import feed, trips
 from tests.awkward import awkward_tables
-from tests.support import (
-    assert_matches_sql,
-    epoch,
-    instant,
-    ride,
-    stop_at_publish,
-    tuples,
-    write_tables,
-    zone_rows,
-)
+from tests.stops import stop_at_publish
+from tests.support import assert_matches_sql, epoch, instant, ride, tuples, write_tables, zone_rows
 
 TABLES = awkward_tables()
 
@@ -54,6 +46,16 @@ def test_a_stream_survives_stops_on_either_side_of_publishing(spark, tmp_path, n
     assert Store(spark, output).version == 3
 
 
+@pytest.mark.parametrize("name", ["stream_top_routes", "stream_daily_close"])
+def test_a_backlog_larger_than_a_batch_is_taken_in_several(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("curbflow.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for part in range(3):
+        data = deliver_third(tmp_path / "data", part)
+    result = getattr(streams, name)(spark, data, f"{tmp_path}/output")
+    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), data)
+    assert Store(spark, f"{tmp_path}/output").version == 3
+
+
 def test_enriched_trips_are_appended_once_when_a_batch_is_replayed(spark, tmp_path):
     data, output = tmp_path / "data", tmp_path / "output"
     for part in (0, 1):
