@@ -20,14 +20,16 @@ def estimated_bytes(rows: DataFrame) -> float:
     return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(rows: DataFrame, byte_count: float | None = None) -> DataFrame:
-    """Mark a join's side for broadcast if its size, measured or taken from its files, is small.
-
-    A larger side is joined by shuffle, where adaptive execution splits hot keys.
-    """
+def fits_broadcast(rows: DataFrame, byte_count: float | None = None) -> bool:
+    """Whether a frame's size, measured or taken from its files, allows a broadcast."""
     if byte_count is None:
         byte_count = estimated_bytes(rows) * _EXPANSION
-    return F.broadcast(rows) if byte_count <= BROADCAST_BYTES else rows
+    return byte_count <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, byte_count: float | None = None) -> DataFrame:
+    """Mark a join's side for broadcast if it is small. A larger side is joined by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, byte_count) else rows
 
 
 @dataclass(frozen=True)

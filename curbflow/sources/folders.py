@@ -17,6 +17,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._files.exists(self._at(name))
