@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.llm.arrays import unpack
 from curbflow.llm.lattice import PieceTrie
 from curbflow.llm.vocabulary import BYTE_RANKS, ranked_pieces, read_vocabulary
 from curbflow.llm.words import WordCache, Words, whole_text
@@ -50,7 +51,7 @@ class LanguageModel:
                 some = slice(first, first + _LANGUAGES_PER_SWEEP)
                 by_run = lattice.log_likelihoods(self.log_probabilities[lattice.pieces, some])
                 np.add.at(scores[:, some], lattice.words, by_run)
-        return scores
+        return scores.astype(np.float32)
 
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest language of a whole text, ``lang_pred``, and its ``score``.
@@ -85,7 +86,7 @@ def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         words = Words.of(texts)
-        by_word = np.frombuffer(b"".join(_word_cache(model).lookup(words.distinct)))
+        by_word, _ = unpack(_word_cache(model).lookup(words.distinct), np.float32)
         by_language, owners = by_word.reshape(-1, len(model.languages)).T, words.owners
         totals = np.array([np.bincount(owners, own[words.codes], len(texts)) for own in by_language])
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)

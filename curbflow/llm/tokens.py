@@ -13,7 +13,9 @@ from curbflow.llm.words import WordCache, Words
 from curbflow.llm.workers import arrow_function
 
 END_ID = 1
-_SPACING_PROBE = " It's  one,\ttwo\r\n3 ́e\x0b\x0c(x) "
+_SEPARATOR = " ~ "
+_WORDS_PER_CALL = 256
+_SPACING_PROBE = " It's  one,\ttwo\r\n3 \N{COMBINING ACUTE ACCENT}e\v\f(x) "
 
 
 class DocumentEncoder:
@@ -31,12 +33,28 @@ class DocumentEncoder:
         self.dtype = np.dtype("<u2" if largest_id < 2**16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
         whole, *by_word = self._packed([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._words = WordCache(self._packed) if whole == b"".join(by_word) else None
+        splits_at_spaces = whole == b"".join(by_word) and len(self._ids(_SEPARATOR)) == 1
+        self._words = WordCache(self._packed_words) if splits_at_spaces else None
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
 
     def _packed(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            yield np.array(ids, self.dtype).tobytes()
+        return (self._ids(text).tobytes() for text in texts)
+
+    def _packed_words(self, words: list[str]) -> Iterator[bytes]:
+        """Like ``_packed``, with many words per call wherever a separator can tell them apart."""
+        separator = self._ids(_SEPARATOR)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            ids = self._ids(_SEPARATOR.join([*some, ""]))
+            ends = (np.flatnonzero(ids == separator[0]) * ids.itemsize).tolist()
+            if len(ends) == len(some):
+                packed, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
+                yield from (packed[start:end] for start, end in zip(starts, ends))
+            else:
+                yield from self._packed(some)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -44,7 +62,7 @@ class DocumentEncoder:
             packed = [ids + self._end for ids in self._packed(texts.to_pylist())]
             return unpack(pa.array(packed, pa.large_binary()), self.dtype)
         words = Words.of(texts)
-        parts = pa.array([*self._words.lookup(words.distinct), self._end], pa.large_binary())
+        parts = pa.concat_arrays([self._words.lookup(words.distinct), pa.array([self._end])])
         picks = np.insert(words.codes, words.bounds[1:], len(parts) - 1)
         bounds = words.bounds + np.arange(len(words.bounds))
         return unpack(concatenate(parts, picks, bounds), self.dtype)

@@ -14,8 +14,7 @@ from curbflow.llm.arrays import bounds_of, ranges
 
 # 2**64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CACHE_BYTES = 96 * 2**20
-_CACHE_ENTRY_BYTES = 128
+_CACHE_BYTES = 64 * 2**20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -30,6 +29,11 @@ def chain_hash(state: np.ndarray, values: np.ndarray) -> np.ndarray:
     return state ^ (state >> np.uint64(29))
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` consists of the ``distinct`` words numbered ``codes[bounds[i]:bounds[i + 1]]``."""
@@ -65,8 +69,7 @@ class Words:
 
         A shorter text has one window with all its words, and a text without words has none.
         """
-        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        by_code = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        by_code = _word_hashes(self.distinct)
         padding = np.where(self.counts > 0, np.maximum(size - self.counts, 0), 0)
         hashes = np.insert(by_code[self.codes], np.repeat(self.bounds[1:], padding), 0)
         state = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
@@ -78,23 +81,40 @@ class Words:
 
 
 class WordCache:
-    """Remembers the bytes computed for each word, and starts afresh when it holds about 100 MB."""
+    """Remembers the bytes computed for each word, and starts afresh when it holds 64 MB.
+
+    Words and values lie in flat arrays under a sorted index of hashes, which takes a quarter of the
+    memory of a dictionary.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._clear()
+
+    def _clear(self) -> None:
+        # A last entry that equals no word gives every search somewhere to land.
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words, self._values = pa.nulls(1, pa.string()), pa.nulls(1, pa.binary())
+
+    def _size(self) -> int:
+        return sum(part.nbytes for part in (self._hashes, self._slots, self._words, self._values))
 
-    def lookup(self, distinct: pa.Array) -> list[bytes]:
+    def lookup(self, distinct: pa.Array) -> pa.Array:
         """The bytes of each word, computing only those not seen before."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        values = list(map(self._known.get, words))
-        missing = [at for at, value in enumerate(values) if value is None]
-        if missing:
-            new_words = words[missing].tolist()
-            for at, word, value in zip(missing, new_words, self._compute(new_words)):
-                values[at] = self._known[word] = value
-                self._bytes += _CACHE_ENTRY_BYTES + len(word) + len(value)
-        return values
+        if self._size() > _CACHE_BYTES:
+            self._clear()
+        hashes = _word_hashes(distinct)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.cast(pa.string()).take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        slots = self._slots[places]
+        is_new = pc.not_equal(self._words.take(slots), words).fill_null(True)
+        if len(new := np.flatnonzero(is_new.to_numpy(zero_copy_only=False))):
+            slots[new] = len(self._words) + np.arange(len(new))
+            values = pa.array(self._compute(words.take(new).to_pylist()), pa.binary())
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._values = pa.concat_arrays([self._values, values])
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._slots = np.insert(self._slots, places[new], slots[new])
+        slots[order] = slots.copy()
+        return self._values.take(slots)

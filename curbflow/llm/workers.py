@@ -24,6 +24,7 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     environment = spark.sparkContext.environment
+    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
     environment.setdefault("PYTHONPATH", _IMPORT_ROOT)
     if _IMPORT_ROOT not in environment["PYTHONPATH"].split(os.pathsep):
         environment["PYTHONPATH"] += os.pathsep + _IMPORT_ROOT
