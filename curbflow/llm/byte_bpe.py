@@ -6,6 +6,8 @@ normalisation, that is the merge order of byte-level BPE. Nothing is trained.
 """
 
 import struct
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,9 +16,9 @@ import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
-from curbflow.llm.arrays import concatenate, flatten, int_lists, unpack
+from curbflow.llm.arrays import concatenate, flatten, int_lists, pack, unpack
 from curbflow.llm.vocabulary import BYTE_RANKS, ranked_pieces, read_vocabulary
-from curbflow.llm.words import whole_text
+from curbflow.llm.words import WordCache, whole_text
 from curbflow.llm.workers import arrow_function
 
 # The pattern that cuts text into pre-tokens for the 50k rank files.
@@ -35,8 +37,8 @@ _NORMALIZER_NAME, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACE, _ESCAPE_SPACE = 1, 3, 4, 5
 _NORMAL_PIECE, _UNKNOWN_PIECE = 1, 2
 _BPE_MODEL = 2
 
-_REMEMBERED_PRE_TOKENS = 400_000
-_LONGEST_REMEMBERED = 64
+# The first bytes, in UTF-8, of the white space characters beyond ASCII.
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _varint(value: int) -> bytes:
@@ -77,25 +79,46 @@ def serialise_model(pieces: list[bytes]) -> bytes:
     return b"".join(_message({_MODEL_PIECE: piece}) for piece in listed) + settings
 
 
-class _PreTokenIds(dict):
-    """The packed ids of pre-tokens, computed on first use."""
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut before each space that no white space follows, and the bounds of each text's parts.
 
-    def __init__(self, model: SentencePieceProcessor):
-        super().__init__()
-        self._model = model
-        self._unknown = model.unk_id()
-
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _letters(pre_token.encode())
-        # A pre-token that is a piece is taken whole, even if no chain of merges leads to it.
-        whole = self._model.piece_to_id(letters)
-        ids = self._model.encode(letters) if whole == self._unknown else [whole]
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-        if len(letters) <= _LONGEST_REMEMBERED:
-            self[pre_token] = packed
-        return packed
+    ``SPLIT_PATTERN`` always begins a pre-token there, so the parts can be encoded one by one.
+    """
+    data, bounds = unpack(texts, np.uint8)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    following, is_cut = data[spaces + 1], np.zeros(len(data) + 1, bool)
+    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, cuts).cast(pa.string()), np.searchsorted(cuts, bounds)
+
+
+class _Encoder:
+    """Encodes batches of texts. With the standard pattern, each different stretch is encoded once."""
+
+    def __init__(self, model_file: bytes, pattern: str):
+        self._model = SentencePieceProcessor(model_proto=model_file)
+        self._ranks = {piece: n for n, piece in enumerate(_bytes_by_id(model_file).to_pylist())}
+        self._pre_tokens = regex.compile(pattern).findall
+        self._known = WordCache(self._packed) if pattern == SPLIT_PATTERN else None
+
+    def _packed(self, texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            ids = array("i")
+            for pre_token in map(str.encode, self._pre_tokens(text)):
+                # A pre-token that is a piece is taken whole, even if no chain of merges leads to it.
+                whole = self._ranks.get(pre_token)
+                ids.extend(self._model.encode(_letters(pre_token)) if whole is None else [whole])
+            yield ids.tobytes()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if self._known is None:
+            packed = pa.array(self._packed(texts.to_pylist()), pa.large_binary())
+        else:
+            stretches, bounds = _stretches(texts)
+            coded = stretches.dictionary_encode()
+            packed = concatenate(self._known.lookup(coded.dictionary), coded.indices, bounds)
+        return int_lists(*unpack(packed, np.int32))
 
 
 @lru_cache(maxsize=1)
@@ -104,8 +127,8 @@ def _model_file(rank_file: bytes) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _pre_token_ids(model_file: bytes) -> _PreTokenIds:
-    return _PreTokenIds(SentencePieceProcessor(model_proto=model_file))
+def _encoder(model_file: bytes, pattern: str) -> _Encoder:
+    return _Encoder(model_file, pattern)
 
 
 @lru_cache(maxsize=1)
@@ -126,9 +149,7 @@ def encode(
     model_file = _model_file(read_vocabulary(ranks_path, BYTE_RANKS))
 
     def encoded(texts: pa.Array) -> pa.Array:
-        ids_of, pre_tokens = _pre_token_ids(model_file).__getitem__, regex.compile(pattern).findall
-        packed = [b"".join(map(ids_of, pre_tokens(one))) for one in texts.to_pylist()]
-        return int_lists(*unpack(pa.array(packed, pa.large_binary()), "<i4"))
+        return _encoder(model_file, pattern).encode(texts)
 
     return arrow_function(encoded, "array<int>")(whole_text(text))
 
