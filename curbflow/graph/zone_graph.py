@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.lineage import Checkpoint, broadcast_if_small, checkpoint
+from curbflow.operators.skew import join_lookup
 from curbflow.schemas import ZONE_ATTRIBUTES, ZONE_KEY
 
 
@@ -39,13 +40,11 @@ class ZoneGraph:
 
     def triplets(self) -> DataFrame:
         """The pattern ``(src)-[edge]->(dst)``: three structs for each edge between known zones."""
-        records = broadcast_if_small(self.vertices.select(F.struct("*")))
-        return (
-            self.edges.select(F.struct("*").alias("edge"))
-            .join(records.toDF("src"), F.expr("edge.src = src.id"))
-            .join(records.toDF("dst"), F.expr("edge.dst = dst.id"))
-            .select("src", "edge", "dst")
-        )
+        records = self.vertices.select("id", F.struct("*"))
+        rows = self.edges.select("src", "dst", F.struct("*")).toDF("src_id", "dst_id", "edge")
+        for end in ("src", "dst"):
+            rows = join_lookup(rows, records.toDF(f"{end}_id", end), [f"{end}_id"], ["edge"])
+        return rows.select("src", "edge", "dst")
 
     def flat_triplets(self) -> DataFrame:
         """The triplets with each field as a column of its own, such as ``src_Borough``."""

@@ -1,14 +1,15 @@
 """Attaching zone records to the ends of trips.
 
 Locations match ``LocationID`` as exact text, and a trip without a match stays, with null
-attributes. The lookup is broadcast while it is small, so trips are never shuffled.
+attributes. The lookup is broadcast while it is small, so trips are not shuffled; beyond that, the
+trips of a busy location are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.conform import with_typed
-from curbflow.operators.lineage import broadcast_if_small
+from curbflow.operators.skew import join_lookup
 from curbflow.schemas import ZONE_ATTRIBUTES, ZONE_KEY
 
 ROLES = ("pickup", "dropoff")
@@ -26,16 +27,15 @@ def zone_columns(role: str) -> list[str]:
 
 
 def _role_names(role: str) -> dict[str, str]:
-    return {ZONE_KEY: "_zone_key", **dict(zip(ZONE_ATTRIBUTES, zone_columns(role)))}
+    return {ZONE_KEY: f"{role}_location", **dict(zip(ZONE_ATTRIBUTES, zone_columns(role)))}
 
 
 def attach_zones(trips: DataFrame, zones: DataFrame, *roles: str) -> DataFrame:
     """Add or renew ``Pickup_Borough`` and the like for the given ends, by default both."""
-    lookup = broadcast_if_small(zones.select(ZONE_KEY, *ZONE_ATTRIBUTES))
+    lookup = zones.select(ZONE_KEY, *ZONE_ATTRIBUTES)
     for role in roles or ROLES:
-        matches = F.col(f"{role}_location") == F.col("_zone_key")
-        renamed = lookup.withColumnsRenamed(_role_names(role))
-        trips = trips.drop(*zone_columns(role)).join(renamed, matches, "left").drop("_zone_key")
+        bare, renamed = trips.drop(*zone_columns(role)), lookup.withColumnsRenamed(_role_names(role))
+        trips = join_lookup(bare, renamed, [f"{role}_location"], how="left")
     return trips
 
 
@@ -72,13 +72,12 @@ def enrich_trips_as_of(
     Periods of one zone never overlap, so each end matches at most one. Undated trips take the
     unrevised lookup.
     """
-    history = broadcast_if_small(zone_history(zones, revisions))
+    history = zone_history(zones, revisions)
     day = F.coalesce(F.unix_date("date"), F.lit(_EARLIEST))
     in_force = (F.col("from_day") <= day) & (day < F.col("until_day"))
     trips = with_typed(trips, "date")
     for role in roles or ROLES:
-        matches = (F.col(f"{role}_location") == F.col("_zone_key")) & in_force
-        renamed = history.withColumnsRenamed(_role_names(role))
-        joined = trips.drop(*zone_columns(role)).join(renamed, matches, "left")
-        trips = joined.drop("_zone_key", "from_day", "until_day")
+        bare, renamed = trips.drop(*zone_columns(role)), history.withColumnsRenamed(_role_names(role))
+        joined = join_lookup(bare, renamed, [f"{role}_location"], how="left", also=in_force)
+        trips = joined.drop("from_day", "until_day")
     return trips

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.operators.lineage import checkpoint
+
+_VALUES_PER_BLOCK = 1024
+
 
 def repeat_along(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """Each row once for every distinct non-null value of the single-column frame ``axis``.
 
-    The axis is gathered into one array, so it must be bounded by the calendar or by the zone
-    lookup. Every generated row is a row of the final report; trips never pass through here.
+    The rows are spread over all tasks before they multiply, and meet the measured axis block by
+    block. Every generated row is a row of the final report; trips never pass through here.
     """
-    (name,) = axis.columns
-    values = axis.agg(F.collect_set(name)).scalar()
-    return rows.withColumn(name, values).withColumn(name, F.explode(name))
+    values = checkpoint(axis.dropna().distinct())
+    blocks = values.row_count // _VALUES_PER_BLOCK + 1
+    in_blocks = values.rows.withColumn("_block", F.pmod(F.hash(*axis.columns), blocks))
+    return (
+        rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(values.sized(in_blocks), "_block")
+        .drop("_block")
+    )

@@ -1,13 +1,12 @@
 """Top-k selections, running totals and exact percentiles."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.operators.lineage import checkpoint
+from curbflow.operators.skew import join_lookup
 
 
 def top_k(rows: DataFrame, measure: Column | str, key: str, k: int) -> DataFrame:
@@ -32,13 +31,6 @@ def top_k_per_group(
     return ranked.where(F.col(name) <= k)
 
 
-def join_null_safe(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on equally named keys, in which null matches null."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), matches).drop(*renamed.values())
-
-
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: str
 ) -> DataFrame:
@@ -73,16 +65,15 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        join_null_safe(sliced.rows, offsets.sized(), slice_key)
-        .withColumns(
-            {
-                "position": F.col("position") + F.row_number().over(within),
-                "running_total": F.col("running_total") + F.sum(weight).over(within),
-            }
-        )
-        .drop("_slice")
+    offset = join_lookup(
+        sliced.rows, offsets.rows, slice_key, byte_count=offsets.byte_count, null_safe=True
     )
+    return offset.withColumns(
+        {
+            "position": F.col("position") + F.row_number().over(within),
+            "running_total": F.col("running_total") + F.sum(weight).over(within),
+        }
+    ).drop("_slice")
 
 
 def value_distribution(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from curbflow.functions.dates import day_of
 from curbflow.functions.parsing import epoch_second
 from curbflow.operators.lineage import checkpoint
-from curbflow.operators.ranking import join_null_safe, top_k_per_group
+from curbflow.operators.ranking import top_k_per_group
+from curbflow.operators.skew import join_lookup
+from curbflow.schemas import TRIP_COLUMNS
 
 
 def file_row_draw(seed: int) -> Column:
-    """A uniform draw in [0, 1) for each row of a Parquet scan, fixed by its file and position.
+    """A uniform draw in [0, 1) for each trip of a Parquet scan, fixed by its values and position.
 
-    Unlike ``rand``, it does not change with the way a cluster splits the files, and unlike a hash
-    of the values, it gives every copy of a repeated record a chance of its own.
+    It does not change with the files' names or with the way a cluster splits them, and every copy of
+    a repeated record within a file gets a chance of its own.
     """
-    identity = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    identity = (*TRIP_COLUMNS, "_metadata.row_index")
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)
 
 
@@ -35,7 +37,9 @@ def stratified_sample(
     populations = checkpoint(
         rows.groupBy(*strata).agg(F.count("*").alias("_population")), wanted=F.sum(drawn)
     )
-    counted = join_null_safe(rows, populations.sized(), strata)
+    counted = join_lookup(
+        rows, populations.rows, strata, [draw], byte_count=populations.byte_count, null_safe=True
+    )
     expected = max(1, 2 * size + spare)
     while True:
         candidates = counted.where(F.col(draw) * F.col("_population") < expected)

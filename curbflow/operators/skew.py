@@ -1,73 +1,99 @@
 """Joins that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
-from curbflow.operators.lineage import fits_broadcast
+from curbflow.operators.lineage import broadcast_if_small, fits_broadcast
 
 _ROWS_PER_SALT = 100
 _SALTS_PER_TASK = 4
-_SALTS, _SALT = "_lookup_salts", "_lookup_salt"
+_HOT_KEY_BYTES = 24
+_HASH, _SALTS, _SALT = "_lookup_hash", "_lookup_salts", "_lookup_salt"
+
+
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    also: Column | None,
+    null_safe: bool,
+) -> DataFrame:
+    renamed = {key: f"_lookup_key_{at}" for at, key in enumerate(keys)}
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    matches = reduce(and_, (a.eqNullSafe(b) if null_safe else a == b for a, b in pairs))
+    condition = matches if also is None else matches & also
+    return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most frequent keys, each with the number of parts to split it into.
+    """The hashes of the most frequent keys, each with the number of parts to split it into.
 
     A key that would fill a quarter of a task is always among them, and their number depends only on
-    the number of tasks, so they may be broadcast.
+    the number of tasks.
     """
     parts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.broadcast(
-        rows.groupBy(*keys)
+    hot = (
+        rows.groupBy(F.xxhash64(*keys).alias(_HASH))
         .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias(_SALTS))
         .where(F.col(_SALTS) > 1)
-        .orderBy(F.desc(_SALTS), *keys)
+        .orderBy(F.desc(_SALTS), _HASH)
         .limit(parts)
         .withColumn(_SALTS, F.least(_SALTS, F.lit(parts)))
     )
+    return broadcast_if_small(hot, parts * _HOT_KEY_BYTES)
 
 
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread: Sequence[Column | str],
+    spread: Sequence[str] = (),
     how: str = "inner",
+    *,
+    also: Column | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """An inner or left shuffle join in which the rows of a hot key are dealt over many tasks.
 
-    They are dealt by a hash of ``spread``, so a task that is run again deals them the same way.
-    Only the lookup rows of hot keys are copied.
+    They are dealt by a hash of ``spread``, by default all their columns, so a task that is run again
+    deals them the same way. Only the lookup rows of hot keys are copied. ``also`` is a further
+    condition for a match, and ``null_safe`` lets null keys match each other.
     """
     hot = _hot_keys(rows, keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     salts = F.coalesce(_SALTS, F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*spread), salts)
-    )
-    copies = lookup.join(hot, list(keys), "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop(_SALTS).join(copies.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col(_HASH), "left")
+        return marked.withColumn(_SALT, salt).drop(_HASH, _SALTS)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*(spread or map(quoted, rows.columns))), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(dealt, copies, [*keys, _SALT], how, also, null_safe).drop(_SALT)
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread: Sequence[Column | str],
+    spread: Sequence[str] = (),
     how: str = "inner",
     byte_count: float | None = None,
+    *,
+    also: Column | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Append a lookup's columns to rows: by broadcast if it is small, else by ``join_salted``.
+    """Append a lookup's other columns to rows: by broadcast if it is small, else as ``join_salted``.
 
     ``byte_count`` is a measured bound on the lookup's size; without it the size of its files counts.
+    The keys of a stream cannot be counted beforehand, so its rows are not salted.
     """
-    if fits_broadcast(lookup, byte_count):
-        joined = rows.join(F.broadcast(lookup), list(keys), how)
-    else:
-        joined = join_salted(rows, lookup, keys, spread, how)
-    added = [name for name in lookup.columns if name not in keys]
-    return joined.select(*map(quoted, [*rows.columns, *added]))
+    if fits_broadcast(lookup, byte_count) or rows.isStreaming:
+        return _join(rows, broadcast_if_small(lookup, byte_count), keys, how, also, null_safe)
+    return join_salted(rows, lookup, keys, spread, how, also=also, null_safe=null_safe)

@@ -28,6 +28,7 @@ from curbflow.operators.ranking import (
     top_k_per_group,
     value_distribution,
 )
+from curbflow.operators.skew import join_lookup
 from curbflow.schemas import MAIN_BUSINESSES, ROUTE_KEY, ZONE_KEY
 
 
@@ -148,7 +149,7 @@ def route_fare_outliers(trips: DataFrame, factor: float = 2.0) -> DataFrame:
         .agg(exact_percentile("passenger_fare", 50).alias("median_fare"))
     )
     fare, median = F.col("passenger_fare"), F.col("median_fare")
-    outliers = fares.join(medians.sized(), list(ROUTE_KEY)).where(
+    outliers = join_lookup(fares, medians.rows, ROUTE_KEY, byte_count=medians.byte_count).where(
         (fare > median * factor) | (fare < median / factor)
     )
     return with_typed(outliers, "date").select(

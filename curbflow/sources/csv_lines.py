@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.csv_text import has_shape, split_fields
 from curbflow.operators.lineage import checkpoint, write_intermediate
+from curbflow.operators.skew import join_lookup
 from curbflow.schemas import TRIP_COLUMNS
 
 
@@ -42,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) ->
         .agg(F.count("*").alias("line_count"), F.min("row_id").alias("first_row"))
         .select(*split, (lines_before + 1 - F.col("first_row")).alias("shift"))
     )
-    return lines.join(shifts.sized(), split).select(
+    return join_lookup(lines, shifts.rows, split, ["row_id"], byte_count=shifts.byte_count).select(
         "file_id", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -80,7 +81,7 @@ def bind_trip_lines(lines: DataFrame) -> DataFrame:
     )
     values = [F.expr(f"get(fields, at_{i}) AS {name}") for i, name in enumerate(TRIP_COLUMNS)]
     return (
-        lines.join(headers.sized(), "file_id")
+        join_lookup(lines, headers.rows, ["file_id"], ["line_no"], byte_count=headers.byte_count)
         .where("line_no > header_no")
         .withColumn("fields", split_fields(F.col("line_text")))
         .select("file_id", "line_no", "line_text", fault.alias("fault"), *values)

@@ -9,10 +9,11 @@ import pytest
 from curbflow.catalog import named_queries
 from curbflow.maintenance import feed, month_store
 from curbflow.operators import lineage
+from curbflow.operators.enrich import attach_zones
 from curbflow.plans import loading, maintenance, routes
 from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 QUERIES = named_queries()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -91,3 +92,18 @@ def test_a_filter_on_stored_months_prunes_folders(spark, awkward_dir, tmp_path):
     QUERIES["enriched_trip_store"](spark, awkward_dir, str(tmp_path))
     february = month_store.stored_trips(Store(spark, tmp_path)).where("year = 2023 AND month = 2")
     assert re.search(r"PartitionFilters: .*month#\d+ = 2", explained(february))
+
+
+def test_a_hot_location_is_split_once_the_lookup_is_too_large(spark, settings, monkeypatch, sample_dir):
+    zones = read_table(spark, sample_dir, "zones")
+    trips = spark.range(30_000).selectExpr(
+        "id", "string(CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 280 END) AS pickup_location"
+    )
+    by_broadcast = attach_zones(trips, zones, "pickup")
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 1000)
+    with settings({**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        by_shuffle = attach_zones(trips, zones, "pickup")
+        assert "SortMergeJoin" in explained(by_shuffle)
+        tasks = by_shuffle.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(count for _, count in tasks.collect()) < 7000
+        assert_same_rows(by_shuffle, by_broadcast)
