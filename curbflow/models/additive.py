@@ -1,18 +1,44 @@
-"""Linear models over numbers and labels: fitted by Spark ML, applied by joins and arithmetic."""
+"""Linear models over numbers and labels, fitted by grouped sums and applied by joins.
 
+Every value of every label gets an effect, and the effects stay in a table. A round of fitting
+proposes a change for each value from the sums of its own rows, as backfitting does. One small linear
+system, with an unknown per number and per label, then decides how far to follow each label's
+proposals and the previous move, so labels that overlap neither overshoot nor zigzag.
+"""
+
+import json
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.operators.lineage import broadcast_if_small
+from curbflow.operators.lineage import Checkpoint, checkpoint
+from curbflow.operators.skew import join_lookup
+from curbflow.sources.folders import Folder
+
+# Fitting ends when a further round would lower the loss by less than this per unit of weight.
+TOLERANCE = 1e-5
+MOST_ROUNDS = 200
+
+
+@dataclass(frozen=True)
+class Loss:
+    """SQL over ``score`` and ``label``: a row's loss, its downward slope and its curvature."""
+
+    value: str
+    residual: str
+    curvature: str
 
-# The size of a model. If junk labels exceed it, the rarest values get no effect of their own.
-MOST_EFFECTS = 4000
+
+SQUARED = Loss("pow(label - score, 2) / 2", "label - score", "1")
+LOGISTIC = Loss(
+    "greatest(score, 0) + log1p(exp(-abs(score))) - label * score",
+    "label - 1 / (1 + exp(-score))",
+    "1 / (2 + 2 * cosh(score))",
+)
 
 
 def _token_sql(position: int, label: str) -> str:
@@ -24,42 +50,160 @@ def _token_sql(position: int, label: str) -> str:
 class AdditiveModel:
     """An intercept, plus a slope times each number, plus an effect for each label's value.
 
-    Numbers and labels are SQL expressions. The model is plain data, so ``dataclasses.asdict`` and
-    JSON are enough to keep it. A value that was not seen in training has no effect.
+    Numbers and labels are SQL expressions. ``effects`` has a ``token`` and an ``effect`` for every
+    value seen in training; any other value has no effect.
     """
 
     intercept: float = 0.0
     slopes: Mapping[str, float] = field(default_factory=dict)
     labels: Sequence[str] = ()
-    effects: Mapping[str, float] = field(default_factory=dict)
-
-    @classmethod
-    def fit(
-        cls, estimator: Estimator, rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]
-    ) -> "AdditiveModel":
-        """Fit a linear estimator on rows that hold its label and weight columns."""
-        tokens = ", ".join(_token_sql(at, label) for at, label in enumerate(labels))
-        terms = {f"number_{at}": F.expr(number) for at, number in enumerate(numbers)}
-        rows = rows.withColumns({**terms, "tokens": F.expr(f"array({tokens})")})
-        encoder = CountVectorizer(inputCol="tokens", outputCol="flags", vocabSize=MOST_EFFECTS)
-        vocabulary = encoder.fit(rows)
-        assembler = VectorAssembler(inputCols=[*terms, "flags"], outputCol="features")
-        fitted = estimator.fit(assembler.transform(vocabulary.transform(rows)))
-        weights = fitted.coefficients.toArray().tolist()
-        effects = dict(zip(vocabulary.vocabulary, weights[len(numbers) :]))
-        return cls(fitted.intercept, dict(zip(numbers, weights)), tuple(labels), effects)
+    effects: Checkpoint | None = None
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         """The rows with their linear predictor as ``score``."""
-        pairs = pa.table({"token": list(self.effects), "effect": list(self.effects.values())})
-        effects = rows.sparkSession.createDataFrame(pairs, "token string, effect double")
-        effects = broadcast_if_small(effects, pairs.nbytes)
-        score = F.lit(self.intercept)
-        for number, slope in self.slopes.items():
-            score += F.expr(number) * slope
-        joined = rows
+        joined, terms = rows, [F.expr(number) * slope for number, slope in self.slopes.items()]
         for at, label in enumerate(self.labels):
-            matches = F.expr(f"_token_{at} = {_token_sql(at, label)}")
-            joined = joined.join(effects.toDF(f"_token_{at}", f"_effect_{at}"), matches, "left")
-            score += F.expr(f"coalesce(_effect_{at}, 0)")
-        return joined.select(*rows.columns, score.alias("score"))
+            keyed = joined.withColumn("_token", F.expr(_token_sql(at, label)))
+            effects, size = self.effects.rows.toDF("_token", f"_effect_{at}"), self.effects.byte_count
+            joined = join_lookup(keyed, effects, ["_token"], rows.columns, "left", size)
+            terms.append(F.zeroifnull(f"_effect_{at}"))
+        return joined.select(*rows.columns, sum(terms, F.lit(self.intercept)).alias("score"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        if self.labels:
+            self.effects.rows.write.parquet(f"{path}/effects")
+        terms = [self.intercept, self.slopes, self.labels]
+        Folder(spark, path).create_text("terms.json", json.dumps(terms))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
+        """Read what ``save`` wrote."""
+        intercept, slopes, labels = json.loads(Folder(spark, path).read_text("terms.json"))
+        effects = checkpoint(spark.read.parquet(f"{path}/effects")) if labels else None
+        return cls(intercept, slopes, labels, effects)
+
+
+@dataclass(frozen=True)
+class _Round:
+    """A state of the fit, with the ``move`` proposed from it and the ``gain`` that it promises.
+
+    ``terms`` are the intercept and the slopes. A move has an entry for each of them, then one for each
+    label's proposed steps, and one for repeating the previous move of the effects.
+    """
+
+    effects: Checkpoint
+    terms: np.ndarray
+    objective: float
+    move: np.ndarray
+    gain: float
+
+    def after(self, share: float) -> tuple[Checkpoint, np.ndarray]:
+        """The effects and terms once a share of the move has been made."""
+        of_terms, of_effects = np.split(share * self.move, [len(self.terms)])
+        sizes = F.lit(of_effects.tolist())
+        change = F.col("step") * sizes[F.col("position")] + F.col("change") * of_effects[-1].item()
+        moved = self.effects.rows.select(
+            "token", (F.col("effect") + change).alias("effect"), change.alias("change")
+        )
+        return replace(self.effects, rows=moved), self.terms + of_terms
+
+
+@dataclass(frozen=True)
+class _Problem:
+    """The training rows, each as one ``cell`` of entries with a ``token`` per label."""
+
+    entries: DataFrame
+    label_count: int
+    loss: Loss
+    penalty: float
+
+    def _joined(self, effects: Checkpoint) -> DataFrame:
+        joined = join_lookup(self.entries, effects.rows, ["token"], ["cell"], "left", effects.byte_count)
+        return joined.fillna(0.0, ["effect", "change"])
+
+    def _with_loss(self, rows: DataFrame, terms: np.ndarray) -> DataFrame:
+        """For rows with the sum of their ``effects``: the weighted loss and its derivatives."""
+        products = F.zip_with("numbers", F.lit(terms.tolist()), operator.mul)
+        score = F.aggregate(products, F.col("effects"), operator.add)
+        return rows.withColumn("score", score).selectExpr(
+            "*",
+            f"weight * ({self.loss.value}) AS loss",
+            f"weight * ({self.loss.residual}) AS pull",
+            f"weight * ({self.loss.curvature}) AS stiffness",
+        )
+
+    def _steps(self, effects: Checkpoint, terms: np.ndarray) -> Checkpoint:
+        """For each value, the change of its effect that would be best if all else held still."""
+        of_cell = F.sum("effect").over(Window.partitionBy("cell"))
+        step = f"(sum(pull) - {self.penalty}D * effect) / (sum(stiffness) + {self.penalty}D) AS step"
+        entries = self._with_loss(self._joined(effects).withColumn("effects", of_cell), terms)
+        return checkpoint(entries.groupBy("position", "token", "effect", "change").agg(F.expr(step)))
+
+    def _moments(self, steps: Checkpoint, terms: np.ndarray) -> np.ndarray:
+        """For each entry of a move: the loss, the pull, and the curvature with every entry."""
+        own_steps = [f"if(position = {at}, step, 0)" for at in range(self.label_count)] + ["change"]
+        summed = ", ".join(f"sum({step})" for step in own_steps)
+        cells = (
+            self._joined(replace(steps, rows=steps.rows.drop("position")))
+            .groupBy("cell", "label", "weight", "numbers")
+            .agg(F.expr("sum(effect) AS effects"), F.expr(f"numbers || array({summed}) AS moves"))
+        )
+        priors = steps.rows.selectExpr(
+            f"array_repeat(0D, {len(terms)}) || array({', '.join(own_steps)}) AS moves",
+            f"{self.penalty}D * effect * effect / 2 AS loss",
+            f"-{self.penalty}D * effect AS pull",
+            f"{self.penalty}D AS stiffness",
+        )
+        factors = ["pull", *(f"stiffness * moves[{at}]" for at in range(len(terms) + len(own_steps)))]
+        sums = (
+            priors.union(self._with_loss(cells, terms).select(*priors.columns))
+            .selectExpr("*", "posexplode(moves) AS (entry, move)")
+            .groupBy("entry")
+            .agg(F.sum("loss"), *(F.expr(f"sum(move * {factor})") for factor in factors))
+        )
+        return np.array(sorted(sums.collect())).T[1:]
+
+    def assess(self, effects: Checkpoint, terms: np.ndarray) -> _Round:
+        """Measure the objective, and find Newton's move along the proposed directions."""
+        steps = self._steps(effects, terms)
+        (losses, pulls), curvature = np.split(self._moments(steps, terms), [2])
+        slopes = np.arange(1, len(terms))
+        pulls[slopes] -= self.penalty * terms[slopes]
+        curvature[slopes, slopes] += self.penalty
+        objective = losses[0] + self.penalty * terms[slopes] @ terms[slopes] / 2
+        move = np.linalg.lstsq(curvature, pulls, rcond=None)[0]
+        return _Round(steps, terms, objective, move, move @ pulls / 2)
+
+
+def fit_additive(
+    rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], loss: Loss, penalty: float
+) -> AdditiveModel:
+    """Minimise the loss over rows of ``label`` and ``weight``, with a ridge ``penalty``.
+
+    There must be a row and a label. A move that makes things worse is halved, and a fit that does not
+    reach the tolerance raises an error.
+    """
+    tokens = ", ".join(_token_sql(at, label) for at, label in enumerate(labels))
+    entries = checkpoint(
+        rows.withColumn("cell", F.monotonically_increasing_id()).selectExpr(
+            "cell",
+            "label",
+            "weight",
+            f"array({', '.join(['1D', *numbers])}) AS numbers",
+            f"posexplode(array({tokens})) AS (position, token)",
+        ),
+        weight=F.sum("weight") / len(labels),
+    )
+    no_effects = entries.rows.selectExpr("token", "0D AS effect", "0D AS change").limit(0)
+    problem = _Problem(entries.rows, len(labels), loss, penalty)
+    best, share = problem.assess(Checkpoint(no_effects, 0, 0, {}), np.zeros(len(numbers) + 1)), 1.0
+    for _ in range(MOST_ROUNDS):
+        if best.gain <= TOLERANCE * entries.metrics["weight"]:
+            effects, terms = best.after(1.0)
+            intercept, *slopes = terms.tolist()
+            effects = replace(effects, rows=effects.rows.drop("change"))
+            return AdditiveModel(intercept, dict(zip(numbers, slopes)), tuple(labels), effects)
+        trial = problem.assess(*best.after(share))
+        best, share = (trial, 1.0) if trial.objective < best.objective else (best, share / 2)
+    raise RuntimeError(f"the model has not converged after {MOST_ROUNDS} rounds")

@@ -14,6 +14,7 @@ from curbflow.functions.measures import route_label
 from curbflow.operators.conform import with_typed
 from curbflow.operators.enrich import attach_zones
 from curbflow.operators.lineage import checkpoint
+from curbflow.operators.skew import join_lookup
 from curbflow.schemas import ROUTE_KEY
 
 MEASURES = ("trip_length", "total_ride_time", "passenger_fare", "driver_total_pay")
@@ -25,8 +26,8 @@ ASPECTS = {
     "pay_rate": ("driver_total_pay", "total_ride_time"),
     "fare_to_pay": ("passenger_fare", "driver_total_pay"),
 }
-# Zero and negative measures are scored as this small, and are not learned from.
-_FLOOR = 0.01
+# Zero and negative measures have no logarithm. They are scored as this, and are not learned from.
+_STAND_IN = 0.01
 _LEAST_VARIANCE = 0.05**2
 
 
@@ -59,7 +60,7 @@ class _Spread:
 
 
 def _with_aspects(trips: DataFrame) -> DataFrame:
-    logs = [f"ln(if({name} < {_FLOOR}, {_FLOOR}, {name})) AS log_{name}" for name in MEASURES]
+    logs = [f"ln(if({name} <= 0, {_STAND_IN}, {name})) AS log_{name}" for name in MEASURES]
     aspects = []
     for aspect, measures in ASPECTS.items():
         value = " - ".join(f"log_{name}" for name in measures)
@@ -106,9 +107,9 @@ def trip_anomaly_scores(trips: DataFrame, zones: DataFrame) -> DataFrame:
     squares = " + ".join(f"coalesce({aspect} * {aspect}, 0)" for aspect in ASPECTS)
     readable = " + ".join(f"int({aspect} IS NOT NULL)" for aspect in ASPECTS)
     reasons = " ".join(f"WHEN {aspect} THEN '{aspect}'" for aspect in ASPECTS)
+    dated = with_typed(described, "date")
     return (
-        with_typed(described, "date")
-        .join(routes.sized(), list(ROUTE_KEY), "left")
+        join_lookup(dated, routes.rows, ROUTE_KEY, ["date", *MEASURES], "left", routes.byte_count)
         .selectExpr(*record, *deviations)
         .withColumn("largest", F.greatest(*ASPECTS))
         .selectExpr(

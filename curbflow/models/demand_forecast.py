@@ -1,6 +1,12 @@
-"""Forecasting every zone's daily pickups."""
+"""Forecasting every zone's daily pickups.
+
+A forecast is the zone's share of the city's pickups on that weekday, times the city's level on that
+weekday, times the city's trend. All earlier trips count, with weights that halve as they age. For
+level and trend a day also weighs by its trips, so a stray date is not taken for a day of no demand.
+"""
 
 import datetime
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,73 +18,94 @@ from curbflow.schemas import ZONE_KEY
 
 # A zone's own weekday pattern weighs as much as the city's once it rests on this many trips.
 _PRIOR_TRIPS = 20
-# The part of the city's past growth that is assumed to go on, and the most it may add or take away.
+# The part of the city's past growth that is assumed to go on.
 _TREND_DAMPING = 0.8
-_TREND_LIMIT = 0.5
 
 
-def _past_trips_by(slot: str, slots: int) -> Column:
-    """An aggregate: the trips before day 0 as an array, by an SQL expression from 0 upwards."""
-    totals = (f"sum(if(day < 0 AND {slot} = {at}, trip_count, 0))" for at in range(slots))
-    return F.array(*(F.expr(f"coalesce({total}, 0)") for total in totals))
+def _by_weekday(term: str) -> Column:
+    """An aggregate: an SQL term's sums for the seven weekdays, starting with that of day 0."""
+    sums = (f"coalesce(sum(if(pmod(day, 7) = {at}, {term}, 0D)), 0D)" for at in range(7))
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _on_weekday(values: np.ndarray) -> Column:
+    return F.lit(values.tolist())[F.pmod("day", 7)]
+
+
+@dataclass(frozen=True)
+class _City:
+    """Per weekday: the weighted ``trips``, their mean day and their daily ``level``."""
 
+    trips: np.ndarray
+    mean_day: np.ndarray
+    level: np.ndarray
+    daily_growth: float
 
-def _typical_day(city_weekdays: list[int], weeks: int) -> Column:
-    """A zone's mean on the day's weekday, pulled towards the city's pattern if it has few trips."""
-    weekday = F.pmod("day", 7)
-    city_trips = max(1, sum(city_weekdays))
-    city_share = F.lit([trips / city_trips for trips in city_weekdays])[weekday]
-    expected, observed = F.col("past_trips") * city_share, F.col("weekdays")[weekday]
-    return expected * (observed + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS) / weeks
+    @classmethod
+    def of(cls, history: DataFrame) -> "_City":
+        """Fit one line per weekday with a common slope, which is flattened if it is uncertain."""
+        days = history.groupBy("day").agg(F.sum("trip_count").alias("n"), F.sum("recent").alias("w"))
+        terms = ("1", "day", "n", "day * day", "day * n", "n * n", "w")
+        trips, *sums = np.array(days.agg(*(_by_weekday(f"w * {term}") for term in terms)).first())
+        day, count, day_day, day_count, count_count, squared_weights = sums
+        mean_day, level = np.divide([day, count], trips, out=np.zeros((2, 7)), where=trips > 0)
+        spread, covariation = (day_day - day * mean_day).sum(), (day_count - day * level).sum()
+        variation, growth = (count_count - count * level).sum(), 0.0
+        if min(spread, variation, squared_weights.sum()) > 0:
+            spare_days = trips.sum() ** 2 / squared_weights.sum() - np.count_nonzero(trips) - 1
+            explained = min((covariation / spread) * (covariation / variation), 1.0)
+            if spare_days * explained > 1 - explained:
+                certainty = 1 - (1 - explained) / (spare_days * explained)
+                growth = _TREND_DAMPING * certainty * covariation / spread * trips.sum() / count.sum()
+        return cls(trips, mean_day, level, float(growth))
 
+    def zone_share(self) -> Column:
+        """A zone's share on the day's weekday, pulled towards its overall share if it is small."""
+        overall = F.try_divide("past_trips", F.lit(float(self.trips.sum())))
+        expected, observed = overall * _on_weekday(self.trips), F.col("weekdays")[F.pmod("day", 7)]
+        return overall * (observed + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
 
-def _trend(city_weeks: list[int]) -> Column:
-    """The city's level on the day over its past mean, by a line that is flattened if uncertain."""
-    weeks = len(city_weeks)
-    (slope, _), covariance = np.polyfit(range(weeks), city_weeks, 1, cov=True)
-    if slope**2 <= covariance[0, 0]:
-        return F.lit(1.0)
-    certainty = 1 - covariance[0, 0] / slope**2
-    weekly_growth = float(_TREND_DAMPING * certainty * slope / np.mean(city_weeks))
-    change = (F.col("day") / 7 + weeks / 2) * weekly_growth
-    return 1 + F.greatest(F.least(change, F.lit(_TREND_LIMIT)), F.lit(-_TREND_LIMIT))
+    def pickups(self) -> Column:
+        """The city's pickups on the day. A falling trend ends at none."""
+        trend = 1 + (F.col("day") - _on_weekday(self.mean_day)) * self.daily_growth
+        return _on_weekday(self.level) * F.greatest(trend, F.lit(0.0))
 
 
 def forecast_zone_demand(
-    trips: DataFrame, zones: DataFrame, first_day: datetime.date, days: int, weeks: int = 16
+    trips: DataFrame,
+    zones: DataFrame,
+    first_day: datetime.date,
+    days: int,
+    half_life_days: float = 112,
 ) -> DataFrame:
     """Every zone's ``forecast`` for ``days`` days, beside the ``trip_count`` that came about.
 
-    A forecast is the zone's typical count on that weekday times the city's trend. Both are learned
-    only from the ``weeks`` weeks before ``first_day``.
+    It is learned from all trips before ``first_day`` and from no others.
     """
-    if days < 1 or weeks < 3:
-        raise ValueError("a forecast needs at least one day and three weeks of history")
+    if days < 1 or half_life_days <= 0:
+        raise ValueError("a forecast needs at least one day and a positive half-life")
     ids = zones.select(ZONE_KEY)
-    by_weekday = _past_trips_by("pmod(day, 7)", 7)
     pickups = checkpoint(
         daily_pickups(trips)
         .select(ZONE_KEY, F.datediff("date", F.lit(first_day)).alias("day"), "trip_count")
-        .where(F.col("day").between(-7 * weeks, days - 1))
-        .join(broadcast_if_small(ids), ZONE_KEY),
-        weekdays=by_weekday,
-        weeks=_past_trips_by(f"floor(day / 7) + {weeks}", weeks),
+        .where(F.col("day") < days)
+        .join(broadcast_if_small(ids), ZONE_KEY)
     )
-    history = (
-        pickups.rows.where("day < 0")
-        .groupBy(ZONE_KEY)
-        .agg(F.sum("trip_count").alias("past_trips"), by_weekday.alias("weekdays"))
+    recent = F.col("trip_count") * F.pow(F.lit(2), F.col("day") / half_life_days)
+    history = pickups.rows.where("day < 0").withColumn("recent", recent)
+    city = _City.of(history)
+    by_zone = history.groupBy(ZONE_KEY).agg(
+        F.sum("recent").alias("past_trips"), _by_weekday("recent").alias("weekdays")
     )
-    forecast = _typical_day(pickups.metrics["weekdays"], weeks) * _trend(pickups.metrics["weeks"])
     return (
-        ids.join(history, ZONE_KEY, "left")
+        ids.join(by_zone, ZONE_KEY, "left")
         .withColumn("day", F.expr(f"explode(sequence(0, {days - 1}))"))
         .join(pickups.sized(), [ZONE_KEY, "day"], "left")
         .select(
             ZONE_KEY,
             F.date_add(F.lit(first_day), "day").alias("date"),
             "trip_count",
-            forecast.alias("forecast"),
+            (city.zone_share() * city.pickups()).alias("forecast"),
         )
         .fillna(0)
     )

@@ -4,20 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.conform import with_typed
+from curbflow.operators.lineage import checkpoint
+from curbflow.operators.skew import join_lookup
 
-# Miles and minutes count as collinear if their squared correlation is this close to 1.
-_COLLINEAR = 1e-10
-# An unexplained share of the pay's variance that is this small is rounding noise.
+# What is left of a quantity below this share of its size is rounding noise.
 _NOISE = 1e-13
 
 
+def _lines_on_miles(rides: DataFrame, min_trips: int) -> DataFrame:
+    """Per business, the straight lines by which miles alone explain minutes and pay."""
+    lines = []
+    for name in ("minutes", "pay"):
+        slope = f"try_divide(covar_pop(miles, {name}), var_pop(miles))"
+        lines += [f"{slope} AS {name}_slope", f"avg({name}) - {slope} * avg(miles) AS {name}_base"]
+    return (
+        rides.groupBy("business")
+        .agg(F.count("*").alias("trip_count"), *map(F.expr, lines))
+        .where(F.col("trip_count") >= min_trips)
+    )
+
+
 def fit_driver_pay(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per business: ``base_pay``, ``pay_per_mile``, ``pay_per_minute`` and the fit's ``rmse``.
 
-    One aggregation gathers centred moments for all businesses, and the normal equations are solved
-    in closed form. Where miles and minutes cannot be told apart, the four figures are null.
+    A first pass takes out of minutes and pay what miles explain. The second solves for what is left,
+    which stays accurate when one extreme trip makes miles and minutes look proportional. Where the
+    two really cannot be told apart, the four figures are null.
     """
-    moments = (
+    rides = (
         with_typed(trips, "driver_total_pay", "trip_length", "total_ride_time")
         .where("driver_total_pay > 0 AND trip_length > 0 AND total_ride_time > 0")
         .selectExpr(
@@ -26,31 +40,39 @@ def fit_driver_pay(trips: DataFrame, min_trips: int = 30) -> DataFrame:
             "trip_length AS miles",
             "total_ride_time / 60 AS minutes",
         )
-        .groupBy("business")
+    )
+    lines = checkpoint(_lines_on_miles(rides, min_trips))
+    moments = (
+        join_lookup(rides, lines.rows, ["business"], byte_count=lines.byte_count, null_safe=True)
+        .selectExpr(
+            "*",
+            "minutes - minutes_slope * miles - minutes_base AS delay",
+            "pay - pay_slope * miles - pay_base AS extra",
+        )
+        .groupBy(*lines.rows.columns)
         .agg(
-            F.count("*").alias("trip_count"),
-            *(F.avg(name).alias(f"mean_{name}") for name in ("pay", "miles", "minutes")),
-            *(F.var_pop(name).alias(f"var_{name}") for name in ("pay", "miles", "minutes")),
-            F.expr("covar_pop(miles, minutes) AS miles_minutes"),
-            F.expr("covar_pop(miles, pay) AS miles_pay"),
-            F.expr("covar_pop(minutes, pay) AS minutes_pay"),
-            F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
+            *(F.avg(name).alias(f"mean_{name}") for name in ("miles", "delay", "extra")),
+            *(F.var_pop(name).alias(f"var_{name}") for name in ("miles", "delay", "extra")),
+            F.expr("covar_pop(miles, delay) AS miles_delay"),
+            F.expr("covar_pop(miles, extra) AS miles_extra"),
+            F.expr("covar_pop(delay, extra) AS delay_extra"),
+            F.expr(f"avg(pow({_NOISE} * (minutes + abs(minutes_slope) * miles), 2)) AS noise"),
+            F.expr("min(miles) < max(miles) AS miles_vary"),
         )
-        .where(F.col("trip_count") >= min_trips)
     )
     return moments.selectExpr(
         "*",
-        "var_miles * var_minutes - miles_minutes * miles_minutes AS spread",
-        f"both_vary AND spread > {_COLLINEAR} * var_miles * var_minutes AS is_unique",
-        "if(is_unique, spread, NULL) AS determinant",
-        "(var_minutes * miles_pay - miles_minutes * minutes_pay) / determinant AS pay_per_mile",
-        "(var_miles * minutes_pay - miles_minutes * miles_pay) / determinant AS pay_per_minute",
-        "var_pay - pay_per_mile * miles_pay - pay_per_minute * minutes_pay AS unexplained",
+        "nanvl(var_miles * var_delay - miles_delay * miles_delay, 0D) AS spread",
+        "if(miles_vary AND spread > noise * var_miles, spread, NULL) AS determinant",
+        "(var_delay * miles_extra - miles_delay * delay_extra) / determinant AS per_mile",
+        "(var_miles * delay_extra - miles_delay * miles_extra) / determinant AS per_minute",
+        "mean_extra - per_mile * mean_miles - per_minute * mean_delay AS base",
+        "var_extra - per_mile * miles_extra - per_minute * delay_extra AS unexplained",
     ).selectExpr(
         "business",
         "trip_count",
-        "mean_pay - pay_per_mile * mean_miles - pay_per_minute * mean_minutes AS base_pay",
-        "pay_per_mile",
-        "pay_per_minute",
-        f"if(unexplained < {_NOISE} * var_pay, 0, sqrt(unexplained)) AS rmse",
+        "pay_base + base - per_minute * minutes_base AS base_pay",
+        "pay_slope + per_mile - per_minute * minutes_slope AS pay_per_mile",
+        "per_minute AS pay_per_minute",
+        f"if(unexplained < {_NOISE} * var_extra, 0, sqrt(unexplained)) AS rmse",
     )

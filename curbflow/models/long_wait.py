@@ -5,12 +5,11 @@ The model is a logistic regression on business, pickup zone and area, time of da
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.dates import is_weekend
-from curbflow.models.additive import AdditiveModel
+from curbflow.models.additive import LOGISTIC, AdditiveModel, fit_additive
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
 from curbflow.operators.places import ensure_zones, sum_by_place
@@ -38,9 +37,7 @@ def _with_weekend(trips: DataFrame) -> DataFrame:
     return with_typed(trips, "date").withColumn("weekend", is_weekend("date"))
 
 
-def fit_long_wait(
-    labelled: DataFrame, zones: DataFrame | None = None, iterations: int = 25
-) -> AdditiveModel:
+def fit_long_wait(labelled: DataFrame, zones: DataFrame | None = None) -> AdditiveModel:
     """Learn the log odds of ``long_wait`` from all given trips.
 
     Equal trips are counted in one pass, so the solver iterates over weighted cells only. Unless
@@ -48,20 +45,14 @@ def fit_long_wait(
     """
     examples = _with_weekend(labelled).withColumn("label", F.col("long_wait").cast("int"))
     cells = checkpoint(
-        sum_by_place(examples, zones, [*_LABELS, "label"], F.count("*").alias("trips")),
-        long=F.expr("coalesce(sum(trips * label), 0)"),
-        short=F.expr("coalesce(sum(trips * (1 - label)), 0)"),
+        sum_by_place(examples, zones, [*_LABELS, "label"], F.count("*").alias("weight")),
+        long=F.expr("coalesce(sum(weight * label), 0)"),
+        short=F.expr("coalesce(sum(weight * (1 - label)), 0)"),
     )
     long, short = cells.metrics["long"], cells.metrics["short"]
     if not (long and short):
         return AdditiveModel(math.log((long + 1) / (short + 1)))
-    regression = LogisticRegression(
-        weightCol="trips",
-        regParam=_PRIOR_PRECISION / (long + short),
-        standardization=False,
-        maxIter=iterations,
-    )
-    return AdditiveModel.fit(regression, cells.rows, (), _LABELS)
+    return fit_additive(cells.rows, (), _LABELS, LOGISTIC, _PRIOR_PRECISION)
 
 
 def predict_long_wait(

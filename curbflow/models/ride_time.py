@@ -6,35 +6,31 @@ both ends. Working in logarithms aims at the typical ride and blunts tenfold rec
 
 import math
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.dates import DAY_SECONDS, is_weekend
-from curbflow.models.additive import AdditiveModel
+from curbflow.functions.dates import is_weekend
+from curbflow.models.additive import SQUARED, AdditiveModel, fit_additive
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import checkpoint
 from curbflow.operators.places import ensure_zones
 
 _LABELS = ("time_of_day", "weekend", "Pickup_Borough", "Dropoff_Borough", "Pickup_service_zone")
 _INTERACTIONS = ("time_of_day || weekend",)
-# Log time is piecewise linear in log length, with bends at half a mile, two miles and eight miles.
-_LENGTH_TERMS = ("log_miles", *(f"greatest(log_miles - ln({miles}), 0)" for miles in (0.5, 2, 8)))
-_MILES_RANGE = (0.01, 500.0)
-_SECONDS_RANGE = (1.0, float(DAY_SECONDS))
+# Log time is piecewise linear in log length, with bends at these miles. The outer two give absurd
+# lengths slopes of their own, so that they cannot tilt the line for real ones.
+_BENDS = (0.02, 0.5, 2, 8, 200)
+_LENGTH_TERMS = ("log_miles", *(f"greatest(log_miles - ln({miles}), 0)" for miles in _BENDS))
+# Effects are pulled towards zero as if by this many rides.
+_PRIOR_RIDES = 0.5
+# Beyond this, the exponential of a score is no longer a finite, positive double.
+_LARGEST_EXPONENT = 700
 _FIVE_MINUTES_A_MILE = AdditiveModel(math.log(300), {"log_miles": 1.0})
 
 
-def _clamp(value: Column, bounds: tuple[float, float]) -> Column:
-    return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
-
-
 def _with_inputs(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
     return with_typed(ensure_zones(trips, zones), "date", "trip_length").withColumns(
-        {
-            "log_miles": F.ln(_clamp(F.col("trip_length"), _MILES_RANGE)),
-            "weekend": is_weekend("date"),
-        }
+        {"log_miles": F.ln("trip_length"), "weekend": is_weekend("date")}
     )
 
 
@@ -53,20 +49,21 @@ def fit_ride_time(trips: DataFrame, zones: DataFrame | None = None) -> AdditiveM
         _with_inputs(timed_rides(trips), zones)
         .groupBy(*_LABELS, F.expr("floor(log_miles * 4) AS length_band"))
         .agg(
-            F.count("*").alias("rides"),
+            F.count("*").alias("weight"),
             F.avg("log_miles").alias("log_miles"),
-            F.avg(F.ln(_clamp(F.col("total_ride_time"), _SECONDS_RANGE))).alias("label"),
+            F.avg(F.ln("total_ride_time")).alias("label"),
         )
     )
     if not cells.row_count:
         return _FIVE_MINUTES_A_MILE
-    regression = LinearRegression(weightCol="rides", regParam=1e-4, solver="normal")
-    return AdditiveModel.fit(regression, cells.rows, _LENGTH_TERMS, (*_LABELS, *_INTERACTIONS))
+    labels = (*_LABELS, *_INTERACTIONS)
+    return fit_additive(cells.rows, _LENGTH_TERMS, labels, SQUARED, _PRIOR_RIDES)
 
 
 def predict_ride_time(
     model: AdditiveModel, trips: DataFrame, zones: DataFrame | None = None
 ) -> DataFrame:
-    """Trips of known length with ``predicted_ride_time``, between one second and one day."""
-    seconds = _clamp(F.exp("score"), _SECONDS_RANGE).alias("predicted_ride_time")
+    """Trips of positive length with a finite, positive ``predicted_ride_time``."""
+    exponent = f"if(abs(score) > {_LARGEST_EXPONENT}, sign(score) * {_LARGEST_EXPONENT}, score)"
+    seconds = F.expr(f"exp({exponent}) AS predicted_ride_time")
     return model.with_score(_with_inputs(trips, zones)).select(*trips.columns, seconds)

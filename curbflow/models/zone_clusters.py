@@ -1,6 +1,6 @@
 """Kinds of zones, by when in the day their pickups happen."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from curbflow.operators.lineage import broadcast_if_small, checkpoint
 from curbflow.schemas import DAY_PERIODS, ZONE_KEY
 
 SHARES = tuple(f"{period}_share" for period in DAY_PERIODS)
-_MOST_ATTEMPTS = 20
+MOST_FAILED_RUNS = 20
+MOST_ROUNDS = 500
 
 
 def zone_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -26,28 +27,27 @@ def zone_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
-
 def cluster_profiles(
     profiles: DataFrame, k: int = 4, restarts: int = 2, seed: int = 1
 ) -> DataFrame:
     """The profiles with a ``cluster`` from 0 to ``k - 1``, by k-means run to convergence.
 
-    The tightest of ``restarts`` runs wins. More are tried while a cluster stays unused although
-    there are enough different profiles to fill it.
+    The tightest of ``restarts`` runs wins. A run that does not converge, or leaves a cluster unused
+    although there are enough different profiles, is replaced; if that goes on, an error is raised.
     """
     saved = checkpoint(profiles)
     wanted = len(saved.rows.select(*SHARES).distinct().take(k))
     if wanted < 2:
         return saved.rows.withColumn("cluster", F.lit(0))
     points = saved.rows.withColumn("features", array_to_vector(F.array(*SHARES)))
-    k_means = KMeans(k=wanted, predictionCol="cluster", maxIter=500, tol=0.0)
-    models = []
-    for attempt in range(max(restarts, _MOST_ATTEMPTS)):
-        models.append(k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points))
-        best = min(models, key=_badness)
-        if attempt + 1 >= restarts and all(best.summary.clusterSizes):
-            break
-    return best.transform(points).drop("features")
+    k_means = KMeans(k=wanted, predictionCol="cluster", maxIter=MOST_ROUNDS, tol=0.0)
+    sound = []
+    for run in range(restarts + MOST_FAILED_RUNS):
+        model = k_means.setSeed(seed + run).setInitSteps(2 + run).fit(points)
+        sizes = model.summary.clusterSizes
+        if model.summary.numIter < MOST_ROUNDS and sum(size > 0 for size in sizes) == wanted:
+            sound.append(model)
+        if len(sound) == restarts:
+            tightest = min(sound, key=lambda model: model.summary.trainingCost)
+            return tightest.transform(points).drop("features")
+    raise RuntimeError(f"k-means has not converged on {wanted} clusters in {run + 1} runs")

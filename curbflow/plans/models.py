@@ -9,7 +9,9 @@ from curbflow.models import anomalies, demand_forecast, driver_pay, holdout, zon
 from curbflow.models.holdout import HOLDOUT_START, split_by_day
 from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_long_wait
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time, timed_rides
-from curbflow.schemas import ROUTE_KEY
+from curbflow.operators.conform import with_typed
+from curbflow.operators.lineage import write_intermediate
+from curbflow.schemas import ROUTE_KEY, TRIP_LABELS
 from curbflow.sources.tables import read_trips, read_zones
 
 
@@ -18,14 +20,26 @@ def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_pay.fit_driver_pay(read_trips(spark, data_dir))
 
 
+def _ride_times(trips: DataFrame, zones: DataFrame, first_day: datetime.date) -> DataFrame:
+    earlier, later = split_by_day(trips, first_day)
+    return predict_ride_time(fit_ride_time(earlier, zones), timed_rides(later), zones)
+
+
+def _long_waits(trips: DataFrame, zones: DataFrame, first_day: datetime.date) -> DataFrame:
+    earlier, later = map(with_long_wait, split_by_day(trips, first_day))
+    return predict_long_wait(fit_long_wait(earlier, zones), later, zones)
+
+
+def _month_forecast(trips: DataFrame, zones: DataFrame, first_day: datetime.date) -> DataFrame:
+    _, days = calendar.monthrange(first_day.year, first_day.month)
+    return demand_forecast.forecast_zone_demand(trips, zones, first_day, days)
+
+
 def ride_time_model(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later rides with the duration that a model of earlier rides predicts."""
-    lookup = read_zones(spark, data_dir)
-    earlier, later = split_by_day(read_trips(spark, data_dir), first_day)
-    predicted = predict_ride_time(fit_ride_time(earlier, lookup), timed_rides(later), lookup)
-    return predicted.select(
+    return _ride_times(read_trips(spark, data_dir), read_zones(spark, data_dir), first_day).select(
         *ROUTE_KEY, "time_of_day", "date", "trip_length", "total_ride_time", "predicted_ride_time"
     )
 
@@ -34,10 +48,7 @@ def long_wait_classifier(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Later trips with the chance of a wait over 300 seconds, learned from earlier trips."""
-    lookup = read_zones(spark, data_dir)
-    earlier, later = map(with_long_wait, split_by_day(read_trips(spark, data_dir), first_day))
-    predicted = predict_long_wait(fit_long_wait(earlier, lookup), later, lookup)
-    return predicted.select(
+    return _long_waits(read_trips(spark, data_dir), read_zones(spark, data_dir), first_day).select(
         "business", "pickup_location", "time_of_day", "date", "long_wait", "probability"
     )
 
@@ -46,24 +57,22 @@ def zone_demand_forecast(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """Every zone's daily pickups forecast a month ahead, beside what happened."""
-    _, days = calendar.monthrange(first_day.year, first_day.month)
-    return demand_forecast.forecast_zone_demand(
-        read_trips(spark, data_dir), read_zones(spark, data_dir), first_day, days
-    )
+    return _month_forecast(read_trips(spark, data_dir), read_zones(spark, data_dir), first_day)
 
 
 def model_scorecard(
     spark: SparkSession, data_dir: str, first_day: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """How well each of the three predictive models does on later trips, beside a naive baseline."""
-    all_trips = read_trips(spark, data_dir)
-    earlier, _ = split_by_day(all_trips, first_day)
-    ride_times = ride_time_model(spark, data_dir, first_day)
-    forecast = zone_demand_forecast(spark, data_dir, first_day)
+    parsed = ("date", "trip_length", "total_ride_time", "request_to_pickup")
+    narrow = with_typed(read_trips(spark, data_dir), *parsed).select(*TRIP_LABELS, *parsed)
+    trips, zones = write_intermediate(narrow, "scored-trips"), read_zones(spark, data_dir)
+    earlier, _ = split_by_day(trips, first_day)
+    forecast = _month_forecast(trips, zones, first_day)
     return (
-        holdout.score_ride_time(ride_times, timed_rides(earlier))
-        .union(holdout.score_long_wait(long_wait_classifier(spark, data_dir, first_day)))
-        .union(holdout.score_demand_forecast(forecast, all_trips, first_day))
+        holdout.score_ride_time(_ride_times(trips, zones, first_day), timed_rides(earlier))
+        .union(holdout.score_long_wait(_long_waits(trips, zones, first_day)))
+        .union(holdout.score_demand_forecast(forecast, trips, first_day))
     )
 
 

@@ -1,19 +1,22 @@
 """Models against brute force, held-out accuracy and leaks from the future."""
 
-import dataclasses
-import json
+import datetime
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from curbflow.models import additive, zone_clusters
 from curbflow.models.additive import AdditiveModel
 from curbflow.models.anomalies import trip_anomaly_scores
+from curbflow.models.demand_forecast import forecast_zone_demand
 from curbflow.models.driver_pay import fit_driver_pay
 from curbflow.models.holdout import HOLDOUT_START, score_long_wait, split_by_day
 from curbflow.models.long_wait import fit_long_wait, predict_long_wait, with_long_wait
 from curbflow.models.ride_time import fit_ride_time, predict_ride_time
 from curbflow.models.zone_clusters import SHARES, cluster_profiles
+from curbflow.operators.lineage import checkpoint
 from curbflow.plans import models
 from curbflow.plans.sql_parts import over_trips
 from curbflow.sources.tables import read_table
@@ -142,11 +145,15 @@ def test_later_trips_change_no_prediction(spark, awkward_dir, tmp_path, query):
     tables = awkward_tables()
     outcome = {"trip_length": "3", "total_ride_time": "50000", "request_to_pickup": "9000"}
     tables["trips"] += [ride(1, 2, business="Uber", date=epoch("2023-05-01"), **outcome)] * 500
+    day = F.unix_date("date")
     before, after = (
-        np.array([row[-1] for row in query(spark, folder).drop("date").collect()])
+        {
+            tuple(row[:-1]): row[-1]
+            for row in query(spark, folder).drop("trip_count").withColumn("date", day).collect()
+        }
         for folder in (awkward_dir, write_tables(tmp_path, **tables))
     )
-    assert len(before) and np.isclose(before[:, None], after, rtol=1e-6).any(axis=1).all()
+    assert before and {key: after[key] for key in before} == pytest.approx(before, rel=1e-6)
 
 
 @pytest.mark.parametrize("earlier", [0, 1])
@@ -160,9 +167,10 @@ def test_models_still_predict_with_next_to_nothing_to_learn_from(spark, earlier)
     assert chance.first().probability == pytest.approx(1 / (2 + earlier))
 
 
-def test_a_model_survives_json_and_ignores_unseen_labels(spark):
-    model = AdditiveModel(1.0, {"x": 2.0}, ["label"], {"0=a": 10.0, "0": 100.0, "0=": 1000.0})
-    restored = AdditiveModel(**json.loads(json.dumps(dataclasses.asdict(model))))
+def test_a_model_survives_saving_and_ignores_unseen_labels(spark, tmp_path):
+    effects = spark.createDataFrame([("0=a", 10.0), ("0", 100.0), ("0=", 1000.0)], ["token", "effect"])
+    AdditiveModel(1.0, {"x": 2.0}, ["label"], checkpoint(effects)).save(spark, str(tmp_path))
+    restored = AdditiveModel.load(spark, str(tmp_path))
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (4, "new")], ["x", "label"])
     scored = restored.with_score(rows).orderBy("x")
     assert [row.score for row in scored.collect()] == [13, 105, 1007, 9]
@@ -213,3 +221,68 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark):
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scored = models.trip_anomaly_scores(spark, data_dir).where("anomaly_score BETWEEN 0 AND 1e9")
     assert [(scored.count(),)] == exact(data_dir, "SELECT count(*) FROM trips")
+
+
+def test_one_extreme_trip_leaves_the_pay_formula_unique(spark):
+    miles, minutes = np.random.default_rng(0).uniform(1, 30, (2, 200))
+    rows = np.c_[miles, minutes, 2 + 1.5 * miles + 0.5 * minutes]
+    rows = np.vstack([rows, [999_999_999, 999_999_999 / 60, 20]])
+    trips = spark.createDataFrame(
+        [("A", length, 60 * time, pay) for length, time, pay in rows.tolist()],
+        ["business", "trip_length", "total_ride_time", "driver_total_pay"],
+    )
+    weights, (squares,), *_ = np.linalg.lstsq(np.c_[np.ones(201), rows[:, :2]], rows[:, 2])
+    expected = [*weights, (squares / 201) ** 0.5]
+    assert fit_driver_pay(trips).first()[2:] == pytest.approx(expected, rel=1e-6)
+
+
+def test_every_one_of_many_locations_gets_its_own_effect(spark):
+    trips = spark.range(6000 * 20).selectExpr(
+        "string(id % 6000) AS pickup_location",
+        "id % 2 = 0 AS long_wait",
+        "DATE '2023-01-02' AS date",
+        "'A' AS business",
+        "'night' AS time_of_day",
+    )
+    zones = frame(spark, "zones", [])
+    predicted = predict_long_wait(fit_long_wait(trips, zones), trips, zones)
+    assert predicted.where("if(long_wait, probability, 1 - probability) < 0.7").isEmpty()
+
+
+def test_the_additive_fit_reaches_the_ridge_solution(spark, monkeypatch):
+    chance = np.random.default_rng(1)
+    zone, x = chance.integers(0, 8, 200), chance.normal(size=200)
+    label = 3 + 2 * x + zone % 3 + chance.normal(size=200)
+    design = np.c_[np.ones(200), x, np.eye(8)[zone], np.eye(2)[zone // 4]]
+    ridge = np.linalg.solve(design.T @ design + np.diag([0] + [5] * 11), design.T @ label)
+    rows = spark.createDataFrame(np.c_[zone, x, label].tolist(), ["zone", "x", "label"])
+    arguments = (rows.withColumn("weight", F.lit(1)), ["x"], ["zone", "zone < 4"], additive.SQUARED, 5)
+    scored = additive.fit_additive(*arguments).with_score(rows).sort("x")
+    expected = (design @ ridge)[np.argsort(x)]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=0.01)
+    monkeypatch.setattr(additive, "MOST_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        additive.fit_additive(*arguments)
+
+
+def test_old_trips_count_in_the_forecast_and_a_stray_date_does_no_harm(spark):
+    def forecasts(*extra_days_before):
+        def on(days_before):
+            return epoch(str(HOLDOUT_START - datetime.timedelta(days_before)))
+
+        rides = [ride(1, 1, date=on(days)) for days in range(1, 57)] * 10
+        rides += [ride(2, 1, date=on(days)) for days in extra_days_before]
+        zones = frame(spark, "zones", zone_rows([1, 2]))
+        found = forecast_zone_demand(frame(spark, "trips", rides), zones, HOLDOUT_START, 7)
+        return dict(found.groupBy("LocationID").avg("forecast").collect())
+
+    assert forecasts(19_478) == pytest.approx({"1": 10, "2": 0}, abs=1e-6)
+    assert forecasts(200)["2"] > 1e-3
+
+
+def test_clustering_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(zone_clusters, "MOST_ROUNDS", 1)
+    monkeypatch.setattr(zone_clusters, "MOST_FAILED_RUNS", 0)
+    profiles = spark.createDataFrame([(n / 9, 1 - n / 9, 0.0, 0.0) for n in range(10)], SHARES)
+    with pytest.raises(RuntimeError, match="not converged"):
+        cluster_profiles(profiles, restarts=1)
