@@ -2,12 +2,15 @@
 
 This is a parallel form of the Louvain method (Blondel et al., "Fast unfolding of communities in
 large networks", 2008). In a sweep, many units move at once, each to the neighbouring community that
-raises modularity most. The units are first whole communities, which thereby merge, and then single
-zones that an early merge misplaced. Weights are integers and ties are broken by a hash of ids, so
-the result does not depend on partitioning.
+raises modularity most. The units are in turn whole communities, which thereby merge, and single
+zones that an early merge misplaced.
+
+Only moves that cannot spoil each other are made together, so every sweep raises modularity and the
+search ends. Gains are exact integers and ties are broken by hashes of ids, so the result does not
+depend on partitioning.
 """
 
-from dataclasses import dataclass
+import itertools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,99 +18,93 @@ from pyspark.sql import functions as F
 from curbflow.graph.zone_graph import both_ways, name_groups
 from curbflow.operators.lineage import Checkpoint, checkpoint
 
-
-@dataclass(frozen=True)
-class _Phase:
-    """SQL for what moves as one unit, for that unit's weight, and for when it may move.
-
-    Two units that choose each other would only trade places, so some must hold still.
-    """
-
-    unit: str
-    weight: str
-    may_move: str
+# SQL for what moves as one unit, and for that unit's weight.
+_WHOLE_COMMUNITIES = ("label AS unit", "volume AS weight")
+_SINGLE_ZONES = ("id AS unit", "strength AS weight")
 
 
-_MERGE_INTO_HEAVIER = _Phase(
-    unit="label",
-    weight="volume",
-    may_move="best.volume > volume OR (best.volume = volume AND best.priority > xxhash64(unit))",
-)
-_MOVE_FOUR_ZONES_IN_FIVE = _Phase(
-    unit="id", weight="strength", may_move="pmod(xxhash64(unit, {turn}), 5) > 0"
-)
+def _exact(value: str) -> str:
+    return f"CAST({value} AS DECIMAL(18, 0))"
 
 
-def _choices(ties: Checkpoint, placed: DataFrame) -> DataFrame:
-    """Per unit: its ``best`` other community, the ``worth`` of its own, and its modularity term.
+def _wishes(ties: Checkpoint, placed: DataFrame) -> DataFrame:
+    """The units that would gain by moving alone, each with its best ``target`` and that ``gain``.
 
     A community's worth to a unit is the weight between them, less what chance would put there.
     """
-    share = f"weight / {ties.metrics['total']}"
-    offer = f"""struct(pull - {share} * target_volume AS worth,
-        xxhash64(target) AS priority, target AS label, target_volume AS volume)"""
+
+    def worth(pull: str, volume: str) -> str:
+        return f"{_exact(pull)} * {ties.metrics['total']} - {_exact('weight')} * {_exact(volume)}"
+
+    offer = f"struct({worth('pull', 'target_volume')} AS worth, xxhash64(target), target)"
     sources = placed.selectExpr("id AS src", "unit", "weight", "label", "volume")
     targets = sources.toDF("dst", "target_unit", "target_weight", "target", "target_volume")
     return (
         ties.rows.join(sources, "src")
         .join(targets, "dst")
+        .where("unit != target_unit")
         .groupBy("unit", "weight", "label", "volume", "target", "target_volume")
-        .agg(F.expr("sum(trips) AS trips"), F.expr("sum(if(unit = target_unit, 0, trips)) AS pull"))
+        .agg(F.sum("trips").alias("pull"))
         .groupBy("unit", "weight", "label", "volume")
         .agg(
             F.expr(f"max({offer}) FILTER (WHERE target != label) AS best"),
-            F.expr(f"sum(if(target = label, pull, 0)) - {share} * (volume - weight) AS worth"),
-            F.expr(f"sum(if(target = label, trips, 0)) - {share} * volume AS surplus"),
+            F.expr(f"{worth('sum(if(target = label, pull, 0))', 'volume - weight')} AS worth"),
         )
-        .select("unit", "best", "worth", "surplus")
+        .selectExpr("unit", "weight", "label", "best.target", "best.worth - worth AS gain")
+        .where("gain > 0")
     )
 
 
-def _sweep(ties: Checkpoint, zones: DataFrame, phase: _Phase, turn: int) -> Checkpoint:
-    """Relabel zones, and measure the modularity that they had before."""
-    volume = F.sum("strength").over(Window.partitionBy("label"))
-    placed = ties.sized(
-        zones.select("id", "strength", "label", volume.alias("volume")).selectExpr(
-            "*", f"{phase.unit} AS unit", f"{phase.weight} AS weight"
-        )
-    )
-    moved = placed.join(_choices(ties, placed), "unit").selectExpr(
-        "id",
-        "strength",
-        "best.worth > worth AS restless",
-        f"if(restless AND ({phase.may_move.format(turn=turn)}), best.label, label) AS label",
-        "CAST(surplus * strength / weight AS DECIMAL(28, 9)) AS surplus",
+def _compatible(wishes: DataFrame, turn: int) -> DataFrame:
+    """Some wishes that still gain when granted together, and at least one if there is any.
+
+    Wishes queue in a hashed order at both their communities. The first in a queue decides whether
+    that community gives or takes in this sweep, so no unit follows a community that is moving away.
+    A wish must also stay worthwhile should all those ahead of it be granted.
+    """
+    ends = wishes.selectExpr("*", "stack(2, label, true, target, false) AS (community, gives)")
+    queue = Window.partitionBy("community").orderBy(F.xxhash64("unit", F.lit(turn)), "unit")
+    ahead = queue.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ends.withColumn("admitted", F.col("gives") == F.first("gives").over(queue))
+        .where("admitted")
+        .withColumn("crowd", F.zeroifnull(F.sum("weight").over(ahead)))
+        .groupBy("unit", "target", "weight", "gain")
+        .agg(F.count("*").alias("ends"), F.sum("crowd").alias("crowd"))
+        .where(f"ends = 2 AND gain > {_exact('weight')} * {_exact('crowd')}")
+        .select("unit", "target")
     )
-    modularity = F.sum("surplus").cast("double") / ties.metrics["total"]
-    return checkpoint(moved, restless=F.count_if("restless"), modularity_before=modularity)
 
 
-def _climb(ties: Checkpoint, zones: DataFrame, phase: _Phase, min_gain: float) -> DataFrame:
-    best, best_modularity, turn = zones, -1.0, 0
-    while True:
-        sweep = _sweep(ties, zones, phase, turn)
-        gain = sweep.metrics["modularity_before"] - best_modularity
-        if gain > 0:
-            best, best_modularity = zones, sweep.metrics["modularity_before"]
-        if gain <= min_gain * abs(best_modularity) or not sweep.metrics["restless"]:
-            return best
-        zones, turn = sweep.rows, turn + 1
+def _sweep(ties: Checkpoint, zones: DataFrame, units: tuple[str, str], turn: int) -> Checkpoint:
+    """The zones after one round of moves, with the number that ``moved``."""
+    placed = zones.selectExpr("id", "strength", "label", "volume", *units)
+    moves = _compatible(_wishes(ties, ties.sized(placed)), turn)
+    relabelled = placed.join(ties.sized(moves), "unit", "left").selectExpr(
+        "id", "strength", "coalesce(target, label) AS label", "target IS NOT NULL AS moved"
+    )
+    volume = F.sum("strength").over(Window.partitionBy("label"))
+    return checkpoint(relabelled.withColumn("volume", volume), moved=F.count_if("moved"))
 
 
-def zone_communities(vertices: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def zone_communities(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Every zone's ``community`` and ``community_size``, found from undirected trip counts alone.
 
-    Each phase ends once a sweep raises modularity by no more than the share ``min_gain``. A sweep
-    that lowers it is discarded.
+    In the result, neither merging two communities nor moving one zone would raise modularity.
     """
     undirected = both_ways(links, "trips").groupBy("src", "dst").agg(F.sum("trips").alias("trips"))
     ties = checkpoint(undirected, total=F.sum("trips"))
     zones = (
         ties.rows.groupBy(F.col("src").alias("id"))
         .agg(F.sum("trips").alias("strength"))
-        .withColumn("label", F.col("id"))
+        .selectExpr("*", "id AS label", "strength AS volume")
     )
-    if ties.row_count:
-        for phase in (_MERGE_INTO_HEAVIER, _MOVE_FOUR_ZONES_IN_FIVE):
-            zones = _climb(ties, zones, phase, min_gain)
+    units, other_units, idle_sweeps = _WHOLE_COMMUNITIES, _SINGLE_ZONES, 0
+    turns = itertools.count()
+    while ties.row_count and idle_sweeps < 2:
+        sweep = _sweep(ties, zones, units, next(turns))
+        if sweep.metrics["moved"]:
+            zones, idle_sweeps = sweep.rows, 0
+        else:
+            units, other_units, idle_sweeps = other_units, units, idle_sweeps + 1
     return name_groups(vertices, ties.sized(zones.select("id", "label")), "community")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -116,20 +117,47 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert groups_of(found) == set(map(frozenset, [*cliques, [30], [31]]))
 
 
+def modularity(links, group):
+    total, volumes = sum(n for *_, n in links), Counter()
+    for a, b, n in links:
+        volumes[group[a]] += n
+        volumes[group[b]] += n
+    inside = sum(n for a, b, n in links if group[a] == group[b])
+    return inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
+
+
+SHAPES = {
+    "rising chain": [(n, n + 1, 10 + n) for n in range(279)],
+    "ring": [(n, (n + 1) % 120, 1) for n in range(120)],
+    "grid": [(n, n + 8, 1) for n in range(112)] + [(n - 1, n, 1) for n in range(120) if n % 8],
+    "hubs": [(n - n % 40, n, 3) for n in range(120) if n % 40] + [(0, n, 1) for n in range(40, 120)],
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_no_move_improves_the_communities_of_a_sparse_graph(spark, shape):
+    links = [(str(a), str(b), trips) for a, b, trips in SHAPES[shape]]
+    by_forties = {end: int(end) // 40 for link in links for end in link[:2]}
+    vertices = spark.createDataFrame([(id_,) for id_ in by_forties], ["id"])
+    with mock.patch.object(communities, "_sweep", wraps=communities._sweep) as sweeps:
+        found = communities.zone_communities(
+            vertices, spark.createDataFrame(links, ["src", "dst", "trips"])
+        )
+    group = dict(tuples(found.select("id", "community")))
+    reached = modularity(links, group)
+    assert reached >= 0.9 * modularity(links, by_forties) and sweeps.call_count <= 50
+    for a, b in [ends for one, other, _ in links for ends in [(one, other), (other, one)]]:
+        merged = {id_: group[b] if own == group[a] else own for id_, own in group.items()}
+        for changed in (merged, {**group, a: group[b]}):
+            assert modularity(links, changed) <= reached + 1e-12
+
+
 def test_communities_beat_the_boroughs_under_any_partitioning(spark, settings, sample_dir):
     database = duck(sample_dir)
     links = database.sql(over_trips("SELECT src, dst, n FROM links WHERE src != dst")).fetchall()
-
-    def modularity(group):
-        total, volumes = sum(n for *_, n in links), Counter()
-        for a, b, n in links:
-            volumes[group[a]] += n
-            volumes[group[b]] += n
-        inside = sum(n for a, b, n in links if group[a] == group[b])
-        return inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
-
     found = queries.zone_communities(spark, sample_dir)
+    by_community = dict(tuples(found.select("id", "community")))
     by_borough = dict(database.sql("SELECT LocationID, Borough FROM zones").fetchall())
-    assert modularity(dict(tuples(found.select("id", "community")))) >= modularity(by_borough)
+    assert modularity(links, by_community) >= modularity(links, by_borough)
     with settings(MANY_PARTITIONS):
         assert groups_of(queries.zone_communities(spark, sample_dir)) == groups_of(found)
