@@ -3,6 +3,10 @@
 A trip's deciding message is its latest by ``sent_at``, then by ``message_id``. It sets the trip's
 whole record, unless its ``change_type`` is ``void``. Voids are stored too, so that an older message
 that arrives after one cannot revive the trip.
+
+A merge appends only the messages that beat the stored ones, so it writes what the delivery changes
+and no more. Readers lay these recent messages over the settled ones, and ``settle_trips`` folds them
+in as a step of its own.
 """
 
 from dataclasses import dataclass
@@ -10,61 +14,92 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.operators.lineage import checkpoint
+from curbflow.maintenance.compaction import append_tidily
+from curbflow.operators.lineage import broadcast_if_small, checkpoint
 from curbflow.operators.ranking import top_k_per_group
 from curbflow.schemas import TRIP_COLUMNS
 from curbflow.sources.store import Store, Table
 
-_DECIDING_MESSAGES = Table("deciding_messages", partition_by=("bucket",))
+_SETTLED = Table("deciding_messages", partition_by=("bucket",))
+_RECENT = Table("recent_messages")
 
 # Runs of consecutive trip ids share a bucket, so while ids are issued in order a delivery touches
 # few buckets. These numbers are part of the stored layout.
 IDS_PER_RUN = 2**22
 BUCKETS = 1024
+_BYTES_PER_TRIP = 48
 
 
 @dataclass(frozen=True)
 class Merge:
-    """The standing records of a delivery's trips before and after it; voided trips have none."""
+    """The records that a delivery replaced, and those that it set; voided trips have none."""
 
     before: DataFrame
     after: DataFrame
 
 
-def _standing(messages: DataFrame) -> DataFrame:
+def standing(messages: DataFrame) -> DataFrame:
+    """The messages that set a record."""
     return messages.where("change_type IS DISTINCT FROM 'void'")
 
 
-def deciding_messages(messages: DataFrame) -> DataFrame:
-    """One row per trip. Each task sends on only its own latest, so a busy trip causes no skew."""
+def deciding_messages(messages: DataFrame, *within: str) -> DataFrame:
+    """The latest message of each trip, or of each trip ``within`` some columns.
+
+    Each task sends on only its own latest, so a busy trip causes no skew.
+    """
     latest_first = [F.desc("sent_at"), F.desc("message_id")]
-    return top_k_per_group(messages, ["trip_id"], latest_first, 1, F.row_number).drop("rank")
+    return top_k_per_group(messages, ["trip_id", *within], latest_first, 1, F.row_number).drop("rank")
+
+
+def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:
+    """Each trip's deciding message. While the recent ones are few, the others are not shuffled."""
+    untouched = settled.join(broadcast_if_small(recent.select("trip_id")), "trip_id", "left_anti")
+    return deciding_messages(recent).unionByName(untouched)
 
 
 def stage_merge(store: Store, delivery: DataFrame) -> Merge:
-    """Merge a delivery into the store's deciding messages without publishing them.
+    """Merge a delivery into the store without publishing it.
 
-    Only touched buckets are rewritten, and of their rows only the delivery's trips are compared.
-    While the delivery's ids are few enough to broadcast, the other rows are not shuffled.
+    To find what the delivery changes, only the ids and times in its trips' buckets are read.
     """
-    table = _DECIDING_MESSAGES
     bucket = F.expr(f"int(pmod(trip_id DIV {IDS_PER_RUN}, {BUCKETS}))")
-    delivery = delivery.withColumn("bucket", bucket)
-    if not store.has(table):
-        written = store.replace(table, table.clustered(deciding_messages(delivery), "trip_id"))
-        return Merge(written.limit(0), _standing(written))
-
-    trips = delivery.select("trip_id", "bucket").distinct()
-    arrived = checkpoint(trips, buckets=table.touched_partitions())
-    ids, buckets = arrived.sized(), arrived.metrics["buckets"]
-    stored = store.read(table, buckets)
-    before = stored.join(ids, "trip_id", "left_semi")
-    decided = table.clustered(deciding_messages(delivery.unionByName(before)), "trip_id")
-    others = stored.join(ids, "trip_id", "left_anti")
-    if not arrived.is_small:
-        others = table.clustered(others, "trip_id")
-    written = store.replace(table, decided.unionByName(others), buckets)
-    return Merge(_standing(before), _standing(written.join(ids, "trip_id", "left_semi")))
+    delivery = deciding_messages(delivery).withColumn("bucket", bucket)
+    if not store.has(_SETTLED):
+        written = store.replace(_SETTLED, _SETTLED.clustered(delivery, "trip_id"))
+        return Merge(written.limit(0), standing(written))
+
+    arrived = checkpoint(delivery, buckets=_SETTLED.touched_partitions())
+    id_bytes = arrived.row_count * _BYTES_PER_TRIP
+    stored = store.read(_SETTLED, arrived.metrics["buckets"])
+    if store.has(_RECENT):
+        stored = stored.unionByName(store.read(_RECENT))
+
+    def stored_for(messages: DataFrame) -> DataFrame:
+        ids = broadcast_if_small(messages.select("trip_id"), id_bytes)
+        return deciding_messages(stored.join(ids, "trip_id", "left_semi"))
+
+    turn = F.struct("sent_at", "message_id")
+    to_beat = stored_for(arrived.rows).select("trip_id", turn.alias("to_beat"))
+    winners = (
+        arrived.rows.join(broadcast_if_small(to_beat, id_bytes), "trip_id", "left")
+        .where(F.col("to_beat").isNull() | (turn > F.col("to_beat")))
+        .select(*delivery.columns)
+    )
+    written = append_tidily(store, _RECENT, winners)
+    return Merge(standing(stored_for(written)), standing(written))
+
+
+def settle_trips(store: Store) -> None:
+    """Fold the recent messages into their buckets, which makes reading and merging cheaper."""
+    if not store.folders(_RECENT):
+        return
+    recent = store.read(_RECENT)
+    buckets = recent.agg(_SETTLED.touched_partitions()).first()[0]
+    decided = _overlay(store.read(_SETTLED, buckets), recent)
+    with store.transaction():
+        store.replace(_SETTLED, _SETTLED.clustered(decided, "trip_id"), buckets)
+        store.replace(_RECENT, recent.limit(0))
 
 
 def upsert_trips(store: Store, delivery: DataFrame) -> None:
@@ -75,8 +110,10 @@ def upsert_trips(store: Store, delivery: DataFrame) -> None:
 
 def current_trips(store: Store) -> DataFrame:
     """The trips that stand after ``upsert_trips``, each with the message that set it."""
-    standing = _standing(store.read(_DECIDING_MESSAGES))
-    return standing.select("trip_id", "message_id", "sent_at", *TRIP_COLUMNS)
+    decided = store.read(_SETTLED)
+    if store.folders(_RECENT):
+        decided = _overlay(decided, store.read(_RECENT))
+    return standing(decided).select("trip_id", "message_id", "sent_at", *TRIP_COLUMNS)
 
 
 def split_backlog(feed: DataFrame, deliveries: int) -> list[DataFrame]:

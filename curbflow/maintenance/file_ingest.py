@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.measures import money_total
+from curbflow.maintenance.compaction import append_tidily
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import broadcast_if_small
 from curbflow.schemas import TRIP_COLUMNS, TRIP_MEASURES
@@ -56,8 +57,8 @@ def ingest_lines(store: Store, lines: DataFrame) -> None:
         }
     )
     with store.transaction():
-        written = store.append(_LINES, routed)
-        store.append(_CONTROL_TOTALS, _count_lines(written))
+        written = append_tidily(store, _LINES, routed)
+        append_tidily(store, _CONTROL_TOTALS, _count_lines(written))
 
 
 def ingest_files(store: Store, path: str) -> None:

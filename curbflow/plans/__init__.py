@@ -1,8 +1,8 @@
 """Named queries over a data folder.
 
 Each is a function of ``(spark, data_dir)`` that reads the tables it needs and applies the library's
-operators with their standard parameters. Those that write take an ``output_dir`` as well, which is
-by default a new folder under ``spark.checkpoint.dir``.
+operators with their standard parameters. Those that write take an ``output_dir`` as well, which by
+default lies in the folder that ``CURBFLOW_OUTPUT`` names.
 
 Where plain SQL can state a result, that statement stands beside the query as a ``*_SQL`` constant
 in DuckDB's dialect. It is an independent definition for the tests to compare with; no job runs it.

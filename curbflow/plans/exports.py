@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.jobs import published
+from curbflow.jobs.destinations import destination
 from curbflow.operators.lineage import checkpoint
 from curbflow.plans.sql_parts import over_trips
 from curbflow.reports import routes
 from curbflow.sources.csv_files import read_written_csv
 from curbflow.sources.exports import export_report
 from curbflow.sources.tables import read_trips, read_zones
-from curbflow.sources.workspace import new_folder
 
 
 def _publish(
@@ -17,7 +17,7 @@ def _publish(
 ) -> DataFrame:
     """Export a report and return it, reading the trips once for both."""
     rows = checkpoint(report.build(read_trips(spark, data_dir))).rows
-    export_report(rows, output_dir or new_folder(spark, "exports"), report.name)
+    export_report(rows, destination(spark, output_dir), report.name)
     return rows
 
 
@@ -71,7 +71,7 @@ def csv_export_roundtrip(
 ) -> DataFrame:
     """Trips and pay per zone route and day, as read back from ``daily_routes_<time>``."""
     report = routes.daily_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))
-    path = export_report(report, output_dir or new_folder(spark, "exports"), "daily_routes")
+    path = export_report(report, destination(spark, output_dir), "daily_routes")
     return read_written_csv(spark, path, report.schema)
 
 

@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.maintenance import feed, file_ingest, month_store, monthly_totals
+from curbflow.jobs.destinations import destination
+from curbflow.maintenance import (
+    cleaning,
+    feed,
+    file_ingest,
+    message_log,
+    month_close,
+    month_store,
+    monthly_totals,
+)
 from curbflow.plans.loading import BOUND_LINES
-from curbflow.plans.sql_parts import over_trips, typed_sql
-from curbflow.schemas import TRIP_COLUMNS
+from curbflow.plans.sql_parts import SPACES_SQL, number_sql, over_trips, typed_sql
+from curbflow.schemas import DAY_PERIODS, MAIN_BUSINESSES, TRIP_COLUMNS
 from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table, read_trips, read_zones
-from curbflow.sources.workspace import new_folder
 
 
 def trip_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load raw trip files into a typed table and a quarantine; return control totals per file."""
-    store = Store(spark, output_dir or new_folder(spark, "ingest"))
+    store = Store(spark, destination(spark, output_dir, "ingest"))
     file_ingest.ingest_lines(store, read_table(spark, data_dir, "trip_lines"))
     return file_ingest.control_totals(store)
 
@@ -39,7 +47,7 @@ def enriched_trip_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store typed, enriched trips by calendar month; return control totals per month."""
-    store = Store(spark, output_dir or new_folder(spark, "month-store"))
+    store = Store(spark, destination(spark, output_dir, "month-store"))
     month_store.load_months(store, read_trips(spark, data_dir), read_zones(spark, data_dir))
     return month_store.month_totals(store)
 
@@ -55,7 +63,7 @@ def trip_feed_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Merge added, corrected and voided trips into a table of current trips, and return it."""
-    store = Store(spark, output_dir or new_folder(spark, "current-trips"))
+    store = Store(spark, destination(spark, output_dir, "current-trips"))
     for delivery in feed.split_backlog(read_table(spark, data_dir, "trip_feed"), deliveries):
         feed.upsert_trips(store, delivery)
     return feed.current_trips(store)
@@ -73,7 +81,7 @@ def incremental_monthly_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Update the stored monthly report after each delivery of the feed, and return it."""
-    store = Store(spark, output_dir or new_folder(spark, "monthly-totals"))
+    store = Store(spark, destination(spark, output_dir, "monthly-totals"))
     for delivery in feed.split_backlog(read_table(spark, data_dir, "trip_feed"), deliveries):
         monthly_totals.update_monthly_totals(store, delivery)
     return monthly_totals.stored_monthly_totals(store)
@@ -84,3 +92,89 @@ INCREMENTAL_MONTHLY_TOTALS_SQL = f"""
         round(sum(rideshare_profit), 2) AS total_profit,
         round(sum(driver_total_pay), 2) AS total_earnings
     FROM ({typed_sql(f"({TRIP_FEED_UPSERT_SQL})")}) GROUP BY ALL"""
+
+
+def trip_cleaning_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair and type the usable trips and quarantine the rest; return totals for every row."""
+    store = Store(spark, destination(spark, output_dir, "clean-trips"))
+    cleaning.clean_trips(store, read_trips(spark, data_dir), read_zones(spark, data_dir))
+    return cleaning.cleaning_totals(store)
+
+
+def _label_sql(name: str, spellings: tuple[str, ...]) -> str:
+    bare = f"regexp_replace({name}, '^{SPACES_SQL}|{SPACES_SQL}$', '', 'g')"
+    cases = " ".join(f"WHEN '{word.lower()}' THEN '{word}'" for word in spellings)
+    return f"CASE if(strlen({name}) = length({name}), lower({bare}), NULL) {cases} ELSE {bare} END"
+
+
+def _zone_sql(name: str) -> str:
+    return f"""coalesce(
+        (SELECT LocationID FROM zones WHERE LocationID = {name}),
+        (SELECT if(count(*) = 1, min(LocationID), NULL) FROM zones
+            WHERE {number_sql("LocationID")} = {number_sql(name)}))"""
+
+
+TRIP_CLEANING_JOB_SQL = f"""
+    SELECT label AS business, CASE
+            WHEN copy > 1 THEN 'repeat'
+            WHEN date IS NULL THEN 'bad_date'
+            WHEN src IS NULL OR dst IS NULL THEN 'unknown_zone'
+            WHEN (trip_length > 0 AND total_ride_time > 0 AND passenger_fare > 0
+                AND driver_total_pay > 0) IS NOT TRUE THEN 'bad_measure'
+            WHEN label != business OR period != time_of_day
+                OR src != pickup_location OR dst != dropoff_location THEN 'repaired'
+            ELSE 'clean' END AS status,
+        count(*) AS trip_count, round(sum(driver_total_pay), 2) AS total_earnings
+    FROM (
+        SELECT *, {_label_sql("business", MAIN_BUSINESSES)} AS label,
+            {_label_sql("time_of_day", DAY_PERIODS)} AS period,
+            {_zone_sql("pickup_location")} AS src, {_zone_sql("dropoff_location")} AS dst
+        FROM ({typed_sql("(SELECT *, row_number() OVER (PARTITION BY t) AS copy FROM trips t)")}))
+    GROUP BY 1, 2"""
+
+
+def month_close_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Close each month from the feed, and show how later messages have restated it."""
+    store = Store(spark, destination(spark, output_dir, "month-close"))
+    return month_close.close_months(store, read_table(spark, data_dir, "trip_feed"))
+
+
+MONTH_CLOSE_JOB_SQL = f"""
+    WITH messages AS (
+        SELECT *, year(date) AS year, month(date) AS month,
+            epoch_us(last_day(date) + INTERVAL 2 DAYS) AS closes
+        FROM ({typed_sql("(SELECT DISTINCT * FROM trip_feed)")})
+        WHERE date IS NOT NULL AND change_type IS DISTINCT FROM 'void'),
+    timed AS (
+        SELECT *, (
+            SELECT min(epoch_us(sent_at)) FROM trip_feed later WHERE trip_id = m.trip_id
+                AND (later.sent_at, later.message_id) > (m.sent_at, m.message_id)) AS overruled
+        FROM messages m),
+    closed AS (FROM timed WHERE epoch_us(sent_at) < closes AND (overruled < closes) IS NOT TRUE),
+    final AS (FROM timed WHERE overruled IS NULL)
+    SELECT coalesce(c.business, f.business) AS business, coalesce(c.year, f.year) AS year,
+        coalesce(c.month, f.month) AS month,
+        CASE WHEN c.message_id = f.message_id THEN 'unchanged'
+            WHEN c.message_id != f.message_id THEN 'corrected'
+            WHEN c.message_id IS NULL THEN 'added' ELSE 'removed' END AS movement,
+        count(*) AS trip_count,
+        round(sum(c.rideshare_profit), 2) AS closed_profit,
+        round(sum(f.rideshare_profit), 2) AS final_profit,
+        round(sum(c.driver_total_pay), 2) AS closed_earnings,
+        round(sum(f.driver_total_pay), 2) AS final_earnings
+    FROM closed c FULL JOIN final f ON c.trip_id = f.trip_id AND c.closes = f.closes
+        AND c.business IS NOT DISTINCT FROM f.business
+    GROUP BY 1, 2, 3, 4"""
+
+
+def feed_log_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Log the feed by day, merge each month into few files, and free the files that this replaces."""
+    store = Store(spark, destination(spark, output_dir, "compacted-log"))
+    message_log.log_messages(store, read_table(spark, data_dir, "trip_feed"))
+    months = message_log.compact_log(store)
+    store.discard_superseded()
+    return months

@@ -5,10 +5,10 @@ Run again with the same ``output_dir``, each resumes and reads only the files th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.jobs.destinations import destination
 from curbflow.plans.loading import ENRICH_TRIPS_SQL
 from curbflow.plans.sql_parts import over_trips, typed_sql
 from curbflow.sources.tables import read_table_stream, read_zones
-from curbflow.sources.workspace import new_folder
 from curbflow.streaming import feed, trips, waits
 
 
@@ -16,7 +16,7 @@ def stream_enrich_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Arriving trips, enriched and appended to a table exactly once."""
-    path = output_dir or new_folder(spark, "live-trips")
+    path = destination(spark, output_dir, "live-trips")
     arrivals = read_table_stream(spark, data_dir, "trips")
     trips.start_enriched_trips(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_enriched_trips(spark, path)
@@ -29,7 +29,7 @@ def stream_monthly_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monthly trips, profit and drivers' pay per business, kept current from arriving trips."""
-    path = output_dir or new_folder(spark, "live-totals")
+    path = destination(spark, output_dir, "live-totals")
     trips.start_monthly_totals(read_table_stream(spark, data_dir, "trips"), path).awaitTermination()
     return trips.read_monthly_totals(spark, path)
 
@@ -45,7 +45,7 @@ def stream_demand_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pickups and mean wait per borough over an hour, refreshed every quarter of an hour."""
-    path = output_dir or new_folder(spark, "live-demand")
+    path = destination(spark, output_dir, "live-demand")
     arrivals = read_table_stream(spark, data_dir, "trips")
     trips.start_demand_windows(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_demand_windows(spark, path)
@@ -62,7 +62,7 @@ def stream_top_routes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each month's ten busiest zone routes, kept current from arriving trips."""
-    path = output_dir or new_folder(spark, "live-routes")
+    path = destination(spark, output_dir, "live-routes")
     arrivals = read_table_stream(spark, data_dir, "trips")
     trips.start_top_routes(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return trips.read_top_routes(spark, path)
@@ -85,7 +85,7 @@ def stream_long_wait_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The live list of boroughs and days whose mean wait is above 300 seconds."""
-    path = output_dir or new_folder(spark, "live-alerts")
+    path = destination(spark, output_dir, "live-alerts")
     arrivals = read_table_stream(spark, data_dir, "trips")
     waits.start_long_wait_alerts(arrivals, read_zones(spark, data_dir), path).awaitTermination()
     return waits.read_long_wait_alerts(spark, path)
@@ -101,7 +101,7 @@ def stream_long_wait_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Spells of long waits at each pickup location, detected as trips arrive."""
-    path = output_dir or new_folder(spark, "live-spells")
+    path = destination(spark, output_dir, "live-spells")
     arrivals = read_table_stream(spark, data_dir, "trips")
     waits.start_long_wait_spells(arrivals, path).awaitTermination()
     return waits.read_long_wait_spells(spark, path)
@@ -125,7 +125,7 @@ def stream_feed_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The at-least-once trip feed as a log that holds every message exactly once."""
-    path = output_dir or new_folder(spark, "message-log")
+    path = destination(spark, output_dir, "message-log")
     feed.start_message_log(read_table_stream(spark, data_dir, "trip_feed"), path).awaitTermination()
     return feed.read_message_log(spark, path)
 
@@ -137,7 +137,7 @@ def stream_daily_close(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each day's figures, closed after one day's grace; later records are set aside."""
-    path = output_dir or new_folder(spark, "daily-close")
+    path = destination(spark, output_dir, "daily-close")
     feed.start_daily_close(read_table_stream(spark, data_dir, "trip_feed"), path).awaitTermination()
     return feed.read_daily_close(spark, path)
 

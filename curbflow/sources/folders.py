@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Nothing here deletes a file."""
+    """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -34,6 +34,15 @@ class Folder:
             entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder))
         )
 
+    def file_sizes(self, subfolder: str) -> list[int]:
+        """The bytes of each data file directly inside ``subfolder``."""
+        entries = self._files.listStatus(self._at(subfolder))
+        return [e.getLen() for e in entries if not e.getPath().getName().startswith(("_", "."))]
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller itself has made inside this one."""
+        self._files.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -5,9 +5,8 @@ every change goes to a new folder, and a small version file then lists the folde
 Until that file appears, readers see the previous version of all the store's tables.
 """
 
-import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.sources import versions
 from curbflow.sources.folders import Folder
 
 Partition = tuple[int | None, ...]
 
-_VERSIONS = "_versions"
 _WRITE_ID = "write_id"
 _WRITERS_PER_PARTITION = 32
 # The folder name under which Spark writes a null partition value.
@@ -47,7 +46,7 @@ class Table:
         return spread.hint("rebalance", *self.partition_by, "_writer").drop("_writer")
 
 
-def _partition_of(folder: str) -> Partition:
+def partition_of(folder: str) -> Partition:
     """The values in a folder name such as ``trips/write_id=w1f/year=2023/month=1``."""
     values = (level.partition("=")[2] for level in folder.split("/")[2:])
     return tuple(None if value == _NULL_PARTITION else int(value) for value in values)
@@ -56,16 +55,16 @@ def _partition_of(folder: str) -> Partition:
 class Store:
     """The latest version of the tables under one path, with this object's unpublished changes.
 
-    A store has one writer at a time. It never deletes: see ``superseded_folders``.
+    A store has one writer at a time. It deletes nothing unless ``discard_superseded`` is called.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        versions = [name for name in self.folder.names(_VERSIONS) if name.endswith(".json")]
-        self._state = {"version": 0, "batch_id": None, "tables": {}}
-        if versions:
-            self._state = json.loads(self.folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        empty = {"version": 0, "batch_id": None, "tables": {}}
+        self._state = self._published = versions.read_latest(self.folder) or empty
+        self._own_folders: dict[str, list[str]] = {}
+        self._own_versions: list[str] = []
 
     @property
     def version(self) -> int:
@@ -77,67 +76,111 @@ class Store:
         """The last micro-batch that a stream published here."""
         return self._state["batch_id"]
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that have been written."""
+        return [Table(name, tuple(t["partition_by"])) for name, t in self._state["tables"].items()]
+
     def has(self, table: Table) -> bool:
         """Whether the table has been written, even without rows."""
         return table.name in self._state["tables"]
 
+    def folders(self, table: Table, partitions: Iterable[Partition] | None = None) -> dict[str, int]:
+        """The current folders of the table, or of some partitions, each with its size in bytes."""
+        folders = self._state["tables"][table.name]["folders"] if self.has(table) else {}
+        if partitions is None:
+            return folders
+        wanted = set(map(tuple, partitions))
+        return {name: size for name, size in folders.items() if partition_of(name) in wanted}
+
     def partitions(self, table: Table) -> set[Partition]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self._folders(table)))
+        return set(map(partition_of, self.folders(table)))
+
+    def file_sizes(self, folders: Iterable[str]) -> list[int]:
+        """The bytes of each data file in some folders."""
+        return [size for folder in folders for size in self.folder.file_sizes(folder)]
 
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
+        return self.scan(table, self.folders(table, partitions))
+
+    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.folder.path} holds no table {table.name}")
-        folders = self._folders(table)
-        if partitions is not None:
-            wanted = set(map(tuple, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(table, folders)
+        schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema)
+        reader = reader.option("basePath", f"{self.folder.path}/{table.name}")
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(*schema.names)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table and return them as written."""
-        return self._write(table, rows, keep=self._folders(table))
+        """Add rows to the table and return them as written. No rows add no folder."""
+        return self.replace_folders(table, rows, [])
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[Partition] | None = None
     ) -> DataFrame:
         """Put rows in place of the table, or of some partitions, and return them as written."""
-        if partitions is None:
-            return self._write(table, rows, keep=[])
-        replaced = set(map(tuple, partitions))
-        keep = [name for name in self._folders(table) if _partition_of(name) not in replaced]
-        return self._write(table, rows, keep)
+        return self.replace_folders(table, rows, self.folders(table, partitions))
+
+    def replace_folders(self, table: Table, rows: DataFrame, folders: Iterable[str]) -> DataFrame:
+        """Put rows in place of some of the table's folders, and return them as written."""
+        replaced, written = set(folders), self._write(table, rows)
+        kept = {name: size for name, size in self.folders(table).items() if name not in replaced}
+        entry = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": table.partition_by,
+            "folders": kept | {name: sum(self.file_sizes([name])) for name in written},
+        }
+        self._state = {**self._state, "tables": {**self._state["tables"], table.name: entry}}
+        return self.scan(table, written)
 
     def publish(self, batch_id: int | None = None) -> None:
         """Make all changes visible at once."""
         state = {**self._state, "version": self.version + 1}
         if batch_id is not None:
             state["batch_id"] = batch_id
-        self.folder.create_text(f"{_VERSIONS}/{state['version']:012d}.json", json.dumps(state))
-        self._state = state
+        self._own_versions.append(versions.write_next(self.folder, state))
+        self._state = self._published = state
 
     @contextmanager
     def transaction(self, batch_id: int | None = None) -> Iterator[None]:
         """Publish the changes made inside the block, or forget them all if it fails."""
-        unchanged = {**self._state, "tables": dict(self._state["tables"])}
         try:
             yield
             self.publish(batch_id)
-        except BaseException:
-            self._state = unchanged
-            raise
+        finally:
+            self._state = self._published
 
     def superseded_folders(self) -> list[str]:
         """Paths that this version does not use, which may be expired while no writer runs."""
         unused = set()
-        for name, table in self._state["tables"].items():
-            on_disk = self._subfolders(name, (_WRITE_ID, *table["partition_by"]))
-            unused |= set(on_disk) - set(table["folders"])
+        for table in self.tables:
+            on_disk = self._subfolders(table.name, (_WRITE_ID, *table.partition_by))
+            unused |= set(on_disk) - set(self.folders(table))
         return [f"{self.folder.path}/{folder}" for folder in sorted(unused)]
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._state["tables"][table.name]["folders"] if self.has(table) else []
+    def discard_superseded(self) -> None:
+        """Delete the folders and versions that this very object wrote and has since replaced.
+
+        Readers of those versions must have finished. What earlier runs left is never deleted; see
+        ``superseded_folders``.
+        """
+        tables = [*self._published["tables"].values(), *self._state["tables"].values()]
+        in_use = {folder for table in tables for folder in table["folders"]}
+        while len(self._own_versions) > 1:
+            self.folder.remove(self._own_versions.pop(0))
+        for target, folders in list(self._own_folders.items()):
+            if in_use.isdisjoint(folders):
+                self.folder.remove(target)
+                del self._own_folders[target]
+            else:
+                for folder in set(folders) - in_use:
+                    self.folder.remove(folder)
 
     def _subfolders(self, parent: str, columns: Sequence[str]) -> list[str]:
         folders = [parent]
@@ -150,22 +193,12 @@ class Store:
             ]
         return folders
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows under a new name, and give the folders that received any."""
         target = f"{table.name}/{_WRITE_ID}=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.folder.path}/{target}")
-        written = self._subfolders(target, table.partition_by)
-        self._state["tables"][table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": table.partition_by,
-            "folders": keep + written,
-        }
-        return self._scan(table, written)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        reader = reader.option("basePath", f"{self.folder.path}/{table.name}")
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*schema.names)
+        path = f"{self.folder.path}/{target}"
+        rows.write.partitionBy(*table.partition_by).parquet(path)
+        written = self._own_folders[target] = self._subfolders(target, table.partition_by)
+        if not table.partition_by and self.spark.read.schema(rows.schema).parquet(path).isEmpty():
+            return []
+        return written

@@ -1,8 +1,4 @@
-"""Streams over the at-least-once trip feed: an exactly-once log and a daily close.
-
-A redelivery is an exact copy and so has the ``sent_at`` of its original. However late it comes,
-only that week's logged ids need to be searched, and no executor has to hold the ids of all time.
-"""
+"""Streams over the at-least-once trip feed: an exactly-once log and a daily close."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,49 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbflow.functions.dates import DAY_SECONDS, day_of, year_month
 from curbflow.functions.parsing import epoch_second
+from curbflow.maintenance.compaction import append_tidily
+from curbflow.maintenance.message_log import logged_messages, not_yet_logged, stage_messages
 from curbflow.operators.conform import with_typed
-from curbflow.operators.lineage import broadcast_if_small, checkpoint
-from curbflow.schemas import FEED_SCHEMA
+from curbflow.operators.lineage import checkpoint
 from curbflow.sources.store import Store, Table
 from curbflow.streaming.sinks import accumulate, start_into_store
 
-_MESSAGE_LOG = Table("message_log", partition_by=("sent_week",))
 _SEEN_MESSAGES = Table("seen_messages", partition_by=("sent_week",))
 _DAILY_CLOSE = Table("daily_close", partition_by=("year_month",))
 _SET_ASIDE = Table("set_aside")
-_BYTES_PER_ID = 16
 
 
-def _first_deliveries(store: Store, log: Table, batch: DataFrame) -> DataFrame:
-    """The batch's messages that the log lacks, once each."""
+def _first_deliveries(store: Store, batch: DataFrame) -> DataFrame:
+    """The batch's messages that were not seen before, once each. Their ids are now noted as seen."""
     week = F.expr(f"int(unix_seconds(sent_at) DIV {7 * DAY_SECONDS})")
     messages = batch.distinct().withColumn("sent_week", week)
-    if store.has(log):
-        arrived = checkpoint(messages, weeks=log.touched_partitions())
-        id_bytes = arrived.row_count * _BYTES_PER_ID
-        ids = broadcast_if_small(arrived.rows.select("message_id"), id_bytes)
-        logged = store.read(log, arrived.metrics["weeks"]).select("message_id")
-        repeats = broadcast_if_small(logged.join(ids, "message_id", "left_semi"), id_bytes)
-        messages = arrived.rows.join(repeats, "message_id", "left_anti")
-    return messages
-
-
-def _append_by_week(store: Store, log: Table, messages: DataFrame) -> None:
-    store.append(log, messages.hint("rebalance", "sent_week"))
+    fresh = checkpoint(messages, weeks=_SEEN_MESSAGES.touched_partitions())
+    if store.has(_SEEN_MESSAGES):
+        fresh = checkpoint(not_yet_logged(fresh, store.read(_SEEN_MESSAGES, fresh.metrics["weeks"])))
+    ids = fresh.rows.select("message_id", "sent_week")
+    append_tidily(store, _SEEN_MESSAGES, ids.hint("rebalance", "sent_week"))
+    return fresh.rows
 
 
 def start_message_log(feed: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Append each message to a log once. Corrections and voids are kept, not applied."""
-
-    def log_batch(store: Store, batch: DataFrame) -> None:
-        _append_by_week(store, _MESSAGE_LOG, _first_deliveries(store, _MESSAGE_LOG, batch))
-
-    return start_into_store(feed, path, log_batch, interval)
+    return start_into_store(feed, path, stage_messages, interval)
 
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     """Every message so far, unchanged."""
-    return Store(spark, path).read(_MESSAGE_LOG).select(*FEED_SCHEMA.names)
+    return logged_messages(Store(spark, path))
 
 
 def start_daily_close(
@@ -67,9 +52,8 @@ def start_daily_close(
     judged = feed.where("change_type = 'add'").withColumn("verdict", verdict.otherwise("undated"))
 
     def close_batch(store: Store, batch: DataFrame) -> None:
-        fresh = checkpoint(_first_deliveries(store, _SEEN_MESSAGES, batch)).rows
-        _append_by_week(store, _SEEN_MESSAGES, fresh.select("message_id", "sent_week"))
-        store.append(_SET_ASIDE, fresh.where("verdict != 'on_time'").drop("sent_week"))
+        fresh = _first_deliveries(store, batch)
+        append_tidily(store, _SET_ASIDE, fresh.where("verdict != 'on_time'").drop("sent_week"))
         days = (
             with_typed(fresh.where("verdict != 'undated'"), "date", "request_to_pickup")
             .groupBy("date")

@@ -2,9 +2,18 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from curbflow.maintenance import feed, file_ingest, month_store, monthly_totals
+from curbflow.maintenance import (
+    cleaning,
+    feed,
+    file_ingest,
+    message_log,
+    month_close,
+    month_store,
+    monthly_totals,
+)
 from curbflow.plans import boroughs as borough_plans
 from curbflow.plans import demand, maintenance
 from curbflow.reports import boroughs, fleet
@@ -13,7 +22,7 @@ from curbflow.sources.store import Store
 from curbflow.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.stops import stop_at_publish
-from tests.support import assert_matches_sql, epoch, frame, instant, tuples
+from tests.support import assert_matches_sql, epoch, frame, instant, ride, tuples, zone_rows
 
 
 def message(number, change_type, day, trip_id=1, **record):
@@ -145,3 +154,110 @@ def test_retractions_leave_no_trace_in_the_totals(spark, tmp_path):
     moved = message(3, "correct", 2, 2, business="B", rideshare_profit="1")
     assert totals_after(moved) == {("A", 1, 1, 0.25, None), ("B", None, 1, 1.0, None)}
     assert totals_after(message(4, "void", 3, 2)) == {("A", 1, 1, 0.25, None)}
+
+
+def test_a_merge_writes_only_what_it_changes_and_settling_changes_no_trip(spark, tmp_path):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    def standing():
+        return dict(tuples(feed.current_trips(Store(spark, tmp_path)).select("trip_id", "message_id")))
+
+    store, ids = Store(spark, tmp_path), range(0, 10 * feed.IDS_PER_RUN, feed.IDS_PER_RUN // 64)
+    added = [message(n, "add", 1, trip_id) for n, trip_id in enumerate(ids)]
+    corrected = [message(-n, "correct", 2, trip_id) for n, trip_id in enumerate(ids[::64], 1)]
+    voided = [message(1000, "void", 3, 0)]
+    for delivery, written in [(added, 640), (added, 640), (corrected + added, 650), (voided, 651)]:
+        feed.upsert_trips(store, frame(spark, "trip_feed", delivery))
+        assert rows_on_disk() == written
+    expected = {sent["trip_id"]: sent["message_id"] for sent in added + corrected if sent["trip_id"]}
+    with stop_at_publish():
+        feed.settle_trips(store)
+    assert standing() == expected
+    feed.settle_trips(store)
+    feed.upsert_trips(store, frame(spark, "trip_feed", corrected))
+    assert standing() == expected
+    assert not any("recent" in file for file in feed.current_trips(store).inputFiles())
+
+
+def test_a_compacted_log_keeps_its_rows_and_still_knows_them(spark, tmp_path):
+    def logged():
+        return sorted(row.message_id for row in message_log.logged_messages(Store(spark, tmp_path)).collect())
+
+    sent = [message(day, "add", day, day % 2) for day in (1, 2, 3)]
+    sent += [{**message(4, "void", 1), "sent_at": instant("2023-05-31T23:59:59")}]
+    store = Store(spark, tmp_path)
+    message_log.log_messages(store, frame(spark, "trip_feed", sent * 2))
+    with stop_at_publish():
+        message_log.compact_log(store)
+    assert logged() == [1, 2, 3, 4]
+
+    months = message_log.compact_log(store)
+    store.discard_superseded()
+    counts = months.drop("first_sent_at", "last_sent_at", "bytes_after")
+    assert sorted(tuples(counts)) == [(2023, 5, 1, 1, 1, 1), (2023, 6, 3, 2, 3, 1)]
+    files = set(tmp_path.rglob("*.parquet"))
+    assert sum(row.bytes_after for row in months.collect()) == sum(f.stat().st_size for f in files)
+    message_log.compact_log(store)
+    assert set(tmp_path.rglob("*.parquet")) == files and len(list(tmp_path.rglob("*.json"))) == 1
+
+    later_run = Store(spark, tmp_path)
+    message_log.log_messages(later_run, frame(spark, "trip_feed", [*sent, message(5, "add", 2)]))
+    message_log.compact_log(later_run)
+    later_run.discard_superseded()
+    assert logged() == [1, 2, 3, 4, 5] and all(file.exists() for file in files)
+
+
+def test_cleaning_repairs_quarantines_and_accounts_for_every_row(spark, tmp_path):
+    measures = {"trip_length": "1", "total_ride_time": "9", "passenger_fare": "5"}
+    good = ride(12, 7, business="Uber", date="0", driver_total_pay="2", **measures)
+    changes = [
+        {"business": " uBER\t", "pickup_location": "012", "time_of_day": "Night"},
+        {"business": "uber", "date": "?", "dropoff_location": None},
+        {"dropoff_location": "7.0", "trip_length": "0"},
+        {"business": None, "driver_total_pay": "NaN"},
+    ]
+    trips = frame(spark, "trips", [good] * 10_003 + [{**good, **change} for change in changes])
+    store, zones = Store(spark, tmp_path), frame(spark, "zones", zone_rows([12, 7, "07"]))
+    with stop_at_publish(after=True):
+        cleaning.clean_trips(store, trips, zones)
+    cleaning.clean_trips(store, trips, zones)
+    assert set(tuples(cleaning.cleaning_totals(store))) == {
+        ("Uber", "clean", 1, 2.0),
+        ("Uber", "repeat", 10_002, 20_004.0),
+        ("Uber", "repaired", 1, 2.0),
+        ("Uber", "bad_date", 1, 2.0),
+        ("Uber", "unknown_zone", 1, 2.0),
+        (None, "bad_measure", 1, None),
+    }
+    repaired = cleaning.cleaned_trips(store).where("status = 'repaired'").first()
+    assert (repaired.pickup_location, repaired.time_of_day, repaired.trip_length) == ("12", "night", 1)
+    assert cleaning.quarantined_trips(store).where("status = 'bad_date'").first().business == "uber"
+
+
+def test_a_month_closes_after_the_first_day_of_the_next(spark, tmp_path):
+    def of(day, profit):
+        return {"business": "A", "date": epoch(day), "rideshare_profit": profit}
+
+    messages = [message(trip, "add", 1, trip, **of("2023-05-31", "1")) for trip in (1, 2, 3, 4)]
+    messages += [
+        message(5, "correct", 1, 1, **of("2023-05-31", "2")),
+        message(6, "correct", 2, 2, **of("2023-05-30", "5")),
+        message(7, "void", 2, 3),
+        message(8, "correct", 2, 4, **of("2023-06-01", "7")),
+        message(9, "add", 2, 5, **of("2023-05-01", "9")),
+    ]
+    store = Store(spark, tmp_path)
+    for _ in range(2):
+        totals = month_close.close_months(store, frame(spark, "trip_feed", messages * 2))
+    assert {row[2:7] for row in tuples(totals)} == {
+        (5, "unchanged", 1, 2.0, 2.0),
+        (5, "corrected", 1, 1.0, 5.0),
+        (5, "removed", 2, 2.0, None),
+        (5, "added", 1, None, 9.0),
+        (6, "unchanged", 1, 7.0, 7.0),
+    }
+    closed = [("A", 2023, 5, 4, 5.0, None), ("A", 2023, 6, 1, 7.0, None)]
+    assert sorted(tuples(month_close.closed_months(store))) == closed
+    ledger = dict(tuples(month_close.restatement_ledger(store).select("trip_id", "movement")))
+    assert ledger == {2: "corrected", 3: "removed", 4: "removed", 5: "added"}

@@ -1,5 +1,8 @@
 import pytest
 
+from curbflow import cli
+from curbflow.maintenance import compaction
+from curbflow.sources import versions
 from curbflow.sources.store import Store, Table
 from tests.stops import Stop
 from tests.support import tuples
@@ -70,3 +73,35 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, tmp_path, store):
 def test_an_unknown_table_is_an_error(store):
     with pytest.raises(FileNotFoundError, match="other"):
         store.read(Table("other"))
+
+
+def test_the_latest_version_is_found_across_folders_and_past_drafts(spark, tmp_path, store):
+    for number in (999, 1000, 2_000_001):
+        versions.write_next(store.folder, {"version": number, "batch_id": None, "tables": {}})
+    store.folder.create_text(f"{versions.version_file(3_000_000)}.draft", "half written")
+    assert Store(spark, tmp_path).version == 2_000_001
+
+
+@pytest.mark.parametrize("table", [NUMBERS, Table("numbers")], ids=["partitioned", "plain"])
+def test_many_small_appends_leave_few_folders(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(compaction, "MOST_SMALL_FOLDERS", 3)
+    store, rows = Store(spark, tmp_path), [(None, letter) for letter in "abcdd"]
+    for row in rows:
+        with store.transaction():
+            compaction.append_tidily(store, table, numbers(spark, row).coalesce(1))
+    store.append(table, numbers(spark))
+    assert len(store.folders(table)) == 3
+    cli.main(["compact", str(tmp_path)])
+    compacted = Store(spark, tmp_path).read(table)
+    assert len(compacted.inputFiles()) == 1 and sorted(tuples(compacted)) == rows
+
+
+def test_a_merge_that_loses_a_row_is_not_published(spark, tmp_path, monkeypatch, store):
+    with store.transaction():
+        store.append(NUMBERS, numbers(spark, (1, "d")))
+    before, write = stored(spark, tmp_path), store.replace_folders
+    monkeypatch.setattr(store, "replace_folders", lambda t, rows, old: write(t, rows.limit(1), old))
+    with pytest.raises(RuntimeError, match="do not hold"):
+        compaction.compact(store, NUMBERS)
+    store.discard_superseded()
+    assert stored(spark, tmp_path) == before
