@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbflow.catalog import named_queries
 from curbflow.jobs import chart_data, trip_report, zone_graph
 from curbflow.jobs.settings import JobSettings
-from curbflow.maintenance import file_ingest, month_store
+from curbflow.maintenance import compaction, feed, file_ingest, message_log, month_store
 from curbflow.session import build_session
 from curbflow.sources.store import Partition, Store
 from curbflow.sources.tables import read_table
@@ -45,6 +46,11 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return JOBS[options.command].run(spark, JobSettings())
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run the chart job, and show what changed since each report's previous export."""
+    return chart_data.refresh(spark, JobSettings())
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one named query over a data folder."""
     result = named_queries()[options.name](spark, options.data_dir, **_query_options(options))
@@ -69,6 +75,16 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return month_store.month_totals(store).orderBy("year", "month")
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files and recent changes of a store, while no other writer runs."""
+    store = Store(spark, options.store)
+    feed.settle_trips(store)
+    if store.has(message_log.MESSAGE_LOG):
+        message_log.compact_log(store)
+    for table in store.tables:
+        compaction.compact(store, table)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the folders that a store no longer uses, for a retention job to expire."""
     for path in Store(spark, options.store).superseded_folders():
@@ -82,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the named queries.")
     for name, job in JOBS.items():
         commands.add_parser(name, help=_summary(job)).set_defaults(action=_job)
+    commands.add_parser("refresh", help=_summary(_refresh)).set_defaults(action=_refresh)
 
     query = commands.add_parser("query", help=_summary(_query))
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
@@ -102,9 +119,10 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("months", nargs="+", type=_month, help="such as 2023-02, or undated")
     reload.set_defaults(action=_reload)
 
-    superseded = commands.add_parser("superseded", help=_summary(_superseded))
-    superseded.add_argument("store")
-    superseded.set_defaults(action=_superseded)
+    for name, action in {"compact": _compact, "superseded": _superseded}.items():
+        upkeep = commands.add_parser(name, help=_summary(action))
+        upkeep.add_argument("store")
+        upkeep.set_defaults(action=action)
     return parser
 
 
@@ -120,6 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         accepted = inspect.signature(named_queries()[options.name]).parameters
         if unknown := sorted(_query_options(options).keys() - accepted.keys()):
             parser.error(f"{options.name} takes no {', '.join(unknown)}")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("curbflow").setLevel(logging.INFO)
     spark = build_session(f"curbflow {options.command}", JobSettings().spark_settings())
     result = options.action(spark, options)
     if result is not None:

@@ -14,6 +14,8 @@ from curbflow.functions.parsing import UNSIGNED_DECIMAL
 
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_LEFT_OPEN = rf'\A(?:(?>{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 _FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?+,'
 _FLOAT_LITERAL = rf"\s*+[+-]?+(?:{UNSIGNED_DECIMAL}|(?i:nan|infinity|inf))\s*+"
 
@@ -27,6 +29,11 @@ def split_fields(line: Column) -> Column:
     return F.transform(fields, lambda text: F.when(text != "", text))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line opens a quoted field and does not close it, so that its record goes on."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def has_shape(line: Column, field_count: int, numeric_fields: Collection[int]) -> Column:
     """Whether a line, split at every comma, has that many fields with floats where required.
 

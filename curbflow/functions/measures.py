@@ -4,11 +4,20 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
 
+# In a summary of trips, the column that tells how many trips each row stands for.
+SUMMED_TRIPS = "summed_trips"
+
+
+def trip_count(trips: DataFrame) -> Column:
+    """An aggregate: the number of trips, whether the rows are single trips or summaries."""
+    is_summary = SUMMED_TRIPS in trips.columns
+    return (F.zeroifnull(F.sum(SUMMED_TRIPS)) if is_summary else F.count("*")).alias("trip_count")
+
 
 def cents(amount: Column | str) -> Column:
     """An amount rounded to two places, halves away from zero."""

@@ -1,24 +1,64 @@
 """The chart job: from the four exports to the bars of seven charts."""
 
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbflow.jobs.published import PUBLISHED_NAMES, PUBLISHED_REPORTS
+from curbflow.jobs.published import PUBLISHED_REPORTS, PublishedReport
 from curbflow.jobs.settings import JobSettings
+from curbflow.operators.skew import join_lookup
 from curbflow.reports.charts import chart_data
 from curbflow.sources.csv_files import read_written_csv
-from curbflow.sources.exports import export_report, latest_run_time
+from curbflow.sources.exports import export_report, latest_exports
 
 CHART_EXPORT = "chart_data"
 
+Exports = dict[PublishedReport, list[str]]
 
-def run(spark: SparkSession, settings: JobSettings, run_time: datetime | None = None) -> DataFrame:
-    """Chart one run of the reporting job, by default the latest finished one, without any trips.
+
+def _find_exports(spark: SparkSession, folder: str, count: int) -> Exports:
+    return {report: latest_exports(spark, folder, report.name, count) for report in PUBLISHED_REPORTS}
+
+
+def _deliver_charts(spark: SparkSession, folder: str, exports: Exports) -> DataFrame:
+    latest = (report.read(spark, f"{folder}/{names[0]}") for report, names in exports.items())
+    bars = chart_data(*latest)
+    path = export_report(bars, folder, CHART_EXPORT)
+    print(f"Chart tables written to {path}")
+    return read_written_csv(spark, path, bars.schema)
+
+
+def _changes(spark: SparkSession, folder: str, report: PublishedReport, names: list[str]) -> DataFrame:
+    latest, *earlier = (report.read_values(spark, f"{folder}/{name}") for name in names)
+    key = ["report", "business", "period"]
+    previous = (earlier[0] if earlier else latest.limit(0)).select(
+        *key, F.col("value").alias("previous_value"), F.lit(False).alias("is_new")
+    )
+    return join_lookup(latest, previous, key, how="left", null_safe=True).select(
+        *key,
+        F.lit(names[0]).alias("export_name"),
+        "value",
+        "previous_value",
+        F.coalesce("is_new", F.lit(True)).alias("is_new"),
+    )
+
+
+def run(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """Chart each report's latest finished export, whenever it was made, without any trips.
 
     The bars are exported as ``chart_data_<now>`` beside the reports, and returned.
     """
     folder = settings.output_path
-    run_time = run_time or latest_run_time(spark, folder, PUBLISHED_NAMES)
-    bars = chart_data(*(report.read(spark, folder, run_time) for report in PUBLISHED_REPORTS))
-    return read_written_csv(spark, export_report(bars, folder, CHART_EXPORT), bars.schema)
+    return _deliver_charts(spark, folder, _find_exports(spark, folder, 1))
+
+
+def refresh(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """Refresh the charts, and set each report's latest export beside the one before it.
+
+    A row ``is_new`` if the export before lacks it, or if there is none.
+    """
+    folder = settings.output_path
+    exports = _find_exports(spark, folder, 2)
+    _deliver_charts(spark, folder, exports)
+    return reduce(DataFrame.union, (_changes(spark, folder, *found) for found in exports.items()))

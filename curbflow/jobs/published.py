@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from curbflow.reports import monthly, waiting
 from curbflow.sources.csv_files import read_written_csv
-from curbflow.sources.exports import export_name
+from curbflow.sources.exports import export_name, export_report
+
+
+def _blank_as_null(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("business", F.nullif("business", F.lit("")))
 
 
 @dataclass(frozen=True)
@@ -21,9 +25,29 @@ class PublishedReport:
     build: Callable[[DataFrame], DataFrame]
     schema: str
 
-    def read(self, spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
-        """One run's export with its number types recovered."""
-        return read_written_csv(spark, f"{folder}/{export_name(self.name, run_time)}", self.schema)
+    def export(self, trips: DataFrame, folder: str, run_time: datetime | None = None) -> str:
+        """Export the report as the reporting job does, for which an empty business is null."""
+        return export_report(self.build(_blank_as_null(trips)), folder, self.name, run_time)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """An export with its number types recovered, and an empty business merged into null."""
+        rows = read_written_csv(spark, path, self.schema)
+        if "business" not in rows.columns:
+            return rows
+        *key, total = rows.schema
+        summed = F.sum(total.name).cast(total.dataType).alias(total.name)
+        return _blank_as_null(rows).groupBy(*(field.name for field in key)).agg(summed)
+
+    def read_values(self, spark: SparkSession, path: str) -> DataFrame:
+        """An export as rows of ``report``, ``business``, ``period`` and ``value``."""
+        rows = self.read(spark, path)
+        *labels, period, value = rows.columns
+        return rows.select(
+            F.lit(self.name).alias("report"),
+            *(labels or [F.lit(None).cast("string").alias("business")]),
+            F.col(period).alias("period"),
+            F.col(value).cast("double").alias("value"),
+        )
 
 
 TRIP_COUNTS = PublishedReport(
@@ -48,16 +72,6 @@ PUBLISHED_NAMES = tuple(report.name for report in PUBLISHED_REPORTS)
 
 def read_published(spark: SparkSession, folder: str, run_time: datetime) -> DataFrame:
     """One run's four exports as rows of ``report``, ``business``, ``period`` and ``value``."""
-    parts = []
-    for report in PUBLISHED_REPORTS:
-        rows = report.read(spark, folder, run_time)
-        *labels, period, value = rows.columns
-        parts.append(
-            rows.select(
-                F.lit(report.name).alias("report"),
-                *labels,
-                F.col(period).alias("period"),
-                F.col(value).cast("double").alias("value"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    paths = (f"{folder}/{export_name(name, run_time)}" for name in PUBLISHED_NAMES)
+    parts = (report.read_values(spark, path) for report, path in zip(PUBLISHED_REPORTS, paths))
+    return reduce(DataFrame.union, parts)

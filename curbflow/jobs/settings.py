@@ -30,9 +30,9 @@ class JobSettings:
         return self._location("CURBFLOW_OUTPUT", "BUCKET_NAME")
 
     @property
-    def multi_line(self) -> bool:
-        """Whether quoted values in trip files may span lines."""
-        return self._flag("CURBFLOW_MULTI_LINE", default=False)
+    def has_output(self) -> bool:
+        """Whether a place for results has been named."""
+        return bool(self.environment.get("CURBFLOW_OUTPUT") or self.environment.get("BUCKET_NAME"))
 
     def spark_settings(self) -> dict[str, str]:
         """Session settings for an S3-compatible store. Without keys, the cluster's own apply."""

@@ -1,69 +1,112 @@
 """The reporting job: from trip and zone files to fifteen reports and four exports."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbflow.functions.measures import SUMMED_TRIPS, trip_count
 from curbflow.jobs.published import PUBLISHED_NAMES, PUBLISHED_REPORTS, read_published
 from curbflow.jobs.settings import JobSettings
 from curbflow.operators.conform import with_typed
 from curbflow.operators.enrich import enrich_trips
-from curbflow.operators.lineage import write_intermediate
+from curbflow.operators.lineage import checkpoint, write_intermediate
 from curbflow.reports import boroughs, earnings, monthly, routes, waiting
 from curbflow.sources.csv_files import read_trips_csv, read_zones_csv
 from curbflow.sources.exports import export_name, export_report, free_run_time
 
-REPORTS = (
-    monthly.monthly_trip_counts,
-    monthly.monthly_profit,
-    monthly.monthly_driver_earnings,
-    waiting.daily_wait,
-    waiting.long_wait_days,
-    boroughs.top_pickup_boroughs,
-    boroughs.top_dropoff_boroughs,
-    boroughs.low_volume_slots,
-    boroughs.period_trips_by_borough,
-    boroughs.trips_between_boroughs,
-    routes.top_earning_routes,
-    routes.top_routes_by_business,
-    earnings.avg_pay_by_time_of_day,
-    earnings.avg_length_by_time_of_day,
-    earnings.earning_per_mile,
-)
 REPORT_FOLDER = "trip_reports"
 
 _MEASURES = ("trip_length", "request_to_pickup", "driver_total_pay", "rideshare_profit")
 _PLACES = ("Pickup_Borough", "Pickup_Zone", "Dropoff_Borough", "Dropoff_Zone")
 _REPORTS_AT_ONCE = 8
 
+Step = Callable[[DataFrame], DataFrame]
 
-def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None) -> DataFrame:
-    """Deliver every report, print previews, and return the four exports as read back.
 
-    Reports go to ``trip_reports_<run time>/<report>`` as Parquet, beside the CSV exports. The files
-    are parsed once, into a narrow table from which each report reads its two or three columns.
-    """
-    trips = read_trips_csv(spark, settings.trips_path, settings.multi_line)
-    enriched = enrich_trips(trips, read_zones_csv(spark, settings.zones_path))
-    output = settings.output_path
-    print("Enriched trips")
-    enriched.show(5)
-    enriched.printSchema()
+def _summary(*keys: str, **measures: str) -> Step:
+    """One row for all trips that agree in some SQL keys, with SQL aggregates in place of measures."""
+
+    def summarise(facts: DataFrame) -> DataFrame:
+        named = {SUMMED_TRIPS: "count(*)", "date": "min(date)", **measures}
+        aggregates = (F.expr(sql).alias(name) for name, sql in named.items())
+        return checkpoint(facts.groupBy(*map(F.expr, keys)).agg(*aggregates)).rows
 
+    return summarise
+
+
+def _single_trips(facts: DataFrame) -> DataFrame:
+    return facts
+
+
+_BY_MONTH = _summary(
+    "business",
+    "month(date)",
+    rideshare_profit="sum(rideshare_profit)",
+    driver_total_pay="sum(float(driver_total_pay))",
+)
+_BY_DAY = _summary("month(date)", "day(date)", request_to_pickup="avg(request_to_pickup)")
+_BY_TIME_OF_DAY = _summary(
+    "time_of_day", driver_total_pay="avg(driver_total_pay)", trip_length="avg(trip_length)"
+)
+_BY_BOROUGHS = _summary(
+    "Pickup_Borough",
+    "Dropoff_Borough",
+    "time_of_day",
+    "month(date)",
+    driver_total_pay="sum(driver_total_pay)",
+)
+# Each report with the rows that it is built from. A summary of means has its reports' own groups.
+REPORTS: dict[Step, Step] = {
+    monthly.monthly_trip_counts: _BY_MONTH,
+    monthly.monthly_profit: _BY_MONTH,
+    monthly.monthly_driver_earnings: _BY_MONTH,
+    waiting.daily_wait: _BY_DAY,
+    waiting.long_wait_days: _BY_DAY,
+    boroughs.trips_between_boroughs: _single_trips,
+    routes.top_routes_by_business: _single_trips,
+    routes.top_earning_routes: _BY_BOROUGHS,
+    boroughs.top_pickup_boroughs: _BY_BOROUGHS,
+    boroughs.top_dropoff_boroughs: _BY_BOROUGHS,
+    boroughs.low_volume_slots: _BY_BOROUGHS,
+    boroughs.period_trips_by_borough: _BY_BOROUGHS,
+    earnings.avg_pay_by_time_of_day: _BY_TIME_OF_DAY,
+    earnings.avg_length_by_time_of_day: _BY_TIME_OF_DAY,
+    earnings.earning_per_mile: _BY_TIME_OF_DAY,
+}
+
+
+def _read_facts(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """Preview the inputs, and parse them once into a table of the columns that reports use."""
+    trips = read_trips_csv(spark, settings.trips_path)
+    zones = read_zones_csv(spark, settings.zones_path)
+    enriched = enrich_trips(trips, zones)
+    for title, rows in {"Raw trips": trips, "Raw zones": zones, "Enriched trips": enriched}.items():
+        print(title)
+        rows.show(5)
+    enriched.printSchema()
     used = ("business", "time_of_day", "date", *_MEASURES, *_PLACES)
-    facts = write_intermediate(with_typed(enriched, *_MEASURES).select(*used), "report-facts")
-    print(f"Rows: {facts.count()}")
+    return write_intermediate(with_typed(enriched, *_MEASURES).select(*used), "report-facts")
+
 
+def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None) -> DataFrame:
+    """Deliver every report, print previews, and return the four exports as read back.
+
+    Reports go to ``trip_reports_<run time>/<report>`` as Parquet, beside the CSV exports. Thirteen of
+    them share four small summaries, so the parsed trips are scanned six times, for a few columns each.
+    """
+    facts, output = _read_facts(spark, settings), settings.output_path
     run_time = free_run_time(spark, output, [REPORT_FOLDER, *PUBLISHED_NAMES], now)
+    folder = f"{output}/{export_name(REPORT_FOLDER, run_time)}"
     export_names = {report.build: report.name for report in PUBLISHED_REPORTS}
 
-    def deliver(build) -> DataFrame:
-        report = build(facts)
-        path = f"{output}/{export_name(REPORT_FOLDER, run_time)}/{build.__name__}"
-        report.write.parquet(path)
-        delivered = spark.read.schema(report.schema).parquet(path)
+    def deliver(build: Step, source: Future) -> DataFrame:
+        report = build(source.result())
+        report.write.parquet(f"{folder}/{build.__name__}")
+        delivered = spark.read.schema(report.schema).parquet(f"{folder}/{build.__name__}")
         if build in export_names:
             in_key_order = delivered.orderBy(*delivered.columns[:-1])
             export_report(in_key_order, output, export_names[build], run_time)
@@ -71,10 +114,16 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
 
     # Each report ends in a few small tasks, so running several at once keeps the cluster busy.
     with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
-        deliveries = [
-            pool.submit(inheritable_thread_target(spark)(deliver), build) for build in REPORTS
-        ]
-        for build, delivery in zip(REPORTS, deliveries):
+
+        def start(step: Callable, *arguments) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
+        sources = {step: start(step, facts) for step in dict.fromkeys(REPORTS.values())}
+        deliveries = {build: start(deliver, build, sources[step]) for build, step in REPORTS.items()}
+        months = sources[_BY_MONTH].result()
+        print(f"Rows: {months.agg(trip_count(months)).first()[0]}")
+        for build, delivery in deliveries.items():
             print(build.__name__)
             delivery.result().show(31, truncate=60)
+    print(f"Reports written to {folder}, and exports beside it")
     return read_published(spark, output, run_time)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.graph.patterns import same_area_links
 from curbflow.graph.ranks import pagerank, top_ranked
@@ -27,7 +28,7 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
     ``same_area_links`` and every zone's ``pagerank`` go to ``zone_graph_<run time>`` as Parquet.
     The trip files are read in full once, to count the trips of each link.
     """
-    trips = read_trips_csv(spark, settings.trips_path, settings.multi_line)
+    trips = read_trips_csv(spark, settings.trips_path)
     graph = ZoneGraph.of(trips, read_zones_csv(spark, settings.zones_path))
     run_time = free_run_time(spark, settings.output_path, [GRAPH_FOLDER], now)
     folder = f"{settings.output_path}/{export_name(GRAPH_FOLDER, run_time)}"
@@ -41,8 +42,10 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
     links = checkpoint(graph.links()).rows
     within_areas = same_area_links(graph.vertices, links)
     within_areas.write.parquet(f"{folder}/same_area_links")
-    _preview("Same-area links", within_areas)
+    delivered = spark.read.schema(within_areas.schema).parquet(f"{folder}/same_area_links")
+    _preview("Same-area links", delivered.orderBy(F.desc("count"), "src_id", "dst_id"))
 
     ranks = pagerank(graph.vertices, links)
     ranks.write.parquet(f"{folder}/pagerank")
+    print(f"Results written to {folder}")
     return top_ranked(spark.read.schema(ranks.schema).parquet(f"{folder}/pagerank"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.measures import label_counts
+from curbflow.functions.measures import label_counts, trip_count
 from curbflow.operators.conform import with_typed
 from curbflow.operators.grids import repeat_along
 from curbflow.operators.places import ensure_zones, sum_by_place
@@ -17,7 +17,7 @@ def _top_boroughs(
     trips: DataFrame, zones: DataFrame | None, borough: str, k: int, ranking: Callable[[], Column]
 ) -> DataFrame:
     by_month = with_typed(trips, "date").withColumn("Month", F.month("date"))
-    counts = sum_by_place(by_month, zones, [borough, "Month"], F.count("*").alias("trip_count"))
+    counts = sum_by_place(by_month, zones, [borough, "Month"], trip_count(trips))
     leaders = top_k_per_group(counts, ["Month"], [F.desc("trip_count")], k, ranking)
     return leaders.drop("rank").orderBy("Month", F.desc("trip_count"), borough)
 
@@ -34,7 +34,7 @@ def top_dropoff_boroughs(trips: DataFrame, zones: DataFrame | None = None, k: in
 
 def _slot_counts(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
     slot = ["Pickup_Borough", "time_of_day"]
-    return sum_by_place(trips, zones, slot, F.count("*").alias("trip_count"))
+    return sum_by_place(trips, zones, slot, trip_count(trips))
 
 
 def low_volume_slots(

@@ -7,7 +7,7 @@ the null month.
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.measures import money_total
+from curbflow.functions.measures import money_total, trip_count
 from curbflow.operators.conform import with_typed
 
 
@@ -17,7 +17,7 @@ def _by_business_and_month(trips: DataFrame, *measures: str) -> GroupedData:
 
 def monthly_trip_counts(trips: DataFrame) -> DataFrame:
     """Trips per business and month."""
-    return _by_business_and_month(trips).agg(F.count("*").alias("trip_count"))
+    return _by_business_and_month(trips).agg(trip_count(trips))
 
 
 def monthly_profit(trips: DataFrame, precision: str = "float") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.functions.csv_text import ends_inside_quotes
 from curbflow.schemas import TRIP_COLUMNS, ZONE_SCHEMA
 
 # Inner quotes are doubled, nothing else escapes, and white space is part of a value.
@@ -19,16 +20,11 @@ _DIALECT = {
 }
 
 
-def read_text_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False
-) -> DataFrame:
-    """The named columns of headed CSV files as text, in whatever order the header has them.
+def _scan(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    return spark.read.options(**_DIALECT, enforceSchema=False, multiLine=whole_files).csv(path)
 
-    Empty fields and columns that the header lacks are null. All files must share one header; one
-    that differs fails the read rather than shifting columns, and ``csv_lines`` reads such mixtures.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
-    """
-    found = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multi_line).csv(path)
+
+def _bound(found: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
     present = set(found.columns)
     if present and present.isdisjoint(columns):
         raise ValueError(f"the header of {path} names none of the columns {list(columns)}")
@@ -36,14 +32,34 @@ def read_text_csv(
     return found.select(*(name if name in present else absent.alias(name) for name in columns))
 
 
-def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of headed CSV files as text, in whatever order the header has them.
+
+    Empty fields and columns that the header lacks are null. All files must share one header; one
+    that differs fails the read rather than shifting columns, and ``csv_lines`` reads such mixtures.
+
+    Files are split among many tasks. A quick first pass finds those with a line break inside quotes,
+    which no split may cut, and only they are read by one task each.
+    """
+    file = F.col("_metadata.file_path")
+    open_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+    unsplittable = [row[0] for row in open_lines.select(file).distinct().collect()]
+    split = _scan(spark, path, whole_files=False)
+    if not unsplittable:
+        return _bound(split, path, columns)
+    whole = _scan(spark, path, whole_files=True).where(file.isin(unsplittable))
+    others = split.where(~file.isin(unsplittable))
+    return _bound(whole, path, columns).union(_bound(others, path, columns))
+
+
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trip files as the fifteen text columns of a trip record."""
-    return read_text_csv(spark, path, TRIP_COLUMNS, multi_line)
+    return read_text_csv(spark, path, TRIP_COLUMNS)
 
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup as text. Zone names may span lines."""
-    return read_text_csv(spark, path, ZONE_SCHEMA.names, multi_line=True)
+    """The zone lookup as text. It is small enough to be read whole."""
+    return _bound(_scan(spark, path, whole_files=True), path, ZONE_SCHEMA.names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,8 +1,8 @@
 """Report exports: folders of headed CSV named ``<report>_<dd-mm-YYYY_HH-MM-SS>``."""
 
-import re
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,6 @@ from curbflow.sources.folders import Folder
 
 # The run time in an export's name.
 STAMP_FORMAT = "%d-%m-%Y_%H-%M-%S"
-_STAMP_PATTERN = r"\d\d-\d\d-\d{4}_\d\d-\d\d-\d\d"
 
 
 def export_name(report: str, run_time: datetime) -> str:
@@ -44,13 +43,20 @@ def export_report(
     return path
 
 
-def latest_run_time(spark: SparkSession, folder: str, reports: Iterable[str]) -> datetime:
-    """The latest run that finished exporting every one of the reports."""
+def _run_time(name: str, report: str) -> datetime | None:
+    """The time in a folder's name, if that is the name of an export of the report."""
+    try:
+        return datetime.strptime(name, f"{report}_{STAMP_FORMAT}")
+    except ValueError:
+        return None
+
+
+def latest_exports(spark: SparkSession, folder: str, report: str, count: int = 1) -> list[str]:
+    """The names of up to ``count`` finished exports of a report, latest by their stamp first."""
     exports = Folder(spark, folder)
-    reports = list(reports)
-    pattern = re.compile(rf"{re.escape(reports[0])}_({_STAMP_PATTERN})")
-    matches = filter(None, map(pattern.fullmatch, exports.names()))
-    for run_time in sorted((datetime.strptime(m[1], STAMP_FORMAT) for m in matches), reverse=True):
-        if all(exports.contains(f"{export_name(name, run_time)}/_SUCCESS") for name in reports):
-            return run_time
-    raise FileNotFoundError(f"{folder} holds no finished run of {reports}")
+    stamped = [(time, name) for name in exports.names() if (time := _run_time(name, report))]
+    newest_first = (name for _, name in sorted(stamped, reverse=True))
+    finished = (name for name in newest_first if exports.contains(f"{name}/_SUCCESS"))
+    if names := list(islice(finished, count)):
+        return names
+    raise FileNotFoundError(f"{folder} holds no finished export of {report}")

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from curbflow.plans import exports
 from curbflow.sources.csv_files import read_text_csv, read_trips_csv, read_written_csv, write_csv
 from curbflow.sources.csv_lines import read_lines, scan_trip_lines, valid_lines
-from curbflow.sources.exports import export_report, free_run_time, latest_run_time
+from curbflow.sources.exports import export_report, free_run_time, latest_exports
 from tests.support import assert_same_rows, frame, tuples
 
 NOON = datetime(2023, 6, 2, 12, 0, 0)
@@ -33,7 +34,7 @@ def test_multi_line_input_keeps_its_text_and_reads_empty_as_null(spark, tmp_path
     rows = tricky_texts(spark)
     write_csv(rows, f"{tmp_path}/out")
     expected = rows.selectExpr("nullif(z, '') AS z", "nullif(a, '') AS a")
-    assert_same_rows(read_text_csv(spark, f"{tmp_path}/out", ["z", "a"], multi_line=True), expected)
+    assert_same_rows(read_text_csv(spark, f"{tmp_path}/out", ["z", "a"]), expected)
 
 
 def test_types_can_be_inferred_from_an_export(spark, tmp_path):
@@ -44,10 +45,21 @@ def test_types_can_be_inferred_from_an_export(spark, tmp_path):
     assert (inferred.dtypes, tuples(inferred)) == (rows.dtypes, tuples(rows))
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_trip_columns_are_bound_by_name(spark, tmp_path, multi_line):
-    (tmp_path / "trips.csv").write_bytes(b"\xef\xbb\xbfdate,note,business\r\n12,x, Uber\r\n")
-    trips = read_trips_csv(spark, str(tmp_path), multi_line)
+def test_only_files_with_a_quoted_line_break_are_read_unsplit(spark, settings, tmp_path):
+    (tmp_path / "large.csv").write_text("business,date\n" + '"A, ""B""",1\n5" tall,2\n' * 500)
+    (tmp_path / "with break.csv").write_text('business,date\n"two\nlines",3\nplain,4\n')
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        trips = read_trips_csv(spark, str(tmp_path))
+        rows = tuples(trips.selectExpr("business", "date", "spark_partition_id()"))
+    expected = {('A, "B"', "1"): 500, ('5" tall', "2"): 500, ("two\nlines", "3"): 1, ("plain", "4"): 1}
+    assert Counter(row[:2] for row in rows) == expected
+    assert len({task for _, date, task in rows if date == "1"}) > 10
+
+
+@pytest.mark.parametrize("note", [b"x", b'"two\r\nlines"'])
+def test_trip_columns_are_bound_by_name(spark, tmp_path, note):
+    (tmp_path / "trips.csv").write_bytes(b"\xef\xbb\xbfdate,note,business\r\n12,%s, Uber\r\n" % note)
+    trips = read_trips_csv(spark, str(tmp_path))
     assert tuples(trips.select("business", "date", "trip_length")) == [(" Uber", "12", None)]
 
 
@@ -109,13 +121,16 @@ def test_a_rerun_in_the_same_second_leaves_the_earlier_export(spark, tmp_path):
     assert sizes == {"ids_02-06-2023_12-00-00": 1, "ids_02-06-2023_12-00-01": 2}
 
 
-def test_the_latest_run_is_the_latest_in_time_that_finished(spark, tmp_path):
+def test_the_latest_exports_are_the_latest_in_time_that_finished(spark, tmp_path):
     runs = {datetime(2023, 5, 31): "ab", NOON: "ab", datetime(2024, 1, 1): "a"}
     for run_time, reports in runs.items():
         for report in reports:
             export_report(spark.range(1), str(tmp_path), report, run_time)
     (tmp_path / "b_01-01-2024_00-00-00").mkdir()
-    assert latest_run_time(spark, str(tmp_path), ["a", "b"]) == NOON
+    (tmp_path / "b_99-99-2024_00-00-00").mkdir()
+    assert latest_exports(spark, str(tmp_path), "a") == ["a_01-01-2024_00-00-00"]
+    finished = ["b_02-06-2023_12-00-00", "b_31-05-2023_00-00-00"]
+    assert latest_exports(spark, str(tmp_path), "b", 3) == finished
 
 
 def test_the_daily_wait_export_is_in_day_order(spark, sample_dir, tmp_path):

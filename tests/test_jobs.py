@@ -12,10 +12,10 @@ from curbflow import cli
 from curbflow.catalog import named_queries
 from curbflow.jobs import chart_data, trip_report, zone_graph
 from curbflow.jobs.settings import JobSettings
-from curbflow.plans import graph
+from curbflow.plans import exports, graph
 from curbflow.sources.tables import TABLE_SCHEMAS
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, epoch, tuples, write_tables
 
 NOON = datetime(2023, 6, 2, 12, 0, 0)
 STAMP = "02-06-2023_12-00-00"
@@ -39,7 +39,7 @@ def folder(tmp_path_factory):
 def job_settings(folder):
     paths = {"TRIPS": "trips.csv", "ZONES": "zones.csv", "OUTPUT": "output"}
     variables = {f"CURBFLOW_{name}": str(folder / path) for name, path in paths.items()}
-    return JobSettings({**variables, "CURBFLOW_MULTI_LINE": "true"})
+    return JobSettings(variables)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,7 @@ def test_the_report_job_previews_and_exports(spark, folder, report_run):
     exported, printed = report_run
     trip_count = len(awkward_tables()["trips"])
     assert f"Rows: {trip_count}" in printed and "Dropoff_service_zone: string" in printed
+    assert "Raw trips" in printed and "Raw zones" in printed
     assert sum(n for (report, *_), n in exported.items() if report == "trip_counts") == trip_count
     reports = {report for report, *_ in exported}
     assert reports == {
@@ -84,6 +85,29 @@ def test_the_chart_job_builds_seven_charts_from_the_exports(spark, job_settings,
     assert {business for chart, business, _ in bars if "_by_" in chart} == {"Uber", "Lyft"}
 
 
+def test_charts_take_each_latest_export_from_the_output_folder(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("CURBFLOW_OUTPUT", f"{tmp_path}/output")
+    trip = {"date": epoch("2023-01-05"), "rideshare_profit": "1.5", "request_to_pickup": "60"}
+    data = write_tables(tmp_path, trips=[{**trip, "business": ""}, trip])
+    for export in (exports.monthly_trip_counts, exports.monthly_profit, exports.daily_wait):
+        export(spark, data)
+    with pytest.raises(FileNotFoundError, match="earnings_by_business_month"):
+        chart_data.run(spark, JobSettings())
+    exports.monthly_driver_earnings(spark, data)
+    exports.monthly_trip_counts(spark, write_tables(tmp_path, trips=[{**trip, "business": "A"}, trip]))
+
+    assert set(tuples(chart_data.refresh(spark, JobSettings()).drop("export_name"))) == {
+        ("trip_counts", None, 1, 3.0, 2.0, False),
+        ("trip_counts", "A", 1, 1.0, None, True),
+        ("profits_by_business_month", None, 1, 3.0, None, True),
+        ("earnings_by_business_month", None, 1, None, None, True),
+        ("sorted_avg_waiting_time", None, 5, 60.0, None, True),
+    }
+    (charts,) = tmp_path.glob("output/chart_data_*")
+    assert str(charts) in capsys.readouterr().out
+    assert "profit,,1,,3.0" in "".join(file.read_text() for file in charts.glob("*.csv"))
+
+
 def test_the_graph_job_delivers_links_and_ranks(spark, folder, job_settings, capsys):
     top = zone_graph.run(spark, job_settings, NOON)
     links, ranks = (
