@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.plans.sql_parts import over_trips
-from curbflow.reports import demand, fleet
+from curbflow.plans.sql_parts import over_trips, typed_sql
+from curbflow.reports import demand, fleet, pooling
 from curbflow.sources.tables import read_trips, read_zones
 
 
@@ -80,3 +80,30 @@ NEXT_PICKUP_GAP_SQL = over_trips("""
         WHERE d.business IS NOT NULL AND d.start IS NOT NULL AND d.dst IS NOT NULL
             AND d.total_ride_time > 0)
     GROUP BY 1""")
+
+
+def ride_pooling_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that each business could save in each zone by pairing trips to the same area."""
+    return pooling.ride_pooling_potential(read_trips(spark, data_dir), read_zones(spark, data_dir))
+
+
+RIDE_POOLING_POTENTIAL_SQL = f"""
+    WITH rides AS (
+        SELECT business, pickup_location, start,
+            if(Borough || service_zone IS NULL, [LocationID], [Borough, service_zone]) AS area
+        FROM ({typed_sql("(SELECT DISTINCT * FROM trips)")})
+        JOIN zones ON LocationID = dropoff_location
+        WHERE business IS NOT NULL AND start IS NOT NULL
+            AND pickup_location IN (SELECT LocationID FROM zones)),
+    paused AS (
+        SELECT *, start - lag(start)
+            OVER (PARTITION BY business, pickup_location, area ORDER BY start) AS pause
+        FROM rides),
+    chained AS (
+        SELECT business, pickup_location, area, count(*) FILTER (pause > 300)
+            OVER (PARTITION BY business, pickup_location, area ORDER BY start) AS chain
+        FROM paused)
+    SELECT business, pickup_location AS LocationID, sum(n)::BIGINT AS trip_count,
+        sum(if(n > 1, n, 0))::BIGINT AS poolable_count, sum(n // 2)::BIGINT AS pair_count,
+        pair_count / trip_count AS saved_share
+    FROM (SELECT *, count(*) AS n FROM chained GROUP BY ALL) GROUP BY 1, 2"""

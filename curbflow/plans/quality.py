@@ -93,14 +93,25 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_health(read_table(spark, data_dir, "trip_feed"))
 
 
+_LATE_SQL = "count(DISTINCT message_id) FILTER (change_type = '{}' AND sent_day > date + {})"
+_OTHER_GRACES_SQL = ", ".join(
+    f"{_LATE_SQL.format('add', days)} AS late_with_grace_{days}" for days in (0, 2, 3, 7, 14, 30)
+)
 FEED_HEALTH_SQL = f"""
     SELECT sent_day, count(DISTINCT message_id) AS message_count,
         count(*) - message_count AS redelivery_count,
+        count(DISTINCT message_id) FILTER (change_type = 'add') AS add_count,
         count(DISTINCT message_id) FILTER (change_type = 'correct') AS correction_count,
         count(DISTINCT message_id) FILTER (change_type = 'void') AS void_count,
-        count(DISTINCT message_id) FILTER (sent_day > date + 1) AS late_count,
-        max(sent_day - date) AS longest_delay_days
+        {_LATE_SQL.format("correct", 1)} AS late_correction_count,
+        {_LATE_SQL.format("add", 1)} AS late_count, {_OTHER_GRACES_SQL}
     FROM (
         SELECT *, make_timestamp(epoch_us(sent_at))::DATE AS sent_day
         FROM ({typed_sql("trip_feed")}))
     GROUP BY sent_day"""
+
+
+def raw_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five raw rows each of trips and zones, to confirm that both were read properly."""
+    inputs = {name: read_table(spark, data_dir, name) for name in ("trips", "zones")}
+    return quality.preview_inputs(inputs)

@@ -1,6 +1,9 @@
 """Data-quality reports, which show how far the other reports can be trusted."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.dates import day_of
@@ -8,7 +11,7 @@ from curbflow.functions.measures import money_total
 from curbflow.functions.parsing import number
 from curbflow.operators.conform import with_typed
 from curbflow.operators.enrich import ROLES, attach_zones, enrich_trips_as_of
-from curbflow.operators.lineage import broadcast_if_small
+from curbflow.operators.lineage import broadcast_if_small, checkpoint
 from curbflow.schemas import TRIP_COLUMNS, TRIP_LABELS, TRIP_MEASURES, ZONE_KEY
 
 # What each derived column should equal.
@@ -125,24 +128,46 @@ def zone_revision_impact(trips: DataFrame, zones: DataFrame, revisions: DataFram
     )
 
 
-def feed_health(feed: DataFrame, grace_days: int = 1) -> DataFrame:
+def feed_health(
+    feed: DataFrame, grace_days: int = 1, other_graces: Sequence[int] = (0, 2, 3, 7, 14, 30)
+) -> DataFrame:
     """Per UTC day of sending: messages, redeliveries, corrections, voids and lateness.
 
-    ``late_count`` counts the messages sent more than ``grace_days`` after their trip's day, and
-    ``longest_delay_days`` shows what grace would have been needed.
+    ``late_count`` counts what the daily close sets aside as late: the ``add`` messages sent more than
+    ``grace_days`` after their trip's day. ``late_with_grace_<n>`` is what a grace of n days would set
+    aside instead. Late corrections, which no grace lets in, are counted apart.
     """
     sent_day = day_of(F.unix_seconds("sent_at")).alias("sent_day")
     messages = feed.groupBy("message_id", sent_day, "change_type", "date").count()
-    delay = F.datediff("sent_day", "date")
+
+    def late(change_type: str, days: int) -> Column:
+        delay = F.datediff("sent_day", "date")
+        return F.count_if((F.col("change_type") == change_type) & (delay > days))
+
     return (
         with_typed(messages, "date")
         .groupBy("sent_day")
         .agg(
             F.count("*").alias("message_count"),
             F.expr("sum(count - 1) AS redelivery_count"),
+            F.expr("count_if(change_type = 'add') AS add_count"),
             F.expr("count_if(change_type = 'correct') AS correction_count"),
             F.expr("count_if(change_type = 'void') AS void_count"),
-            F.count_if(delay > grace_days).alias("late_count"),
-            F.max(delay).alias("longest_delay_days"),
+            late("correct", grace_days).alias("late_correction_count"),
+            late("add", grace_days).alias("late_count"),
+            *(late("add", days).alias(f"late_with_grace_{days}") for days in other_graces),
         )
     )
+
+
+def preview_inputs(inputs: Mapping[str, DataFrame], row_count: int = 5) -> DataFrame:
+    """Print a few untouched rows of each named input, and return their texts cell by cell."""
+    previews = []
+    for source, rows in inputs.items():
+        first = rows.limit(row_count).coalesce(1)
+        taken = checkpoint(first.withColumn("row_no", F.monotonically_increasing_id())).rows
+        print(f"Raw {source}")
+        taken.drop("row_no").show(row_count, truncate=False)
+        labels = [F.lit(source).alias("source"), F.expr("int(row_no + 1) AS row_no")]
+        previews.append(taken.unpivot(labels, rows.columns, "column_name", "value"))
+    return reduce(DataFrame.union, previews)

@@ -74,8 +74,10 @@ def _close(actual, expected) -> bool:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Equal column names and equal rows in any order, allowing for floating-point noise."""
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    """Equal columns and equal rows in any order, allowing for floating-point noise."""
+    if isinstance(expected, DataFrame):
+        assert actual.dtypes == expected.dtypes
+        expected = expected.toArrow()
     assert actual.columns == expected.column_names
     actual_rows, expected_rows = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))

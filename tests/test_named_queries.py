@@ -1,6 +1,7 @@
 """Every named query against its SQL definition, on ordinary, awkward and empty tables."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -13,17 +14,28 @@ DEFINITIONS = {
     name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
     for name, query in QUERIES.items()
 }
+COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def run_checking_columns(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    return result
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name, sql in DEFINITIONS.items() if sql])
 def test_query_equals_its_sql_definition(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+    assert_matches_sql(run_checking_columns(spark, name, data_dir), DEFINITIONS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name, sql in DEFINITIONS.items() if not sql])
 def test_open_ended_query_copes_with_no_trips(spark, empty_dir, name):
     zones = len(ZONES)
     sizes = {"zone_communities": zones, "zone_demand_forecast": 31 * zones, "model_scorecard": 3}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == sizes.get(name, 0)
+    sizes["raw_input_preview"] = 5 * 4
+    assert len(run_checking_columns(spark, name, empty_dir).collect()) == sizes.get(name, 0)
