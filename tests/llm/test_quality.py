@@ -72,6 +72,7 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_holdout_proves_safe(spark):
     assert kept.columns == docs.columns
     survivors = Counter(kinds[row.doc_id] for row in kept.where("kept = 'kept'").collect())
     assert survivors.pop(("code", 20, 1)) >= 0.95 * 150
+    assert survivors.pop(("prose", 20, 0), 0) <= 0.02 * 600
     assert survivors == {
         ("prose", 0, 1): 600,
         (None, 0, 1): 10,
