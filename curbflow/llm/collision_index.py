@@ -6,6 +6,7 @@ See Huang et al., "Query-Aware Locality-Sensitive Hashing for Approximate Neares
 
 import math
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 
@@ -14,6 +15,7 @@ from curbflow.llm.binomial import assured_successes
 # A window reaches this many radii to either side, which best tells near from slightly farther.
 _HALF_WIDTH = 1.1
 _FIRST_RADIUS = 0.25
+_LONGEST_STEP = 3
 _QUERIES_AT_ONCE = 256
 
 
@@ -97,6 +99,7 @@ class CollisionSearch:
         places = rows.projected(directions)
         order = np.argsort(places, axis=1)
         places = np.take_along_axis(places, order, axis=1)
+        order = order.astype(np.min_scalar_type(len(rows.ids)))
         centres = queries.projected(directions)
         found = [Nearest(rows, queries, query, k) for query in range(len(queries.ids))]
         for first in range(0, len(found), _QUERIES_AT_ONCE):
@@ -107,12 +110,12 @@ class CollisionSearch:
     def _widen(
         self, places: np.ndarray, order: np.ndarray, centres: np.ndarray, found: list[Nearest]
     ) -> None:
-        row_count, entries, threshold = places.shape[1], order.ravel(), self.collision_threshold
+        row_count, entries, threshold = places.shape[1], order.tobytes(), self.collision_threshold
 
         def edges(offsets: np.ndarray) -> np.ndarray:
-            """For each query and direction, the index in ``entries`` at an offset from its centre."""
+            """For each query and direction, the byte of ``entries`` at an offset from its centre."""
             within = [np.searchsorted(*line) for line in zip(places, centres + offsets)]
-            return np.transpose(within) + np.arange(len(places)) * row_count
+            return (np.transpose(within) + np.arange(len(places)) * row_count) * order.itemsize
 
         collisions = np.zeros((len(found), row_count), np.int32)
         radii = np.full(len(found), _FIRST_RADIUS)
@@ -123,15 +126,17 @@ class CollisionSearch:
             starts, stops = np.hstack([new_lows, highs]), np.hstack([lows, new_highs])
             lows, highs = new_lows, new_highs
             for query in sorted(searching):
-                stretches = zip(starts[query].tolist(), stops[query].tolist())
-                covered = np.concatenate([entries[start:stop] for start, stop in stretches])
+                stretches = map(slice, starts[query].tolist(), stops[query].tolist())
+                covered = np.frombuffer(b"".join(itemgetter(*stretches)(entries)), order.dtype)
                 collisions[query] += np.bincount(covered, minlength=row_count)
                 found[query].verify(collisions[query] >= threshold)
-                reach = found[query].reach
-                if reach <= radii[query]:
+                if found[query].reach <= radii[query]:
                     searching.remove(query)
-                else:
-                    radii[query] = min(radii[query] * self.growth, reach)
+                    continue
+                # Collisions grow no faster than the radius, so a wide shortfall allows a long step.
+                leading = collisions[query][~found[query].verified].max(initial=1)
+                step = max(self.growth, min(threshold / leading, _LONGEST_STEP))
+                radii[query] = min(radii[query] * step, found[query].reach)
 
 
 def exhaustive_search(rows: Vectors, queries: Vectors, k: int) -> list[Nearest]:
