@@ -13,6 +13,7 @@ from curbflow.operators.lineage import Checkpoint, checkpoint, write_intermediat
 from curbflow.operators.skew import join_lookup
 
 TILE_BYTES = 4 * 2**20
+_FEWEST_TARGETS_PER_TILE = 48
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -45,6 +46,7 @@ def _confirmed(roles: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes:
     """The links between the probes and the targets of each ``group``.
 
     Both are cut into blocks of about ``tile_bytes``, and a task sees one block of each at a time.
+    Where there are few probes, which cost little to copy, the targets are cut finer still.
     """
 
     def blocks(role: str) -> Column:
@@ -59,8 +61,11 @@ def _confirmed(roles: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes:
         return minhash.confirm(tile)
 
     members = checkpoint(roles.join(texts.select("id", "n_bytes"), "id"))
+    targets_per_tile = F.greatest(F.count_if("is_probe"), F.lit(_FEWEST_TARGETS_PER_TILE))
+    fine_blocks = F.ceil(F.count_if("is_target") / targets_per_tile)
     grids = members.rows.groupBy("group").agg(
-        blocks("is_probe").alias("height"), blocks("is_target").alias("width")
+        blocks("is_probe").alias("height"),
+        F.greatest(blocks("is_target"), fine_blocks).alias("width"),
     )
     gridded = join_lookup(members.rows, grids, ["group"], ["id"], "inner", members.byte_count)
     width, tile = F.col("width"), F.col("tile")
