@@ -6,11 +6,13 @@ group of near copies of any size with one comparison each. Only a member that st
 bucket's main group must then meet the other members, and so no link between two groups is lost.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbflow.llm.components import connected_components
 from curbflow.operators.lineage import Checkpoint, checkpoint
 from curbflow.operators.skew import join_lookup
 
@@ -43,14 +45,14 @@ class SharedBuckets:
         led = self._by_bucket(self.members.rows, leaders)
         return checkpoint(led.groupBy("id").agg(F.max("leader")["id"].alias("hub")))
 
-    def unsettled(self, hub_links: Checkpoint) -> Checkpoint:
-        """The members of buckets that confirmed links ``(id, other)`` to hubs leave divided.
+    def _unsettled(self, groups: Checkpoint) -> Checkpoint:
+        """The members of buckets that hold more than one of the groups found so far.
 
         Members with the same ``label`` are known to be connected. ``anchor`` is the label of the
         bucket's most central member, and ``size`` the number of its members.
         """
-        labelled = self.members.rows.join(hub_links.sized(), "id", "left").select(
-            "bucket", "id", "centrality", F.coalesce("other", "id").alias("label")
+        labelled = self.members.rows.join(groups.sized(), "id", "left").select(
+            "bucket", "id", "centrality", F.coalesce("component", "id").alias("label")
         )
         divided = (
             labelled.groupBy("bucket")
@@ -63,3 +65,17 @@ class SharedBuckets:
             .drop("divided")
         )
         return checkpoint(self._by_bucket(labelled.drop("centrality"), divided))
+
+    def groups(
+        self, hub_links: DataFrame, link_outsiders: Callable[[Checkpoint], DataFrame]
+    ) -> Checkpoint:
+        """The connected components, given the confirmed links ``(id, other)`` to hubs.
+
+        ``link_outsiders`` is handed the members of the buckets that those leave divided. It must
+        return links that connect each member whose ``label`` is not the ``anchor`` with its matches.
+        """
+        groups = connected_components(hub_links)
+        unsettled = self._unsettled(groups)
+        if unsettled.row_count and (further := checkpoint(link_outsiders(unsettled))).row_count:
+            return connected_components(further.rows.union(groups.rows))
+        return groups

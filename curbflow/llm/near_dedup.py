@@ -5,7 +5,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.buckets import SharedBuckets
-from curbflow.llm.components import connected_components
 from curbflow.llm.minhash import SKETCH_SCHEMA, MinHash
 from curbflow.llm.words import whole_text
 from curbflow.llm.workers import arrow_function
@@ -141,11 +140,10 @@ def near_duplicate_groups(
     texts = write_intermediate(
         texts.withColumn("n_bytes", F.octet_length("text") + minhash.size), "candidates"
     )
-    hub_links = checkpoint(_confirmed(_hub_roles(hubs), texts, minhash, tile_bytes))
-    links, unsettled = hub_links.rows, buckets.unsettled(hub_links)
-    if unsettled.row_count:
-        links = links.union(_confirmed(_outsider_roles(unsettled), texts, minhash, tile_bytes))
-    groups = connected_components(links)
+    groups = buckets.groups(
+        _confirmed(_hub_roles(hubs), texts, minhash, tile_bytes),
+        lambda unsettled: _confirmed(_outsider_roles(unsettled), texts, minhash, tile_bytes),
+    )
     grouped = join_lookup(
         sketches.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id")),
         groups.rows,
