@@ -21,7 +21,7 @@ def assured_successes(trials: int, chance: float, risk: float) -> int:
 
 
 def upper_bound(successes: int, trials: int, risk: float) -> float:
-    """The Clopper-Pearson bound, which the true chance exceeds with probability at most ``risk``."""
+    """The Clopper-Pearson bound, which the true chance exceeds with at most that ``risk``."""
     if successes >= trials:
         return 1.0
     low, high = 0.0, 1.0

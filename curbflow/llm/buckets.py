@@ -72,7 +72,8 @@ class SharedBuckets:
         """The connected components, given the confirmed links ``(id, other)`` to hubs.
 
         ``link_outsiders`` is handed the members of the buckets that those leave divided. It must
-        return links that connect each member whose ``label`` is not the ``anchor`` with its matches.
+        return links that connect each member whose ``label`` is not the ``anchor`` with its
+        matches.
         """
         groups = connected_components(hub_links)
         unsettled = self._unsettled(groups)

@@ -94,7 +94,7 @@ def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Encoder:
-    """Encodes batches of texts. With the standard pattern, each different stretch is encoded once."""
+    """Encodes batches of texts. With the standard pattern, a stretch is encoded only once."""
 
     def __init__(self, model_file: bytes, pattern: str):
         self._model = SentencePieceProcessor(model_proto=model_file)
@@ -106,7 +106,7 @@ class _Encoder:
         for text in texts:
             ids = array("i")
             for pre_token in map(str.encode, self._pre_tokens(text)):
-                # A pre-token that is a piece is taken whole, even if no chain of merges leads to it.
+                # A pre-token that is a piece is taken whole, even if no merges lead to it.
                 whole = self._ranks.get(pre_token)
                 ids.extend(self._model.encode(_letters(pre_token)) if whole is None else [whole])
             yield ids.tobytes()

@@ -113,7 +113,7 @@ class CollisionSearch:
         row_count, entries, threshold = places.shape[1], order.tobytes(), self.collision_threshold
 
         def edges(offsets: np.ndarray) -> np.ndarray:
-            """For each query and direction, the byte of ``entries`` at an offset from its centre."""
+            """Per query and direction, the byte of ``entries`` at an offset from its centre."""
             within = [np.searchsorted(*line) for line in zip(places, centres + offsets)]
             return (np.transpose(within) + np.arange(len(places)) * row_count) * order.itemsize
 

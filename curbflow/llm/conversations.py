@@ -58,7 +58,8 @@ def _parents(parsed: DataFrame) -> Checkpoint:
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "words", "source"))
     return checkpoint(
         evidence.groupBy("message").agg(
-            best["source"]["message_id"].alias("parent_id"), (-best["nearness"]).alias("quote_level")
+            best["source"]["message_id"].alias("parent_id"),
+            (-best["nearness"]).alias("quote_level"),
         )
     )
 
@@ -111,9 +112,9 @@ def link_quotations(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     replies leading from it. A message's first reply continues its conversation; each later reply
     begins a new one, and its id is the ``conversation_id``.
 
-    A message whose quotes match nothing begins a thread, and loses them all the same. A null text is
-    empty, a null ``sent`` is earliest, and equal times are ordered by id. Of rows with the same id the
-    latest counts, rows without an id are left out, and no rows give no rows.
+    A message whose quotes match nothing begins a thread, and loses them all the same. A null text
+    is empty, a null ``sent`` is earliest, and equal times are ordered by id. Of rows with the same
+    id the latest counts, rows without an id are left out, and no rows give no rows.
     """
     parsed = _parsed(messages, scope)
     return parsed.join(_climb(_parents(parsed)).sized(), "message_id", "left").select(
@@ -136,8 +137,8 @@ def format_conversations(
 
     The columns are ``thread_id``, ``conversation_id``, ``first_turn``, ``replies_to`` (the message
     before the row's first), ``messages`` (``message_id``, ``role``, ``content``) and the ``text``
-    that ``template`` makes of them. A conversation continues in a new row every ``part_turns`` turns,
-    so no row grows without bound. A null role is written as ``unknown``.
+    that ``template`` makes of them. A conversation continues in a new row every ``part_turns``
+    turns, so no row grows without bound. A null role is written as ``unknown``.
     """
     message = F.struct(
         "message_id",

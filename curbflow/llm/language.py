@@ -25,7 +25,7 @@ from curbflow.operators.lineage import write_intermediate
 
 UNDETERMINED = "und"
 _MODEL_BYTES = 128 * 2**20
-# The shares of a language's probability that go to the mean of all languages and to all pieces alike.
+# The shares of probability that go to the mean of all languages and to all pieces alike.
 _SHARED, _UNIFORM = 0.01, 0.001
 _LANGUAGES_PER_SWEEP = 8
 
@@ -56,9 +56,9 @@ class LanguageModel:
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of the likeliest language of a whole text, ``lang_pred``, and its ``score``.
 
-        The score is that language's probability if all are equally likely beforehand. Ties go to the
-        first language in alphabetical order. A text that is null or has no letter is ``und`` with
-        score 0, and so is every text if no language was learned.
+        The score is that language's probability if all are equally likely beforehand. Ties go to
+        the first language in alphabetical order. A text that is null or has no letter is ``und``
+        with score 0, and so is every text if no language was learned.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
@@ -70,7 +70,7 @@ class LanguageModel:
     def keep(
         self, docs: DataFrame, least_score: float = 0.5, languages: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows, with all their columns, whose ``text`` is surely enough in a wanted language."""
+        """The rows, with all their columns, whose ``text`` is surely in a wanted language."""
         found = self.identify()
         wanted = list(self.languages if languages is None else languages)
         return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= least_score))
@@ -87,8 +87,8 @@ def _identify(shared: Broadcast, texts: pa.Array) -> pa.Array:
     if model.languages:
         words = Words.of(texts)
         by_word, _ = unpack(_word_cache(model).lookup(words.distinct), np.float32)
-        by_language, owners = by_word.reshape(-1, len(model.languages)).T, words.owners
-        totals = np.array([np.bincount(owners, own[words.codes], len(texts)) for own in by_language])
+        columns, owners = by_word.reshape(-1, len(model.languages)).T, words.owners
+        totals = np.array([np.bincount(owners, own[words.codes], len(texts)) for own in columns])
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, totals.argmax(axis=0), best)
         scores = has_letter / np.exp(totals - totals.max(axis=0)).sum(axis=0)

@@ -26,7 +26,7 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
-    """Add ``id``, the smallest ``doc_id`` with the same set; null for a row that cannot be linked."""
+    """Add ``id``, the smallest ``doc_id`` with the same set; null if the row cannot be linked."""
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     copied = checkpoint(
         sketches.where(linkable)
@@ -166,6 +166,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows with the same ``doc_id`` stay together if any of them is kept.
     """
-    verdicts = near_duplicate_groups(docs, minhash).groupBy("doc_id").agg(F.max("kept").alias("kept"))
+    groups = near_duplicate_groups(docs, minhash)
+    verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"))
     dropped = checkpoint(verdicts.where(~F.col("kept")).select("doc_id")).sized()
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

@@ -28,7 +28,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _distinct_vectors(table: pa.Table) -> Vectors:
     ids = table["vec_id"].to_numpy()
     values = flatten(table["embedding"].combine_chunks())[0].reshape(len(ids), -1)
-    distinct = list({(id_, row.tobytes()): at for at, (id_, row) in enumerate(zip(ids, values))}.values())
+    places = {(id_, row.tobytes()): at for at, (id_, row) in enumerate(zip(ids, values))}
+    distinct = list(places.values())
     return Vectors.of(ids[distinct], values[distinct])
 
 
@@ -50,9 +51,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    The score is the exact cosine in double precision, and ties go to the smaller ``vec_id``. Vectors
-    are dealt by id into segments and queries into blocks, so copies of a vector spread evenly. A
-    task indexes one segment and searches it for one block; nothing is broadcast.
+    The score is the exact cosine in double precision, and ties go to the smaller ``vec_id``.
+    Vectors are dealt by id into segments and queries into blocks, so copies of a vector spread
+    evenly. A task indexes one segment and searches it for one block; nothing is broadcast.
 
     A query never finds its own ``vec_id``, nor a vector of another dimension. Rows without an id,
     and vectors that are null, zero or hold a null or non-finite component, take no part. Repeated
@@ -85,7 +86,7 @@ def nearest_neighbours(
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of an exhaustive search's neighbours that another search found; 1 if it has none."""
+    """The share of the exact neighbours that a search found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     compared = exact.join(hits, ["query_id", "vec_id"], "left")
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]

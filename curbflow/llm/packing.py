@@ -93,7 +93,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         pieces.groupBy("sequence_id")

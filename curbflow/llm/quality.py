@@ -33,7 +33,7 @@ def _stratum(strata: Sequence[str]) -> Column:
 
 
 def _slack_needed(signals: Column, cutoffs: dict[str, int]) -> Column:
-    """The least slack at which a text passes. Slack moves each cutoff that share of the way to 1."""
+    """The least slack at which a text passes. Slack moves a cutoff that share of the way to 1."""
     needs = [
         F.ceil((rule_score(signals, rule, _SCALE) - cutoff) * _SCALE / (_SCALE - cutoff))
         for rule, cutoff in cutoffs.items()
@@ -98,7 +98,7 @@ def _examples(docs: DataFrame, labels: DataFrame, strata: Sequence[str]) -> Data
 
 
 def _best_cutoff(examples: DataFrame, rules: list[str]) -> tuple[str, int, int]:
-    """The rule and cutoff that gain most, and that gain. Of equal cutoffs the middle one is taken."""
+    """The rule and cutoff that gain most, and that gain. Of equal cutoffs, the middle one."""
     scores = F.array(*(rule_score(F.col("signals"), rule, _SCALE) for rule in rules))
     histogram = (
         examples.select("good", F.posexplode(scores).alias("rule", "score"))
@@ -181,5 +181,5 @@ def calibrate_quality_rules(
 
     certificates = histograms.rows.select(
         "stratum", arrow_function(certified, _CERTIFICATE)("needs").alias("certificate")
-    )
-    return QualityRules(strata, cutoffs, checkpoint(certificates.select("stratum", "certificate.*")))
+    ).select("stratum", "certificate.*")
+    return QualityRules(strata, cutoffs, checkpoint(certificates))

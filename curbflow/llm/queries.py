@@ -96,12 +96,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that occur earlier in the corpus, exactly or nearly."""
+    """Each document's text without the lines that occur earlier, exactly or nearly."""
     return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, by a model that never saw the third marked ``held_out``."""
+    """Each document's predicted language, by a model that never saw the ``held_out`` third."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_language_model(docs.where(~held_out))

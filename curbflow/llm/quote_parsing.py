@@ -70,8 +70,8 @@ def parse_quotes(text: Column | str = "text") -> Column:
     """A struct of a message's ``body`` without quotes, and its hashed ``passages``.
 
     A passage is a paragraph or a sentence of five words or more, so a quote is recognised after it
-    was wrapped anew or trimmed. Its ``level`` is 0 for own words, 1 for a quote, 2 for a quote within
-    a quote, and so on.
+    was wrapped anew or trimmed. Its ``level`` is 0 for own words, 1 for a quote, 2 for a quote
+    within a quote, and so on.
     """
 
     def parsed(texts: pa.Array) -> pa.Array:

@@ -84,10 +84,10 @@ def _directory(sizes: DataFrame, limit: int) -> list[_Level]:
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Give every row a shard that holds at most ``limit`` bytes of ``text``.
 
-    Adds, or replaces, ``shard`` (``b`` and the bits of its prefix), ``local_depth``, ``shard_bytes``
-    and ``oversized``. A null text weighs nothing. Rows with the same ``doc_id``, null included, stay
-    together; if they alone exceed the limit they get a shard of their own, marked ``oversized``.
-    No rows give no shards.
+    Adds, or replaces, ``shard`` (``b`` and the bits of its prefix), ``local_depth``,
+    ``shard_bytes`` and ``oversized``. A null text weighs nothing. Rows with the same ``doc_id``,
+    null included, stay together; if they alone exceed the limit they get a shard of their own,
+    marked ``oversized``. No rows give no shards.
     """
     if limit < 1:
         raise ValueError("limit must be positive")

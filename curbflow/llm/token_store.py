@@ -167,7 +167,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``token_ids``."""
+    """Every document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``token_ids``."""
     store_uri = Folder(spark, path).uri
 
     def documents(batches: Batches) -> Batches:

@@ -26,7 +26,9 @@ def expected_ids():
 
 def test_any_text_gets_the_library_ids_and_comes_back_whole(spark, expected_ids):
     chance = random.Random(0)
-    characters = [c for c in map(chr, range(0x35000)) if unicodedata.category(c) not in ("Cs", "Cn")]
+    characters = [
+        c for c in map(chr, range(0x35000)) if unicodedata.category(c) not in ("Cs", "Cn")
+    ]
     texts = [*ODD_TEXTS, prose(100_000, 1), " " * 3000 + "a", "ab" * 20_000]
     texts += ["".join(chance.choices(" \n'stl1é.\x1f　", k=40)) for _ in range(300)]
     texts += ["".join(f"{c}'s " for c in characters[at::50]) for at in range(50)]

@@ -41,12 +41,16 @@ def test_the_lattice_sums_and_shares_all_segmentations():
 @pytest.fixture(scope="module")
 def model(spark):
     """Two made-up languages, one of them under two names, and rows that teach nothing."""
-    texts = [prose(500, 1, "aeklm"), prose(500, 2, "ioßtr"), prose(500, 2, "ioßtr"), "xyz", None, "12"]
+    texts = [
+        prose(500, 1, "aeklm"), prose(500, 2, "ioßtr"), prose(500, 2, "ioßtr"), "xyz", None, "12"
+    ]
     return fit_language_model(documents(spark, texts, lang=["ka", "ti", "to", None, "no", "no"]))
 
 
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark, model):
-    texts = [prose(5, 3, "aeklm").upper(), f"{prose(40_000, 4, 'ioßtr')} {prose(90_000, 5, 'aeklm')}"]
+    texts = [
+        prose(5, 3, "aeklm").upper(), f"{prose(40_000, 4, 'ioßtr')} {prose(90_000, 5, 'aeklm')}"
+    ]
     texts += ["kalme" * 60_000, prose(20, 6, "ioßtr"), None, "", "12 + 3 = 15 🙂", *ODD_TEXTS]
     docs = documents(spark, texts).select("doc_id", model.identify().alias("found"))
     found = tuples(docs.sort("doc_id").select("found.*"))

@@ -54,7 +54,9 @@ def test_odd_documents_are_cut_only_when_too_long_and_lose_no_token(spark):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "a " * 127, prose(5000, 1)]
     texts += [prose(n % 20, n) for n in range(200)]
     extra = clashing("row length offset position", len(texts) + 3)
-    docs = documents(spark, [*texts, "twice", "twice", "x"], [*range(len(texts)), -1, -1, None], **extra)
+    docs = documents(
+        spark, [*texts, "twice", "twice", "x"], [*range(len(texts)), -1, -1, None], **extra
+    )
     packed = pack_documents(docs, capacity=64)
     pieces = packed.sort("doc_id", "piece").collect()
     found = defaultdict(list)

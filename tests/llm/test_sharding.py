@@ -25,7 +25,9 @@ def test_only_oversized_buckets_split_until_all_fit(spark):
     expected = split(tuples(docs.select("doc_id", bits, F.octet_length("text"))), 1000)
     assigned = assign_shards(docs, 1000).collect()
     assert {row.doc_id: row.shard for row in assigned} == expected
-    assert all(row.shard_bytes <= 1000 and row.local_depth == len(row.shard) - 1 for row in assigned)
+    assert all(
+        row.shard_bytes <= 1000 and row.local_depth == len(row.shard) - 1 for row in assigned
+    )
     assert max(row.local_depth for row in assigned) > 12
 
 
@@ -46,6 +48,6 @@ def test_no_documents_give_no_shards(spark, tmp_path):
 
 
 def test_a_corpus_below_the_limit_is_one_shard(spark, sample_dir):
-    shards = queries.document_shards(spark, sample_dir).groupBy("shard", "shard_bytes").sum("n_bytes")
-    ((shard, stated, summed),) = tuples(shards)
+    shards = queries.document_shards(spark, sample_dir)
+    ((shard, stated, summed),) = tuples(shards.groupBy("shard", "shard_bytes").sum("n_bytes"))
     assert shard == "b" and stated == summed

@@ -78,6 +78,8 @@ def test_sample_checksums_equal_those_of_the_library(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir, "documents").sort("doc_id").collect()
     expected, start = [], 0
     for row, ids in zip(docs, token_ids([row.text for row in docs])):
-        expected.append((row.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        expected.append(
+            (row.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        )
         start += len(ids)
     assert sorted(tuples(queries.stored_tokens(spark, sample_dir))) == expected
