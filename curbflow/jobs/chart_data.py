@@ -18,7 +18,9 @@ Exports = dict[PublishedReport, list[str]]
 
 
 def _find_exports(spark: SparkSession, folder: str, count: int) -> Exports:
-    return {report: latest_exports(spark, folder, report.name, count) for report in PUBLISHED_REPORTS}
+    return {
+        report: latest_exports(spark, folder, report.name, count) for report in PUBLISHED_REPORTS
+    }
 
 
 def _deliver_charts(spark: SparkSession, folder: str, exports: Exports) -> DataFrame:
@@ -29,7 +31,9 @@ def _deliver_charts(spark: SparkSession, folder: str, exports: Exports) -> DataF
     return read_written_csv(spark, path, bars.schema)
 
 
-def _changes(spark: SparkSession, folder: str, report: PublishedReport, names: list[str]) -> DataFrame:
+def _changes(
+    spark: SparkSession, folder: str, report: PublishedReport, names: list[str]
+) -> DataFrame:
     latest, *earlier = (report.read_values(spark, f"{folder}/{name}") for name in names)
     key = ["report", "business", "period"]
     previous = (earlier[0] if earlier else latest.limit(0)).select(

@@ -28,7 +28,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def _summary(*keys: str, **measures: str) -> Step:
-    """One row for all trips that agree in some SQL keys, with SQL aggregates in place of measures."""
+    """One row for all trips that agree in some SQL keys, with SQL aggregates as measures."""
 
     def summarise(facts: DataFrame) -> DataFrame:
         named = {SUMMED_TRIPS: "count(*)", "date": "min(date)", **measures}
@@ -95,8 +95,9 @@ def _read_facts(spark: SparkSession, settings: JobSettings) -> DataFrame:
 def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None) -> DataFrame:
     """Deliver every report, print previews, and return the four exports as read back.
 
-    Reports go to ``trip_reports_<run time>/<report>`` as Parquet, beside the CSV exports. Thirteen of
-    them share four small summaries, so the parsed trips are scanned six times, for a few columns each.
+    Reports go to ``trip_reports_<run time>/<report>`` as Parquet, beside the CSV exports. Thirteen
+    of them share four small summaries, so the parsed trips are scanned six times, for a few columns
+    each.
     """
     facts, output = _read_facts(spark, settings), settings.output_path
     run_time = free_run_time(spark, output, [REPORT_FOLDER, *PUBLISHED_NAMES], now)
@@ -119,7 +120,7 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
             return pool.submit(inheritable_thread_target(spark)(step), *arguments)
 
         sources = {step: start(step, facts) for step in dict.fromkeys(REPORTS.values())}
-        deliveries = {build: start(deliver, build, sources[step]) for build, step in REPORTS.items()}
+        deliveries = {build: start(deliver, build, sources[REPORTS[build]]) for build in REPORTS}
         months = sources[_BY_MONTH].result()
         print(f"Rows: {months.agg(trip_count(months)).first()[0]}")
         for build, delivery in deliveries.items():

@@ -39,11 +39,13 @@ def _with_repairs(records: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``repaired_<label>`` for each label. It is null for a location that matches no zone."""
     ids = checkpoint(zones.select(ZONE_KEY, number(ZONE_KEY).alias("value")))
     by_text = ids.rows.select(ZONE_KEY, F.col(ZONE_KEY).alias("by_text"))
-    by_value = ids.rows.groupBy("value").agg(F.when(F.count("*") == 1, F.min(ZONE_KEY)).alias("by_value"))
+    only_id = F.when(F.count("*") == 1, F.min(ZONE_KEY))
+    by_value = ids.rows.groupBy("value").agg(only_id.alias("by_value"))
     options = {"spread": TRIP_COLUMNS, "how": "left", "byte_count": ids.byte_count}
     for end in ROUTE_KEY:
         records = join_lookup(records, by_text.withColumnRenamed(ZONE_KEY, end), [end], **options)
-        records = join_lookup(records.withColumn("value", number(end)), by_value, ["value"], **options)
+        records = records.withColumn("value", number(end))
+        records = join_lookup(records, by_value, ["value"], **options)
         records = records.withColumn(f"repaired_{end}", F.coalesce("by_text", "by_value"))
         records = records.drop("value", "by_text", "by_value")
     return records.withColumns(

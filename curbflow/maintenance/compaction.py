@@ -53,8 +53,8 @@ def _merge(
 def compact(store: Store, table: Table, collapse: Collection[str] = ()) -> None:
     """Give every partition one folder of few, large files, and publish that.
 
-    Partitions that differ only in the ``collapse`` columns become one, in which those are null. Tidy
-    partitions are left alone, so compacting twice rewrites nothing.
+    Partitions that differ only in the ``collapse`` columns become one, in which those are null.
+    Tidy partitions are left alone, so compacting twice rewrites nothing.
     """
 
     def is_tidy(partition: Partition, folders: list[str]) -> bool:
@@ -75,12 +75,12 @@ def compact(store: Store, table: Table, collapse: Collection[str] = ()) -> None:
 def append_tidily(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """``Store.append`` for tables that grow by many small batches.
 
-    Where a partition has gathered too many small folders, those are first merged. Large ones are not
-    rewritten, so the cost of a batch does not grow with the table.
+    Where a partition has gathered too many small folders, those are first merged. Large ones are
+    not rewritten, so the cost of a batch does not grow with the table.
     """
     small = [folder for folder, size in store.folders(table).items() if size < FILE_BYTES]
     groups = _grouped(table, small)
-    crowded = {part: folders for part, folders in groups.items() if len(folders) >= MOST_SMALL_FOLDERS}
+    crowded = {part: group for part, group in groups.items() if len(group) >= MOST_SMALL_FOLDERS}
     if crowded:
         _merge(store, table, crowded)
     return store.append(table, rows)

@@ -5,8 +5,8 @@ whole record, unless its ``change_type`` is ``void``. Voids are stored too, so t
 that arrives after one cannot revive the trip.
 
 A merge appends only the messages that beat the stored ones, so it writes what the delivery changes
-and no more. Readers lay these recent messages over the settled ones, and ``settle_trips`` folds them
-in as a step of its own.
+and no more. Readers lay these recent messages over the settled ones, and ``settle_trips`` folds
+them in as a step of its own.
 """
 
 from dataclasses import dataclass
@@ -48,8 +48,8 @@ def deciding_messages(messages: DataFrame, *within: str) -> DataFrame:
 
     Each task sends on only its own latest, so a busy trip causes no skew.
     """
-    latest_first = [F.desc("sent_at"), F.desc("message_id")]
-    return top_k_per_group(messages, ["trip_id", *within], latest_first, 1, F.row_number).drop("rank")
+    keys, latest_first = ["trip_id", *within], [F.desc("sent_at"), F.desc("message_id")]
+    return top_k_per_group(messages, keys, latest_first, 1, F.row_number).drop("rank")
 
 
 def _overlay(settled: DataFrame, recent: DataFrame) -> DataFrame:

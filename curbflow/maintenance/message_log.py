@@ -1,7 +1,8 @@
 """A log that holds every message of the at-least-once feed exactly once.
 
-A redelivery is an exact copy and so has the ``sent_at`` of its original. However late it comes, only
-the ids logged for that time need to be searched, and no executor has to hold the ids of all time.
+A redelivery is an exact copy and so has the ``sent_at`` of its original. However late it comes,
+only the ids logged for that time need to be searched, and no executor has to hold the ids of all
+time.
 """
 
 from collections import defaultdict

@@ -24,8 +24,8 @@ _AMOUNTS = {"profit": "rideshare_profit", "earnings": "driver_total_pay"}
 def trip_movements(feed: DataFrame) -> DataFrame:
     """Each trip in each group that holds it in either view, with its amounts and its ``movement``.
 
-    That is ``unchanged``, ``corrected``, ``added`` or ``removed``. Only a trip's last message before
-    each closing can decide anything, so the others are dropped before the shuffle.
+    That is ``unchanged``, ``corrected``, ``added`` or ``removed``. Only a trip's last message
+    before each closing can decide anything, so the others are dropped before the shuffle.
     """
     closing = year_month(F.date_sub(day_of(F.unix_seconds("sent_at")), 1)).alias("closing")
     record = ("change_type", "business", "date", *_AMOUNTS.values())
@@ -47,14 +47,15 @@ def trip_movements(feed: DataFrame) -> DataFrame:
     return (
         with_typed(standing(latest), "date", *_AMOUNTS.values())
         .where(F.col("date").isNotNull() & (is_closed | is_final))
-        .groupBy("trip_id", "business", F.year("date").alias("year"), F.month("date").alias("month"))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
+        .groupBy("trip_id", *_GROUP)
         .agg(*in_views)
         .withColumn("movement", F.expr(movement))
     )
 
 
 def close_months(store: Store, feed: DataFrame) -> DataFrame:
-    """Replace the closed figures and the ledger together; return each group's totals by movement."""
+    """Replace the closed figures and the ledger together; return the totals by movement."""
     movements = write_intermediate(trip_movements(feed), "movements")
 
     def totals(rows: DataFrame, views: tuple[str, ...], *keys: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Linear models over numbers and labels, fitted by grouped sums and applied by joins.
 
 Every value of every label gets an effect, and the effects stay in a table. A round of fitting
-proposes a change for each value from the sums of its own rows, as backfitting does. One small linear
-system, with an unknown per number and per label, then decides how far to follow each label's
+proposes a change for each value from the sums of its own rows, as backfitting does. One small
+linear system, with an unknown per number and per label, then decides how far to follow each label's
 proposals and the previous move, so labels that overlap neither overshoot nor zigzag.
 """
 
@@ -64,7 +64,8 @@ class AdditiveModel:
         joined, terms = rows, [F.expr(number) * slope for number, slope in self.slopes.items()]
         for at, label in enumerate(self.labels):
             keyed = joined.withColumn("_token", F.expr(_token_sql(at, label)))
-            effects, size = self.effects.rows.toDF("_token", f"_effect_{at}"), self.effects.byte_count
+            effects = self.effects.rows.toDF("_token", f"_effect_{at}")
+            size = self.effects.byte_count
             joined = join_lookup(keyed, effects, ["_token"], rows.columns, "left", size)
             terms.append(F.zeroifnull(f"_effect_{at}"))
         return joined.select(*rows.columns, sum(terms, F.lit(self.intercept)).alias("score"))
@@ -88,8 +89,8 @@ class AdditiveModel:
 class _Round:
     """A state of the fit, with the ``move`` proposed from it and the ``gain`` that it promises.
 
-    ``terms`` are the intercept and the slopes. A move has an entry for each of them, then one for each
-    label's proposed steps, and one for repeating the previous move of the effects.
+    ``terms`` are the intercept and the slopes. A move has an entry for each of them, then one for
+    each label's proposed steps, and one for repeating the previous move of the effects.
     """
 
     effects: Checkpoint
@@ -119,8 +120,9 @@ class _Problem:
     penalty: float
 
     def _joined(self, effects: Checkpoint) -> DataFrame:
-        joined = join_lookup(self.entries, effects.rows, ["token"], ["cell"], "left", effects.byte_count)
-        return joined.fillna(0.0, ["effect", "change"])
+        return join_lookup(
+            self.entries, effects.rows, ["token"], ["cell"], "left", effects.byte_count
+        ).fillna(0.0, ["effect", "change"])
 
     def _with_loss(self, rows: DataFrame, terms: np.ndarray) -> DataFrame:
         """For rows with the sum of their ``effects``: the weighted loss and its derivatives."""
@@ -136,9 +138,10 @@ class _Problem:
     def _steps(self, effects: Checkpoint, terms: np.ndarray) -> Checkpoint:
         """For each value, the change of its effect that would be best if all else held still."""
         of_cell = F.sum("effect").over(Window.partitionBy("cell"))
-        step = f"(sum(pull) - {self.penalty}D * effect) / (sum(stiffness) + {self.penalty}D) AS step"
+        step = f"(sum(pull) - {self.penalty}D * effect) / (sum(stiffness) + {self.penalty}D)"
         entries = self._with_loss(self._joined(effects).withColumn("effects", of_cell), terms)
-        return checkpoint(entries.groupBy("position", "token", "effect", "change").agg(F.expr(step)))
+        values = entries.groupBy("position", "token", "effect", "change")
+        return checkpoint(values.agg(F.expr(step).alias("step")))
 
     def _moments(self, steps: Checkpoint, terms: np.ndarray) -> np.ndarray:
         """For each entry of a move: the loss, the pull, and the curvature with every entry."""
@@ -155,7 +158,8 @@ class _Problem:
             f"-{self.penalty}D * effect AS pull",
             f"{self.penalty}D AS stiffness",
         )
-        factors = ["pull", *(f"stiffness * moves[{at}]" for at in range(len(terms) + len(own_steps)))]
+        entries = range(len(terms) + len(own_steps))
+        factors = ["pull", *(f"stiffness * moves[{entry}]" for entry in entries)]
         sums = (
             priors.union(self._with_loss(cells, terms).select(*priors.columns))
             .selectExpr("*", "posexplode(moves) AS (entry, move)")
@@ -181,8 +185,8 @@ def fit_additive(
 ) -> AdditiveModel:
     """Minimise the loss over rows of ``label`` and ``weight``, with a ridge ``penalty``.
 
-    There must be a row and a label. A move that makes things worse is halved, and a fit that does not
-    reach the tolerance raises an error.
+    There must be a row and a label. A move that makes things worse is halved, and a fit that does
+    not reach the tolerance raises an error.
     """
     tokens = ", ".join(_token_sql(at, label) for at, label in enumerate(labels))
     entries = checkpoint(

@@ -44,7 +44,7 @@ class _City:
     @classmethod
     def of(cls, history: DataFrame) -> "_City":
         """Fit one line per weekday with a common slope, which is flattened if it is uncertain."""
-        days = history.groupBy("day").agg(F.sum("trip_count").alias("n"), F.sum("recent").alias("w"))
+        days = history.groupBy("day").sum("trip_count", "recent").toDF("day", "n", "w")
         terms = ("1", "day", "n", "day * day", "day * n", "n * n", "w")
         trips, *sums = np.array(days.agg(*(_by_weekday(f"w * {term}") for term in terms)).first())
         day, count, day_day, day_count, count_count, squared_weights = sums
@@ -56,7 +56,8 @@ class _City:
             explained = min((covariation / spread) * (covariation / variation), 1.0)
             if spare_days * explained > 1 - explained:
                 certainty = 1 - (1 - explained) / (spare_days * explained)
-                growth = _TREND_DAMPING * certainty * covariation / spread * trips.sum() / count.sum()
+                mean_level = count.sum() / trips.sum()
+                growth = _TREND_DAMPING * certainty * covariation / spread / mean_level
         return cls(trips, mean_day, level, float(growth))
 
     def zone_share(self) -> Column:

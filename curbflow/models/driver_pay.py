@@ -27,9 +27,9 @@ def _lines_on_miles(rides: DataFrame, min_trips: int) -> DataFrame:
 def fit_driver_pay(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per business: ``base_pay``, ``pay_per_mile``, ``pay_per_minute`` and the fit's ``rmse``.
 
-    A first pass takes out of minutes and pay what miles explain. The second solves for what is left,
-    which stays accurate when one extreme trip makes miles and minutes look proportional. Where the
-    two really cannot be told apart, the four figures are null.
+    A first pass takes out of minutes and pay what miles explain. The second solves for what is
+    left, which stays accurate when one extreme trip makes miles and minutes look proportional.
+    Where the two really cannot be told apart, the four figures are null.
     """
     rides = (
         with_typed(trips, "driver_total_pay", "trip_length", "total_ride_time")

@@ -34,7 +34,8 @@ def attach_zones(trips: DataFrame, zones: DataFrame, *roles: str) -> DataFrame:
     """Add or renew ``Pickup_Borough`` and the like for the given ends, by default both."""
     lookup = zones.select(ZONE_KEY, *ZONE_ATTRIBUTES)
     for role in roles or ROLES:
-        bare, renamed = trips.drop(*zone_columns(role)), lookup.withColumnsRenamed(_role_names(role))
+        bare = trips.drop(*zone_columns(role))
+        renamed = lookup.withColumnsRenamed(_role_names(role))
         trips = join_lookup(bare, renamed, [f"{role}_location"], how="left")
     return trips
 
@@ -77,7 +78,8 @@ def enrich_trips_as_of(
     in_force = (F.col("from_day") <= day) & (day < F.col("until_day"))
     trips = with_typed(trips, "date")
     for role in roles or ROLES:
-        bare, renamed = trips.drop(*zone_columns(role)), history.withColumnsRenamed(_role_names(role))
+        bare = trips.drop(*zone_columns(role))
+        renamed = history.withColumnsRenamed(_role_names(role))
         joined = join_lookup(bare, renamed, [f"{role}_location"], how="left", also=in_force)
         trips = joined.drop("from_day", "until_day")
     return trips

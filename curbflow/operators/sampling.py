@@ -16,8 +16,8 @@ from curbflow.schemas import TRIP_COLUMNS
 def file_row_draw(seed: int) -> Column:
     """A uniform draw in [0, 1) for each trip of a Parquet scan, fixed by its values and position.
 
-    It does not change with the files' names or with the way a cluster splits them, and every copy of
-    a repeated record within a file gets a chance of its own.
+    It does not change with the files' names or with the way a cluster splits them, and every copy
+    of a repeated record within a file gets a chance of its own.
     """
     identity = (*TRIP_COLUMNS, "_metadata.row_index")
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)

@@ -61,9 +61,9 @@ def join_salted(
 ) -> DataFrame:
     """An inner or left shuffle join in which the rows of a hot key are dealt over many tasks.
 
-    They are dealt by a hash of ``spread``, by default all their columns, so a task that is run again
-    deals them the same way. Only the lookup rows of hot keys are copied. ``also`` is a further
-    condition for a match, and ``null_safe`` lets null keys match each other.
+    They are dealt by a hash of ``spread``, by default all their columns, so a task that is run
+    again deals them the same way. Only the lookup rows of hot keys are copied. ``also`` is a
+    further condition for a match, and ``null_safe`` lets null keys match each other.
     """
     hot = _hot_keys(rows, keys)
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
@@ -89,10 +89,10 @@ def join_lookup(
     also: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Append a lookup's other columns to rows: by broadcast if it is small, else as ``join_salted``.
+    """Append a lookup's other columns: by broadcast if it is small, else as ``join_salted``.
 
-    ``byte_count`` is a measured bound on the lookup's size; without it the size of its files counts.
-    The keys of a stream cannot be counted beforehand, so its rows are not salted.
+    ``byte_count`` is a measured bound on the lookup's size; without it the size of its files
+    counts. The keys of a stream cannot be counted beforehand, so its rows are not salted.
     """
     if fits_broadcast(lookup, byte_count) or rows.isStreaming:
         return _join(rows, broadcast_if_small(lookup, byte_count), keys, how, also, null_safe)

@@ -172,7 +172,7 @@ MONTH_CLOSE_JOB_SQL = f"""
 def feed_log_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Log the feed by day, merge each month into few files, and free the files that this replaces."""
+    """Log the feed by day, merge each month into few files, and free the files replaced."""
     store = Store(spark, destination(spark, output_dir, "compacted-log"))
     message_log.log_messages(store, read_table(spark, data_dir, "trip_feed"))
     months = message_log.compact_log(store)

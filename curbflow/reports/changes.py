@@ -76,8 +76,8 @@ def profit_change_bridge(trips: DataFrame, zones: DataFrame | None = None) -> Da
 def monthly_measure_drift(trips: DataFrame, measures: Sequence[str] = TRIP_MEASURES) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each measure from the month before, per business.
 
-    ``drift`` is 0 for equal distributions and 1 if their ranges do not meet. Equal values are counted
-    before the shuffle, and the running difference is summed in slices and in whole numbers.
+    ``drift`` is 0 for equal distributions and 1 if their ranges do not meet. Equal values are
+    counted before the shuffle, and the running difference is summed in slices and in whole numbers.
     """
     group = ["business", "measure", "period"]
     frequencies = (

@@ -14,7 +14,8 @@ def ride_pooling_potential(trips: DataFrame, zones: DataFrame, seconds: int = 30
     Two different trips can share a ride if they start at most ``seconds`` apart and end in the same
     zone, or in the same borough and service zone. Trips that follow each other that closely form a
     chain, in which all but at most one can be paired. The trips of one slot of ``seconds`` always
-    belong to one chain and are counted before the sort, so a busy zone sorts no more than a quiet one.
+    belong to one chain and are counted before the sort, so a busy zone sorts no more than a quiet
+    one.
     """
     if seconds < 1:
         raise ValueError("seconds must be at least 1")
@@ -30,7 +31,8 @@ def ride_pooling_potential(trips: DataFrame, zones: DataFrame, seconds: int = 30
     in_order = Window.partitionBy(*lane).orderBy("first")
     return (
         rides.groupBy(*lane, F.floor(F.col("start") / seconds))
-        .agg(F.min("start").alias("first"), F.max("start").alias("last"), F.count("*").alias("trips"))
+        .agg(F.min("start"), F.max("start"), F.count("*"))
+        .toDF(*lane, "slot", "first", "last", "trips")
         .withColumn("opens", F.col("first") - F.lag("last").over(in_order) > seconds)
         .withColumn("chain", F.count_if("opens").over(in_order))
         .groupBy(*lane, "chain")

@@ -133,9 +133,9 @@ def feed_health(
 ) -> DataFrame:
     """Per UTC day of sending: messages, redeliveries, corrections, voids and lateness.
 
-    ``late_count`` counts what the daily close sets aside as late: the ``add`` messages sent more than
-    ``grace_days`` after their trip's day. ``late_with_grace_<n>`` is what a grace of n days would set
-    aside instead. Late corrections, which no grace lets in, are counted apart.
+    ``late_count`` counts what the daily close sets aside as late: the ``add`` messages sent more
+    than ``grace_days`` after their trip's day. ``late_with_grace_<n>`` is what a grace of n days
+    would set aside instead. Late corrections, which no grace lets in, are counted apart.
     """
     sent_day = day_of(F.unix_seconds("sent_at")).alias("sent_day")
     messages = feed.groupBy("message_id", sent_day, "change_type", "date").count()

@@ -38,8 +38,8 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     Empty fields and columns that the header lacks are null. All files must share one header; one
     that differs fails the read rather than shifting columns, and ``csv_lines`` reads such mixtures.
 
-    Files are split among many tasks. A quick first pass finds those with a line break inside quotes,
-    which no split may cut, and only they are read by one task each.
+    Files are split among many tasks. A quick first pass finds those with a line break inside
+    quotes, which no split may cut, and only they are read by one task each.
     """
     file = F.col("_metadata.file_path")
     open_lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))

@@ -85,7 +85,9 @@ class Store:
         """Whether the table has been written, even without rows."""
         return table.name in self._state["tables"]
 
-    def folders(self, table: Table, partitions: Iterable[Partition] | None = None) -> dict[str, int]:
+    def folders(
+        self, table: Table, partitions: Iterable[Partition] | None = None
+    ) -> dict[str, int]:
         """The current folders of the table, or of some partitions, each with its size in bytes."""
         folders = self._state["tables"][table.name]["folders"] if self.has(table) else {}
         if partitions is None:

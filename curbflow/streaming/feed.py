@@ -19,12 +19,13 @@ _SET_ASIDE = Table("set_aside")
 
 
 def _first_deliveries(store: Store, batch: DataFrame) -> DataFrame:
-    """The batch's messages that were not seen before, once each. Their ids are now noted as seen."""
+    """The batch's messages that were not seen before, once each. They now count as seen."""
     week = F.expr(f"int(unix_seconds(sent_at) DIV {7 * DAY_SECONDS})")
     messages = batch.distinct().withColumn("sent_week", week)
     fresh = checkpoint(messages, weeks=_SEEN_MESSAGES.touched_partitions())
     if store.has(_SEEN_MESSAGES):
-        fresh = checkpoint(not_yet_logged(fresh, store.read(_SEEN_MESSAGES, fresh.metrics["weeks"])))
+        seen = store.read(_SEEN_MESSAGES, fresh.metrics["weeks"])
+        fresh = checkpoint(not_yet_logged(fresh, seen))
     ids = fresh.rows.select("message_id", "sent_week")
     append_tidily(store, _SEEN_MESSAGES, ids.hint("rebalance", "sent_week"))
     return fresh.rows

@@ -51,14 +51,18 @@ def test_only_files_with_a_quoted_line_break_are_read_unsplit(spark, settings, t
     with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
         trips = read_trips_csv(spark, str(tmp_path))
         rows = tuples(trips.selectExpr("business", "date", "spark_partition_id()"))
-    expected = {('A, "B"', "1"): 500, ('5" tall', "2"): 500, ("two\nlines", "3"): 1, ("plain", "4"): 1}
+    expected = {
+        ('A, "B"', "1"): 500, ('5" tall', "2"): 500, ("two\nlines", "3"): 1, ("plain", "4"): 1
+    }
     assert Counter(row[:2] for row in rows) == expected
     assert len({task for _, date, task in rows if date == "1"}) > 10
 
 
 @pytest.mark.parametrize("note", [b"x", b'"two\r\nlines"'])
 def test_trip_columns_are_bound_by_name(spark, tmp_path, note):
-    (tmp_path / "trips.csv").write_bytes(b"\xef\xbb\xbfdate,note,business\r\n12,%s, Uber\r\n" % note)
+    (tmp_path / "trips.csv").write_bytes(
+        b"\xef\xbb\xbfdate,note,business\r\n12,%s, Uber\r\n" % note
+    )
     trips = read_trips_csv(spark, str(tmp_path))
     assert tuples(trips.select("business", "date", "trip_length")) == [(" Uber", "12", None)]
 

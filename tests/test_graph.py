@@ -130,7 +130,10 @@ SHAPES = {
     "rising chain": [(n, n + 1, 10 + n) for n in range(279)],
     "ring": [(n, (n + 1) % 120, 1) for n in range(120)],
     "grid": [(n, n + 8, 1) for n in range(112)] + [(n - 1, n, 1) for n in range(120) if n % 8],
-    "hubs": [(n - n % 40, n, 3) for n in range(120) if n % 40] + [(0, n, 1) for n in range(40, 120)],
+    "hubs": [
+        *((n - n % 40, n, 3) for n in range(120) if n % 40),
+        *((0, n, 1) for n in range(40, 120)),
+    ],
 }
 
 

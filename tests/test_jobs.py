@@ -85,7 +85,9 @@ def test_the_chart_job_builds_seven_charts_from_the_exports(spark, job_settings,
     assert {business for chart, business, _ in bars if "_by_" in chart} == {"Uber", "Lyft"}
 
 
-def test_charts_take_each_latest_export_from_the_output_folder(spark, tmp_path, monkeypatch, capsys):
+def test_charts_take_each_latest_export_from_the_output_folder(
+    spark, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setenv("CURBFLOW_OUTPUT", f"{tmp_path}/output")
     trip = {"date": epoch("2023-01-05"), "rideshare_profit": "1.5", "request_to_pickup": "60"}
     data = write_tables(tmp_path, trips=[{**trip, "business": ""}, trip])
@@ -94,7 +96,9 @@ def test_charts_take_each_latest_export_from_the_output_folder(spark, tmp_path,
     with pytest.raises(FileNotFoundError, match="earnings_by_business_month"):
         chart_data.run(spark, JobSettings())
     exports.monthly_driver_earnings(spark, data)
-    exports.monthly_trip_counts(spark, write_tables(tmp_path, trips=[{**trip, "business": "A"}, trip]))
+    exports.monthly_trip_counts(
+        spark, write_tables(tmp_path, trips=[{**trip, "business": "A"}, trip])
+    )
 
     assert set(tuples(chart_data.refresh(spark, JobSettings()).drop("export_name"))) == {
         ("trip_counts", None, 1, 3.0, 2.0, False),

@@ -161,7 +161,8 @@ def test_a_merge_writes_only_what_it_changes_and_settling_changes_no_trip(spark,
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
 
     def standing():
-        return dict(tuples(feed.current_trips(Store(spark, tmp_path)).select("trip_id", "message_id")))
+        trips = feed.current_trips(Store(spark, tmp_path))
+        return dict(tuples(trips.select("trip_id", "message_id")))
 
     store, ids = Store(spark, tmp_path), range(0, 10 * feed.IDS_PER_RUN, feed.IDS_PER_RUN // 64)
     added = [message(n, "add", 1, trip_id) for n, trip_id in enumerate(ids)]
@@ -170,7 +171,9 @@ def test_a_merge_writes_only_what_it_changes_and_settling_changes_no_trip(spark,
     for delivery, written in [(added, 640), (added, 640), (corrected + added, 650), (voided, 651)]:
         feed.upsert_trips(store, frame(spark, "trip_feed", delivery))
         assert rows_on_disk() == written
-    expected = {sent["trip_id"]: sent["message_id"] for sent in added + corrected if sent["trip_id"]}
+    expected = {
+        sent["trip_id"]: sent["message_id"] for sent in added + corrected if sent["trip_id"]
+    }
     with stop_at_publish():
         feed.settle_trips(store)
     assert standing() == expected
@@ -182,7 +185,8 @@ def test_a_merge_writes_only_what_it_changes_and_settling_changes_no_trip(spark,
 
 def test_a_compacted_log_keeps_its_rows_and_still_knows_them(spark, tmp_path):
     def logged():
-        return sorted(row.message_id for row in message_log.logged_messages(Store(spark, tmp_path)).collect())
+        messages = message_log.logged_messages(Store(spark, tmp_path))
+        return sorted(row.message_id for row in messages.collect())
 
     sent = [message(day, "add", day, day % 2) for day in (1, 2, 3)]
     sent += [{**message(4, "void", 1), "sent_at": instant("2023-05-31T23:59:59")}]
@@ -231,7 +235,8 @@ def test_cleaning_repairs_quarantines_and_accounts_for_every_row(spark, tmp_path
         (None, "bad_measure", 1, None),
     }
     repaired = cleaning.cleaned_trips(store).where("status = 'repaired'").first()
-    assert (repaired.pickup_location, repaired.time_of_day, repaired.trip_length) == ("12", "night", 1)
+    assert (repaired.pickup_location, repaired.time_of_day) == ("12", "night")
+    assert repaired.trip_length == 1
     assert cleaning.quarantined_trips(store).where("status = 'bad_date'").first().business == "uber"
 
 

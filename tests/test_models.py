@@ -168,7 +168,9 @@ def test_models_still_predict_with_next_to_nothing_to_learn_from(spark, earlier)
 
 
 def test_a_model_survives_saving_and_ignores_unseen_labels(spark, tmp_path):
-    effects = spark.createDataFrame([("0=a", 10.0), ("0", 100.0), ("0=", 1000.0)], ["token", "effect"])
+    effects = spark.createDataFrame(
+        [("0=a", 10.0), ("0", 100.0), ("0=", 1000.0)], ["token", "effect"]
+    )
     AdditiveModel(1.0, {"x": 2.0}, ["label"], checkpoint(effects)).save(spark, str(tmp_path))
     restored = AdditiveModel.load(spark, str(tmp_path))
     rows = spark.createDataFrame([(1, "a"), (2, None), (3, ""), (4, "new")], ["x", "label"])
@@ -256,7 +258,9 @@ def test_the_additive_fit_reaches_the_ridge_solution(spark, monkeypatch):
     design = np.c_[np.ones(200), x, np.eye(8)[zone], np.eye(2)[zone // 4]]
     ridge = np.linalg.solve(design.T @ design + np.diag([0] + [5] * 11), design.T @ label)
     rows = spark.createDataFrame(np.c_[zone, x, label].tolist(), ["zone", "x", "label"])
-    arguments = (rows.withColumn("weight", F.lit(1)), ["x"], ["zone", "zone < 4"], additive.SQUARED, 5)
+    arguments = (
+        rows.withColumn("weight", F.lit(1)), ["x"], ["zone", "zone < 4"], additive.SQUARED, 5
+    )
     scored = additive.fit_additive(*arguments).with_score(rows).sort("x")
     expected = (design @ ridge)[np.argsort(x)]
     assert [row.score for row in scored.collect()] == pytest.approx(expected, abs=0.01)

@@ -94,7 +94,9 @@ def test_a_filter_on_stored_months_prunes_folders(spark, awkward_dir, tmp_path):
     assert re.search(r"PartitionFilters: .*month#\d+ = 2", explained(february))
 
 
-def test_a_hot_location_is_split_once_the_lookup_is_too_large(spark, settings, monkeypatch, sample_dir):
+def test_a_hot_location_is_split_once_the_lookup_is_too_large(
+    spark, settings, monkeypatch, sample_dir
+):
     zones = read_table(spark, sample_dir, "zones")
     trips = spark.range(30_000).selectExpr(
         "id", "string(CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 280 END) AS pickup_location"

@@ -238,10 +238,14 @@ def test_drift_is_the_widest_gap_between_two_distributions(spark, tmp_path):
 
 
 def test_rides_pair_up_along_chains_to_the_same_area(spark, tmp_path):
-    starts = [(1, -300), (2, -50), (1, 0), (2, 300), (2, 300), (1, 601), (3, 0), (4, 0), (4, 1), (5, 2)]
+    starts = [
+        (1, -300), (2, -50), (1, 0), (2, 300), (2, 300), (1, 601), (3, 0), (4, 0), (4, 1), (5, 2)
+    ]
     trips = [ride(1, zone, business="A", date=str(start)) for zone, start in starts]
     zones = [dict(zip(ZONE_SCHEMA.names, zone)) for zone in [*ZONES, ("5",)]]
-    pooling = QUERIES["ride_pooling_potential"](spark, write_tables(tmp_path, trips=trips, zones=zones))
+    pooling = QUERIES["ride_pooling_potential"](
+        spark, write_tables(tmp_path, trips=trips, zones=zones)
+    )
     assert tuples(pooling) == [("A", "1", 9, 6, 3, 1 / 3)]
 
 
@@ -249,7 +253,8 @@ def test_the_preview_shows_whole_raw_rows(spark, city, capsys):
     rows = {}
     for source, number, column, value in tuples(QUERIES["raw_input_preview"](spark, city)):
         rows.setdefault((source, number), {})[column] = value
-    assert sorted(tuple(map(rows.pop(("zones", n)).get, ZONE_SCHEMA.names)) for n in (1, 2, 3, 4)) == ZONES
+    zones = [rows.pop(("zones", number)) for number in (1, 2, 3, 4)]
+    assert sorted(tuple(map(zone.get, ZONE_SCHEMA.names)) for zone in zones) == ZONES
     remaining = list(TRIPS)
     for number in range(1, 6):
         remaining.remove(tuple(map(rows.pop(("trips", number)).get, GIVEN)))
