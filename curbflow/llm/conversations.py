@@ -6,13 +6,13 @@ may be of any ordered type.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.quote_parsing import parse_quotes
 from curbflow.operators.lineage import Checkpoint, checkpoint, write_intermediate
-from curbflow.operators.ranking import running_totals
-from curbflow.operators.skew import join_lookup, join_salted
+from curbflow.operators.ranking import top_k_per_group
+from curbflow.operators.skew import join_lookup
 
 # How one message is written in a training text; the two places take its role and its words.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -20,46 +20,72 @@ UNKNOWN_ROLE = "unknown"
 
 
 def _parsed(messages: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each message once, with its ``body`` and ``passages``."""
-    record = F.struct("sent", "role", "text", F.xxhash64(F.lit(0), *scope).alias("scope"))
-    distinct = (
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy("message_id")
-        .agg(F.max(record).alias("record"))
-        .select("message_id", "record.*")
+    """Each ``row`` that has an id, with its ``body`` and ``passages``."""
+    parsed = messages.where(F.col("message_id").isNotNull()).select(
+        "message_id",
+        "sent",
+        F.col("role").cast("string"),
+        F.xxhash64("role", "text").alias("version"),
+        F.xxhash64(F.lit(0), *scope).alias("scope"),
+        parse_quotes().alias("parsed"),
     )
-    parsed = distinct.withColumn("parsed", parse_quotes()).select(
-        "message_id", "sent", F.col("role").cast("string"), "scope", "parsed.*"
+    flat = parsed.select("*", "parsed.*", F.monotonically_increasing_id().alias("row"))
+    return write_intermediate(flat.drop("parsed"), "messages")
+
+
+def _numbering(parsed: DataFrame) -> Checkpoint:
+    """One ``row`` for each ``message_id``, with a ``number`` that grows with time."""
+    latest_first = [F.desc("sent"), F.desc("version"), F.desc("row")]
+    rows = parsed.select("message_id", "sent", "version", "row")
+    return checkpoint(
+        top_k_per_group(rows, ["message_id"], latest_first, 1, F.row_number)
+        .orderBy("sent", "message_id")
+        .select("row", "message_id", F.monotonically_increasing_id().alias("number"))
     )
-    return write_intermediate(parsed, "messages")
 
 
-def _quoted_sources(parsed: DataFrame) -> DataFrame:
+def _quoted_sources(messages: DataFrame, message_count: int) -> DataFrame:
     """Each quoted passage with its ``source``: the latest earlier message that wrote it.
 
-    The writers of a passage are numbered in order of time, and a quote takes the number reached at
-    its own time. A passage that thousands write and quote thus yields one row per quote.
+    Time is cut into spans of about the square root of all messages. A quote looks in its own span,
+    and then at the last writer of each earlier span, so even a passage that every message writes
+    and quotes is spread over many tasks and yields one row per quote.
     """
-    uses = parsed.select(
-        F.struct("sent", "message_id").alias("message"), "scope", F.inline("passages")
-    ).withColumn("is_own", (F.col("level") == 0).cast("int"))
-    numbered = running_totals(uses, ["digest", "scope"], ["message", F.desc("level")], "is_own")
-    key = ["digest", "scope", "running_total"]
-    numbered = write_intermediate(numbered.select(*key, "message", "level", "words"), "passages")
-    sources = numbered.where(F.col("level") == 0).select(*key, F.col("message").alias("source"))
-    return join_salted(numbered.where(F.col("level") > 0), sources, key, ["message"])
-
-
-def _parents(parsed: DataFrame) -> Checkpoint:
-    """Each replying ``message`` with its ``parent_id`` and the ``quote_level`` that shows it."""
-    evidence = _quoted_sources(parsed).groupBy("message", "level", "source").agg(
-        F.sum("words").alias("words")
+    uses = messages.select("number", "scope", F.inline("passages")).select(
+        F.xxhash64("digest", "scope").alias("passage"),
+        F.shiftright("number", message_count.bit_length() // 2).alias("span"),
+        "number",
+        "level",
+        "words",
+        F.when(F.col("level") == 0, F.col("number")).alias("writer"),
+    )
+
+    def with_latest_writer(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+        in_order = Window.partitionBy(keys).orderBy(order)
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("source", F.max("writer").over(earlier)).drop("writer")
+
+    key = ["passage", "span"]
+    quotes = with_latest_writer(uses, key, "number").where(F.col("level") > 0)
+    quotes = write_intermediate(quotes, "quotes")
+    distant = quotes.where(F.col("source").isNull()).drop("source")
+    spans = (
+        uses.where(F.col("level") == 0)
+        .unionByName(distant, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max("writer").alias("writer"), F.max("level").alias("level"))
     )
+    asked = with_latest_writer(spans, ["passage"], "span").where(F.col("level") > 0).drop("level")
+    return quotes.unionByName(distant.join(asked, key)).where(F.col("source").isNotNull())
+
+
+def _parents(quotes: DataFrame) -> Checkpoint:
+    """Each reply's ``number``, that of its ``parent``, and the ``quote_level`` between them."""
+    evidence = quotes.groupBy("number", "level", "source").agg(F.sum("words").alias("words"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "words", "source"))
     return checkpoint(
-        evidence.groupBy("message").agg(
-            best["source"]["message_id"].alias("parent_id"),
-            (-best["nearness"]).alias("quote_level"),
+        evidence.groupBy("number").agg(
+            best["source"].alias("parent"), (-best["nearness"]).alias("quote_level")
         )
     )
 
@@ -67,38 +93,38 @@ def _parents(parsed: DataFrame) -> Checkpoint:
 def _climb(parents: Checkpoint) -> Checkpoint:
     """For each reply: its thread's first message ``top``, its ``depth``, and its ``branch`` if any.
 
-    Every round doubles the distance climbed. A parent is always earlier, so there are no cycles.
+    Every round doubles the distance climbed by the replies that have not yet reached the top. A
+    parent is always earlier, so there are no cycles.
     """
-    first_replies = parents.rows.groupBy("parent_id").agg(F.min("message").alias("first_reply"))
+    first_replies = parents.rows.groupBy("parent").agg(F.min("number").alias("first_reply"))
     replies = join_lookup(
-        parents.rows, first_replies, ["parent_id"], ["message"], "inner", parents.byte_count
-    )
-    branches_off = F.col("message") != F.col("first_reply")
-    paths = checkpoint(
-        replies.select(
-            "message.message_id",
-            "parent_id",
-            "quote_level",
-            F.col("parent_id").alias("top"),
-            F.lit(1).cast("long").alias("depth"),
-            F.when(branches_off, F.col("message.message_id")).alias("branch"),
-        )
+        parents.rows, first_replies, ["parent"], ["number"], "inner", parents.byte_count
     )
+    start = {
+        "top": F.col("parent"),
+        "depth": F.lit(1).cast("long"),
+        "branch": F.nullif("number", "first_reply"),
+        "climbing": F.lit(True),
+    }
+    paths = checkpoint(replies.withColumns(start).drop("first_reply"))
     climbing = paths.row_count
     while climbing:
         above = paths.rows.select(
-            F.col("message_id").alias("top"), F.struct("top", "depth", "branch").alias("above")
+            F.col("number").alias("top"),
+            F.struct("top", "depth", "branch", "climbing").alias("above"),
         )
-        joined = join_lookup(paths.rows, above, ["top"], ["message_id"], "left", paths.byte_count)
-        stepped = joined.withColumns(
+        below = paths.rows.where("climbing")
+        stepped = join_lookup(below, above, ["top"], ["number"], "left", paths.byte_count)
+        stepped = stepped.withColumns(
             {
                 "top": F.coalesce("above.top", "top"),
                 "depth": F.col("depth") + F.zeroifnull("above.depth"),
                 "branch": F.coalesce("branch", "above.branch"),
-                "climbed": F.col("above").isNotNull(),
+                "climbing": F.coalesce("above.climbing", F.lit(False)),
             }
         )
-        paths = checkpoint(stepped.drop("above"), climbing=F.count_if("climbed"))
+        all_paths = stepped.drop("above").union(paths.rows.where(~F.col("climbing")))
+        paths = checkpoint(all_paths.hint("rebalance", "number"), climbing=F.count_if("climbing"))
         climbing = paths.metrics["climbing"]
     return paths
 
@@ -117,12 +143,24 @@ def link_quotations(messages: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     id the latest counts, rows without an id are left out, and no rows give no rows.
     """
     parsed = _parsed(messages, scope)
-    return parsed.join(_climb(_parents(parsed)).sized(), "message_id", "left").select(
+    numbering = _numbering(parsed)
+    messages = parsed.join(numbering.sized().drop("message_id"), "row")
+    paths = _climb(_parents(_quoted_sources(messages, numbering.row_count)))
+    linked = messages.join(paths.sized(), "number", "left").withColumns(
+        {
+            "thread": F.coalesce("top", "number"),
+            "conversation": F.coalesce("branch", "top", "number"),
+        }
+    )
+    for name in ("parent", "thread", "conversation"):
+        ids = numbering.rows.select("number", "message_id").toDF(name, f"{name}_id")
+        linked = join_lookup(linked, ids, [name], ["number"], "left", numbering.byte_count)
+    return linked.select(
         "message_id",
         "parent_id",
         "quote_level",
-        F.coalesce("top", "message_id").alias("thread_id"),
-        F.coalesce("branch", "top", "message_id").alias("conversation_id"),
+        "thread_id",
+        "conversation_id",
         F.zeroifnull("depth").alias("turn"),
         "sent",
         "role",

@@ -18,8 +18,8 @@ _SENTENCE_END = re.compile(r"[.!?]\s|。")
 _WORD = re.compile(r"\w+")
 _FEWEST_SENTENCE_WORDS = 5
 
-_PARSED = "body string, passages array<struct<level:int, digest:binary, words:int>>"
-_PASSAGE = pa.struct({"level": pa.int32(), "digest": pa.binary(), "words": pa.int32()})
+_PARSED = "body string, passages array<struct<level:int, digest:long, words:int>>"
+_PASSAGE = pa.struct({"level": pa.int32(), "digest": pa.int64(), "words": pa.int32()})
 _PARSED_TYPE = pa.struct({"body": pa.string(), "passages": pa.list_(_PASSAGE)})
 
 
@@ -54,10 +54,10 @@ def _passages(paragraph: str) -> list[list[str]]:
     return [whole, *(words for words in sentences if len(words) >= _FEWEST_SENTENCE_WORDS)]
 
 
-def _parse(text: str) -> tuple[str, list[tuple[int, bytes, int]]]:
+def _parse(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     lines = quote_levels(text)
     passages = {
-        (level, xxhash.xxh3_128_digest(" ".join(words).encode()), len(words))
+        (level, xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words))
         for (level, _), run in groupby(lines, lambda line: (line[0], not line[1].strip()))
         for words in _passages(" ".join(content for _, content in run))
         if words

@@ -58,7 +58,8 @@ def test_conversations_are_written_in_reply_order_and_in_bounded_parts(linked):
 
 def test_a_common_passage_leads_to_its_latest_writer_in_the_same_forum(spark):
     rows = [
-        (n, n, "user", "> Hello there\nHi" if n % 4 > 1 else "Hello there", n % 2) for n in range(800)
+        (n, n, "user", "> Hello there\nHi" if n % 4 > 1 else "Hello there", n % 2)
+        for n in range(800)
     ]
     long = prose(50_000, 0)
     rows += [(1000, 0, "user", long, None), (1001, 0, "user", f"> {long}\nstep 1", None)]
