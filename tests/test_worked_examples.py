@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from curbflow.catalog import named_queries
-from curbflow.schemas import TRIP_COLUMNS, ZONE_SCHEMA
+from curbflow.schemas import TRIP_COLUMNS, ZONE_REVISION_SCHEMA, ZONE_SCHEMA
 from tests.support import assert_same_rows, epoch, instant, ride, tuples, write_tables, zone_rows
 
 QUERIES = named_queries()
@@ -16,6 +16,12 @@ ZONES = [
     ("3", "South", "Dock", "Outer"),
     ("4", None, "Moor", None),
 ]
+REVISIONS = [
+    (1, date(2023, 1, 30), "1", "East"),
+    (2, date(2023, 1, 30), "1", "South"),
+    (3, date(2023, 2, 7), "2", "South"),
+    (4, date(2023, 1, 1), "3", "North"),
+]
 GIVEN = (
     "business pickup_location dropoff_location time_of_day date trip_length request_to_pickup "
     "total_ride_time passenger_fare driver_total_pay rideshare_profit dollars_per_mile"
@@ -35,7 +41,9 @@ TRIPS = [
 def city(tmp_path_factory):
     zones = [dict(zip(ZONE_SCHEMA.names, zone)) for zone in ZONES]
     trips = [dict(zip(GIVEN, trip)) for trip in TRIPS]
-    return write_tables(tmp_path_factory.mktemp("city"), trips=trips, zones=zones)
+    revisions = [dict(zip(ZONE_REVISION_SCHEMA.names, revision)) for revision in REVISIONS]
+    folder = tmp_path_factory.mktemp("city")
+    return write_tables(folder, trips=trips, zones=zones, zone_revisions=revisions)
 
 
 def assert_rows(actual, expected):
@@ -63,6 +71,7 @@ WORKED = {
         ],
     ),
     "unmatched_zone_keys": ("true", [("pickup", "01", 1, 3.0), ("dropoff", None, 1, 3.0)]),
+    "zone_revision_impact": ("true", [("North", "South", 1, 3, 45.0)]),
     "repeated_trips": ("true", [(*map(dict(zip(GIVEN, TRIPS[0])).get, TRIP_COLUMNS), 2)]),
     "monthly_business_summary": (
         "true",
