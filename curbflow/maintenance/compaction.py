@@ -63,11 +63,8 @@ def compact(store: Store, table: Table, collapse: Collection[str] = ()) -> None:
         sizes = store.file_sizes(folders)
         return len(sizes) <= 1 + sum(sizes) / SMALL_FILE_BYTES
 
-    while untidy := {
-        partition: folders
-        for partition, folders in _grouped(table, store.folders(table), collapse).items()
-        if not is_tidy(partition, folders)
-    }:
+    groups = _grouped(table, store.folders(table), collapse)
+    if untidy := {part: group for part, group in groups.items() if not is_tidy(part, group)}:
         with store.transaction():
             _merge(store, table, untidy, collapse)
 
