@@ -92,15 +92,15 @@ def monthly_measure_drift(trips: DataFrame, measures: Sequence[str] = TRIP_MEASU
         paired.groupBy(*group)
         .agg(F.sum("n").alias("value_count"), F.sum("previous_n").alias("previous_count"))
         .where("value_count > 0 AND previous_count > 0")
+        .withColumn("pair", F.monotonically_increasing_id())
     )
-    lead = """CAST(coalesce(n, 0) AS DECIMAL(17, 0)) * previous_count
-        - CAST(coalesce(previous_n, 0) AS DECIMAL(17, 0)) * value_count AS lead"""
+    lead = "coalesce(n, 0D) * previous_count - coalesce(previous_n, 0D) * value_count AS lead"
     compared = join_lookup(paired, sizes.rows, group, byte_count=sizes.byte_count, null_safe=True)
-    leads = compared.selectExpr(*sizes.rows.columns, "value", lead)
     return (
-        running_totals(leads, group, ["value"], "lead")
-        .groupBy(*sizes.rows.columns)
-        .agg(F.max(F.abs("running_total")).cast("double").alias("widest"))
+        running_totals(compared.selectExpr("pair", "value", lead), ["pair"], ["value"], "lead")
+        .groupBy("pair")
+        .agg(F.max(F.abs("running_total")).alias("widest"))
+        .join(sizes.sized(), "pair")
         .selectExpr(
             "business",
             "measure",
