@@ -84,9 +84,11 @@ class WordCache:
     """Remembers the bytes computed for each word, and starts afresh when it holds 64 MB.
 
     Words and values lie in flat arrays under a sorted index of hashes, which takes a quarter of the
-    memory of a dictionary.
+    memory of a dictionary. Of the caches in one process, only the one used last holds anything.
     """
 
+    _used_last: "WordCache | None" = None
+
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
         self._clear()
@@ -101,6 +103,9 @@ class WordCache:
 
     def lookup(self, distinct: pa.Array) -> pa.Array:
         """The bytes of each word, computing only those not seen before."""
+        if WordCache._used_last not in (None, self):
+            WordCache._used_last._clear()
+        WordCache._used_last = self
         if self._size() > _CACHE_BYTES:
             self._clear()
         hashes = _word_hashes(distinct)

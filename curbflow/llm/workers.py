@@ -30,13 +30,20 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] += os.pathsep + _IMPORT_ROOT
 
 
+def _released(result: pa.Array | pa.RecordBatch) -> pa.Array | pa.RecordBatch:
+    """A batch's result, once the memory that it took has been handed back; workers live long."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
+
+
 def arrow_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to batches of its arguments."""
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(function, returns)
+    return F.arrow_udf(lambda *arrays: _released(function(*arrays)), returns)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The batches that ``function`` yields for the batches of each partition."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: map(_released, function(batches)), schema)
