@@ -63,10 +63,13 @@ class QualityRules:
         joined = join_lookup(
             rows, slack, ["stratum"], ["row.doc_id"], "left", self.certificates.byte_count
         )
-        signals = F.col("signals")
-        passes = _slack_needed(signals, self.cutoffs) <= F.coalesce("slack", F.lit(_SCALE))
+        base_failed = fails_base_rules(F.col("signals"))
+        # As one comparison, a filter on it cannot be split around the join and measure texts twice.
+        need = F.when(base_failed, _SCALE + 1).otherwise(
+            _slack_needed(F.col("signals"), self.cutoffs)
+        )
         return joined.withColumn("signals", quality_signals("row.text")).withColumns(
-            {"base_failed": fails_base_rules(signals), "kept": ~fails_base_rules(signals) & passes}
+            {"base_failed": base_failed, "kept": need <= F.coalesce("slack", F.lit(_SCALE))}
         )
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
