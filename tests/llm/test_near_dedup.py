@@ -62,7 +62,8 @@ def test_sample_groups_equal_brute_force(spark, sample_dir):
     assert sorted(tuples(queries.near_duplicates(spark, sample_dir))) == expected
 
 
-def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+def test_one_whole_document_of_each_group_stays_also_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 0)
     text = prose(100, 1)
     texts = [text, text, f"{text} more", text.upper(), text, None, None]
     extra = clashing("id kept signature", len(texts))

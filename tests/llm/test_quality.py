@@ -70,6 +70,7 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_holdout_proves_safe(spark):
     rules = calibrate_quality_rules(docs.union(docs), labelled)
     kept = rules.keep(docs)
     assert kept.columns == docs.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     survivors = Counter(kinds[row.doc_id] for row in kept.where("kept = 'kept'").collect())
     assert survivors.pop(("code", 20, 1)) >= 0.95 * 150
     assert survivors.pop(("prose", 20, 0), 0) <= 0.02 * 600
