@@ -65,3 +65,16 @@ def smallest_reachable(ids, links) -> dict:
         for one, other in unequal:
             labels[one] = labels[other] = min(labels[one], labels[other])
     return labels
+
+
+def stock_phrase_lines(crowd: int) -> tuple[list[str], list[str]]:
+    """Five lines and a crowd more that are alike only in one phrase, and copies of those five.
+
+    A copy has a typo in every word after the phrase, so it shares no other key with its original.
+    """
+
+    def line(seed: int, ending: str) -> str:
+        stems = ("".join(invented_words(4, f"{seed}/{at}"))[:11] for at in range(12))
+        return " ".join(["all rights reserved", *(stem + ending for stem in stems)])
+
+    return [line(seed, "a") for seed in range(5 + crowd)], [line(seed, "b") for seed in range(5)]
