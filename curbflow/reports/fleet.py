@@ -11,10 +11,13 @@ from curbflow.functions.dates import DAY_SECONDS, HOUR_SECONDS, day_of
 from curbflow.functions.parsing import FIRST_SECOND, LAST_SECOND
 from curbflow.operators.conform import with_typed
 from curbflow.operators.lineage import broadcast_if_small
+from curbflow.operators.partitioning import task_count
 from curbflow.schemas import ZONE_KEY
 
 # A ride this long outlasts every possible start, so longer ones need not be told apart.
 _ENDLESS_SECONDS = LAST_SECOND - FIRST_SECOND + 1
+_TODAY = f"floor(second / {DAY_SECONDS})"
+_CURB_DAY = ("day", ZONE_KEY, "business")
 
 
 def _rides(trips: DataFrame) -> DataFrame:
@@ -69,12 +72,15 @@ def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
     )
 
 
-def _curb_events(trips: DataFrame) -> DataFrame:
-    """Pickups and dropoffs per business, location and second.
+def _curb_events(trips: DataFrame, horizon: int) -> DataFrame:
+    """Pickups and dropoffs per business, location and second, dealt out by location and ``day``.
 
     A dropoff between two seconds counts at the later one. ``early`` is the number of those, and
     ``lead_time`` the fractions of a second by which they came before it.
     """
+    # Pickups just after midnight are also shown to the day before, whose last dropoffs they follow.
+    shared = f"lead_time IS NULL AND pmod(second, {DAY_SECONDS}) < {horizon}"
+    days = f"explode(if({shared}, array({_TODAY}, {_TODAY} - 1), array({_TODAY})))"
     return (
         _rides(trips.where("business IS NOT NULL"))
         .selectExpr(
@@ -85,7 +91,9 @@ def _curb_events(trips: DataFrame) -> DataFrame:
             ) AS ({ZONE_KEY}, second, lead_time)""",
         )
         .where(f"{ZONE_KEY} IS NOT NULL AND second IS NOT NULL")
-        .groupBy("business", ZONE_KEY, "second")
+        .withColumn("day", F.expr(days))
+        .repartition(task_count(trips), *_CURB_DAY)
+        .groupBy(*_CURB_DAY, "second")
         .agg(
             F.expr("bool_or(lead_time IS NULL) AS has_pickup"),
             F.expr("count(lead_time) AS dropoffs"),
@@ -103,14 +111,9 @@ def next_pickup_gap(trips: DataFrame, zones: DataFrame, horizon: int = HOUR_SECO
     """
     if not 0 <= horizon <= DAY_SECONDS:
         raise ValueError("horizon must be between 0 seconds and one day")
-    # Pickups just after midnight are also shown to the day before, whose last dropoffs they follow.
-    today = f"floor(second / {DAY_SECONDS})"
-    shared = f"has_pickup AND pmod(second, {DAY_SECONDS}) < {horizon}"
-    days = f"explode(if({shared}, array({today}, {today} - 1), array({today})))"
     # Spark sorts fastest when the first key alone tells most rows apart, hence the hash in front.
-    curb_day = ("day", ZONE_KEY, "business")
     from_now_on = (
-        Window.partitionBy(F.hash(*curb_day), *curb_day)
+        Window.partitionBy(F.hash(*_CURB_DAY), *_CURB_DAY)
         .orderBy(F.desc("second"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -119,10 +122,9 @@ def next_pickup_gap(trips: DataFrame, zones: DataFrame, horizon: int = HOUR_SECO
         WHEN gap < {horizon} THEN dropoffs WHEN gap = {horizon} THEN dropoffs - early ELSE 0 END"""
     waited = f"followed * gap + if(gap < {horizon}, lead_time, 0)"
     gaps = (
-        _curb_events(trips)
-        .withColumn("day", F.expr(days))
+        _curb_events(trips, horizon)
         .withColumn("gap", next_pickup - F.col("second"))
-        .where(f"dropoffs > 0 AND day = {today}")
+        .where(f"dropoffs > 0 AND day = {_TODAY}")
         .withColumn("followed", F.expr(followed))
         .groupBy(ZONE_KEY)
         .agg(
