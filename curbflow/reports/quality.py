@@ -12,8 +12,12 @@ from curbflow.functions.parsing import number
 from curbflow.operators.conform import with_typed
 from curbflow.operators.enrich import ROLES, attach_zones, enrich_trips_as_of
 from curbflow.operators.lineage import broadcast_if_small, checkpoint
+from curbflow.operators.partitioning import task_count
 from curbflow.schemas import TRIP_COLUMNS, TRIP_LABELS, TRIP_MEASURES, ZONE_KEY
 
+# The smallest share of the rows for which Spark can list frequent values.
+_LEAST_SUPPORT = 1e-4
+
 # What each derived column should equal.
 DERIVED_AMOUNTS = {
     "rideshare_profit": "passenger_fare - driver_total_pay",
@@ -73,9 +77,23 @@ def unmatched_zone_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def repeated_trips(raw_trips: DataFrame) -> DataFrame:
     """Records whose fifteen columns occur more than once, with their number of ``copies``.
 
-    Copies are counted within each task first, so even a record repeated without end causes no skew.
+    Records are dealt out before they are counted, so no task holds more than its share. One that is
+    frequent enough to fill a task is counted in parts, so even endless copies cause no skew.
     """
-    return raw_trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    tasks, digest = task_count(raw_trips), F.xxhash64(*TRIP_COLUMNS).alias("digest")
+    support = max(1 / (2 * tasks), _LEAST_SUPPORT)
+    (frequent,) = raw_trips.select(digest).freqItems(["digest"], support).first()
+    part = F.when(digest.isin(frequent), F.spark_partition_id())
+    return (
+        raw_trips.select(*TRIP_COLUMNS, part.alias("part"))
+        .repartition(tasks, *TRIP_COLUMNS, "part")
+        .groupBy(*TRIP_COLUMNS, "part")
+        .count()
+        .where("count > 1 OR part IS NOT NULL")
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.sum("count").alias("copies"))
+        .where("copies > 1")
+    )
 
 
 def trip_amount_reconciliation(trips: DataFrame, tolerance: float = 0.015) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from curbflow.operators import partitioning
-from curbflow.plans import demand
+from curbflow.plans import demand, quality
 from tests.support import assert_matches_sql, ride, write_tables, zone_rows
 from tests.test_physical_plans import explained
 
@@ -37,3 +37,12 @@ def test_curb_events_are_dealt_out_before_they_are_counted(spark, tmp_path, smal
     gaps = demand.next_pickup_gap(spark, folder)
     assert first_holding_step(gaps) == "Exchange"
     assert_matches_sql(gaps, demand.NEXT_PICKUP_GAP_SQL, folder)
+
+
+def test_records_are_dealt_out_first_and_the_parts_of_one_add_up(spark, tmp_path, small_shares):
+    for file in range(4):
+        rare = [ride(n, n % 2 * file) for n in range(300)]
+        folder = write_tables(tmp_path, trips=[*rare, *[ride("hot", 0)] * (1 + 900 * (file % 2))])
+    repeats = quality.repeated_trips(spark, folder)
+    assert first_holding_step(repeats) == "Exchange"
+    assert_matches_sql(repeats, quality.REPEATED_TRIPS_SQL, folder)
