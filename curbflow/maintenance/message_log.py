@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.dates import day_of, year_month
+from curbflow.functions.parsing import quoted
 from curbflow.maintenance.compaction import append_tidily, compact
 from curbflow.operators.lineage import Checkpoint, broadcast_if_small, checkpoint
+from curbflow.operators.partitioning import task_count
 from curbflow.schemas import FEED_SCHEMA
 from curbflow.sources.store import Store, Table, partition_of
 
@@ -32,7 +34,8 @@ def not_yet_logged(arrived: Checkpoint, logged: DataFrame) -> DataFrame:
 def stage_messages(store: Store, batch: DataFrame) -> None:
     """Append the batch's messages that the log lacks, once each, without publishing them."""
     day = day_of(F.unix_seconds("sent_at"))
-    messages = batch.distinct().withColumns(
+    dealt = batch.repartition(task_count(batch), *map(quoted, batch.columns))
+    messages = dealt.distinct().withColumns(
         {"sent_month": year_month(day), "sent_day": F.dayofmonth(day)}
     )
     if store.has(MESSAGE_LOG):

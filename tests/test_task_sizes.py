@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from curbflow.maintenance import message_log
 from curbflow.operators import partitioning
 from curbflow.plans import demand, quality
-from tests.support import assert_matches_sql, ride, write_tables, zone_rows
+from curbflow.session import using_settings
+from curbflow.sources.store import Store
+from curbflow.sources.tables import read_table
+from tests.support import assert_matches_sql, instant, ride, tuples, write_tables, zone_rows
 from tests.test_physical_plans import explained
 
 
@@ -46,3 +50,24 @@ def test_records_are_dealt_out_first_and_the_parts_of_one_add_up(spark, tmp_path
     repeats = quality.repeated_trips(spark, folder)
     assert first_holding_step(repeats) == "Exchange"
     assert_matches_sql(repeats, quality.REPEATED_TRIPS_SQL, folder)
+
+
+def test_a_log_is_dealt_out_first_and_each_month_merged_alone_unsorted(spark, tmp_path):
+    class WatchedStore(Store):
+        def replace_folders(self, table, rows, folders):
+            tasks = rows.selectExpr("spark_partition_id()", "sent_month").distinct()
+            writers = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            writes.append((first_holding_step(rows), sorted(tuples(tasks)), writers))
+            return super().replace_folders(table, rows, folders)
+
+    days = [instant(f"2023-{month:02}-0{day}") for month in range(1, 13) for day in (1, 2)]
+    sent = [{"message_id": n, "trip_id": n, "sent_at": day} for n, day in enumerate(days)]
+    feed = read_table(spark, write_tables(tmp_path, trip_feed=sent * 2), "trip_feed")
+    store, writes = WatchedStore(spark, tmp_path / "log"), []
+    with using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        message_log.log_messages(store, feed)
+        months = message_log.compact_log(store)
+    (logging_step, _, _), (_, merging_tasks, merging_writers) = writes
+    assert logging_step == "Exchange" and merging_writers > 1
+    assert merging_tasks == list(enumerate(range(202301, 202313)))
+    assert tuples(months.select("message_count", "files_after")) == [(2, 1)] * 12
