@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from curbflow.session import build_session
+from curbflow.sources import workspace
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -49,6 +50,14 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def intermediates(tmp_path_factory, monkeypatch):
+    """Lists the purposes of the intermediate tables that one test has on disk."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(folder))
+    return lambda: sorted(table.name.rsplit("-", 1)[0] for table in folder.glob("curbflow/*"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

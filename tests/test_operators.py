@@ -80,3 +80,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_intermediate_tables_can_be_discarded(spark, tmp_path, intermediates):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    kept = lineage.write_intermediate(given, "kept")
+    lineage.discard(given, kept.select("id"), lineage.write_intermediate(given, "spent"))
+    assert intermediates() == ["kept"]
+    assert given.count() == kept.count() == 3
