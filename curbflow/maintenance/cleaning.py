@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.measures import money_total
-from curbflow.functions.parsing import epoch_second, number
+from curbflow.functions.parsing import number
 from curbflow.operators.conform import conform_trips, with_typed
 from curbflow.operators.lineage import checkpoint, write_intermediate
 from curbflow.operators.skew import join_lookup
@@ -26,6 +26,7 @@ _QUARANTINE = Table("quarantine")
 _WHITE_SPACE = " \t\n\v\f\r"
 _MUST_BE_POSITIVE = ("trip_length", "total_ride_time", "passenger_fare", "driver_total_pay")
 _COPIES_PER_RUN = 10_000
+_RAW = {name: f"raw_{name}" for name in TRIP_COLUMNS}
 
 
 def _repaired_label(name: str, spellings: Sequence[str]) -> Column:
@@ -57,11 +58,12 @@ def _with_repairs(records: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _status() -> Column:
-    unmatched = " OR ".join(f"repaired_{end} IS NULL" for end in ROUTE_KEY)
-    least_measure = F.least(*(F.zeroifnull(number(name)) for name in _MUST_BE_POSITIVE))
-    changed = " OR ".join(f"repaired_{name} != {name}" for name in TRIP_LABELS)
+    """The status of a repaired, typed record that still has its raw text beside it."""
+    unmatched = " OR ".join(f"{end} IS NULL" for end in ROUTE_KEY)
+    least_measure = F.least(*map(F.zeroifnull, _MUST_BE_POSITIVE))
+    changed = " OR ".join(f"{name} != {_RAW[name]}" for name in TRIP_LABELS)
     return (
-        F.when(epoch_second("date").isNull(), "bad_date")
+        F.when(F.col("date").isNull(), "bad_date")
         .when(F.expr(unmatched), "unknown_zone")
         .when(least_measure <= 0, "bad_measure")
         .when(F.expr(changed), "repaired")
@@ -69,9 +71,29 @@ def _status() -> Column:
     )
 
 
+def _judged(records: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each record repaired and typed, with its ``status`` and the flags ``usable``, ``repeated``.
+
+    Only those of which a copy goes to the quarantine keep their text, as ``raw_<column>``.
+    """
+    repaired = (
+        _with_repairs(records, zones)
+        .withColumns({raw: F.col(name) for name, raw in _RAW.items()})
+        .withColumns({name: F.col(f"repaired_{name}") for name in TRIP_LABELS})
+    )
+    set_aside = F.expr("repeated OR NOT usable")
+    return (
+        conform_trips(repaired, "copies", *_RAW.values())
+        .withColumn("status", _status())
+        .withColumn("usable", F.col("status").isin("clean", "repaired"))
+        .withColumn("repeated", F.col("copies") > 1)
+        .withColumns({raw: F.when(set_aside, F.col(raw)) for raw in _RAW.values()})
+    )
+
+
 def _repeats(records: DataFrame) -> DataFrame:
     """All but one copy of each record, made in short runs that are spread over the tasks."""
-    runs = records.where("copies > 1").selectExpr(
+    runs = records.where("repeated").selectExpr(
         *TRIP_COLUMNS, "copies", f"explode(sequence(2, copies, {_COPIES_PER_RUN})) AS first_copy"
     )
     length = f"int(least(copies - first_copy + 1, {_COPIES_PER_RUN}))"
@@ -90,14 +112,12 @@ def clean_trips(store: Store, raw_trips: DataFrame, zones: DataFrame) -> None:
     quarantine, then ``repaired`` or ``clean``, which send it, typed, to the clean table.
     """
     distinct = raw_trips.groupBy(*TRIP_COLUMNS).agg(F.count("*").alias("copies"))
-    records = _with_repairs(distinct, zones).withColumn("status", _status())
-    records = write_intermediate(records, "judged-trips")
-    usable = F.col("status").isin("clean", "repaired")
-    repaired = records.withColumns({name: F.col(f"repaired_{name}") for name in TRIP_LABELS})
-    unusable = records.where(~usable).select(*TRIP_COLUMNS, "status")
+    records = write_intermediate(_judged(distinct, zones), "judged-trips", ["usable", "repeated"])
+    texts = records.withColumns({name: F.col(raw) for name, raw in _RAW.items()})
+    unusable = texts.where("NOT usable").select(*TRIP_COLUMNS, "status")
     with store.transaction():
-        store.replace(_CLEAN_TRIPS, conform_trips(repaired.where(usable), "status"))
-        store.replace(_QUARANTINE, unusable.unionByName(_repeats(records)))
+        store.replace(_CLEAN_TRIPS, records.where("usable").select("status", *TRIP_COLUMNS))
+        store.replace(_QUARANTINE, unusable.unionByName(_repeats(texts)))
 
 
 def cleaned_trips(store: Store) -> DataFrame:

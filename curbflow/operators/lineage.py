trip_cleaning_job: parse and read each judged record once

Symptom: Cleaning read five times as many rows as there are trips, and parsed the date and four measures twice.
Evidence: On 3,020,017 trips it read 15,087,955 rows; the clean table, the unusable rows and the repeats each scanned all 3,000,000 judged records, which were stored as text.
Fix: Store the judged records typed, in folders by usable and repeated, with raw text only where the quarantine needs it, so each table reads just its own rows.
Effect: at 1 GB of input CPU 1685 -> 985 s, shuffle 3.02 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.33 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7783 -> 5721 s, shuffle 17.04 -> 16.97 GB, spill 14.02 -> 14.89 GB, read 18.30 -> 7.82 GB, longest task 59 -> 76 s, peak JVM execution memory of a task 1141 -> 885 MB; with hot keys, at 1 GB of input CPU 1344 -> 991 s, shuffle 3.01 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.32 GB, longest task 22 -> 33 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -1,5 +1,6 @@
 """Reliable checkpoints, and broadcasts that are requested only after a size check."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
+from curbflow.session import using_settings
 from curbflow.sources.folders import Folder
 from curbflow.sources.workspace import new_folder, shared_folder
 
@@ -84,10 +86,17 @@ def checkpoint(rows: DataFrame, **metrics: Column) -> Checkpoint:
     return Checkpoint(saved, measured.pop("row_count"), measured.pop("byte_count"), measured)
 
 
-def write_intermediate(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared folder as Parquet, for readers that each need a few columns."""
+def write_intermediate(rows: DataFrame, purpose: str, flags: Sequence[str] = ()) -> DataFrame:
+    """Write rows to the shared folder as Parquet, for readers that each need a few columns.
+
+    ``flags`` are boolean columns that divide the table into folders, so that a reader which filters
+    on them scans only its own rows.
+    """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    # With a file open for each mix of true, false and null, a task need not sort rows by folder.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(3 ** len(flags) + 1)}
+    with using_settings(rows.sparkSession, unsorted if flags else {}):
+        rows.write.parquet(path, partitionBy=list(flags) or None)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _own_folders[table] = path
     return table

@@ -240,6 +240,25 @@ def test_cleaning_repairs_quarantines_and_accounts_for_every_row(spark, tmp_path
     assert cleaning.quarantined_trips(store).where("status = 'bad_date'").first().business == "uber"
 
 
+def test_cleaning_quarantines_the_raw_text_of_repaired_unusable_and_empty_repeats(spark, tmp_path):
+    # The damaged values are made up for the test.
+    measures = {"trip_length": " 1.50", "total_ride_time": "9e0", "passenger_fare": "+5"}
+    odd = ride("012", 12, business="uber ", date="0.5", driver_total_pay="2", **measures)
+    odd |= {"time_of_day": "", "hourly_rate": "N/A"}
+    lost = {**odd, "dropoff_location": None}
+    store, zones = Store(spark, tmp_path), frame(spark, "zones", zone_rows([12]))
+    cleaning.clean_trips(store, frame(spark, "trips", [odd, lost, {}] * 2), zones)
+
+    set_aside = [(odd, "repeat"), (lost, "repeat"), ({}, "repeat")]
+    set_aside += [(lost, "unknown_zone"), ({}, "bad_date")]
+    expected = [(*map(trip.get, TRIP_SCHEMA.names), status) for trip, status in set_aside]
+    quarantine, clean = cleaning.quarantined_trips(store), cleaning.cleaned_trips(store)
+    assert sorted(tuples(quarantine), key=str) == sorted(expected, key=str)
+    assert clean.columns[0] == "status" and clean.drop("status").schema == TRIP_SCHEMA
+    kept = ("status", "business", "pickup_location", "time_of_day", "trip_length", "hourly_rate")
+    assert tuples(clean.select(*kept)) == [("repaired", "Uber", "12", "", 1.5, None)]
+
+
 def test_a_month_closes_after_the_first_day_of_the_next(spark, tmp_path):
     def of(day, profit):
         return {"business": "A", "date": epoch(day), "rideshare_profit": profit}
