ride_pooling_potential: shuffle each trip less

Symptom: Pooling shuffled seven times its input, because nearly every trip crossed three shuffles in padded rows.
Evidence: On 3,020,017 trips (0.07 GB), dropping repeats shuffled 303 MB, counting slots 104 MB and forming chains 77 MB, with 2,534,951 rows still in the last.
Fix: Carry the texts that only tell trips apart as one lossless column, and count slots and form chains in one shuffle by route and period; only chains near a period's edge travel on singly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 585 s, shuffle 4.58 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 3433 -> 2109 s, shuffle 24.96 -> 16.68 GB, spill 14.25 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 580 -> 535 s, shuffle 4.59 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -1,12 +1,93 @@
 """How many rides could be saved by letting two passengers share one."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbflow.functions.parsing import quoted
 from curbflow.operators.conform import with_typed
+from curbflow.operators.partitioning import task_count
 from curbflow.operators.skew import join_lookup
 from curbflow.schemas import ROUTE_KEY, ZONE_KEY
 
+_USED = ("business", *ROUTE_KEY, "date", "start")
+_LANE = ("business", "pickup_location", "area")
+_SLOTS_PER_PERIOD = 100
+
+
+def _one_text(*texts: Column) -> Column:
+    """Several texts as one, which is equal only where all of them are, null equalling null.
+
+    A shuffle pads and indexes every column, which can take more room than a short text itself.
+    Commas and percent signs are escaped as in a URL, so a lone percent sign can stand for null.
+    """
+    for sign, code in (("%", "%25"), (",", "%2C")):
+        texts = [F.replace(text, F.lit(sign), F.lit(code)) for text in texts]
+    return F.concat_ws(",", *(F.coalesce(text, F.lit("%")) for text in texts))
+
+
+def _different_trips(trips: DataFrame) -> DataFrame:
+    """One row per trip. The texts that only tell trips apart are compared as one column."""
+    others = [name for name, kind in trips.dtypes if kind == "string" and name not in _USED]
+    details = _one_text(*(F.col(quoted(name)) for name in others))
+    return trips.select("*", details.alias("_details")).drop(*others).distinct()
+
+
+def _chains(spans: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """Merge spans of ``trips``, from ``first`` to ``last``, that are at most ``seconds`` apart.
+
+    A span without times stays as it is.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def is_break(pause: Column) -> Column:
+        return F.coalesce(pause > seconds, F.lit(True))
+
+    def at_opening(value: Column) -> Column:
+        return F.last(F.when(F.col("opens"), value), ignorenulls=True).over(so_far)
+
+    marks = {
+        "opens": is_break(F.col("first") - F.lag("last").over(in_order)),
+        "closes": is_break(F.lead("first").over(in_order) - F.col("last")),
+        "total": F.sum("trips").over(so_far),
+    }
+    since_opening = {
+        "first": at_opening(F.col("first")),
+        "trips": F.col("total") - at_opening(F.col("total") - F.col("trips")),
+    }
+    return spans.withColumns(marks).withColumns(since_opening).where("closes").drop(*marks)
+
+
+def _chain_sizes(rides: DataFrame, seconds: int, tasks: int) -> DataFrame:
+    """Rows that stand for a number of ``chains``, each with the same number of ``trips``.
+
+    Chains are first formed within periods, which spread a busy zone over many tasks. Only those
+    near a period's edge can go on in another. The rest are complete, and are counted by size before
+    they are shuffled.
+    """
+
+    def period(second: Column) -> Column:
+        return F.floor(second / (seconds * _SLOTS_PER_PERIOD))
+
+    lane_period = (*_LANE, "period")
+    slots = (
+        rides.select(*_LANE, "start", period(F.col("start")).alias("period"))
+        .repartition(tasks, *lane_period)
+        .groupBy(*lane_period, F.floor(F.col("start") / seconds))
+        .agg(F.min("start"), F.max("start"), F.count("*"))
+        .toDF(*lane_period, "slot", "first", "last", "trips")
+    )
+    near_edge = period(F.col("first") - seconds) != period(F.col("last") + seconds)
+    counted = (
+        _chains(slots, lane_period, seconds)
+        .withColumns({name: F.when(near_edge, F.col(name)) for name in ("area", "first", "last")})
+        .groupBy(*_LANE, "first", "last", "trips")
+        .agg(F.count("*").alias("chains"))
+    )
+    return _chains(counted, _LANE, seconds)
+
 
 def ride_pooling_potential(trips: DataFrame, zones: DataFrame, seconds: int = 300) -> DataFrame:
     """Per business and pickup zone: its trips, those with a possible partner, and the most pairs.
@@ -19,29 +100,23 @@ def ride_pooling_potential(trips: DataFrame, zones: DataFrame, seconds: int = 30
     """
     if seconds < 1:
         raise ValueError("seconds must be at least 1")
-    on_its_own = f"if(Borough IS NULL OR service_zone IS NULL, {ZONE_KEY}, NULL)"
-    areas = zones.selectExpr(
-        f"{ZONE_KEY} AS dropoff_location", f"array(Borough, service_zone, {on_its_own}) AS area"
+    on_its_own = F.expr(f"if(Borough IS NULL OR service_zone IS NULL, {ZONE_KEY}, NULL)")
+    areas = zones.select(
+        F.col(ZONE_KEY).alias("dropoff_location"),
+        _one_text(F.col("Borough"), F.col("service_zone"), on_its_own).alias("area"),
     )
-    rides = with_typed(trips.dropna(subset=["business", *ROUTE_KEY]).distinct(), "start")
+    rides = with_typed(_different_trips(trips.dropna(subset=["business", *ROUTE_KEY])), "start")
     rides = rides.where("start IS NOT NULL").select("business", *ROUTE_KEY, "start")
     for lookup in (zones.selectExpr(f"{ZONE_KEY} AS pickup_location"), areas):
         rides = join_lookup(rides, lookup, lookup.columns[:1])
-    lane = ("business", "pickup_location", "area")
-    in_order = Window.partitionBy(*lane).orderBy("first")
+    # A task both counts and sorts its rides, so it gets half the usual share.
     return (
-        rides.groupBy(*lane, F.floor(F.col("start") / seconds))
-        .agg(F.min("start"), F.max("start"), F.count("*"))
-        .toDF(*lane, "slot", "first", "last", "trips")
-        .withColumn("opens", F.col("first") - F.lag("last").over(in_order) > seconds)
-        .withColumn("chain", F.count_if("opens").over(in_order))
-        .groupBy(*lane, "chain")
-        .agg(F.sum("trips").alias("trips"))
+        _chain_sizes(rides, seconds, 2 * task_count(trips))
         .groupBy("business", F.col("pickup_location").alias(ZONE_KEY))
         .agg(
-            F.sum("trips").alias("trip_count"),
-            F.expr("sum(if(trips > 1, trips, 0)) AS poolable_count"),
-            F.expr("sum(trips DIV 2) AS pair_count"),
+            F.expr("sum(chains * trips) AS trip_count"),
+            F.expr("sum(chains * if(trips > 1, trips, 0)) AS poolable_count"),
+            F.expr("sum(chains * (trips DIV 2)) AS pair_count"),
         )
         .withColumn("saved_share", F.expr("pair_count / trip_count"))
     )
