@@ -24,16 +24,42 @@ _MEASURES = ("trip_length", "request_to_pickup", "driver_total_pay", "rideshare_
 _PLACES = ("Pickup_Borough", "Pickup_Zone", "Dropoff_Borough", "Dropoff_Zone")
 _REPORTS_AT_ONCE = 8
 
-Step = Callable[[DataFrame], DataFrame]
+_MONTHS = ("business", "month")
+_DAYS = ("month", "day")
+_TIMES_OF_DAY = ("time_of_day",)
+_BOROUGHS = ("Pickup_Borough", "Dropoff_Borough", "time_of_day", "month")
+_GROUPINGS = (_MONTHS, _DAYS, _TIMES_OF_DAY, _BOROUGHS)
+_KEYS = tuple(dict.fromkeys(key for grouping in _GROUPINGS for key in grouping))
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _summary(*keys: str, **measures: str) -> Step:
-    """One row for all trips that agree in some SQL keys, with SQL aggregates as measures."""
 
-    def summarise(facts: DataFrame) -> DataFrame:
-        named = {SUMMED_TRIPS: "count(*)", "date": "min(date)", **measures}
-        aggregates = (F.expr(sql).alias(name) for name, sql in named.items())
-        return checkpoint(facts.groupBy(*map(F.expr, keys)).agg(*aggregates)).rows
+def _subtotals(facts: DataFrame) -> DataFrame:
+    """Counts, sums and means for all groupings from one scan, told apart by ``level``."""
+    dated = facts.withColumns({"month": F.month("date"), "day": F.day("date")})
+    subtotals = dated.groupingSets(_GROUPINGS, *_KEYS).agg(
+        F.grouping_id().alias("level"),
+        F.count("*").alias(SUMMED_TRIPS),
+        F.min("date").alias("date"),
+        F.sum("rideshare_profit").alias("profit"),
+        F.sum("driver_total_pay").alias("pay"),
+        F.sum(F.col("driver_total_pay").cast("float")).alias("narrowed_pay"),
+        F.avg("driver_total_pay").alias("mean_pay"),
+        F.avg("trip_length").alias("mean_length"),
+        F.avg("request_to_pickup").alias("mean_wait"),
+    )
+    return checkpoint(subtotals).rows
+
+
+def _summary(grouping: tuple[str, ...], **measures: str) -> Step:
+    """One grouping's rows of the subtotals, with the figure that stands for each trip measure."""
+    # A grouping id has one bit for each key that is left out, the lowest for the last key.
+    level = sum(2**at for at, key in enumerate(reversed(_KEYS)) if key not in grouping)
+
+    def summarise(subtotals: DataFrame) -> DataFrame:
+        figures = (F.col(figure).alias(name) for name, figure in measures.items())
+        own = subtotals.where(F.col("level") == level)
+        return own.select(*grouping, SUMMED_TRIPS, "date", *figures)
 
     return summarise
 
@@ -42,23 +68,10 @@ def _single_trips(facts: DataFrame) -> DataFrame:
     return facts
 
 
-_BY_MONTH = _summary(
-    "business",
-    "month(date)",
-    rideshare_profit="sum(rideshare_profit)",
-    driver_total_pay="sum(float(driver_total_pay))",
-)
-_BY_DAY = _summary("month(date)", "day(date)", request_to_pickup="avg(request_to_pickup)")
-_BY_TIME_OF_DAY = _summary(
-    "time_of_day", driver_total_pay="avg(driver_total_pay)", trip_length="avg(trip_length)"
-)
-_BY_BOROUGHS = _summary(
-    "Pickup_Borough",
-    "Dropoff_Borough",
-    "time_of_day",
-    "month(date)",
-    driver_total_pay="sum(driver_total_pay)",
-)
+_BY_MONTH = _summary(_MONTHS, rideshare_profit="profit", driver_total_pay="narrowed_pay")
+_BY_DAY = _summary(_DAYS, request_to_pickup="mean_wait")
+_BY_TIME_OF_DAY = _summary(_TIMES_OF_DAY, driver_total_pay="mean_pay", trip_length="mean_length")
+_BY_BOROUGHS = _summary(_BOROUGHS, driver_total_pay="pay")
 # Each report with the rows that it is built from. A summary of means has its reports' own groups.
 REPORTS: dict[Step, Step] = {
     monthly.monthly_trip_counts: _BY_MONTH,
@@ -96,16 +109,17 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
     """Deliver every report, print previews, and return the four exports as read back.
 
     Reports go to ``trip_reports_<run time>/<report>`` as Parquet, beside the CSV exports. Thirteen
-    of them share four small summaries, so the parsed trips are scanned six times, for a few columns
-    each.
+    of them share one scan of the parsed trips. The list of single trips and the zone routes, whose
+    many groups would swell the subtotals, each scan three columns more.
     """
     facts, output = _read_facts(spark, settings), settings.output_path
     run_time = free_run_time(spark, output, [REPORT_FOLDER, *PUBLISHED_NAMES], now)
     folder = f"{output}/{export_name(REPORT_FOLDER, run_time)}"
     export_names = {report.build: report.name for report in PUBLISHED_REPORTS}
 
-    def deliver(build: Step, source: Future) -> DataFrame:
-        report = build(source.result())
+    def deliver(build: Step, subtotals: Future) -> DataFrame:
+        source = REPORTS[build]
+        report = build(source(facts if source is _single_trips else subtotals.result()))
         report.write.parquet(f"{folder}/{build.__name__}")
         delivered = spark.read.schema(report.schema).parquet(f"{folder}/{build.__name__}")
         if build in export_names:
@@ -119,9 +133,9 @@ def run(spark: SparkSession, settings: JobSettings, now: datetime | None = None)
         def start(step: Callable, *arguments) -> Future:
             return pool.submit(inheritable_thread_target(spark)(step), *arguments)
 
-        sources = {step: start(step, facts) for step in dict.fromkeys(REPORTS.values())}
-        deliveries = {build: start(deliver, build, sources[REPORTS[build]]) for build in REPORTS}
-        months = sources[_BY_MONTH].result()
+        subtotals = start(_subtotals, facts)
+        deliveries = {build: start(deliver, build, subtotals) for build in REPORTS}
+        months = _BY_MONTH(subtotals.result())
         print(f"Rows: {months.agg(trip_count(months)).first()[0]}")
         for build, delivery in deliveries.items():
             print(build.__name__)

@@ -21,6 +21,14 @@ NOON = datetime(2023, 6, 2, 12, 0, 0)
 STAMP = "02-06-2023_12-00-00"
 
 
+def settings_for_trips(folder: Path, trips: str) -> JobSettings:
+    """Settings for a job over the given CSV text of trips, and one zone."""
+    (folder / "trips").write_text(trips)
+    (folder / "zones").write_text("LocationID,Borough,Zone\n1,Brooklyn,Pier\n")
+    places = ("trips", "zones", "output")
+    return JobSettings({f"CURBFLOW_{name.upper()}": str(folder / name) for name in places})
+
+
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     """Awkward trips and zones as CSV files with reversed columns, and as Parquet tables."""
@@ -71,6 +79,20 @@ def test_the_report_job_previews_and_exports(spark, folder, report_run):
     assert all(any((folder / "output" / f"{name}_{STAMP}").glob("*.csv")) for name in reports)
 
 
+def test_null_groups_of_the_report_job_count_empty_and_repeated_trips(spark, tmp_path):
+    trips = "business,date,driver_total_pay\n" + ",,\n,,4\n,0,1\n" * 2
+    exported = trip_report.run(spark, settings_for_trips(tmp_path, trips), NOON)
+    assert set(tuples(exported.dropna(subset="value"))) == {
+        ("trip_counts", None, None, 4.0),
+        ("trip_counts", None, 1, 2.0),
+        ("earnings_by_business_month", None, None, 8.0),
+        ("earnings_by_business_month", None, 1, 2.0),
+    }
+    reports = f"{tmp_path}/output/trip_reports_{STAMP}"
+    assert tuples(spark.read.parquet(f"{reports}/low_volume_slots")) == [(None, None, 6)]
+    assert tuples(spark.read.parquet(f"{reports}/avg_pay_by_time_of_day")) == [(None, 2.5)]
+
+
 def test_the_chart_job_builds_seven_charts_from_the_exports(spark, job_settings, report_run):
     exported, _ = report_run
     only_output = JobSettings({"CURBFLOW_OUTPUT": job_settings.output_path})

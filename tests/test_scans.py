@@ -1,9 +1,13 @@
 """Jobs that keep an intermediate table must not read all of it for each of their results."""
 
+from pyspark.sql import functions as F
+
+from curbflow.jobs import trip_report
 from curbflow.maintenance import cleaning
 from curbflow.operators.lineage import write_intermediate
 from curbflow.sources.store import Store
 from tests.support import assert_same_rows, frame, ride, zone_rows
+from tests.test_jobs import settings_for_trips
 from tests.test_physical_plans import explained
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false"}
@@ -42,3 +46,19 @@ def test_each_cleaned_table_scans_only_its_records_and_parses_none(spark, settin
         zones = frame(spark, "zones", zone_rows([1, 2]))
         cleaning.clean_trips(WatchedStore(spark, tmp_path), trips, zones)
     assert writes == {"clean_trips": (50, False), "quarantine": (3, False)}
+
+
+def test_the_report_job_reads_each_parsed_trip_three_times(spark, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_read():
+        reads.add(1)
+        return True
+
+    def write_watched(rows, purpose):
+        return write_intermediate(rows, purpose).where(count_read.asNondeterministic()())
+
+    monkeypatch.setattr(trip_report, "write_intermediate", write_watched)
+    trip_report.run(spark, settings_for_trips(tmp_path, "business,date\n" + "Uber,0\n" * 10))
+    assert reads.value == 3 * 10
